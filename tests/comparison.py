@@ -1,10 +1,13 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import inspect
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from termfit.sources.tables import SCHEMAS
@@ -50,6 +53,17 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, rows)
 
 
+def queries_with_sql(*modules: ModuleType) -> list:
+    """Test parameters ``(query, sql)`` for each function ``name`` that has a ``NAME_SQL``."""
+    return [
+        pytest.param(query, sql, id=name)
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__
+        and (sql := getattr(module, f"{name.upper()}_SQL", None))
+    ]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(v) for v in row if not isinstance(v, float | list) and v is not None]
     return exact, [v is None for v in row], [v for v in row if isinstance(v, float | list)]
