@@ -1,25 +1,29 @@
 """The command line: ``python -m termfit MODE ...``."""
 
-import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from termfit.errors import EmptyInputError, TermfitError
-from termfit.jobs import chain, imports, text
+from termfit.jobs import chain, imports, streams, text
 from termfit.jobs.ridge import DEFAULT_BETA_PATH, RidgeJob
 from termfit.operators import validation
 from termfit.plans.ordering import DEFAULT_TOP_K
+from termfit.queries.catalog import QUERIES
 from termfit.session import build_session
 from termfit.sources.filesystem import require_absent, save_table
 from termfit.sources.rejects import RejectPolicy
 from termfit.sources.scores import read_score_lines
 from termfit.sources.text_files import read_corpus, read_lines, read_numbered_lines
+from termfit.streaming.base import FILES_PER_BATCH
 from termfit.training.descent import DEFAULTS, Settings
 
+AddMode = Callable[..., ArgumentParser]
+
 _INPUT_HELP = "a file, folder or glob, or a comma-separated list of them"
 
 
@@ -39,11 +43,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("termfit", description="TF-IDF and ridge regression on Spark")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("termfit", description="TF-IDF and ridge regression on Spark")
     modes = parser.add_subparsers(dest="mode", required=True, metavar="MODE")
 
-    def add_mode(name, summary, run, *, paths=True, rejects=True) -> argparse.ArgumentParser:
+    def add_mode(name, summary, run, *, paths=True, rejects=False) -> ArgumentParser:
         mode = modes.add_parser(name, help=summary, description=summary)
         mode.set_defaults(run=run)
         if paths:
@@ -57,42 +61,67 @@ def _parser() -> argparse.ArgumentParser:
         mode.add_argument("--verbose", dest="silent", action="store_false", help="log progress")
         return mode
 
-    add_mode("TF", "count every term in text files", _text, rejects=False)
-    add_mode("IDF", "find every term's IDF; each file is a document", _text, rejects=False)
-    tfidf = add_mode("TFIDF", "multiply saved term frequencies by a saved IDF", _text)
+    for add_modes in (_add_text_modes, _add_ridge_mode, _add_file_modes, _add_table_modes):
+        add_modes(add_mode)
+    return parser
+
+
+def _add_text_modes(add_mode: AddMode) -> None:
+    add_mode("TF", "count every term in text files", _text)
+    add_mode("IDF", "find every term's IDF; each file is a document", _text)
+    tfidf = add_mode("TFIDF", "multiply saved term frequencies by a saved IDF", _text, rejects=True)
+    top = add_mode("TOP", "list the highest-scoring terms of a score file", _text, rejects=True)
+    sim = add_mode("SIM", "find the cosine similarity of score files", _text, rejects=True)
+    add_mode("MERGE", "add saved term frequencies up", _text, rejects=True)
+    stages = add_mode("CHAIN", "go from text files to keywords or similarities", _chain)
+
     tfidf.add_argument("--idfvalues", dest="idf", default="idf", help="the IDF (default: idf)")
-    top = add_mode("TOP", "list the highest-scoring terms of a score file", _text)
-    for mode in (tfidf, top):
-        mode.add_argument("--per-file", action="store_true", help="keep the score files apart")
-    sim = add_mode("SIM", "find the cosine similarity of score files", _text)
     sim.add_argument("--other", help="the score file, or files, to compare with")
-    add_mode("MERGE", "add saved term frequencies up", _text)
-
-    stages = add_mode("CHAIN", "go from text files to keywords or similarities", _chain, rejects=False)
     stages.add_argument("--stage", default="keywords", choices=chain.MODES, help="what to run")
+    for mode in (tfidf, top):
+        mode.add_argument("--per-file", action="store_true", help="keep the score files apart")
     for mode in (top, stages):
-        mode.add_argument("-k", type=int, default=DEFAULT_TOP_K, help="terms per list (default: 20)")
+        mode.add_argument("-k", type=int, default=DEFAULT_TOP_K, help="the terms per list")
     for mode in (sim, stages):
         mode.add_argument("--pairs", help="a headerless CSV file of name pairs to compare")
 
-    ridge = add_mode("RIDGE", "train or test a ridge model on CSV files", _ridge, paths=False)
-    ridge.add_argument("--traindata", help=f"examples to train on: {_INPUT_HELP}")
-    ridge.add_argument("--testdata", help="examples to test on")
-    ridge.add_argument("--beta", default=DEFAULT_BETA_PATH, help="the coefficient file")
-    ridge.add_argument("--lam", type=float, default=DEFAULTS.lam, help="the penalty's weight")
-    ridge.add_argument("--max_iter", type=int, default=DEFAULTS.max_iter, help="the most updates")
-    ridge.add_argument("--eps", type=float, default=DEFAULTS.eps, help="the gradient tolerance")
-    ridge.add_argument("--N", dest="partitions", type=int, help="the number of partitions")
-    ridge.add_argument("--width", type=int, help="the number of features, to save detecting it")
-
-    add_mode("IMPORT-SCORES", "convert score files to Parquet", _import_scores)
-    add_mode("IMPORT-EXAMPLES", "convert CSV examples to Parquet", _import_examples)
-    add_mode("CHECK-SCORES", "report faults in score files", _check_scores, rejects=False)
-    add_mode("CHECK-EXAMPLES", "report faults in CSV examples", _check_examples, rejects=False)
-    return parser
 
+def _add_ridge_mode(add_mode: AddMode) -> None:
+    mode = add_mode("RIDGE", "train or test on CSV examples", _ridge, paths=False, rejects=True)
+    mode.add_argument("--traindata", help=f"examples to train on: {_INPUT_HELP}")
+    mode.add_argument("--testdata", help="examples to test on")
+    mode.add_argument("--beta", default=DEFAULT_BETA_PATH, help="the coefficient file")
+    mode.add_argument("--lam", type=float, default=DEFAULTS.lam, help="the penalty's weight")
+    mode.add_argument("--max_iter", type=int, default=DEFAULTS.max_iter, help="the most updates")
+    mode.add_argument("--eps", type=float, default=DEFAULTS.eps, help="the gradient tolerance")
+    mode.add_argument("--N", dest="partitions", type=int, help="the number of partitions")
+    mode.add_argument("--width", type=int, help="the number of features, to save detecting it")
 
-def _text(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def _add_file_modes(add_mode: AddMode) -> None:
+    add_mode("IMPORT-SCORES", "convert score files to Parquet", _import_scores, rejects=True)
+    add_mode("IMPORT-EXAMPLES", "convert CSV examples to Parquet", _import_examples, rejects=True)
+    add_mode("CHECK-SCORES", "report faults in score files", _check_scores)
+    add_mode("CHECK-EXAMPLES", "report faults in CSV examples", _check_examples)
+
+
+def _add_table_modes(add_mode: AddMode) -> None:
+    query = add_mode("QUERY", "run a ready-made query on Parquet tables", _query, paths=False)
+    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    query.add_argument("tables", help="the folder of tables")
+    query.add_argument("output", help="where to save the result, as Parquet")
+
+    stream = add_mode("STREAM", "keep a result current as files arrive", _stream, paths=False)
+    stream.add_argument("name", choices=streams.STREAMS)
+    stream.add_argument("inbox", help="the folder in which Parquet files arrive")
+    stream.add_argument("folder", help="where the job keeps its progress and its tables")
+    stream.add_argument("--tables", default=".", help="the folder of standing tables")
+    stream.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--export", help="where to save the result after catching up, as Parquet")
+
+
+def _text(spark: SparkSession, args: Namespace) -> None:
     options = {name: vars(args)[name] for name in ("idf", "per_file", "k", "other") if name in args}
     if "strict" in args:
         options["rejects"] = _rejects(args)
@@ -101,12 +130,12 @@ def _text(spark: SparkSession, args: argparse.Namespace) -> None:
     text.run_text_job(spark, args.mode, args.input, args.output, **options)
 
 
-def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
+def _chain(spark: SparkSession, args: Namespace) -> None:
     documents = read_corpus(spark, args.input)
     chain.CorpusChain(documents, "path", args.output, args.k, _pairs(spark, args)).run(args.stage)
 
 
-def _ridge(spark: SparkSession, args: argparse.Namespace) -> None:
+def _ridge(spark: SparkSession, args: Namespace) -> None:
     settings = Settings(args.lam, args.max_iter, args.eps)
     job = RidgeJob(
         spark,
@@ -127,32 +156,44 @@ def _ridge(spark: SparkSession, args: argparse.Namespace) -> None:
             raise EmptyInputError(f"{args.beta} does not hold {job.width} finite coefficients")
 
 
-def _import_scores(spark: SparkSession, args: argparse.Namespace) -> None:
+def _import_scores(spark: SparkSession, args: Namespace) -> None:
     imports.import_scores(read_score_lines(spark, args.input), args.output, _rejects(args))
 
 
-def _import_examples(spark: SparkSession, args: argparse.Namespace) -> None:
+def _import_examples(spark: SparkSession, args: Namespace) -> None:
     imports.import_examples(read_lines(spark, args.input), args.output, _rejects(args))
 
 
-def _check_scores(spark: SparkSession, args: argparse.Namespace) -> None:
+def _check_scores(spark: SparkSession, args: Namespace) -> None:
     _save_report(validation.validate_score_files(read_score_lines(spark, args.input)), args.output)
 
 
-def _check_examples(spark: SparkSession, args: argparse.Namespace) -> None:
+def _check_examples(spark: SparkSession, args: Namespace) -> None:
     require_absent(spark, args.output)
     lines = read_numbered_lines(spark, args.input)
     _save_report(validation.validate_example_files(lines), args.output)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    require_absent(spark, args.output)
+    save_table(QUERIES[args.name](spark, args.tables), args.output)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    pace = {"files_per_batch": args.files_per_batch, "every": args.every}
+    job = streams.run_stream(spark, args.name, args.inbox, args.folder, args.tables, **pace)
+    if args.export:
+        save_table(job.result(), args.export)
+
+
 def _save_report(report: DataFrame, output: str) -> None:
     n_unsound = save_table(report, output).where("NOT is_sound").count()
     print(f"unsound_files={n_unsound} report={output}")
 
 
-def _rejects(args: argparse.Namespace) -> RejectPolicy:
+def _rejects(args: Namespace) -> RejectPolicy:
     return RejectPolicy(args.rejects, args.strict)
 
 
-def _pairs(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+def _pairs(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return spark.read.csv(args.pairs, "path_a string, path_b string") if args.pairs else None

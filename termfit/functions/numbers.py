@@ -46,6 +46,11 @@ def format_decimals(values: Column) -> Column:
     return F.array_join(values.cast("array<string>"), ",")
 
 
+def square(value: Column | str) -> Column:
+    """A number squared as a double, so that large counts do not overflow."""
+    return F.pow(value, 2.0)
+
+
 def comparable(score: Column | str) -> Column:
     """A score to six decimals, so that the order of summation cannot decide a tie."""
     score = F.col(score) if isinstance(score, str) else score

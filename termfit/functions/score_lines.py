@@ -29,7 +29,7 @@ def is_score_line(line: Column) -> Column:
 
 def line_term(line: Column) -> Column:
     """The decoded term of a well-formed line."""
-    return unescape(F.split_part(line, F.lit("'"), F.lit(2)))
+    return unescape(F.substring_index(F.substring_index(line, "'", 2), "'", -1))
 
 
 def line_score(line: Column) -> Column:
@@ -42,6 +42,12 @@ def format_score_line(term: Column, score: Column) -> Column:
     return F.concat(F.lit("(u'"), escape(term), F.lit("', "), score.cast("string"), F.lit(")"))
 
 
+def without_zero_fraction(score: Column) -> Column:
+    """A double as text, with ``3`` for ``3.0``, so that a count that was read stays a count."""
+    whole = score.try_cast("bigint")
+    return F.when(whole == score, whole.cast("string")).otherwise(score.cast("string"))
+
+
 def escape(text: Column) -> Column:
     """Any string as printable ASCII without quotes, using the shortest escapes."""
 

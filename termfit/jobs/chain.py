@@ -5,8 +5,9 @@
     tf --> idf --> tfidf --> top
                          \\-> sim
 
-Each stage is a Parquet table in the work folder, and reads only the saved output of the stages
-before it. Running again reuses what is finished and ignores what a crash left half-written.
+Each stage is a Parquet table in the work folder. Only the first reads the texts; the others read
+the saved output of the stages before them, and ``idf`` also counts the documents. Running again
+reuses what is finished and ignores what a crash left half-written.
 """
 
 import logging
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from termfit.errors import InvalidSettingsError
 from termfit.operators.similarity import compare_pairs
 from termfit.operators.terms import term_frequency_by_doc
-from termfit.operators.tfidf import idf_of, tfidf, top_terms
+from termfit.operators.tfidf import apply_idf, idf_of, top_terms
 from termfit.plans.checkpoints import measure_stored
 from termfit.plans.ordering import DEFAULT_TOP_K
 from termfit.sources.filesystem import finished_attempt, new_attempt, save_table
@@ -96,9 +97,7 @@ class CorpusChain:
         return frequencies.withColumn("idf", idf_of(self._documents.count(), F.col("df")))
 
     def _tfidf(self) -> DataFrame:
-        idf = self.output("idf")
-        rows_per_term = idf.select("term", F.col("df").alias("count"))
-        scores = tfidf(self.output("tf"), measure_stored(idf.select("term", "idf")), rows_per_term)
+        scores = apply_idf(self.output("tf"), measure_stored(self.output("idf")))
         return scores.select(self._key, "term", "score")
 
     def _top(self) -> DataFrame:

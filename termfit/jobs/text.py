@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termfit.errors import InvalidSettingsError
-from termfit.functions.score_lines import format_score_line
+from termfit.functions.score_lines import format_score_line, without_zero_fraction
 from termfit.operators.similarity import compare_pairs, cosine_similarity
 from termfit.operators.terms import term_frequency
 from termfit.operators.tfidf import inverse_document_frequency, merge_scores, tfidf, top_terms
@@ -36,7 +36,7 @@ def run_tf(spark: SparkSession, inputs: Paths, output: str) -> DataFrame:
 
 
 def run_idf(spark: SparkSession, inputs: Paths, output: str) -> DataFrame:
-    """Find every term's IDF, taking each file as a document. Returns ``(term, idf)`` as read back."""
+    """Find every term's IDF, with one document per file. Returns ``(term, idf)`` as read back."""
     require_absent(spark, output)
     write_scores(inverse_document_frequency(read_corpus(spark, inputs)), output, "idf")
     return _read_back(spark, output).select("term", F.col("score").alias("idf"))
@@ -76,10 +76,10 @@ def run_top(
     scores = read_scores(spark, inputs, rejects.beside(output))
     ranked = checkpoint(top_terms(scores, _names(per_file), k, exact_ties=True))
     if per_file:
-        write_score_bundle(ranked, output, order=["rank"])
+        write_score_bundle(_as_read(ranked), output, order=["rank"])
     else:
         line = format_score_line(F.col("term"), F.col("score"))
-        lines = sorted(ranked.select("rank", line).collect())
+        lines = sorted(_as_read(ranked).select("rank", line).collect())
         write_small_file(spark, output, "".join(f"{text}\n" for _, text in lines))
     return ranked
 
@@ -119,7 +119,7 @@ def run_merge(
     require_absent(spark, output)
     scores = read_scores(spark, inputs, rejects.beside(output))
     merged = checkpoint(merge_scores(scores, "score_path"))
-    write_scores(merged, output)
+    write_scores(_as_read(merged), output)
     return merged.withColumnRenamed("score", "tf")
 
 
@@ -133,7 +133,9 @@ MODES = {
 }
 
 
-def run_text_job(spark: SparkSession, mode: str, inputs: Paths, output: str, **options) -> DataFrame:
+def run_text_job(
+    spark: SparkSession, mode: str, inputs: Paths, output: str, **options
+) -> DataFrame:
     """Run the job that ``mode`` names, with that job's options."""
     if mode not in MODES:
         raise InvalidSettingsError(f"unknown mode {mode!r}; choose from {', '.join(MODES)}")
@@ -157,6 +159,10 @@ def _pair_cosines(left: DataFrame, right: DataFrame, pairs: DataFrame) -> DataFr
     return compared.select("a.name", "b.name", "cosine").toDF("path_a", "path_b", "cosine")
 
 
+def _as_read(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("score", without_zero_fraction(F.col("score")))
+
+
 def _read_back(spark: SparkSession, path: str) -> DataFrame:
     return valid_scores(read_score_lines(spark, [path]))
 

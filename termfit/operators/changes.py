@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termfit.operators.similarity import compare_pairs
-from termfit.operators.terms import term_frequency_by_doc
-from termfit.operators.tfidf import corpus_idf, tfidf
+from termfit.operators.tfidf import corpus_idf, document_tfidf
 from termfit.plans.checkpoints import checkpoint
 from termfit.plans.ordering import with_previous
 
@@ -55,8 +54,8 @@ def revision_similarity(changes: DataFrame, corpus: DataFrame) -> DataFrame:
         .unionByName(corpus.join(replaced, "file_id", "left_semi"), True)
         .select(_version(), "text")
     )
-    scores = tfidf(term_frequency_by_doc(texts, "version"), corpus_idf(corpus))
-    compared = compare_pairs(checkpoint(scores.select("version", "term", "score")), "version", pairs)
+    scores = document_tfidf(texts, "version", corpus_idf(corpus)).select("version", "term", "score")
+    compared = compare_pairs(checkpoint(scores), "version", pairs)
     return compared.select("new.change_id", "new.file_id", "cosine")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termfit.errors import EmptyInputError
-from termfit.functions.numbers import comparable
+from termfit.functions.numbers import comparable, square
 from termfit.functions.vectors import dot, vector_literal
 from termfit.operators.condense import ROW_COUNT, condense_if_narrow, row_count
 from termfit.operators.predictions import each_feature, squared_error
@@ -42,7 +42,7 @@ def ridge_objective(
 ) -> DataFrame:
     """``(*by, model_id, n_rows, mse, objective)``."""
     models = models.select("model_id", "coefficients", _penalty("coefficients", lam))
-    mse = _mean(F.col("residual") * F.col("residual"))
+    mse = _mean(square("residual"))
     return (
         _residuals(examples, models, by)
         .groupBy(*by, "model_id")
@@ -74,7 +74,7 @@ def ridge_gradient(examples: DataFrame, models: DataFrame, lam: float) -> DataFr
 
 def gradient_norm(gradients: DataFrame, eps: float = DEFAULTS.eps) -> DataFrame:
     """``(model_id, grad_norm, converged)`` from :func:`ridge_gradient`; converged is below eps."""
-    length = F.sqrt(F.sum(F.col("value") * F.col("value")))
+    length = F.sqrt(F.sum(square("value")))
     return gradients.groupBy("model_id").agg(
         length.alias("grad_norm"), (length < eps).alias("converged")
     )
@@ -100,9 +100,9 @@ def line_search(
         _residuals(examples, directions)
         .groupBy("model_id")
         .agg(
-            (_mean(F.pow("residual", 2)) + F.max("penalty")).alias("objective"),
+            (_mean(square("residual")) + F.max("penalty")).alias("objective"),
             F.max("slope").alias("slope"),
-            (_mean(F.pow(dot("features", "gradient"), 2)) + lam * F.max("slope")).alias("curvature"),
+            (_mean(square(dot("features", "gradient"))) + lam * F.max("slope")).alias("curvature"),
         )
     )
     slope, curvature = F.col("slope"), F.col("curvature")
@@ -135,14 +135,14 @@ def gradient_check(
         .groupBy("feature_idx")
         .agg(
             F.avg(-2 * residual * feature).alias("error_slope"),
-            F.avg(nudged * nudged - residual * residual).alias("error_rise"),
+            F.avg(square(nudged) - square(residual)).alias("error_rise"),
         )
     )
     if not means.n_rows:
         raise EmptyInputError("there is no usable example to check the gradient on")
     beta = F.get(vector_literal(coefficients), F.col("feature_idx"))
     analytic = F.col("error_slope") + 2 * lam * beta
-    estimate = (F.col("error_rise") + lam * (F.pow(beta + delta, 2) - F.pow(beta, 2))) / delta
+    estimate = (F.col("error_rise") + lam * (square(beta + delta) - square(beta))) / delta
     return means.rows.select(
         "feature_idx",
         analytic.alias("analytic"),

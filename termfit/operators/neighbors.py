@@ -12,14 +12,16 @@ See Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007), an
 Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds" (2014).
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termfit.errors import InvalidSettingsError
 from termfit.functions.numbers import COMPARISON_STEP, comparable
 from termfit.operators.similarity import compare_pairs
-from termfit.operators.tfidf import corpus_tfidf
-from termfit.plans.checkpoints import checkpoint, measure
+from termfit.operators.tfidf import document_tfidf
+from termfit.plans.checkpoints import Measured, checkpoint, measure
 from termfit.plans.joins import balanced_join
 from termfit.plans.ordering import DEFAULT_TOP_K, top_k
 
@@ -27,10 +29,9 @@ from termfit.plans.ordering import DEFAULT_TOP_K, top_k
 def similar_pairs(documents: DataFrame, key: str, threshold: float) -> DataFrame:
     """Every ``(key_a, key_b, cosine)`` with ``key_a < key_b`` and TF-IDF cosine >= threshold."""
     members, links = _link_families(documents, key, threshold)
-    members = measure(members)
     for side in "ab":
         of_side = members.select(F.col("head").alias(side), F.col("id").alias(f"id_{side}"))
-        links = balanced_join(links, of_side, side)
+        links = balanced_join(links, of_side, side, fans_out=True)
     return links.where((F.col("a") != F.col("b")) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("key_a"), F.greatest("id_a", "id_b").alias("key_b"), "cosine"
     )
@@ -46,7 +47,7 @@ def nearest_neighbors(
     """
     members, links = _link_families(documents, key, threshold)
     reverse = links.where(F.col("a") != F.col("b")).toDF("b", "a", "cosine")
-    first_members = top_k(members, ["id"], k + 1, by=["head"]).select(
+    first_members = top_k(members.rows, ["id"], k + 1, by=["head"]).select(
         F.col("head").alias("b"), F.col("id").alias("neighbor_id")
     )
     closeness = [comparable("cosine").desc(), "neighbor_id"]
@@ -54,35 +55,33 @@ def nearest_neighbors(
     shared_lists = top_k(options, closeness, k + 1, by=["a"]).select(
         F.col("a").alias("head"), "neighbor_id", "cosine"
     )
-    own_lists = balanced_join(members, shared_lists, "head").where(F.col("id") != F.col("neighbor_id"))
-    return top_k(own_lists, closeness, k, by=["id"]).select(
-        F.col("id").alias(key), "neighbor_id", "cosine"
-    )
+    own_lists = balanced_join(members.rows, shared_lists, "head").where("id != neighbor_id")
+    closest = top_k(own_lists, closeness, k, by=["id"])
+    return closest.select(F.col("id").alias(key), "neighbor_id", "cosine")
 
 
-def _link_families(documents: DataFrame, key: str, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Members ``(id, head)``, and links ``(a, b, cosine)`` between heads with ``a <= b``."""
+def _link_families(documents: DataFrame, key: str, threshold: float) -> tuple[Measured, DataFrame]:
+    """Members ``(id, head)``, and links ``(a, b, cosine)`` between heads with ``a <= b``.
+
+    A document without a lead is in no family, as it cannot reach the threshold with any other.
+    """
     if not COMPARISON_STEP < threshold <= 1:
         raise InvalidSettingsError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    floor = threshold - COMPARISON_STEP
     entries = checkpoint(_shareable_entries(documents, key))
-    summaries = entries.where("is_first").select("id", "family", F.col("tail").alias("cosine"))
-    families = measure(
-        summaries.groupBy("family").agg(
-            F.min("id").alias("head"), F.count("*").alias("size"), F.max("cosine").alias("cosine")
-        )
-    )
-    members = checkpoint(
-        balanced_join(summaries, families.select("family", "head"), "family").select("id", "head")
-    )
-    followers = members.where(F.col("id") != F.col("head"))
-    heads = balanced_join(entries, followers, "id", keep_unmatched=True).where(F.col("head").isNull())
+    leads = entries.where(F.col("tail") >= floor**2)
 
-    candidates = _candidates(heads, threshold - COMPARISON_STEP)
-    between = compare_pairs(entries, "id", candidates).select("a", "b", F.col("dot").alias("cosine"))
-    within = families.rows.where(F.col("size") > 1).select(
-        F.col("head").alias("a"), F.col("head").alias("b"), "cosine"
-    )
-    return members, checkpoint(between.unionByName(within).where(comparable("cosine") >= threshold))
+    # Two members differ only in unshared terms, so their cosine is the whole shareable tail.
+    summaries = checkpoint(leads.where("family IS NOT NULL").select("id", "family", "tail"))
+    heads = summaries.groupBy("family").agg(F.min("id").alias("head"))
+    members = measure(balanced_join(summaries, heads, "family").drop("family"))
+    followers = replace(members, rows=members.rows.where("id != head"))
+    within = followers.rows.groupBy("head").agg(F.col("head"), F.max("tail"))
+
+    candidates = _candidates(leads.join(followers.for_join, "id", "left_anti"), floor)
+    between = compare_pairs(entries, "id", candidates).select("a", "b", "dot")
+    links = between.union(within).toDF("a", "b", "cosine").where(comparable("cosine") >= threshold)
+    return members.select("id", "head"), checkpoint(links)
 
 
 def _shareable_entries(documents: DataFrame, key: str) -> DataFrame:
@@ -90,7 +89,7 @@ def _shareable_entries(documents: DataFrame, key: str) -> DataFrame:
 
     ``tail`` is the squared length of the vector from this term on, rarest first. ``family`` is a
     128-bit fingerprint of what is left, so texts that differ only in words of their own, such as
-    filled-in templates, are one family too.
+    filled-in templates, are one family too. It stands on a document's first row only.
     """
     whole = Window.partitionBy("id")
     commonest_first = whole.orderBy(F.desc("df"), F.desc("term"))
@@ -103,7 +102,7 @@ def _shareable_entries(documents: DataFrame, key: str) -> DataFrame:
         for seed in (1, 2)
     )
     return (
-        corpus_tfidf(documents, key)
+        document_tfidf(documents, key)
         .withColumnRenamed(key, "id")
         .where(F.col("score") > 0)
         .select(
@@ -117,39 +116,29 @@ def _shareable_entries(documents: DataFrame, key: str) -> DataFrame:
         )
         .where(is_shared)
         .withColumn("family", F.when(F.col("is_first"), F.col("family")))
-        .drop("df")
+        .drop("df", "is_first")
     )
 
 
-def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``(a, b)`` whose leads meet, and whose cosine may still reach the threshold.
+def _candidates(leads: DataFrame, threshold: float) -> DataFrame:
+    """Stored pairs ``(a, b)`` whose leads meet, and whose cosine may still reach the threshold.
 
     The leads give part of the dot product. What is missing lies beyond the end of one lead, where
     that vector is shorter than the threshold, and after the last term on which they met.
     """
-    remainder = F.sqrt(F.greatest(F.col("tail") - F.col("score") * F.col("score"), F.lit(0.0)))
-    leads = measure(
-        entries.where(F.col("tail") >= threshold**2).select(
-            "term", "id", "score", remainder.alias("rest")
-        )
-    )
+    rest = F.expr("sqrt(greatest(tail - score * score, 0))").alias("rest")
+    postings = measure(leads.select("term", "id", "score", rest))
     side_a, side_b = (
-        leads.select(
-            "term",
-            F.col("id").alias(side),
-            F.col("score").alias(f"score_{side}"),
-            F.col("rest").alias(f"rest_{side}"),
-        )
+        replace(postings, rows=postings.rows.toDF("term", side, f"score_{side}", f"rest_{side}"))
         for side in "ab"
     )
     rest_a, rest_b, limit = F.min("rest_a"), F.min("rest_b"), F.lit(threshold)
-    known = F.sum(F.col("score_a") * F.col("score_b"))
     missing = F.greatest(F.least(rest_a, limit) * rest_b, rest_a * F.least(rest_b, limit))
-    return (
+    return checkpoint(
         balanced_join(side_a.rows, side_b, "term")
-        .where(F.col("a") < F.col("b"))
+        .where("a < b")
         .groupBy("a", "b")
-        .agg((known + missing).alias("bound"))
+        .agg((F.expr("sum(score_a * score_b)") + missing).alias("bound"))
         .where(F.col("bound") >= threshold)
         .select("a", "b")
     )

@@ -9,19 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termfit.functions.numbers import comparable, is_finite
+from termfit.functions.numbers import comparable, square
 from termfit.functions.vectors import dot_with, is_vector
 from termfit.plans.ordering import DEFAULT_TOP_K, top_k
+from termfit.sources.examples import usable_examples
 
 # Estimated quantiles are off by at most 1 / _QUANTILE_ACCURACY of the rows.
 _QUANTILE_ACCURACY = 1000
 
 
-def usable_examples(examples: DataFrame, width: int) -> DataFrame:
-    """The rows with a finite label and exactly ``width`` finite features."""
-    return examples.where(is_finite("label") & is_vector("features", width))
-
-
 def predict(examples: DataFrame, coefficients: Sequence[float]) -> DataFrame:
     """Add ``prediction``. It is null for damaged features, which are never padded or cut."""
     fits = is_vector("features", len(coefficients))
@@ -33,7 +29,7 @@ def squared_error(examples: DataFrame, coefficients: Sequence[float]) -> DataFra
     with_residual = usable_examples(examples, len(coefficients)).withColumn(
         "residual", F.col("label") - dot_with("features", coefficients)
     )
-    return with_residual.withColumn("squared_error", F.col("residual") * F.col("residual"))
+    return with_residual.withColumn("squared_error", square("residual"))
 
 
 def row_gradient(examples: DataFrame, key: str, coefficients: Sequence[float]) -> DataFrame:

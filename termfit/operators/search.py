@@ -3,27 +3,21 @@
 from pyspark.sql import DataFrame
 
 from termfit.functions.numbers import comparable
-from termfit.operators.similarity import index_targets, match_targets, unit_documents
-from termfit.operators.terms import term_frequency_by_doc
-from termfit.operators.tfidf import corpus_idf, corpus_tfidf, tfidf
-from termfit.plans.checkpoints import Measured
+from termfit.operators.matching import Targets
+from termfit.operators.tfidf import corpus_idf, document_tfidf
 from termfit.plans.ordering import DEFAULT_TOP_K, top_k
 
 
-def unit_tfidf(texts: DataFrame, key: str, idf: Measured) -> DataFrame:
-    """Unit vectors of texts under a corpus's IDF. Unknown terms drop out, also from the length."""
-    return unit_documents(tfidf(term_frequency_by_doc(texts, key), idf), key)
-
-
 def search(
     documents: DataFrame, key: str, searches: DataFrame, search_key: str, k: int = DEFAULT_TOP_K
 ) -> DataFrame:
     """The ``k`` closest documents of each search, as ``(search_key, rank, key, cosine)``.
 
-    Only documents with a positive cosine are ranked; ties go to the lower key.
+    Search terms that no document holds are ignored, also in the search's length. Only documents
+    with a positive cosine are ranked; ties go to the lower key.
     """
     idf = corpus_idf(documents)
-    targets = index_targets(unit_tfidf(searches, search_key, idf), search_key)
-    matches = match_targets(unit_documents(corpus_tfidf(documents, key, idf), key), key, targets)
+    targets = Targets(document_tfidf(searches, search_key, idf), search_key)
+    matches = targets.cosines(document_tfidf(documents, key, idf), key).where("cosine > 0")
     ranked = top_k(matches, [comparable("cosine").desc(), key], k, by=[search_key])
     return ranked.select(search_key, "rank", key, "cosine")

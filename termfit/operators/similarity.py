@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termfit.functions.numbers import comparable
+from termfit.functions.numbers import square
 from termfit.operators.tfidf import top_terms
 from termfit.plans.checkpoints import Measured, checkpoint, measure
 from termfit.plans.joins import balanced_join
@@ -19,7 +19,7 @@ from termfit.plans.ordering import DEFAULT_TOP_K
 
 def squared_norm(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The sum of squared scores. Rows that repeat a term are squared separately."""
-    total = F.coalesce(F.sum(_square("score")), F.lit(0.0))
+    total = F.coalesce(F.sum(square("score")), F.lit(0.0))
     return scores.groupBy(*by).agg(total.alias("squared_norm"))
 
 
@@ -77,50 +77,14 @@ def explain_pairs(
 
 
 def unit_documents(scores: DataFrame, key: str) -> DataFrame:
-    """Scale single documents' vectors to length 1, as ``weight``; zero vectors drop out.
+    """Scale single documents' vectors to length 1, as ``(key, term, score)``.
 
-    A vector passes through one task here, as its text did. For pooled vectors of unbounded size
-    there is :func:`unit_groups`.
+    Zero vectors drop out. A vector passes through one task here, as its text did, so this is not
+    meant for pooled vectors of unbounded size.
     """
-    length = F.sqrt(F.sum(_square("score")).over(Window.partitionBy(key)))
-    scaled = scores.withColumn("weight", F.try_divide("score", length))
-    return scaled.where(F.col("weight").isNotNull())
-
-
-def unit_groups(scores: DataFrame, key: str) -> DataFrame:
-    """Scale vectors of any size to length 1, as ``(key, term, weight)``; zero vectors drop out."""
-    scores = checkpoint(scores.select(key, "term", "score"))
-    lengths = squared_norm(scores, [key]).where(F.col("squared_norm") > 0)
-    weight = (F.col("score") / F.sqrt("squared_norm")).alias("weight")
-    return balanced_join(scores, lengths, key).select(key, "term", weight)
-
-
-def index_targets(units: DataFrame, key: str) -> Measured:
-    """Prepare unit vectors that many documents will be matched against."""
-    entries = units.where(F.col("weight") > 0)
-    return measure(entries.select(key, "term", F.col("weight").alias("target_weight")))
-
-
-def match_targets(units: DataFrame, key: str, targets: Measured) -> DataFrame:
-    """``(key, <target key>, cosine)`` wherever a unit vector and a target share a weighted term.
-
-    Products are summed in the task that makes them. While the targets fit a broadcast, only one
-    row per match is ever shuffled.
-    """
-    target_key = targets.rows.columns[0]
-    entries = units.where(F.col("weight") > 0).select(key, "term", "weight")
-    return (
-        balanced_join(entries, targets, "term")
-        .groupBy(key, target_key)
-        .agg(F.sum(F.col("weight") * F.col("target_weight")).alias("cosine"))
-    )
-
-
-def best_match(matches: DataFrame, key: str, target_key: str) -> DataFrame:
-    """Each key's match with the highest cosine; ties go to the lowest target key."""
-    choice = F.min(F.struct((-comparable("cosine")).alias("distance"), target_key, "cosine"))
-    best = matches.groupBy(key).agg(choice.alias("best"))
-    return best.select(key, f"best.{target_key}", "best.cosine")
+    length = F.sqrt(F.sum(square("score")).over(Window.partitionBy(key)))
+    scaled = scores.select(key, "term", F.try_divide("score", length).alias("score"))
+    return scaled.where("score IS NOT NULL")
 
 
 def _compare_two(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -131,8 +95,8 @@ def _compare_two(left: DataFrame, right: DataFrame) -> DataFrame:
     )
     per_term = both.groupBy("term").agg(
         (F.sum("a") * F.sum("b")).alias("dot"),
-        F.sum(_square("a")).alias("squares_a"),
-        F.sum(_square("b")).alias("squares_b"),
+        F.sum(square("a")).alias("squares_a"),
+        F.sum(square("b")).alias("squares_b"),
     )
     totals = ("dot", "squares_a", "squares_b")
     return per_term.agg(*(F.coalesce(F.sum(name), zero).alias(name) for name in totals))
@@ -144,7 +108,7 @@ def _entries(scores: DataFrame, key: str, repeated_terms: bool) -> DataFrame:
         F.col(key).alias("vector"),
         "term",
         F.col("score").cast("double"),
-        _square("score").alias("squares"),
+        square("score").alias("squares"),
     )
     if not repeated_terms:
         return entries
@@ -158,37 +122,40 @@ def _shared_terms(entries: DataFrame, pairs: DataFrame) -> tuple[DataFrame, Data
     Each pair looks the terms of its *shorter* vector up in the longer one. A huge vector that many
     requests name is therefore never copied, and the work is the sum of the shorter lengths.
     """
-    key_a, key_b = pairs.columns
-    sizes = measure(
-        entries.groupBy("vector").agg(F.count("*").alias("size"), F.sum("squares").alias("squares"))
-    )
-    requests = pairs.dropna().distinct()
-    for key, side in ((key_a, "a"), (key_b, "b")):
-        size_of_side = sizes.select(
-            F.col("vector").alias(key),
-            F.col("size").alias(f"size_{side}"),
-            F.col("squares").alias(f"squares_{side}"),
-        )
-        requests = balanced_join(requests, size_of_side, key, keep_unmatched=True)
-
-    # The comparison is null for an unknown vector, which leaves such pairs nothing to look up.
-    a_is_shorter = F.col("size_a") <= F.col("size_b")
-    shorter = F.when(a_is_shorter, F.col(key_a)).when(~a_is_shorter, F.col(key_b))
-    requests = measure(requests.select(*pairs.columns, "squares_a", "squares_b", shorter.alias("vector")))
-
-    longer = F.when(F.col("vector") == F.col(key_a), F.col(key_b)).otherwise(F.col(key_a))
-    look_ups = balanced_join(entries.drop("squares"), requests, "vector").withColumn("vector", longer)
-    answers = entries.select("vector", "term", F.col("score").alias("other_score"))
+    requests = _requests(entries, pairs)
+    look_ups = balanced_join(entries.drop("squares"), requests, "vector", fans_out=True)
+    answers = entries.select("vector", "term", "score").toDF("longer", "term", "other_score")
+    if requests.fits_broadcast:
+        answers = answers.join(requests.select("longer").for_join, "longer", "left_semi")
     # A popular vector's look-ups spread over its terms. Both sides are plain shuffles, so adaptive
     # execution can split a term that is still hot.
-    products = look_ups.join(answers, ["vector", "term"])
-    return requests.rows, products.withColumn("product", F.col("score") * F.col("other_score"))
+    products = look_ups.join(answers.hint("merge"), ["longer", "term"])
+    return requests.rows, products.withColumn("product", F.expr("score * other_score"))
 
 
-def _cosine(dot: Column) -> Column:
-    return F.try_divide(dot, F.sqrt("squares_a") * F.sqrt("squares_b"))
+def _requests(entries: DataFrame, pairs: DataFrame) -> Measured:
+    """Each distinct pair with both squared lengths, its shorter ``vector`` and its ``longer``."""
+    key_a, key_b = (F.col(name) for name in pairs.columns)
+    sizes = entries.groupBy("vector").agg(
+        F.count("*").alias("size"), F.sum("squares").alias("squares")
+    )
+    sides = pairs.dropna().withColumn("vector", F.explode(F.array(key_a, key_b)))
+    of_each_side = (
+        F.max(F.when(F.col("vector") == key, F.col(name))).alias(f"{name}_{side}")
+        for name in ("size", "squares")
+        for side, key in (("a", key_a), ("b", key_b))
+    )
+    # The comparison is null for an unknown vector, which leaves such pairs nothing to look up.
+    a_is_shorter = F.expr("size_a <= size_b")
+    return measure(
+        balanced_join(sides, sizes, "vector", keep_unmatched=True)
+        .groupBy(key_a, key_b)
+        .agg(*of_each_side)
+        .withColumn("vector", F.when(a_is_shorter, key_a).when(~a_is_shorter, key_b))
+        .withColumn("longer", F.when(a_is_shorter, key_b).when(~a_is_shorter, key_a))
+        .drop("size_a", "size_b")
+    )
 
 
-def _square(column: str) -> Column:
-    value = F.col(column).cast("double")
-    return value * value
+def _cosine(dot: Column) -> Column:
+    return F.try_divide(dot, F.sqrt("squares_a") * F.sqrt("squares_b"))

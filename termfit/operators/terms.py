@@ -10,9 +10,9 @@ from termfit.functions import text
 
 def normalize_terms(documents: DataFrame) -> DataFrame:
     """Every distinct raw ``token``, the ``term`` it folds into, and its count ``n``."""
-    counts = documents.select(F.explode(text.tokens("text")).alias("token")).groupBy("token").count()
+    tokens = documents.select(F.explode(text.tokens("text")).alias("token"))
     term = text.normalize_term("token").alias("term")
-    return counts.select("token", term, F.col("count").alias("n"))
+    return tokens.groupBy("token").agg(term, F.count("*").alias("n"))
 
 
 def tokenize(documents: DataFrame, key: str) -> DataFrame:

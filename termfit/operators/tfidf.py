@@ -14,7 +14,7 @@ from termfit.functions import text
 from termfit.functions.numbers import comparable
 from termfit.operators.terms import term_frequency, term_frequency_by_doc
 from termfit.plans.checkpoints import Measured, checkpoint, measure
-from termfit.plans.joins import balanced_join
+from termfit.plans.joins import balanced_join, look_up
 from termfit.plans.ordering import DEFAULT_TOP_K, top_k
 
 # No real term is empty. Counting this one in every document gives N in the same pass as df.
@@ -45,31 +45,27 @@ def inverse_document_frequency(documents: DataFrame, by: Sequence[str] = ()) ->
     return balanced_join(counts.where(~is_size), sizes, by).select(*by, "term", "df", idf)
 
 
-def tfidf(
-    tf: DataFrame, idf: DataFrame | Measured, rows_per_term: DataFrame | None = None
-) -> DataFrame:
-    """Join counts to an IDF table, possibly from another corpus, and add ``score = tf * idf``.
+def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
+    """Join counts to any table of ``(term, idf)``, and add ``score = tf * idf``.
 
     Terms missing on either side drop out, and a term repeated on either side multiplies rows.
-    ``rows_per_term`` is ``(term, count)`` for ``tf``, if that is at hand.
     """
-    joined = balanced_join(tf, idf, "term", left_counts=rows_per_term)
-    return joined.withColumn("score", F.col("tf") * F.col("idf"))
+    return _with_score(balanced_join(tf, idf, "term"))
 
 
-def corpus_tfidf(documents: DataFrame, key: str, idf: Measured | None = None) -> DataFrame:
-    """``(key, term, tf, df, idf, score)`` of documents against their own corpus.
+def apply_idf(tf: DataFrame, idf: Measured) -> DataFrame:
+    """:func:`tfidf` for a :func:`corpus_idf`, whose ``df`` tells which terms to broadcast."""
+    return _with_score(look_up(tf, idf, "term", popularity="df"))
 
-    Pass ``idf`` if :func:`corpus_idf` of these documents has been computed already.
-    """
-    idf = idf or corpus_idf(documents)
-    rows_per_term = idf.rows.select("term", F.col("df").alias("count"))
-    return tfidf(term_frequency_by_doc(documents, key), idf, rows_per_term)
+
+def document_tfidf(documents: DataFrame, key: str, idf: Measured | None = None) -> DataFrame:
+    """``(key, term, tf, df, idf, score)`` under a corpus's IDF, by default the documents' own."""
+    return apply_idf(term_frequency_by_doc(documents, key), idf or corpus_idf(documents))
 
 
 def pooled_tfidf(documents: DataFrame, group: str, idf: Measured | None = None) -> DataFrame:
     """TF-IDF of each group's documents taken as one text, by default against all the documents."""
-    return tfidf(term_frequency(documents, [group]), idf or corpus_idf(documents))
+    return apply_idf(term_frequency(documents, [group]), idf or corpus_idf(documents))
 
 
 def top_terms(
@@ -106,6 +102,10 @@ def merge_scores(scores: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _with_score(joined: DataFrame) -> DataFrame:
+    return joined.withColumn("score", F.expr("tf * idf"))
+
+
 def _document_counts(documents: DataFrame, by: Sequence[str]) -> DataFrame:
     held = F.array_append(F.array_distinct(text.terms("text")), EVERY_DOCUMENT)
     postings = documents.select(*by, F.explode(held).alias("term"))

@@ -3,8 +3,6 @@
 import tempfile
 import uuid
 from dataclasses import dataclass, field, replace
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +12,6 @@ from termfit.errors import InvalidSettingsError
 from termfit.plans.limits import broadcast_bytes
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
-_WORD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -31,6 +28,11 @@ class Measured:
         """Whether the table is small enough to copy to every executor."""
         return self.n_bytes <= broadcast_bytes(self.rows.sparkSession)
 
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, marked for a broadcast join if they fit one and for a merge join if not."""
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+
     def select(self, *columns: Column | str) -> "Measured":
         """Pick or rename columns. The measured size stays valid as an upper bound."""
         return replace(self, rows=self.rows.select(*columns))
@@ -64,30 +66,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def measure(rows: DataFrame, **totals: Column) -> Measured:
     """Checkpoint a table, taking its size and any further aggregates in the same pass."""
     observation = Observation()
-    metrics = {"n_rows": F.count("*"), "n_bytes": _total_bytes(rows), **totals}
-    stored = checkpoint(rows.observe(observation, *(m.alias(name) for name, m in metrics.items())))
+    named = (total.alias(name) for name, total in totals.items())
+    stored = checkpoint(rows.observe(observation, *size_aggregates(rows), *named))
     observed = dict(observation.get)
     return Measured(stored, observed.pop("n_rows"), observed.pop("n_bytes"), observed)
 
 
 def measure_stored(rows: DataFrame) -> Measured:
     """Take the size of a table that is already stored, without copying it."""
-    return Measured(rows, *rows.agg(F.count("*"), _total_bytes(rows)).first())
-
-
-def _total_bytes(rows: DataFrame) -> Column:
-    row_bytes = reduce(add, (_value_bytes(rows[f.name], f.dataType) for f in rows.schema))
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
-
-
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    word = F.lit(_WORD_BYTES).cast("bigint")
-    if isinstance(kind, T.StringType | T.BinaryType):
-        content = F.octet_length(value)
-    elif isinstance(kind, T.StructType):
-        content = reduce(add, (_value_bytes(value[f.name], f.dataType) for f in kind))
-    elif isinstance(kind, T.ArrayType):
-        content = F.aggregate(value, word, lambda n, item: n + _value_bytes(item, kind.elementType))
-    else:
-        return word
-    return word + F.coalesce(content, F.lit(0))
+    return Measured(rows, *rows.agg(*size_aggregates(rows)).first())
+
+
+def size_aggregates(rows: DataFrame) -> tuple[Column, Column]:
+    """``n_rows`` and ``n_bytes``: eight bytes per value, plus the content of strings and arrays."""
+    row_bytes = " + ".join(_bytes_of(f"`{column.name}`", column.dataType) for column in rows.schema)
+    return F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")
+
+
+def _bytes_of(value: str, kind: T.DataType) -> str:
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = f"octet_length({value})"
+        case T.StructType():
+            content = " + ".join(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in kind)
+        case T.ArrayType(elementType=T.NumericType()):
+            content = f"8L * array_size({value})"
+        case T.ArrayType(elementType=element):
+            content = f"aggregate({value}, 0L, (n, item) -> n + {_bytes_of('item', element)})"
+        case _:
+            return "8L"
+    return f"8L + coalesce({content}, 0)"

@@ -1,12 +1,17 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
 
+Nothing is broadcast before its size has been measured.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from termfit.plans.checkpoints import Measured, measure
-from termfit.plans.limits import join_cell_rows
+from termfit.plans.checkpoints import Measured, measure, size_aggregates
+from termfit.plans.limits import broadcast_bytes, join_cell_rows
 
 # Bounds the broadcast list of split keys at 16 bytes each. A key beyond it produces less than
 # 1 / _MAX_SPLIT_KEYS of the join, and is joined unsplit.
@@ -16,42 +21,68 @@ _MAX_SPLIT_KEYS = 100_000
 _MAX_CELLS_PER_PARTITION = 8
 
 
+def look_up(
+    rows: DataFrame, table: Measured, key: str, popularity: str, *, keep_unmatched: bool = False
+) -> DataFrame:
+    """Join rows to a table that knows how much each key is used, such as a vocabulary.
+
+    As many of the most popular keys as fit are broadcast. Only the rows of the other keys are
+    shuffled, and with word frequencies those are few and evenly spread. ``rows`` is then read
+    twice, which costs less than moving all of it.
+
+    Args:
+        rows: The side that may be of any size.
+        table: The side to look the keys up in.
+        key: The key column.
+        popularity: A positive column of ``table`` that is the same in all rows of a key.
+        keep_unmatched: Make it a left outer join.
+    """
+    how = "left" if keep_unmatched else "inner"
+    if table.fits_broadcast:
+        return rows.join(table.for_join, key, how)
+    is_popular = _most_popular_that_fit(table.rows, popularity)
+    popular, others = table.rows.where(is_popular), table.rows.where(~is_popular)
+    remaining = rows.join(F.broadcast(popular.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(popular), key).unionByName(
+        remaining.join(others.hint("merge"), key, how)
+    )
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame | Measured,
     on: str | Sequence[str],
     *,
     keep_unmatched: bool = False,
-    left_counts: DataFrame | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
-    """Join a large table to another on equally named and typed keys.
+    """Join a large table to another on equally named and typed keys, which both may repeat.
 
     ``right`` is measured first. If it is small it is broadcast and ``left`` is not shuffled at all.
     Otherwise each hot key is cut into a grid: its left rows are dealt over the grid's rows, its
-    right rows over the columns, and every cell is joined as a key of its own.
+    right rows over the columns, and every cell is joined as a key of its own. Finding the hot
+    keys takes one more pass over ``left``.
 
     Args:
         left: The side that may be of any size.
         right: The side that is more likely to be small.
         on: The key columns.
         keep_unmatched: Make it a left outer join.
-        left_counts: The keys of ``left`` with their row counts in a column ``count``, if the caller
-            has them. This saves a pass over ``left``.
+        fans_out: Set this if left rows that sit together may each meet very many right rows. Such
+            rows are then spread over the tasks ahead of a broadcast join too.
     """
     keys = [on] if isinstance(on, str) else list(on)
     how = "left" if keep_unmatched else "inner"
     if isinstance(right, DataFrame):
         right = measure(right)
+    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if right.fits_broadcast:
-        return left.join(F.broadcast(right.rows), keys, how)
+        spread = _spread_fanning_rows(left, right, keys, n_partitions) if fans_out else left
+        return spread.join(right.for_join, keys, how)
 
-    if left_counts is None:
-        left_counts = left.groupBy(*keys).count()
-    right_counts = right.rows.groupBy(*keys).count()
-    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grids = measure(_hot_key_grids(left_counts, right_counts, keys, n_partitions, keep_unmatched))
+    grids = measure(_hot_key_grids(left, right.rows, keys, n_partitions, keep_unmatched))
     if not grids.n_rows:
-        return left.join(right.rows.hint("merge"), keys, how)
+        return left.join(right.for_join, keys, how)
 
     # A fixed partition count stops Spark from merging cells, whose input is small but output large.
     cell = [*keys, "_row", "_column"]
@@ -61,19 +92,43 @@ def balanced_join(
     return left_cells.join(right_cells.hint("merge"), cell, how).drop("_row", "_column")
 
 
+def _most_popular_that_fit(table: DataFrame, popularity: str) -> Column:
+    """A filter for the most popular rows within the broadcast limit, by doublings of popularity."""
+    tier = F.floor(F.log2(popularity))
+    tiers = table.groupBy(tier.alias("tier")).agg(*size_aggregates(table))
+    room = broadcast_bytes(table.sparkSession)
+    # A 64-bit count has at most 64 tiers.
+    for number, _, n_bytes in sorted(tiers.collect(), reverse=True):
+        room -= n_bytes
+        if room < 0:
+            return tier > number
+    return F.lit(True)
+
+
+def _spread_fanning_rows(
+    left: DataFrame, right: Measured, keys: list[str], n_partitions: int
+) -> DataFrame:
+    """The same rows, with those that meet many right rows dealt evenly over the partitions."""
+    many = math.isqrt(join_cell_rows(left.sparkSession))
+    if right.n_rows <= many:
+        return left
+    busy = measure(right.rows.groupBy(*keys).count().where(F.col("count") > many))
+    if not busy.n_rows:
+        return left
+    fanning = left.join(busy.for_join, keys, "left_semi")
+    dealt = fanning.repartition(n_partitions, _repeatable_salt(left))
+    return left.join(busy.for_join, keys, "left_anti").unionByName(dealt)
+
+
 def _hot_key_grids(
-    left_counts: DataFrame,
-    right_counts: DataFrame,
-    keys: list[str],
-    n_partitions: int,
-    keep_unmatched: bool,
+    left: DataFrame, right: DataFrame, keys: list[str], n_partitions: int, keep_unmatched: bool
 ) -> DataFrame:
     """The grid shape of each hot key, as ``(_key_hash, _rows, _columns)``."""
-    left_counts = left_counts.select(*keys, F.col("count").cast("double").alias("_n_left"))
-    right_counts = right_counts.select(*keys, F.col("count").alias("_n_right"))
+    left_counts = left.groupBy(*keys).agg(F.count("*").cast("double").alias("_n_left"))
+    right_counts = right.groupBy(*keys).agg(F.count("*").alias("_n_right"))
     n_left, n_right = F.col("_n_left"), F.coalesce("_n_right", F.lit(1))
 
-    load = n_left * n_right / join_cell_rows(left_counts.sparkSession)
+    load = n_left * n_right / join_cell_rows(left.sparkSession)
     n_cells = F.ceil(F.least(load, F.lit(n_partitions * _MAX_CELLS_PER_PARTITION)))
     # Sides in proportion to the row counts copy the fewest rows. An outer join must not copy left
     # rows, as each copy could come out unmatched.
@@ -99,10 +154,8 @@ def _deal(side: DataFrame, keys: list[str], grids: DataFrame, own: str, other: s
     def extent(axis: str) -> Column:
         return F.coalesce(f"{axis}s", F.lit(1))
 
-    # The partition id spreads identical rows. Unlike a random salt it is the same on a retry.
-    salt = F.xxhash64(F.spark_partition_id(), *side.columns)
     return (
-        side.withColumns({"_key_hash": F.xxhash64(*keys), "_salt": salt})
+        side.withColumns({"_key_hash": F.xxhash64(*keys), "_salt": _repeatable_salt(side)})
         .join(F.broadcast(grids), "_key_hash", "left")
         .select(
             *side.columns,
@@ -110,3 +163,13 @@ def _deal(side: DataFrame, keys: list[str], grids: DataFrame, own: str, other: s
             F.explode(F.sequence(F.lit(0), extent(other) - 1)).alias(other),
         )
     )
+
+
+def _repeatable_salt(rows: DataFrame) -> Column:
+    """A salt that a retried task computes again exactly, so no row is lost or doubled.
+
+    That rules out random numbers, and also doubles, whose last bits depend on the order in which
+    they were summed. The partition id spreads rows that are otherwise alike.
+    """
+    exact = (c.name for c in rows.schema if isinstance(c.dataType, T.IntegralType | T.StringType))
+    return F.xxhash64(F.spark_partition_id(), *exact)

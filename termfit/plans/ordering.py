@@ -51,13 +51,14 @@ def with_previous(rows: DataFrame, by: str, order: Sequence[str], value: str) ->
     )
 
 
-def time_slices(rows: DataFrame, timestamp: str, n_slices: int) -> list[DataFrame]:
-    """Cut a table into consecutive periods of about equal size. Null times go to the first."""
-    time = F.col(timestamp)
-    quantiles = [i / n_slices for i in range(1, n_slices + 1)]
-    ends = (rows.agg(F.percentile_approx(time, quantiles)).first()[0] or [])[:-1]
-    after = [F.lit(True), *(time > F.lit(str(end)).cast("timestamp_ntz") for end in ends)]
-    until = [*(time.isNull() | ~is_after for is_after in after[1:]), F.lit(True)]
+def consecutive_slices(rows: DataFrame, order: str, n_slices: int) -> list[DataFrame]:
+    """Cut a table by a time or an id into ranges of about equal size. Nulls go to the first."""
+    value, kind = F.col(order), rows.schema[order].dataType
+    quantiles = F.percentile_approx(value, [i / n_slices for i in range(1, n_slices + 1)])
+    # As text, a time is not shifted by the zone of the session or of Python.
+    ends = (rows.agg(quantiles.cast("array<string>")).first()[0] or [])[:-1]
+    after = [F.lit(True), *(value > F.lit(end).cast(kind) for end in ends)]
+    until = [*(value.isNull() | ~is_after for is_after in after[1:]), F.lit(True)]
     return [rows.where(low & high) for low, high in zip(after, until, strict=True)]
 
 

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of Parquet tables; see ``termfit.sources.tables``.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. What a query saves goes to a fresh folder
-under ``spark.checkpoint.dir``. Where plain SQL can state a query's result, a DuckDB statement stands
-beside it, and the tests compare the two.
+under ``spark.checkpoint.dir``. Where plain SQL can state a query's result, a DuckDB statement
+stands beside it, and the tests compare the two.
 """

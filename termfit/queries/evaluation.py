@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from termfit.operators import loss, predictions, validation
 from termfit.operators.condense import condense
 from termfit.plans.checkpoints import work_folder
-from termfit.queries import inputs
-from termfit.queries.inputs import EXAMPLE_LINES_SQL, EXAMPLE_WIDTH, EXAMPLES_SQL, SAVES_SQL
+from termfit.queries.shared_sql import EXAMPLE_LINES_SQL, EXAMPLES_SQL, SAVES_SQL
+from termfit.sources import tables
 from termfit.sources.coefficients import one_row_per_feature, valid_models
 from termfit.sources.filesystem import save_table
 from termfit.sources.model_store import ModelStore
-from termfit.sources.tables import load_table
+from termfit.sources.tables import EXAMPLE_WIDTH, load_table
 
 # An arbitrary but repeatable point, far from any optimum, at which to inspect gradients.
 PROBE_COEFFICIENTS = [math.sin(j) for j in range(EXAMPLE_WIDTH)]
@@ -55,7 +55,7 @@ def stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all sound saves to a model store, export its models, and return what it holds."""
     folder = work_folder(spark, "model-store")
     store = ModelStore(spark, f"{folder}/store")
-    store.upsert(valid_models(inputs.saves(spark, data_dir)))
+    store.upsert(valid_models(tables.saves(spark, data_dir)))
     store.export(f"{folder}/files")
     return one_row_per_feature(store.read()).select("beta_path", "feature_idx", "model_id", "value")
 
@@ -67,7 +67,7 @@ SELECT example_id, model_id, list_dot_product(x, beta) AS prediction FROM checke
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every example with the latest model and save the predictions."""
-    model_id, coefficients = inputs.current_model(spark, data_dir)
+    model_id, coefficients = tables.current_model(spark, data_dir)
     scored = predictions.predict(load_table(spark, data_dir, "examples"), coefficients)
     model = F.lit(model_id).cast("bigint").alias("model_id")
     output = work_folder(spark, "predictions")
@@ -81,7 +81,7 @@ SELECT example_id, residual, residual * residual AS squared_error FROM latest_re
 
 def squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable example's residual and squared error under the latest model."""
-    _, coefficients = inputs.current_model(spark, data_dir)
+    _, coefficients = tables.current_model(spark, data_dir)
     errors = predictions.squared_error(load_table(spark, data_dir, "examples"), coefficients)
     return errors.select("example_id", "residual", "squared_error")
 
@@ -107,8 +107,8 @@ FROM residuals GROUP BY ALL"""
 
 def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's error on each split, side by side."""
-    rows = condense(inputs.examples(spark, data_dir), EXAMPLE_WIDTH, ["data_split"])
-    return loss.mean_squared_error(rows, inputs.models(spark, data_dir), ["data_split"])
+    rows = condense(tables.examples(spark, data_dir), EXAMPLE_WIDTH, ["data_split"])
+    return loss.mean_squared_error(rows, tables.models(spark, data_dir), ["data_split"])
 
 
 RIDGE_OBJECTIVE_SQL = f"""
@@ -184,9 +184,9 @@ FROM residuals WHERE data_split = 'test' AND site_id IS NOT NULL GROUP BY site_i
 
 def model_ranking_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which saved model suits each site: all of them, ranked by their test error there."""
-    tests = _at_known_sites(inputs.examples(spark, data_dir)).where(inputs.in_split("test"))
+    tests = _at_known_sites(tables.examples(spark, data_dir)).where(tables.in_split("test"))
     rows = condense(tests, EXAMPLE_WIDTH, ["site_id"])
-    return loss.rank_models(rows, inputs.models(spark, data_dir), ["site_id"])
+    return loss.rank_models(rows, tables.models(spark, data_dir), ["site_id"])
 
 
 WORST_ERRORS_BY_SITE_SQL = f"""
@@ -203,22 +203,22 @@ FROM errors QUALIFY rank <= 20"""
 
 def worst_errors_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 examples at each site that the latest model misses most."""
-    _, coefficients = inputs.current_model(spark, data_dir)
+    _, coefficients = tables.current_model(spark, data_dir)
     examples = _at_known_sites(load_table(spark, data_dir, "examples"))
     return predictions.worst_errors(examples, "example_id", coefficients, ["site_id"])
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the latest model's absolute error at each site."""
-    _, coefficients = inputs.current_model(spark, data_dir)
+    _, coefficients = tables.current_model(spark, data_dir)
     examples = _at_known_sites(load_table(spark, data_dir, "examples"))
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return predictions.error_quantiles(examples, coefficients, quantiles, ["site_id"])
 
 
 def _examples_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = loss.evaluation_rows(inputs.examples(spark, data_dir), EXAMPLE_WIDTH)
-    return rows, inputs.models(spark, data_dir)
+    rows = loss.evaluation_rows(tables.examples(spark, data_dir), EXAMPLE_WIDTH)
+    return rows, tables.models(spark, data_dir)
 
 
 def _at_known_sites(examples: DataFrame) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from termfit.operators import similarity, validation
 from termfit.operators.terms import term_frequency
 from termfit.plans.checkpoints import work_folder
-from termfit.queries import inputs
-from termfit.queries.inputs import CORPUS_SQL, SCORE_LINES_SQL
-from termfit.sources import scores
+from termfit.queries.shared_sql import CORPUS_SQL, SCORE_LINES_SQL
+from termfit.sources import scores, tables
 from termfit.sources.tables import load_table
 
 FOLDER_SCORE_FILES_SQL = rf"""
@@ -23,7 +22,7 @@ FROM folder_scores"""
 
 def folder_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each folder's term counts as a score file, and return the lines that were written."""
-    counts = term_frequency(inputs.corpus(spark, data_dir), ["folder"])
+    counts = term_frequency(tables.corpus(spark, data_dir), ["folder"])
     output = work_folder(spark, "folder-tf")
     scores.write_score_folders(counts.withColumnRenamed("folder", "score_path"), output, "tf")
     return scores.read_score_lines(spark, [output]).withColumnRenamed("score_path", "folder")
@@ -40,7 +39,7 @@ GROUP BY score_path"""
 
 def validate_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which score files are safe to join: every line parses and no term repeats."""
-    return validation.validate_score_files(inputs.score_lines(spark, data_dir))
+    return validation.validate_score_files(tables.score_lines(spark, data_dir))
 
 
 SQUARED_NORM_SQL = f"""
@@ -50,7 +49,7 @@ SELECT score_path, coalesce(sum(score * score), 0) AS squared_norm FROM parsed G
 
 def squared_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score file's squared length; 0 for one without a well-formed line."""
-    parsed = scores.parse_score_lines(inputs.score_lines(spark, data_dir))
+    parsed = scores.parse_score_lines(tables.score_lines(spark, data_dir))
     return similarity.squared_norm(parsed, ["score_path"])
 
 
@@ -68,4 +67,5 @@ def sparse_dot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of shared terms and the dot product of each requested pair of score files."""
     vectors = scores.valid_scores(load_table(spark, data_dir, "score_lines"))
     pairs = load_table(spark, data_dir, "score_pairs")
-    return similarity.compare_pairs(vectors, "score_path", pairs, repeated_terms=True).drop("cosine")
+    compared = similarity.compare_pairs(vectors, "score_path", pairs, repeated_terms=True)
+    return compared.drop("cosine")

@@ -1,80 +1,6 @@
-"""The tables in the shapes that the operators take, and the same shapes as DuckDB SQL fragments."""
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from termfit.operators.predictions import usable_examples
-from termfit.sources.coefficients import latest_model, valid_models
-from termfit.sources.tables import load_table, spread
-
-EXAMPLE_WIDTH = 50
-
-
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(doc_id, text)``."""
-    return spread(load_table(spark, data_dir, "documents"), "doc_id")
-
-
-def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(file_id, folder, text)``."""
-    return as_corpus(spread(load_table(spark, data_dir, "corpus_files"), "file_id"))
-
-
-def as_corpus(files: DataFrame) -> DataFrame:
-    """Corpus files as documents. The corpus root is the folder with the empty name."""
-    folder = F.coalesce("folder", F.lit("")).alias("folder")
-    return files.select("file_id", folder, F.col("body").alias("text"))
-
-
-def changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed of writes and deletes."""
-    return as_changes(load_table(spark, data_dir, "corpus_changes"))
-
-
-def as_changes(feed: DataFrame) -> DataFrame:
-    """Rows of the change feed with their body as ``text``."""
-    return feed.withColumnRenamed("body", "text")
-
-
-def searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(search_id, text)``."""
-    return load_table(spark, data_dir, "search_texts").withColumnRenamed("search_text", "text")
-
-
-def score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines of saved score files."""
-    return spread(load_table(spark, data_dir, "score_lines"), "line_id")
-
-
-def examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable examples of both splits."""
-    return usable_examples(load_table(spark, data_dir, "examples"), EXAMPLE_WIDTH)
-
-
-def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable examples of the training split."""
-    return examples(spark, data_dir).where(in_split("train"))
-
-
-def in_split(*names: str) -> Column:
-    """Whether a row belongs to one of the named splits."""
-    return F.col("data_split").isin(*names)
-
-
-def saves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(model_id, beta_path, text)`` of every saved coefficient file, damaged ones too."""
-    return load_table(spark, data_dir, "beta_files").withColumnRenamed("beta_text", "text")
-
-
-def models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved models that fit the examples."""
-    return valid_models(saves(spark, data_dir), EXAMPLE_WIDTH)
-
-
-def current_model(spark: SparkSession, data_dir: str) -> tuple[int, list[float]]:
-    """The id and coefficients of the latest saved model that fits the examples."""
-    return latest_model(saves(spark, data_dir), EXAMPLE_WIDTH)
+"""Pieces of DuckDB SQL that the statements beside the queries have in common."""
 
+from termfit.sources.tables import EXAMPLE_WIDTH
 
 WHITESPACE_SQL = r"\t-\r\x1c-\x1f\x85\p{Z}"
 

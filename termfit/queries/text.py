@@ -6,8 +6,7 @@ from termfit.jobs.chain import CorpusChain
 from termfit.operators import sketches, terms
 from termfit.operators import tfidf as weighting
 from termfit.plans.checkpoints import checkpoint, work_folder
-from termfit.queries import inputs
-from termfit.queries.inputs import (
+from termfit.queries.shared_sql import (
     CORPUS_SQL,
     CURRENT_CORPUS_SQL,
     DOCUMENTS_SQL,
@@ -15,6 +14,7 @@ from termfit.queries.inputs import (
     TERM_LIST_SQL,
     WHITESPACE_SQL,
 )
+from termfit.sources import tables
 from termfit.sources.filesystem import save_table
 from termfit.sources.scores import valid_scores
 from termfit.sources.tables import load_table
@@ -28,7 +28,7 @@ WHERE token <> '' GROUP BY token"""
 
 def normalize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw spellings in the corpus fold into which term, and how often each occurs."""
-    return terms.normalize_terms(inputs.corpus(spark, data_dir))
+    return terms.normalize_terms(tables.corpus(spark, data_dir))
 
 
 TOKENIZE_SQL = f"""
@@ -39,7 +39,7 @@ FROM (SELECT id, {TERM_LIST_SQL} AS terms FROM texts)"""
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus file as its sequence of terms."""
-    return terms.tokenize(inputs.corpus(spark, data_dir), "file_id")
+    return terms.tokenize(tables.corpus(spark, data_dir), "file_id")
 
 
 TERM_FREQUENCY_SQL = f"""
@@ -48,7 +48,7 @@ WITH {DOCUMENTS_SQL} SELECT term, count(*) AS tf FROM occurrences GROUP BY term"
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each term occurs in all the documents together."""
-    return terms.term_frequency(inputs.documents(spark, data_dir))
+    return terms.term_frequency(tables.documents(spark, data_dir))
 
 
 TERM_FREQUENCY_BY_DOC_SQL = f"WITH {CORPUS_SQL} SELECT id AS file_id, term, tf FROM counts"
@@ -56,7 +56,7 @@ TERM_FREQUENCY_BY_DOC_SQL = f"WITH {CORPUS_SQL} SELECT id AS file_id, term, tf F
 
 def term_frequency_by_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each term occurs in each corpus file."""
-    return terms.term_frequency_by_doc(inputs.corpus(spark, data_dir), "file_id")
+    return terms.term_frequency_by_doc(tables.corpus(spark, data_dir), "file_id")
 
 
 DISTINCT_TERMS_SQL = f"WITH {DOCUMENTS_SQL} SELECT id AS doc_id, term FROM counts"
@@ -64,7 +64,7 @@ DISTINCT_TERMS_SQL = f"WITH {DOCUMENTS_SQL} SELECT id AS doc_id, term FROM count
 
 def distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's vocabulary."""
-    return terms.distinct_terms(inputs.documents(spark, data_dir), "doc_id")
+    return terms.distinct_terms(tables.documents(spark, data_dir), "doc_id")
 
 
 CORPUS_SIZE_SQL = f"""
@@ -76,7 +76,7 @@ FROM texts LEFT JOIN occurrences USING (id) GROUP BY folder"""
 
 def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's files, files without terms, term occurrences and vocabulary size."""
-    return terms.corpus_size(inputs.corpus(spark, data_dir), ["folder"])
+    return terms.corpus_size(tables.corpus(spark, data_dir), ["folder"])
 
 
 DOCUMENT_FREQUENCY_SQL = f"WITH {DOCUMENTS_SQL} SELECT term, df FROM idfs"
@@ -84,7 +84,7 @@ DOCUMENT_FREQUENCY_SQL = f"WITH {DOCUMENTS_SQL} SELECT term, df FROM idfs"
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of documents that hold each term."""
-    return terms.document_frequency(inputs.documents(spark, data_dir))
+    return terms.document_frequency(tables.documents(spark, data_dir))
 
 
 INVERSE_DOCUMENT_FREQUENCY_SQL = f"WITH {DOCUMENTS_SQL} SELECT term, df, idf FROM idfs"
@@ -92,7 +92,7 @@ INVERSE_DOCUMENT_FREQUENCY_SQL = f"WITH {DOCUMENTS_SQL} SELECT term, df, idf FRO
 
 def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rare each term is among the documents."""
-    return weighting.inverse_document_frequency(inputs.documents(spark, data_dir))
+    return weighting.inverse_document_frequency(tables.documents(spark, data_dir))
 
 
 IDF_BY_FOLDER_SQL = f"""
@@ -103,7 +103,7 @@ FROM counts JOIN texts USING (id) JOIN sizes USING (folder) GROUP BY ALL"""
 
 def idf_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """An IDF table for each folder, taken as a corpus of its own."""
-    return weighting.inverse_document_frequency(inputs.corpus(spark, data_dir), ["folder"])
+    return weighting.inverse_document_frequency(tables.corpus(spark, data_dir), ["folder"])
 
 
 TFIDF_SQL = f"WITH {DOCUMENTS_SQL} SELECT id AS doc_id, term, score FROM scores"
@@ -111,7 +111,7 @@ TFIDF_SQL = f"WITH {DOCUMENTS_SQL} SELECT id AS doc_id, term, score FROM scores"
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF score of every term of every document."""
-    scores = weighting.corpus_tfidf(inputs.documents(spark, data_dir), "doc_id")
+    scores = weighting.document_tfidf(tables.documents(spark, data_dir), "doc_id")
     return scores.select("doc_id", "term", "score")
 
 
@@ -164,7 +164,7 @@ FROM scores QUALIFY rank <= 20"""
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus file's 20 most characteristic terms, through the restartable chain of stages."""
     folder = work_folder(spark, "file-keywords")
-    return CorpusChain(inputs.corpus(spark, data_dir), "file_id", folder).run("keywords")
+    return CorpusChain(tables.corpus(spark, data_dir), "file_id", folder).run("keywords")
 
 
 FOLDER_KEYWORDS_SQL = f"""
@@ -177,7 +177,7 @@ FROM folder_scores QUALIFY rank <= 20"""
 
 def folder_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's 20 most characteristic terms: its pooled counts times the corpus's IDF."""
-    scores = weighting.pooled_tfidf(inputs.corpus(spark, data_dir), "folder")
+    scores = weighting.pooled_tfidf(tables.corpus(spark, data_dir), "folder")
     return weighting.top_terms(scores, ["folder"])
 
 
@@ -190,7 +190,7 @@ FROM scores QUALIFY rank <= 20"""
 
 def top_files_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved index of each term's 20 best files, sorted by term so that a look-up reads little."""
-    best = checkpoint(weighting.top_documents_per_term(inputs.corpus(spark, data_dir), "file_id"))
+    best = checkpoint(weighting.top_documents_per_term(tables.corpus(spark, data_dir), "file_id"))
     by_term = best.repartitionByRange("term").sortWithinPartitions("term", "rank")
     return save_table(by_term, work_folder(spark, "term-index"))
 
@@ -201,17 +201,17 @@ CURRENT_TERM_COUNTS_SQL = f"WITH {CURRENT_CORPUS_SQL} SELECT id AS file_id, term
 def current_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's stored term counts after merging the change feed in the order it was logged."""
     store = TermCountStore(spark, work_folder(spark, "term-counts"))
-    store.load(inputs.corpus(spark, data_dir))
-    store.backfill(inputs.changes(spark, data_dir), "logged_at", n_batches=3)
+    store.load(tables.corpus(spark, data_dir))
+    store.backfill(tables.changes(spark, data_dir), "logged_at", n_batches=3)
     return store.counts()
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that make up a thousandth of the corpus or more, from a bounded sketch."""
-    return sketches.frequent_terms(inputs.corpus(spark, data_dir), share=0.001)
+    return sketches.frequent_terms(tables.corpus(spark, data_dir), share=0.001)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated vocabulary of each folder and of the corpus, for sizing score tables in advance."""
-    sizes = sketches.vocabulary_size(inputs.corpus(spark, data_dir), "folder")
+    sizes = sketches.vocabulary_size(tables.corpus(spark, data_dir), "folder")
     return sizes.withColumnRenamed("group_terms", "folder_terms")

@@ -5,17 +5,16 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termfit.operators.predictions import usable_examples
 from termfit.plans.checkpoints import work_folder
-from termfit.queries import inputs
-from termfit.queries.inputs import EXAMPLE_WIDTH
+from termfit.sources import tables
 from termfit.sources.coefficients import one_row_per_feature, write_coefficients
+from termfit.sources.examples import usable_examples
 from termfit.sources.filesystem import save_table
-from termfit.sources.tables import load_table
+from termfit.sources.tables import EXAMPLE_WIDTH, load_table
 from termfit.training import many, minibatch, ridge
-from termfit.training.descent import Fit, Settings
+from termfit.training.descent import Settings
 from termfit.training.resume import train_resumably
-from termfit.training.ridge import coefficient_table
+from termfit.training.ridge import coefficient_table, with_outcome
 from termfit.training.text_model import TextRegression, mean_labels
 
 EMBEDDING_WIDTH = 64
@@ -27,12 +26,6 @@ N_FOLDS = 5
 RATING_LAM = 0.001
 
 
-def with_outcome(coefficients: DataFrame, fit: Fit) -> DataFrame:
-    """Add a run's ``updates``, ``grad_norm`` and ``converged`` to every row."""
-    outcome = {"updates": fit.updates, "grad_norm": fit.grad_norm, "converged": fit.converged}
-    return coefficients.withColumns({name: F.lit(value) for name, value in outcome.items()})
-
-
 def ridge_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress the embeddings' labels on the embeddings, with the default settings."""
     table = load_table(spark, data_dir, "embeddings").withColumnRenamed("embedding", "features")
@@ -43,13 +36,13 @@ def ridge_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress of a default run on the training examples, update by update."""
     started = time.monotonic()
-    fit = ridge.ridge_train(inputs.training_examples(spark, data_dir), EXAMPLE_WIDTH)
+    fit = ridge.ridge_train(tables.training_examples(spark, data_dir), EXAMPLE_WIDTH)
     return ridge.training_trace(spark, fit, started)
 
 
 def ridge_train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A default run that is paused after three updates and finished from its saved state."""
-    examples, folder = inputs.training_examples(spark, data_dir), work_folder(spark, "run")
+    examples, folder = tables.training_examples(spark, data_dir), work_folder(spark, "run")
     train_resumably(examples, EXAMPLE_WIDTH, folder, pause_after=3)
     state = train_resumably(examples, EXAMPLE_WIDTH, folder)
     return coefficient_table(spark, value=state.coefficients).withColumns(
@@ -59,8 +52,8 @@ def ridge_train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue training from the latest saved model, and save the result."""
-    model_id, start = inputs.current_model(spark, data_dir)
-    fit = ridge.ridge_train(inputs.training_examples(spark, data_dir), EXAMPLE_WIDTH, start=start)
+    model_id, start = tables.current_model(spark, data_dir)
+    fit = ridge.ridge_train(tables.training_examples(spark, data_dir), EXAMPLE_WIDTH, start=start)
     write_coefficients(spark, fit.coefficients, work_folder(spark, "beta"))
     return coefficient_table(spark, value=fit.coefficients).withColumns(
         {"model_id": _bigint(model_id), "updates": F.lit(fit.updates)}
@@ -69,13 +62,13 @@ def ridge_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_exact_solution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true minimiser at a penalty of 1, which early-stopped descent only approaches."""
-    data = ridge.training_set(inputs.training_examples(spark, data_dir), EXAMPLE_WIDTH)
+    data = ridge.training_set(tables.training_examples(spark, data_dir), EXAMPLE_WIDTH)
     return coefficient_table(spark, value=data.minimize(PENALIZED.lam))
 
 
 def ridge_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model on standardised features, saved with the centers and spreads needed to apply it."""
-    examples = inputs.training_examples(spark, data_dir)
+    examples = tables.training_examples(spark, data_dir)
     scaled = ridge.ridge_train_scaled(examples, EXAMPLE_WIDTH, PENALIZED)
     model = coefficient_table(
         spark, center=scaled.centers, spread=scaled.spreads, value=scaled.fit.coefficients
@@ -95,7 +88,7 @@ def ridge_train_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model from updates on random batches, within half a percent of the optimum."""
-    examples = inputs.training_examples(spark, data_dir)
+    examples = tables.training_examples(spark, data_dir)
     fit = minibatch.ridge_minibatch(examples, EXAMPLE_WIDTH, PENALIZED.lam)
     write_coefficients(spark, fit.coefficients, work_folder(spark, "beta"))
     return coefficient_table(spark, value=fit.coefficients).withColumns(
@@ -105,15 +98,15 @@ def ridge_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate model for every site, all saved in one table."""
-    examples = inputs.training_examples(spark, data_dir).where(F.col("site_id").isNotNull())
+    examples = tables.training_examples(spark, data_dir).where(F.col("site_id").isNotNull())
     models = many.fit_groups(examples, EXAMPLE_WIDTH, ["site_id"], PENALIZED)
     return one_row_per_feature(save_table(models, work_folder(spark, "site-models")))
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test error at several penalties. The best model is saved."""
-    examples = inputs.examples(spark, data_dir).where(inputs.in_split("train", "test"))
-    fits = many.lambda_sweep(examples, EXAMPLE_WIDTH, inputs.in_split("test"), SWEEP_LAMS)
+    examples = tables.examples(spark, data_dir).where(tables.in_split("train", "test"))
+    fits = many.lambda_sweep(examples, EXAMPLE_WIDTH, tables.in_split("test"), SWEEP_LAMS)
     best = fits.where("is_best").first()
     write_coefficients(spark, best["coefficients"], work_folder(spark, "beta"))
     return fits.select("lam", "updates", "train_mse", "test_mse", "is_best")
@@ -121,7 +114,7 @@ def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of several penalties on unseen rows, by five-fold cross-validation."""
-    examples = inputs.examples(spark, data_dir)
+    examples = tables.examples(spark, data_dir)
     fits = many.cross_validate(examples, EXAMPLE_WIDTH, "example_id", N_FOLDS, VALIDATION_LAMS)
     n_rows, mse = F.col("n_test").alias("n_rows"), F.col("test_mse").alias("mse")
     return fits.select("lam", "fold", n_rows, "updates", mse)
@@ -130,7 +123,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What monthly retraining would have achieved: each month's error under all earlier data."""
     month = F.trunc(F.to_date("observed_at"), "month")
-    fits = many.backtest(inputs.examples(spark, data_dir), EXAMPLE_WIDTH, month)
+    fits = many.backtest(tables.examples(spark, data_dir), EXAMPLE_WIDTH, month)
     return fits.select(
         F.col("period").alias("month_start"), "n_train", "n_test", F.col("test_mse").alias("mse")
     )
@@ -138,15 +131,15 @@ def ridge_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_ridge_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words go with good ratings: a saved weight per term, by default gradient descent."""
-    regression = TextRegression(inputs.corpus(spark, data_dir), "file_id", _ratings(spark, data_dir))
-    model, updates = regression.descend()
+    corpus, ratings = tables.corpus(spark, data_dir), _ratings(spark, data_dir)
+    model, updates = TextRegression(corpus, "file_id", ratings).descend()
     weights = model.save(work_folder(spark, "text-model")).terms.dropna(subset=["weight"])
     return weights.select("term", "weight", F.lit(updates).alias("updates"))
 
 
 def predict_file_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted rating for every file. One fold of the files is held out of training."""
-    corpus, ratings = inputs.corpus(spark, data_dir), _ratings(spark, data_dir)
+    corpus, ratings = tables.corpus(spark, data_dir), _ratings(spark, data_dir)
     held_out = F.col("file_id") % N_FOLDS == 0
     model = TextRegression(corpus, "file_id", ratings.where(~held_out)).minimize(RATING_LAM)
     predicted = model.save(work_folder(spark, "text-model")).predict(corpus, "file_id")

@@ -2,9 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+# The library gives the same results in any session. These two settings save disk space and time.
+RECOMMENDED_SETTINGS = {
+    # Spark removes a checkpoint once nothing uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression makes building a plan four times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "termfit", master: str | None = None) -> SparkSession:
-    """Start or reuse a session in which Spark removes checkpoints once nothing uses them."""
-    builder = SparkSession.builder.appName(app_name)
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    """Start a session with the recommended settings, or reuse the one that is running."""
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
     return (builder.master(master) if master else builder).getOrCreate()

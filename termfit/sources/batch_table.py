@@ -5,7 +5,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termfit.plans.checkpoints import Measured
@@ -46,11 +45,9 @@ class BatchTable:
         return self._merged(self._scan, before)
 
     def read_matching(self, keys: Measured, before: int | None = None) -> DataFrame:
-        """:meth:`read` for some keys of the table. The other rows are dropped ahead of the merge."""
-        wanted = F.broadcast(keys.rows) if keys.fits_broadcast else keys.rows
-        return self._merged(
-            lambda parts: self._scan(parts).join(wanted, wanted.columns, "left_semi"), before
-        )
+        """:meth:`read` for some keys. The other rows are dropped in the scan, before the merge."""
+        on = keys.rows.columns
+        return self._merged(lambda parts: self._scan(parts).join(keys.for_join, on, "semi"), before)
 
     def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows."""
@@ -68,7 +65,7 @@ class BatchTable:
         return next((i for i in reversed(self._ids(_BATCH, before)) if self._part(_BATCH, i)), None)
 
     def read_last_batch(self, before: int | None = None) -> DataFrame:
-        """The rows of the batch that :meth:`last_batch_id` names; none if there is no such batch."""
+        """The rows of the batch that :meth:`last_batch_id` names, if there is one."""
         batch_id = self.last_batch_id(before)
         return self._scan([] if batch_id is None else [self._part(_BATCH, batch_id)])
 

@@ -1,10 +1,11 @@
-"""Labelled examples in headerless CSV files: any number of features, then the label."""
+"""Labelled examples, in tables or in headerless CSV files: the features, then the label."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termfit.errors import EmptyInputError
-from termfit.functions.numbers import all_finite, parse_decimals
+from termfit.functions.numbers import all_finite, is_finite, parse_decimals
+from termfit.functions.vectors import is_vector
 from termfit.sources.rejects import SET_ASIDE, RejectPolicy
 from termfit.sources.text_files import Paths, read_lines
 
@@ -13,6 +14,11 @@ BAD_NUMBER = "bad_number"
 BAD_WIDTH = "bad_width"
 
 
+def usable_examples(examples: DataFrame, width: int) -> DataFrame:
+    """The rows of a table with a finite ``label`` and exactly ``width`` finite ``features``."""
+    return examples.where(is_finite("label") & is_vector("features", width))
+
+
 def commonest_width(lines: DataFrame) -> int | None:
     """The number of features on most all-numeric lines, the smaller one on a tie.
 

@@ -15,6 +15,26 @@ from termfit.errors import OutputExistsError
 _COMPLETE = "_COMPLETE"
 
 
+class Listing:
+    """The files that Spark listed for a scan. Their names never leave the JVM."""
+
+    def __init__(self, scan: DataFrame):
+        self._spark = scan.sparkSession
+        self._files = scan._jdf.inputFiles()
+        self.n_files = len(self._files)
+        self.n_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+    def uris(self) -> DataFrame:
+        """One row per file, with its ``uri``."""
+        spark, jvm = self._spark, self._spark._jvm
+        # Py4J does not accept a String[] where a method takes an Object[].
+        objects = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, self.n_files)
+        jvm.java.lang.System.arraycopy(self._files, 0, objects, 0, self.n_files)
+        strings = jvm.org.apache.spark.sql.Encoders.STRING()
+        uris = spark._jsparkSession.createDataset(jvm.java.util.Arrays.asList(objects), strings)
+        return DataFrame(uris.toDF(), spark).toDF("uri")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = _resolve(spark, path)
@@ -41,15 +61,6 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getPath()
 
 
-def scanned_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark listed for a scan, handed over inside the JVM."""
-    spark = scan.sparkSession
-    files = scan._jdf.inputFiles()
-    uris = spark._jvm.java.util.Arrays.asList(_as_object_array(spark, files))
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
-
-
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create one UTF-8 file, for results of bounded size such as a model or a top-k list."""
     require_absent(spark, path)
@@ -86,13 +97,6 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _as_object_array(spark: SparkSession, array):
-    """Py4J does not accept a ``String[]`` where a method takes an ``Object[]``."""
-    copy = spark.sparkContext._gateway.new_array(spark._jvm.java.lang.Object, len(array))
-    spark._jvm.java.lang.System.arraycopy(array, 0, copy, 0, len(array))
-    return copy
-
-
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

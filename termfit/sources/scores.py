@@ -20,8 +20,6 @@ from termfit.sources.rejects import SET_ASIDE, RejectPolicy
 from termfit.sources.text_files import Paths, common_root, read_lines
 
 _BUNDLE = "scores.bundle"
-_IN_BUNDLE = r"\.bundle/[^/]*\z"
-_PART_FILE = r"(?:\A|/)part-[^/]*\z"
 _FOLDER_COLUMN = "name"
 _MAX_FOLDER_NAME = 240
 
@@ -33,14 +31,19 @@ def read_score_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     the inputs' common root, which is the empty string for a single score file.
     """
     root = common_root(spark, paths).rstrip("/")
-    path, line = F.col("path"), F.col("line_text")
-    relative = F.regexp_replace(F.substr(path, F.lit(len(root) + 2)), _PART_FILE, "")
-    in_bundle = path.rlike(_IN_BUNDLE)
+    line = F.col("line_text")
+    in_bundle = F.substring_index("path", "/", -2).contains(".bundle/")
     bundled_name = line_format.unescape(F.substring_index(line, "\t", 1))
     bundled_line = F.substr(line, F.instr(line, "\t") + 1)
-    return read_lines(spark, paths).select(
-        F.when(in_bundle, bundled_name).otherwise(_name_of_folder(relative)).alias("score_path"),
-        F.when(in_bundle, bundled_line).otherwise(line).alias("line_text"),
+    return (
+        read_lines(spark, paths)
+        .withColumn("relative", F.substr("path", F.lit(len(root) + 2)))
+        .withColumn("file", _without_part_name(F.col("relative")))
+        .select(
+            F.when(in_bundle, bundled_name).otherwise(_name_of_folder(F.col("file"))),
+            F.when(in_bundle, bundled_line).otherwise(line),
+        )
+        .toDF("score_path", "line_text")
     )
 
 
@@ -104,10 +107,9 @@ def write_score_folders(scores: DataFrame, path: str, score: str = "score") -> N
     Names too long for a file system go to a bundle next to the folders.
     """
     require_absent(scores.sparkSession, path)
-    name, line = F.col("score_path"), _line(score)
-    folder = _folder_of_name(name)
+    name, folder, line = F.col("score_path"), F.col("folder"), F.col("line")
     fits = F.length(folder) <= _MAX_FOLDER_NAME
-    lines = scores.select(
+    lines = scores.withColumns({"folder": _folder_of_name(name), "line": _line(score)}).select(
         F.when(fits, folder).otherwise(_BUNDLE).alias(_FOLDER_COLUMN),
         F.when(fits, line).otherwise(bundled(name, line)).alias("value"),
     )
@@ -124,9 +126,16 @@ def _line(score: str) -> Column:
     return line_format.format_score_line(F.col("term"), F.col(score))
 
 
+def _without_part_name(path: Column) -> Column:
+    """The folder of a part file, or any other path as it is."""
+    name = F.substring_index(path, "/", -1)
+    folder = F.left(path, F.length(path) - F.length(name) - 1)
+    return F.when(name.startswith("part-"), folder).otherwise(path)
+
+
 def _folder_of_name(name: Column) -> Column:
     """URL encoding with ``~`` for ``%``, which Spark would escape again; ``~`` alone if empty."""
-    encoded = F.translate(F.url_encode(name), "%", "~")
+    encoded = F.replace(F.url_encode(name), F.lit("%"), F.lit("~"))
     for character in "*.":
         encoded = F.replace(encoded, F.lit(character), F.lit(f"~{ord(character):02X}"))
     return F.when(name == "", "~").otherwise(encoded)
@@ -138,6 +147,6 @@ def _name_of_folder(relative_path: Column) -> Column:
     encoded = F.substr(relative_path, F.lit(len(prefix) + 1))
     return (
         F.when(relative_path == f"{prefix}~", "")
-        .when(is_encoded, F.url_decode(F.translate(encoded, "~", "%")))
+        .when(is_encoded, F.url_decode(F.replace(encoded, F.lit("~"), F.lit("%"))))
         .otherwise(relative_path)
     )

@@ -1,25 +1,38 @@
 """UTF-8 text files, read line by line or as one document per file.
 
 Every reader takes a file, a folder, a glob, a comma-separated list of these, or a Python list.
-Folders are searched recursively. Names starting with ``_`` or ``.`` are skipped.
+Folders are searched recursively. Names starting with ``_`` or ``.`` are skipped, and compressed
+files are unpacked.
+
+Spark's text source takes about ten times as long to open a file as its binary source does. That is
+most of the cost of a corpus of small files, so those are read as bytes and decoded here.
 """
 
+import math
 import posixpath
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termfit.plans.checkpoints import checkpoint
 from termfit.plans.joins import balanced_join
-from termfit.sources.filesystem import absolute_path, scanned_files
+from termfit.sources.filesystem import Listing, absolute_path
 
 Paths = str | Sequence[str]
 
 _COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{}]*\})")
 _FROM_FIRST_GLOB_SEGMENT = re.compile(r"[^/]*[*?\[{].*")
 
+_COMPRESSED = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_LINE = r"\G(?:\A\x{FEFF})?+(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"
+
+MANY_FILES = 256
+_SMALL_FILE_BYTES = 2**20
+_FILES_PER_TASK = 5000
+_BYTES_PER_TASK = 128 * 2**20
+
 
 def split_paths(paths: Paths) -> list[str]:
     """The entries of a path list. Commas inside a ``{a,b}`` glob do not separate."""
@@ -35,13 +48,20 @@ def common_root(spark: SparkSession, paths: Paths) -> str:
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row ``(path, line_text)`` per line.
+    """One row ``(path, line_text)`` per line. A large file is read in parallel splits.
 
     Lines end at LF, CRLF or CR. A byte order mark at the start of a file is dropped; nothing else
     is trimmed, and blank lines stay.
     """
-    lines = _reader(spark).text(split_paths(paths))
-    return lines.select(_path(F.input_file_name()), F.col("value").alias("line_text"))
+    lines, line = _scan(spark, paths, "text"), F.col("value").alias("line_text")
+    listing = Listing(lines)
+    if listing.n_files <= MANY_FILES:
+        return lines.select(_path(), line)
+
+    is_small = (F.col("_metadata.file_size") <= _SMALL_FILE_BYTES) & ~_is_compressed()
+    each_line = F.explode(F.regexp_extract_all(_decoded(), F.lit(_LINE), 1)).alias("line_text")
+    small = _scan(spark, paths, "binaryFile").where(is_small).select(_path(), each_line)
+    return _packed(small, listing).union(lines.where(~is_small).select(_path(), line))
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -50,10 +70,9 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     A large file is still read in parallel splits; only the splits' line counts are added up.
     """
     split = ["path", "_split"]
-    scan = _reader(spark).text(split_paths(paths))
     lines = checkpoint(
-        scan.select(
-            _path(F.input_file_name()),
+        _scan(spark, paths, "text").select(
+            _path(),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_serial"),
             F.col("value").alias("line_text"),
@@ -75,19 +94,39 @@ def read_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
     Spark's scans skip zero-byte files, but they are documents and count towards the corpus size.
     They are the files that a scan lists without visiting. Finding them opens no file.
     """
-    contents = _reader(spark).text(split_paths(paths), wholetext=True)
-    filled = contents.select(_path(F.input_file_name()), F.col("value").alias("text"))
-    names = _reader(spark).format("binaryFile").load(split_paths(paths))
-    listed = scanned_files(names).select(_path(F.col("uri")))
-    empty = listed.join(names.select(_path(F.input_file_name())), "path", "left_anti")
-    return filled.unionByName(empty.withColumn("text", F.lit("")))
+    files = _scan(spark, paths, "binaryFile")
+    listing = Listing(files)
+    visited = _packed(files.select(_path()), listing)
+    empty = listing.uris().select(_path(F.col("uri"))).join(visited, "path", "left_anti")
+    plain = _packed(files.where(~_is_compressed()).select(_path(), _decoded()), listing)
+    corpus = plain.union(empty.withColumn("text", F.lit("")))
+    if listing.uris().where(F.col("uri").rlike(_COMPRESSED)).isEmpty():
+        return corpus
+    compressed = _scan(spark, paths, "text", wholetext=True).where(_is_compressed())
+    return corpus.union(compressed.select(_path(), "value"))
+
+
+def _scan(spark: SparkSession, paths: Paths, source: str, **options) -> DataFrame:
+    return spark.read.load(split_paths(paths), source, recursiveFileLookup=True, **options)
+
+
+def _packed(rows: DataFrame, listing: Listing) -> DataFrame:
+    """Size tasks by what they read. By default Spark gives a task 32 files, however small."""
+    n_tasks = math.ceil(listing.n_files / _FILES_PER_TASK + listing.n_bytes / _BYTES_PER_TASK)
+    return rows.coalesce(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def _is_compressed() -> Column:
+    return F.col("_metadata.file_name").rlike(_COMPRESSED)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("recursiveFileLookup", True)
+def _decoded() -> Column:
+    return F.col("content").cast("string").alias("text")
 
 
-def _path(uri: Column) -> Column:
-    """A file's URI as a plain absolute path."""
+def _path(uri: Column | None = None) -> Column:
+    """A file's URI as a plain absolute path; by default that of the file being read."""
+    uri = F.input_file_name() if uri is None else uri
     encoded = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("path")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(encoded).alias("path")

@@ -1,6 +1,8 @@
 """What all the streaming jobs share: a file source, a work folder and a way to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termfit.sources.batch_table import BatchTable, Merge
 
+FILES_PER_BATCH = 1000
+
+# The state grows by one id per row for as long as a stream runs, so it belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_parquet_stream(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with batches of bounded size."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -31,7 +43,8 @@ class StreamJob(ABC):
         """Start consuming a stream, with the arguments of ``DataStreamWriter.trigger``, if any."""
         writer = self.prepare(stream).writeStream.foreachBatch(self.process)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _session_defaults(stream.sparkSession, _STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Consume all that has arrived so far, then stop."""
@@ -43,7 +56,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one batch of the prepared stream into the stored tables."""
+        """Fold one batch of the prepared stream into the stored tables.
+
+        If :meth:`prepare` keeps state, the batch must be computed once and in full, even on a
+        replay that has nothing left to write. Checkpointing it does that.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -62,3 +79,16 @@ def add_up(*totals: str) -> Merge:
         return snapshot.unionByName(batches).groupBy(*keys).agg(*sums)
 
     return merge
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings for one block. A stream started in it keeps a copy of them."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

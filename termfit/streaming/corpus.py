@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from termfit.functions.numbers import comparable
 from termfit.operators.changes import distinct_writes
-from termfit.operators.search import unit_tfidf
-from termfit.operators.similarity import index_targets, match_targets
-from termfit.operators.terms import term_frequency, term_frequency_by_doc
-from termfit.operators.tfidf import EVERY_DOCUMENT, corpus_idf, idf_of, tfidf, top_terms
+from termfit.operators.matching import Targets
+from termfit.operators.terms import term_frequency
+from termfit.operators.tfidf import EVERY_DOCUMENT, corpus_idf, document_tfidf, idf_of, top_terms
 from termfit.plans.checkpoints import Measured, checkpoint, measure, measure_stored
 from termfit.plans.ordering import DEFAULT_TOP_K
 from termfit.sources.filesystem import finished_attempt, new_attempt
@@ -106,7 +105,7 @@ class KeywordTagger(StreamJob):
         return distinct_writes(stream).select("change_id", "text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scores = tfidf(term_frequency_by_doc(checkpoint(batch), "change_id"), self._idf)
+        scores = document_tfidf(checkpoint(batch), "change_id", self._idf)
         self._keywords.commit(batch_id, top_terms(scores, ["change_id"], self._k))
 
     def result(self) -> DataFrame:
@@ -127,15 +126,15 @@ class SearchAlerts(StreamJob):
         super().__init__(spark, folder)
         self._threshold = threshold
         self._idf = _standing_idf(corpus, f"{folder}/idf")
-        self._searches = index_targets(unit_tfidf(searches, "search_id", self._idf), "search_id")
+        self._searches = Targets(document_tfidf(searches, "search_id", self._idf), "search_id")
         self._matches = self._table("matches", "change_id bigint, search_id bigint, cosine double")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return distinct_writes(stream).select("change_id", "text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        units = unit_tfidf(checkpoint(batch), "change_id", self._idf)
-        matches = match_targets(units, "change_id", self._searches)
+        scores = document_tfidf(checkpoint(batch), "change_id", self._idf)
+        matches = self._searches.cosines(scores, "change_id")
         self._matches.commit(batch_id, matches.where(comparable("cosine") >= self._threshold))
 
     def result(self) -> DataFrame:
@@ -148,8 +147,8 @@ def _standing_idf(corpus: DataFrame, folder: str) -> Measured:
     path = finished_attempt(spark, folder)
     if path is None:
         with new_attempt(spark, folder) as path:
-            corpus_idf(corpus).rows.select("term", "idf").write.parquet(path)
-    return measure_stored(spark.read.schema("term string, idf double").parquet(path))
+            corpus_idf(corpus).rows.write.parquet(path)
+    return measure_stored(spark.read.schema("term string, df bigint, idf double").parquet(path))
 
 
 def _term_votes(files: DataFrame, vote: int) -> DataFrame:

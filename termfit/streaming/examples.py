@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from termfit.errors import EmptyInputError
 from termfit.operators.condense import ROW_COUNT, condense
-from termfit.operators.predictions import predict, squared_error, usable_examples
+from termfit.operators.predictions import predict, squared_error
 from termfit.plans.checkpoints import checkpoint, measure
+from termfit.sources.examples import usable_examples
 from termfit.streaming.base import StreamJob, add_up
 from termfit.training.descent import DEFAULTS, Settings, starting_point
 from termfit.training.ridge import reduce_examples

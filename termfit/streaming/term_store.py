@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termfit.functions.text import term_counts
 from termfit.operators.changes import CHANGE_ORDER, last_change_per_file
 from termfit.plans.checkpoints import measure, measure_stored
-from termfit.plans.ordering import time_slices
+from termfit.plans.ordering import consecutive_slices
 from termfit.sources.batch_table import BatchTable
 
 INITIAL_LOAD = -1
@@ -43,9 +43,10 @@ class TermCountStore:
         """
         offered = measure(last_change_per_file(changes))
         stored = self._table.read_matching(offered.select("file_id"), before=batch_id)
+        versions = stored.select("file_id", _version().alias("stored"))
         is_newer = F.col("stored").isNull() | (_version() > F.col("stored"))
         accepted = (
-            offered.rows.join(stored.select("file_id", _version().alias("stored")), "file_id", "left")
+            offered.rows.join(versions, "file_id", "left")
             .where(is_newer)
             .withColumn("counts", term_counts(F.when(~F.col("is_deleted"), F.col("text"))))
         )
@@ -55,12 +56,14 @@ class TermCountStore:
         """Merge a backlog of changes in batches of about equal size, in order of a timestamp."""
         last = self._table.last_batch_id()
         first_id = 0 if last is None else last + 1
-        for batch_id, batch in enumerate(time_slices(changes, arrival, n_batches), first_id):
+        batches = consecutive_slices(changes, arrival, n_batches)
+        for batch_id, batch in enumerate(batches, first_id):
             self.apply(batch, batch_id)
 
     def replaced_by(self, accepted: DataFrame, batch_id: int) -> DataFrame:
         """The rows that gave way to those which :meth:`apply` returned for this batch."""
-        return self._table.read_matching(measure_stored(accepted.select("file_id")), before=batch_id)
+        changed_files = measure_stored(accepted.select("file_id"))
+        return self._table.read_matching(changed_files, before=batch_id)
 
     def counts(self) -> DataFrame:
         """``(file_id, term, tf)`` for the current corpus."""

@@ -54,7 +54,7 @@ class Update(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """The last iterate of a run, which is not the exact minimiser, and the updates that led to it."""
+    """The last iterate of a run, which is not the exact minimiser, and the updates behind it."""
 
     coefficients: np.ndarray
     trace: tuple[Update, ...]

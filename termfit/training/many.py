@@ -86,7 +86,7 @@ def cross_validate(
 def backtest(
     examples: DataFrame, width: int, period: Column, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """For each calendar ``period`` but the first, a fit on all earlier ones with its error on it."""
+    """For each calendar ``period`` but the first, the error of a fit on all earlier ones."""
     dated = examples.withColumn("home", period).where(F.col("home").isNotNull())
     periods = checkpoint(condense(dated, width, ["home"]))
     calendar = periods.agg(F.collect_set("home")).scalar()

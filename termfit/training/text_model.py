@@ -13,24 +13,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termfit.functions.numbers import is_finite
+from termfit.functions.numbers import is_finite, square
 from termfit.functions.vectors import dot, vector_literal
 from termfit.operators.similarity import unit_documents
-from termfit.operators.terms import term_frequency_by_doc
-from termfit.operators.tfidf import corpus_idf, corpus_tfidf, tfidf
+from termfit.operators.tfidf import corpus_idf, document_tfidf
 from termfit.plans.checkpoints import Measured, checkpoint, measure, measure_stored
-from termfit.plans.joins import balanced_join
+from termfit.plans.joins import look_up
 from termfit.sources.filesystem import save_table
 from termfit.training.blocks import BlockSet
 from termfit.training.descent import DEFAULTS, Fit, Settings
 from termfit.training.krylov import descend_in, minimize_in
 
-_MODEL_SCHEMA = "term string, idf double, weight double"
+_MODEL_SCHEMA = "term string, df bigint, idf double, weight double"
+_STRIPES = 64
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """``(term, idf, weight)`` for every corpus term. Terms in no example have a null weight.
+    """``(term, df, idf, weight)`` for every corpus term. Terms in no example have a null weight.
 
     They are kept because they still count towards the length of a text's vector.
     """
@@ -48,7 +48,7 @@ class TextModel:
 
     def predict(self, documents: DataFrame, key: str) -> DataFrame:
         """``(key, prediction)`` for every document; 0 for one without a weighted term."""
-        scores = tfidf(term_frequency_by_doc(documents, key), measure_stored(self.terms))
+        scores = document_tfidf(documents, key, measure_stored(self.terms))
         score = F.col("score")
         prediction = F.try_divide(F.sum(score * F.col("weight")), F.sqrt(F.sum(score * score)))
         return (
@@ -69,13 +69,11 @@ class TextRegression:
 
     def __init__(self, documents: DataFrame, key: str, labels: DataFrame):
         self._idf = corpus_idf(documents)
-        units = unit_documents(corpus_tfidf(documents, key, self._idf), key)
-        entries = checkpoint(
-            units.join(labels, key).select(F.col(key).alias("example"), "label", "term", "weight")
-        )
+        units = unit_documents(document_tfidf(documents, key, self._idf), key)
+        entries = checkpoint(units.join(labels, key).withColumnRenamed(key, "example"))
         vocabulary = measure(entries.groupBy("term").count())
         if not vocabulary.n_rows or not vocabulary.fits_broadcast:
-            self._solver = _JoinSolver(entries, vocabulary)
+            self._solver = _JoinSolver(entries)
         else:
             self._solver = _BroadcastSolver(entries, vocabulary)
 
@@ -89,7 +87,7 @@ class TextRegression:
         return self._model(self._solver.minimize(lam, tolerance))
 
     def _model(self, weights: DataFrame) -> TextModel:
-        return TextModel(self._idf.rows.select("term", "idf").join(weights, "term", "left"))
+        return TextModel(self._idf.rows.join(weights, "term", "left"))
 
 
 def mean_labels(observations: DataFrame, key: str, value: str) -> DataFrame:
@@ -98,17 +96,21 @@ def mean_labels(observations: DataFrame, key: str, value: str) -> DataFrame:
 
 
 class _BroadcastSolver:
-    """Numbers the terms, which is safe for a vocabulary of checked size, and packs sparse blocks."""
+    """Gives each term a place in an array, and packs the examples into sparse blocks."""
 
     def __init__(self, entries: DataFrame, vocabulary: Measured):
-        column = F.row_number().over(Window.orderBy("term")) - 1
-        self._columns = checkpoint(vocabulary.rows.select("term", column.alias("column")))
+        # Each stripe numbers its own terms. The few places that stay free are all-zero features.
+        stripe = F.pmod(F.hash("term"), _STRIPES)
+        place = F.row_number().over(Window.partitionBy(stripe).orderBy("term")) - 1
+        columns = vocabulary.rows.select("term", (place * _STRIPES + stripe).alias("column"))
+        columns = measure(columns, last=F.max("column"))
         examples = (
-            entries.join(F.broadcast(self._columns), "term")
+            entries.join(columns.for_join, "term")
             .groupBy("example", "label")
-            .agg(F.collect_list(F.struct("column", "weight")).alias("features"))
+            .agg(F.collect_list(F.struct("column", "score")).alias("features"))
         )
-        self._data = BlockSet.of_sparse(examples, vocabulary.n_rows)
+        self._columns = columns.rows
+        self._data = BlockSet.of_sparse(examples, columns.totals["last"] + 1)
 
     def descend(self, settings: Settings) -> tuple[DataFrame, Fit]:
         fit = self._data.fit(settings)
@@ -126,16 +128,16 @@ class _BroadcastSolver:
 class _JoinSolver:
     """Keeps every vocabulary-sized vector in a table."""
 
-    def __init__(self, entries: DataFrame, vocabulary: Measured):
-        self._entries, self._vocabulary = entries, vocabulary.rows
+    def __init__(self, entries: DataFrame):
+        self._entries = entries
 
     def descend(self, settings: Settings) -> tuple[DataFrame, Fit]:
-        space = _TableSpace(self._entries, self._vocabulary, settings.lam)
+        space = _TableSpace(self._entries, settings.lam)
         fit = descend_in(space, settings)
         return space.point(fit.coefficients), fit
 
     def minimize(self, lam: float, tolerance: float) -> DataFrame:
-        space = _TableSpace(self._entries, self._vocabulary, lam)
+        space = _TableSpace(self._entries, lam)
         return space.point(minimize_in(space, tolerance))
 
 
@@ -146,30 +148,27 @@ class _TableSpace:
     come, which has yet to be scaled to length 1.
     """
 
-    def __init__(self, entries: DataFrame, rows_per_term: DataFrame, lam: float):
-        self._entries, self._rows_per_term, self._lam = entries, rows_per_term, lam
-        label = F.col("label")
-        n_examples, mean_square = (
-            entries.select("example", label).distinct().agg(F.count("*"), F.avg(label * label))
-        ).first()
+    def __init__(self, entries: DataFrame, lam: float):
+        self._entries, self._lam = entries, lam
+        labels = entries.select("example", "label").distinct()
+        n_examples, mean_square = labels.agg(F.count("*"), F.avg(square("label"))).first()
         self._n_examples = max(n_examples, 1)
         self.start_objective = mean_square or 0.0
         self._terms = measure(
             entries.groupBy("term").agg(
+                F.count("*").alias("df"),
                 F.array().cast("array<double>").alias("basis"),
-                (F.sum(-2 * label * F.col("weight")) / self._n_examples).alias("next"),
+                (F.expr("sum(-2 * label * score)") / self._n_examples).alias("next"),
             )
         )
         self.start_grad_norm = self._length = self._length_of_next()
 
     def grow(self) -> tuple[float, float]:
         newest = (F.col("next") / (self._length or 1.0)).alias("newest")
-        with_newest = balanced_join(
-            self._entries, self._terms.select("term", newest), "term", left_counts=self._rows_per_term
-        )
-        margin = F.sum(F.col("weight") * F.col("newest")).over(Window.partitionBy("example"))
+        margin = F.expr("sum(score * newest)").over(Window.partitionBy("example"))
         bent = (
-            with_newest.select("term", (F.col("weight") * margin).alias("pull"))
+            look_up(self._entries, self._terms.select("term", "df", newest), "term", "df")
+            .select("term", (F.col("score") * margin).alias("pull"))
             .groupBy("term")
             .agg((F.sum("pull") / self._n_examples).alias("bent"))
         )
@@ -177,15 +176,16 @@ class _TableSpace:
         grown = measure(
             self._terms.rows.join(bent, "term").select(
                 "term",
+                "df",
                 F.array_append("basis", newest).alias("basis"),
                 newest,
                 (F.col("bent") + self._lam * newest - self._length * earlier).alias("image"),
             ),
-            along=F.sum(F.col("newest") * F.col("image")),
+            along=F.expr("sum(newest * image)"),
         )
         along = grown.totals["along"] or 0.0
         remainder = F.col("image") - along * F.col("newest")
-        self._terms = grown.select("term", "basis", remainder.alias("next"))
+        self._terms = grown.select("term", "df", "basis", remainder.alias("next"))
         self._length = self._length_of_next()
         return along, self._length
 
@@ -194,4 +194,4 @@ class _TableSpace:
         return self._terms.rows.select("term", weight.alias("weight"))
 
     def _length_of_next(self) -> float:
-        return math.sqrt(self._terms.rows.agg(F.sum(F.col("next") * F.col("next"))).first()[0] or 0)
+        return math.sqrt(self._terms.rows.agg(F.sum(square("next"))).first()[0] or 0)

@@ -47,6 +47,24 @@ def dot(a: dict, b: dict) -> float:
     return math.fsum(value * b.get(term, 0.0) for term, value in a.items())
 
 
+def regroup(vectors: dict, start: dict, max_sweeps: int) -> list[tuple]:
+    """(key, group, cosine) after spherical k-means, building every center afresh in each sweep."""
+    groups = {key: start[key] for key in vectors}
+    for _ in range(max_sweeps):
+        sums = {name: Counter() for name in sorted(set(groups.values()))}
+        for key, name in groups.items():
+            sums[name].update(vectors[key])
+        centers = {name: unit(total) for name, total in sums.items()}
+        before, chosen = dict(groups), []
+        for key, vector in vectors.items():
+            cosines = {name: dot(vector, center) for name, center in centers.items()}
+            groups[key], cosine = max(cosines.items(), key=lambda item: round(item[1], 6))
+            chosen.append((key, groups[key], cosine))
+        if groups == before:
+            break
+    return chosen
+
+
 def grouped(rows: Iterable, key) -> dict:
     """Rows by the value of a function."""
     groups = defaultdict(list)
@@ -84,7 +102,8 @@ class Problem:
     @classmethod
     def of(cls, rows: list[dict], lam: float = 0.0) -> "Problem":
         """From rows that :func:`usable` returned."""
-        return cls(np.array([r["x"] for r in rows]), np.array([r["label"] for r in rows], float), lam)
+        x, y = (np.array([row[name] for row in rows], float) for name in ("x", "label"))
+        return cls(x, y, lam)
 
     def mse(self, beta) -> float:
         """The mean squared error."""
@@ -106,7 +125,7 @@ class Problem:
         return np.linalg.solve(self.x.T @ self.x + n * self.lam * np.eye(width), self.y @ self.x)
 
     def descend(self, start=None, max_iter=100, eps=0.01) -> tuple[np.ndarray, list[tuple]]:
-        """The last iterate and each update's (step, objective, gradient norm), trying every step."""
+        """The last iterate and each update's (step, objective, gradient norm), by trial steps."""
         beta = np.zeros(self.x.shape[1]) if start is None else np.array(start)
         trace = []
         while not trace or (len(trace) < max_iter and trace[-1][2] >= eps):

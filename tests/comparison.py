@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import contextlib
 import inspect
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -9,6 +11,7 @@ from types import ModuleType
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termfit.sources.tables import SCHEMAS
 
@@ -42,7 +45,7 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
         for name in SCHEMAS:
             connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
         result = connection.execute(sql)
-        columns = [(name, _DUCKDB_TYPES.get(str(kind), kind)) for name, kind, *_ in result.description]
+        columns = [(name, _DUCKDB_TYPES[str(kind)]) for name, kind, *_ in result.description]
         return columns, result.fetchall()
 
 
@@ -53,6 +56,19 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, rows)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = [n for _, n in rows_of(frame.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 def queries_with_sql(*modules: ModuleType) -> list:
     """Test parameters ``(query, sql)`` for each function ``name`` that has a ``NAME_SQL``."""
     return [

@@ -1,16 +1,22 @@
 """The Spark session, the table folders and the join strategies that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from termfit.plans.limits import BROADCAST_BYTES, JOIN_CELL_ROWS
+from termfit.session import RECOMMENDED_SETTINGS
 from tests import odd_tables
 
+# Limits so low that a few rows take the paths which large data takes.
+LARGE_DATA = {BROADCAST_BYTES: "300", JOIN_CELL_ROWS: "10"}
+
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 settings.register_profile(
     "spark",
     max_examples=8,
@@ -23,22 +29,31 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A local session in a time zone far from UTC, which no result may depend on."""
+    """A local session that retries tasks, in a time zone which no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # On data this small, most of the time would go into compiling.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def frame(spark) -> Callable[[str, Iterable[tuple]], DataFrame]:
+    """Makes a DataFrame from a DDL schema and rows."""
+    return lambda ddl, rows: spark.createDataFrame(odd_tables.arrow_table(ddl, rows), ddl)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -70,15 +85,12 @@ def any_join(request, spark) -> Iterator[None]:
 
 @pytest.fixture(params=["small", "odd", "odd-split"])
 def data_dir(request, spark) -> Iterator[str]:
-    """Typical tables, then odd ones, then odd ones with nothing broadcast and hot keys split."""
+    """Typical tables, then odd ones, then odd ones with little broadcast and hot keys split."""
     tables, _, strategy = request.param.partition("-")
     with session_settings(spark, LARGE_DATA if strategy else {}):
         yield request.getfixturevalue(f"{tables}_dir")
 
 
-LARGE_DATA = {BROADCAST_BYTES: "0", JOIN_CELL_ROWS: "10"}
-
-
 @contextmanager
 def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Settings that last for one block."""

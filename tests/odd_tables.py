@@ -1,7 +1,8 @@
-"""Small tables full of awkward rows. All content, including the damage, is made up for the tests."""
+"""Small tables of awkward rows. All content, including the damage, is made up for the tests."""
 
 import math
 import random
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -83,12 +84,17 @@ def rows() -> dict[str, list[tuple]]:
 def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all tables as Parquet; those without given rows are empty."""
     for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(ddl, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def arrow_table(ddl: str, table_rows: Iterable[tuple]) -> pa.Table:
+    """Rows under a Spark schema."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [dict(zip(schema.names, row, strict=True)) for row in table_rows]
+    return pa.Table.from_pylist(records, schema)
+
+
 def _text_tables(rng: random.Random) -> dict[str, list[tuple]]:
     def prose() -> str:
         return " ".join(rng.choices(rng.sample(_WORDS, 6), k=rng.randint(1, 30)))
@@ -113,13 +119,13 @@ def _text_tables(rng: random.Random) -> dict[str, list[tuple]]:
 
     ids = [file[0] for file in files] + [None, 999]
     pairs = [(rng.choice(ids), rng.choice([20, *rng.sample(ids, 2)])) for _ in range(90)]
-    values = [-2.0, -0.5, 1.0, 2.0, None, math.nan]
+    rated, values = [21, *ids[:-2], 999], [-2.0, -0.5, 1.0, 2.0, None, math.nan]
     return {
         "documents": [(file[0], file[3]) for file in files],
         "corpus_files": files,
         "corpus_changes": changes + changes[::7],
         "file_pairs": [*pairs, *pairs[:5], (20, 20), (20, 21), (21, 20), (None, None), (999, 20)],
-        "file_ratings": [(rng.choice([21, *ids[:-2], 999]), rng.choice(values), start) for _ in ids * 2],
+        "file_ratings": [(rng.choice(rated), rng.choice(values), start) for _ in ids * 2],
         "search_texts": list(enumerate([*_ODD_TEXTS, "kor unheard", "kor unheard", template])),
     }
 
@@ -160,8 +166,9 @@ def _regression_tables(rng: random.Random) -> dict[str, list[tuple]]:
     saves = [twin, twin, ",".join(["0"] * 50), f" {saved(50)} \r\n", saved(2), saved(2), saved(1)]
     saves += [None, "", f"{twin},", f"{saved(2)}\n{saved(2)}", "nan,1", "1e999,1", BOM + saved(2)]
     numbers = [f"1,{x[1]:.3f},{y:.3f}" for x, y in labelled(4, 60)[:60]]
-    csv_lines = [(f"{s}/{i % 3}.csv", s, text) for s in ("train", "test") for i, text in enumerate(numbers)]
-    csv_lines = csv_lines[:80] + [("odd.csv", s, t) for s in ("train", "test") for t in _ODD_CSV_LINES]
+    splits = ("train", "test")
+    csv_lines = [(f"{s}/{i % 3}.csv", s, text) for s in splits for i, text in enumerate(numbers)]
+    csv_lines = csv_lines[:80] + [("odd.csv", s, t) for s in splits for t in _ODD_CSV_LINES]
     return {
         "examples": examples + examples[::11],
         "wide_examples": [(i, x, y) for i, (x, y) in enumerate(labelled(2000, 9))],

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from termfit.errors import EmptyInputError
-from termfit.queries import evaluation, inputs, similarity, text, training
+from termfit.queries import evaluation, similarity, text, training
+from termfit.sources.tables import current_model
 from tests import brute_force
 from tests.brute_force import Problem, examples, grouped, per_feature, table, usable
 from tests.comparison import assert_rows, rows_of
@@ -34,7 +35,7 @@ def test_resumed_run_equals_an_unbroken_one(spark, data_dir):
 
 
 def test_warm_start(spark, data_dir):
-    model_id, start = inputs.current_model(spark, data_dir)
+    model_id, start = current_model(spark, data_dir)
     beta, trace = Problem.of(examples(data_dir, "train")).descend(start)
     assert_rows(training.ridge_warm_start(spark, data_dir), per_feature(beta, model_id, len(trace)))
 
@@ -117,7 +118,7 @@ def test_gradient_check(spark, data_dir):
 
 
 def test_error_quantiles(spark, data_dir):
-    _, beta = inputs.current_model(spark, data_dir)
+    _, beta = current_model(spark, data_dir)
     sites = grouped(examples(data_dir), lambda row: row["site_id"])
     result = rows_of(evaluation.approx_error_quantiles(spark, data_dir))
     assert sorted(row[0] for row in result) == sorted(sites.keys() - {None})
@@ -149,21 +150,8 @@ def test_predicted_ratings_are_those_of_the_exact_fit_without_held_out_files(spa
 
 
 def test_regroup_files(spark, data_dir):
-    vectors = brute_force.corpus_vectors(data_dir)
-    files = table(data_dir, "corpus_files")
-    groups = {row["file_id"]: row["folder"] or "" for row in files if row["file_id"] in vectors}
-    for _ in range(10):
-        sums = {name: Counter() for name in sorted(set(groups.values()))}
-        for key, name in groups.items():
-            sums[name].update(vectors[key])
-        centers = {name: brute_force.unit(total) for name, total in sums.items()}
-        before, expected = dict(groups), []
-        for key, vector in vectors.items():
-            cosines = {name: brute_force.dot(vector, center) for name, center in centers.items()}
-            groups[key], cosine = max(cosines.items(), key=lambda item: round(item[1], 6))
-            expected.append((key, groups[key], cosine))
-        if groups == before:
-            break
+    folders = {row["file_id"]: row["folder"] or "" for row in table(data_dir, "corpus_files")}
+    expected = brute_force.regroup(brute_force.corpus_vectors(data_dir), folders, max_sweeps=10)
     assert_rows(similarity.regroup_files(spark, data_dir), expected)
 
 
@@ -242,7 +230,8 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
 
 
 def _mean_ratings(data_dir: str) -> dict:
-    finite = [row for row in table(data_dir, "file_ratings") if brute_force.is_finite(row["rating"])]
+    ratings = table(data_dir, "file_ratings")
+    finite = [row for row in ratings if brute_force.is_finite(row["rating"])]
     by_file = grouped(finite, lambda row: row["file_id"])
     return {key: float(np.mean([row["rating"] for row in rows])) for key, rows in by_file.items()}
 
