@@ -27,6 +27,11 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def cosine(dot_product: Column, squares_a: Column | str, squares_b: Column | str) -> Column:
+    """The cosine from a dot product and two squared lengths; null if a length is 0."""
+    return F.try_divide(dot_product, F.sqrt(squares_a) * F.sqrt(squares_b))
+
+
 def dot_with(column: str, constants: Sequence[float]) -> Column:
     """The dot product of the named array column with constants of the same length.
 

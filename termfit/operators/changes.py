@@ -5,12 +5,14 @@
 order of :data:`CHANGE_ORDER`, whenever they arrive.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termfit.operators.similarity import compare_pairs
-from termfit.operators.tfidf import corpus_idf, document_tfidf
-from termfit.plans.checkpoints import checkpoint
+from termfit.functions.numbers import square
+from termfit.functions.text import term_counts
+from termfit.functions.vectors import cosine
+from termfit.operators.tfidf import corpus_idf
+from termfit.plans.joins import look_up
 from termfit.plans.ordering import with_previous
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -34,30 +36,31 @@ def revision_similarity(changes: DataFrame, corpus: DataFrame) -> DataFrame:
     The corpus holds the versions from before the feed, and supplies the IDF. Writes that create a
     file or follow a delete replace nothing and have no row.
     """
-    history = (
-        changes.select("file_id", *CHANGE_ORDER, "is_deleted")
-        .distinct()
-        .unionByName(corpus.select("file_id", F.lit(False).alias("is_deleted")), True)
-        .withColumn("state", F.struct(_version(), "is_deleted"))
-    )
-    # Corpus rows have no change time, and nulls sort first.
-    steps = with_previous(history, "file_id", CHANGE_ORDER, "state")
-    pairs = checkpoint(
-        steps.where(~F.col("is_deleted") & ~F.col("previous.is_deleted")).select(
-            F.col("state.version").alias("new"), F.col("previous.version").alias("old")
-        )
+    new, old = (F.map_from_entries(term_counts(text)) for text in ("new_text", "old_text"))
+    side_by_side = F.map_zip_with(new, old, lambda _, a, b: F.array(a, b))
+    terms = _revisions(changes, corpus).select(
+        "change_id", "file_id", F.explode_outer(side_by_side).alias("term", "counts")
     )
-
-    replaced = pairs.where(F.col("old.change_id").isNull()).select("old.file_id")
-    texts = (
-        distinct_writes(changes)
-        .unionByName(corpus.join(replaced, "file_id", "left_semi"), True)
-        .select(_version(), "text")
+    new, old = (F.col("counts")[side] * F.col("idf") for side in (0, 1))
+    dot = F.coalesce(F.sum(new * old), F.lit(0.0))
+    return (
+        look_up(terms, corpus_idf(corpus), "term", "df", keep_unmatched=True)
+        .groupBy("change_id", "file_id")
+        .agg(cosine(dot, F.sum(square(new)), F.sum(square(old))).alias("cosine"))
     )
-    scores = document_tfidf(texts, "version", corpus_idf(corpus)).select("version", "term", "score")
-    compared = compare_pairs(checkpoint(scores), "version", pairs)
-    return compared.select("new.change_id", "new.file_id", "cosine")
 
 
-def _version() -> Column:
-    return F.struct("file_id", "change_id").alias("version")
+def _revisions(changes: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``(change_id, file_id, new_text, old_text)`` of the writes that replace a version."""
+    originals = corpus.join(changes.select("file_id").distinct(), "file_id", "left_semi")
+    # Corpus rows have no change time, and nulls sort first.
+    history = (
+        changes.dropDuplicates(["change_id"])
+        .unionByName(originals.withColumn("is_deleted", F.lit(False)), allowMissingColumns=True)
+        .select("file_id", *CHANGE_ORDER, F.struct("is_deleted", "text").alias("state"))
+    )
+    return (
+        with_previous(history, "file_id", CHANGE_ORDER, "state")
+        .where("NOT state.is_deleted AND NOT previous.is_deleted")
+        .selectExpr("change_id", "file_id", "state.text AS new_text", "previous.text AS old_text")
+    )

@@ -14,12 +14,12 @@ Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds" (2014
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termfit.errors import InvalidSettingsError
-from termfit.functions.numbers import COMPARISON_STEP, comparable
-from termfit.operators.similarity import compare_pairs
+from termfit.functions.numbers import COMPARISON_STEP, comparable, square
+from termfit.functions.vectors import cosine
 from termfit.operators.tfidf import document_tfidf
 from termfit.plans.checkpoints import Measured, checkpoint, measure
 from termfit.plans.joins import balanced_join
@@ -68,68 +68,83 @@ def _link_families(documents: DataFrame, key: str, threshold: float) -> tuple[Me
     if not COMPARISON_STEP < threshold <= 1:
         raise InvalidSettingsError(f"the threshold must be above 0 and at most 1, not {threshold}")
     floor = threshold - COMPARISON_STEP
-    entries = checkpoint(_shareable_entries(documents, key))
-    leads = entries.where(F.col("tail") >= floor**2)
+    vectors = measure(_shareable_vectors(documents, key, floor))
 
-    # Two members differ only in unshared terms, so their cosine is the whole shareable tail.
-    summaries = checkpoint(leads.where("family IS NOT NULL").select("id", "family", "tail"))
+    # Two members differ only in unshared terms, so their cosine is the shareable part.
+    summaries = vectors.rows.select("id", "family", "shareable")
     heads = summaries.groupBy("family").agg(F.min("id").alias("head"))
     members = measure(balanced_join(summaries, heads, "family").drop("family"))
     followers = replace(members, rows=members.rows.where("id != head"))
-    within = followers.rows.groupBy("head").agg(F.col("head"), F.max("tail"))
+    within = followers.rows.groupBy("head").agg(F.col("head"), F.max("shareable"))
 
-    candidates = _candidates(leads.join(followers.for_join, "id", "left_anti"), floor)
-    between = compare_pairs(entries, "id", candidates).select("a", "b", "dot")
-    links = between.union(within).toDF("a", "b", "cosine").where(comparable("cosine") >= threshold)
-    return members.select("id", "head"), checkpoint(links)
+    leads = _leads(vectors.rows.join(followers.for_join, "id", "left_anti"), floor)
+    between = _cosines(_candidates(leads, floor), vectors)
+    links = checkpoint(between.union(within).where(comparable("cosine") >= threshold))
+    return members.select("id", "head"), links
 
 
-def _shareable_entries(documents: DataFrame, key: str) -> DataFrame:
-    """The unit vectors, without the terms that cannot add to a cosine between two documents.
+def _shareable_vectors(documents: DataFrame, key: str, threshold: float) -> DataFrame:
+    """One row per document, with the ``terms`` and ``scores`` that others share, rarest first.
 
-    ``tail`` is the squared length of the vector from this term on, rarest first. ``family`` is a
-    128-bit fingerprint of what is left, so texts that differ only in words of their own, such as
-    filled-in templates, are one family too. It stands on a document's first row only.
+    Terms are stored as 64-bit hashes. ``squares`` is the squared length of the whole vector, and
+    ``shareable`` the part of it on shared terms. ``family`` is a 128-bit fingerprint that ignores
+    which unshared terms a text has, so filled-in copies of a template are one family too.
     """
-    whole = Window.partitionBy("id")
-    commonest_first = whole.orderBy(F.desc("df"), F.desc("term"))
-    everything = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    from_here_on = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    square, is_shared = F.col("score") * F.col("score"), F.col("df") > 1
-    squares = F.sum(square).over(everything)
-    fingerprints = (
-        F.bit_xor(F.when(is_shared, F.xxhash64(F.lit(seed), "term", "tf"))).over(everything)
-        for seed in (1, 2)
-    )
+    is_shared, squares = F.col("df") > 1, F.sum(square("score"))
+    entry = F.struct("df", F.xxhash64("term").alias("term"), "score")
+    fingerprint = (F.xxhash64(F.lit(seed), "entries", "unshared") for seed in (1, 2))
     return (
         document_tfidf(documents, key)
-        .withColumnRenamed(key, "id")
-        .where(F.col("score") > 0)
+        .where("score > 0")
+        .groupBy(F.col(key).alias("id"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_shared, entry))).alias("entries"),
+            squares.alias("squares"),
+            (F.sum(F.when(is_shared, square("score"))) / squares).alias("shareable"),
+            F.sum(F.when(~is_shared, square("tf"))).alias("unshared"),
+        )
+        .where(F.col("shareable") >= threshold**2)
         .select(
             "id",
-            "term",
-            "df",
-            (F.col("score") / F.sqrt(squares)).alias("score"),
-            (F.sum(square).over(from_here_on) / squares).alias("tail"),
-            F.struct(*fingerprints, squares).alias("family"),
-            (F.lead("df", default=1).over(commonest_first) == 1).alias("is_first"),
+            "squares",
+            "shareable",
+            F.struct(*fingerprint).alias("family"),
+            F.col("entries.term").alias("terms"),
+            F.col("entries.score").alias("scores"),
         )
-        .where(is_shared)
-        .withColumn("family", F.when(F.col("is_first"), F.col("family")))
-        .drop("df", "is_first")
     )
 
 
-def _candidates(leads: DataFrame, threshold: float) -> DataFrame:
+def _lead_size(threshold: float) -> Column:
+    """How many ``scores`` it takes until the rest is shorter than the threshold."""
+
+    def take(state: Column, score: Column) -> Column:
+        size = state["size"] + (state["excess"] >= 0).cast("int")
+        return F.struct(size.alias("size"), (state["excess"] - square(score)).alias("excess"))
+
+    excess = (F.col("shareable") - threshold**2) * F.col("squares")
+    start = F.struct(F.lit(0).alias("size"), excess.alias("excess"))
+    return F.aggregate("scores", start, take)["size"]
+
+
+def _leads(vectors: DataFrame, threshold: float) -> Measured:
+    """``(term, id, weight, rest)`` at unit length; ``rest`` is the length of what follows."""
+    lead = F.posexplode(F.slice("terms", 1, _lead_size(threshold))).alias("place", "term")
+    weight = F.get("scores", "place") / F.sqrt("squares")
+    taken = F.sum(square("weight")).over(Window.partitionBy("id").orderBy("place"))
+    rest = F.sqrt(F.greatest(F.col("shareable") - taken, F.lit(0.0)))
+    entries = vectors.select("*", lead).withColumn("weight", weight)
+    return measure(entries.select("term", "id", "weight", rest.alias("rest")))
+
+
+def _candidates(leads: Measured, threshold: float) -> DataFrame:
     """Stored pairs ``(a, b)`` whose leads meet, and whose cosine may still reach the threshold.
 
     The leads give part of the dot product. What is missing lies beyond the end of one lead, where
     that vector is shorter than the threshold, and after the last term on which they met.
     """
-    rest = F.expr("sqrt(greatest(tail - score * score, 0))").alias("rest")
-    postings = measure(leads.select("term", "id", "score", rest))
     side_a, side_b = (
-        replace(postings, rows=postings.rows.toDF("term", side, f"score_{side}", f"rest_{side}"))
+        replace(leads, rows=leads.rows.toDF("term", side, f"weight_{side}", f"rest_{side}"))
         for side in "ab"
     )
     rest_a, rest_b, limit = F.min("rest_a"), F.min("rest_b"), F.lit(threshold)
@@ -138,7 +153,23 @@ def _candidates(leads: DataFrame, threshold: float) -> DataFrame:
         balanced_join(side_a.rows, side_b, "term")
         .where("a < b")
         .groupBy("a", "b")
-        .agg((F.expr("sum(score_a * score_b)") + missing).alias("bound"))
+        .agg((F.expr("sum(weight_a * weight_b)") + missing).alias("bound"))
         .where(F.col("bound") >= threshold)
         .select("a", "b")
     )
+
+
+def _cosines(pairs: DataFrame, vectors: Measured) -> DataFrame:
+    """``(a, b, cosine)`` over all shared terms, found within the row that holds both vectors."""
+    for side in "ab":
+        own = F.struct("terms", "scores", "squares").alias(f"of_{side}")
+        pairs = balanced_join(pairs, vectors.select(F.col("id").alias(side), own), side)
+    score_a, score_b = (
+        F.expr(f"element_at(of_{side}.scores, int(array_position(of_{side}.terms, term)))")
+        for side in "ab"
+    )
+    return (
+        pairs.withColumn("term", F.explode(F.array_intersect("of_a.terms", "of_b.terms")))
+        .groupBy("a", "b")
+        .agg(F.sum(cosine(score_a * score_b, "of_a.squares", "of_b.squares")).alias("cosine"))
+    )

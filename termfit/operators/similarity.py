@@ -7,10 +7,11 @@ are ignored; reversed pairs and self pairs are answered like any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termfit.functions.numbers import square
+from termfit.functions.vectors import cosine
 from termfit.operators.tfidf import top_terms
 from termfit.plans.checkpoints import Measured, checkpoint, measure
 from termfit.plans.joins import balanced_join
@@ -76,17 +77,6 @@ def explain_pairs(
     return top_terms(shares, pairs.columns, k)
 
 
-def unit_documents(scores: DataFrame, key: str) -> DataFrame:
-    """Scale single documents' vectors to length 1, as ``(key, term, score)``.
-
-    Zero vectors drop out. A vector passes through one task here, as its text did, so this is not
-    meant for pooled vectors of unbounded size.
-    """
-    length = F.sqrt(F.sum(square("score")).over(Window.partitionBy(key)))
-    scaled = scores.select(key, "term", F.try_divide("score", length).alias("score"))
-    return scaled.where("score IS NOT NULL")
-
-
 def _compare_two(left: DataFrame, right: DataFrame) -> DataFrame:
     """Group both tables by term instead of joining them, so repeated terms are summed early."""
     score, zero = F.col("score").cast("double"), F.lit(0.0)
@@ -158,4 +148,4 @@ def _requests(entries: DataFrame, pairs: DataFrame) -> Measured:
 
 
 def _cosine(dot: Column) -> Column:
-    return F.try_divide(dot, F.sqrt("squares_a") * F.sqrt("squares_b"))
+    return cosine(dot, "squares_a", "squares_b")

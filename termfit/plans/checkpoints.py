@@ -78,13 +78,15 @@ def measure_stored(rows: DataFrame) -> Measured:
 
 
 def size_aggregates(rows: DataFrame) -> tuple[Column, Column]:
-    """``n_rows`` and ``n_bytes``: eight bytes per value, plus the content of strings and arrays."""
+    """``n_rows`` and ``n_bytes``: eight bytes per value, plus whatever it contains."""
     row_bytes = " + ".join(_bytes_of(f"`{column.name}`", column.dataType) for column in rows.schema)
     return F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")
 
 
 def _bytes_of(value: str, kind: T.DataType) -> str:
     match kind:
+        case T.NumericType() | T.BooleanType() | T.DatetimeType() | T.NullType():
+            return "8L"
         case T.StringType() | T.BinaryType():
             content = f"octet_length({value})"
         case T.StructType():
@@ -93,6 +95,9 @@ def _bytes_of(value: str, kind: T.DataType) -> str:
             content = f"8L * array_size({value})"
         case T.ArrayType(elementType=element):
             content = f"aggregate({value}, 0L, (n, item) -> n + {_bytes_of('item', element)})"
+        case T.MapType(keyType=keys, valueType=values):
+            parts = {f"map_keys({value})": keys, f"map_values({value})": values}
+            content = " + ".join(_bytes_of(part, T.ArrayType(t)) for part, t in parts.items())
         case _:
-            return "8L"
+            content = f"octet_length(CAST({value} AS STRING))"
     return f"8L + coalesce({content}, 0)"

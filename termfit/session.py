@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session that the command line runs in, and settings that last for one block."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +18,16 @@ def build_session(app_name: str = "termfit", master: str | None = None) -> Spark
     """Start a session with the recommended settings, or reuse the one that is running."""
     builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings for one block. A stream started in it keeps a copy of them."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

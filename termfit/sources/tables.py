@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from termfit.sources.coefficients import latest_model, valid_models
 from termfit.sources.examples import usable_examples
+from termfit.sources.filesystem import Listing
 
 EXAMPLE_WIDTH = 50
 
+_LARGEST_ROW_GROUP_BYTES = 2**30
+
 # Timestamps carry no zone and mean UTC, so dates do not depend on the session's time zone.
 SCHEMAS = {
     "documents": "doc_id bigint, text string",
@@ -41,13 +44,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Repartition a scan by a unique key if it is too small to occupy every core.
+    """Repartition a scan by a unique key if it may be unable to occupy every core.
 
-    A Parquet row group cannot be split, so a modest table may land in one or two tasks. That is
-    worth a shuffle ahead of costly per-row work. Larger scans are left alone.
+    A Parquet row group cannot be split, so a table of a few files may land in one or two tasks.
+    That is worth a shuffle ahead of costly per-row work. Larger tables are left alone.
     """
-    n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > n_cores else scan.repartition(n_cores, key)
+    n_cores, files = scan.sparkSession.sparkContext.defaultParallelism, Listing(scan)
+    n_row_groups = max(files.n_files, files.n_bytes / _LARGEST_ROW_GROUP_BYTES)
+    return scan if n_row_groups >= n_cores else scan.repartition(n_cores, key)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

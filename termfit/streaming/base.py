@@ -1,13 +1,12 @@
 """What all the streaming jobs share: a file source, a work folder and a way to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termfit.session import session_defaults
 from termfit.sources.batch_table import BatchTable, Merge
 
 FILES_PER_BATCH = 1000
@@ -43,7 +42,7 @@ class StreamJob(ABC):
         """Start consuming a stream, with the arguments of ``DataStreamWriter.trigger``, if any."""
         writer = self.prepare(stream).writeStream.foreachBatch(self.process)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _session_defaults(stream.sparkSession, _STATE_ON_DISK):
+        with session_defaults(stream.sparkSession, _STATE_ON_DISK):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -79,16 +78,3 @@ def add_up(*totals: str) -> Merge:
         return snapshot.unionByName(batches).groupBy(*keys).agg(*sums)
 
     return merge
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for one block. A stream started in it keeps a copy of them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

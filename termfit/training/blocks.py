@@ -79,8 +79,8 @@ class BlockSet:
 
     @classmethod
     def of_sparse(cls, examples: DataFrame, width: int) -> "BlockSet":
-        """Pack examples whose ``features`` are ``array<struct<column: int, value: double>>``."""
-        rows = examples.select("features", F.col("label").cast("double"))
+        """Pack ``features`` given as (column, value) pairs, each example's times its ``scale``."""
+        rows = examples.select("features", "scale", F.col("label").cast("double"))
         return cls(rows.mapInArrow(_pack_sparse, _BLOCK_SCHEMA), width)
 
     def mse(self, coefficients: np.ndarray) -> float:
@@ -113,6 +113,10 @@ class BlockSet:
         space = _ArraySpace(self, np.zeros(self.width), lam)
         return space.point(minimize_in(space, tolerance))
 
+    def used_columns(self) -> np.ndarray:
+        """The columns that any sparse example has an entry in, even one of 0."""
+        return np.flatnonzero(self.mean_over_rows(_column_marks, np.zeros(self.width)))
+
     def mean_over_rows(self, kernel: Kernel, vector: np.ndarray) -> np.ndarray:
         """Run a kernel on each task's blocks, add its ``width + 1`` sums up and divide by n."""
         spark, width = self._blocks.sparkSession, self.width
@@ -130,7 +134,7 @@ class BlockSet:
             slots, values = (column.to_numpy() for column in sums.toArrow().columns)
         finally:
             shared.destroy()
-        return np.bincount(slots, values, width + 1) / self.n_rows
+        return np.bincount(slots, values, width + 1) / max(self.n_rows, 1)
 
 
 class _ArraySpace:
@@ -165,6 +169,13 @@ def _residual_sums(blocks: Iterator[Block], vector: np.ndarray, label_share: flo
     return sums
 
 
+def _column_marks(blocks: Iterator[SparseBlock], zeros: np.ndarray) -> np.ndarray:
+    marks = zeros.copy()
+    for block in blocks:
+        marks[block.columns] = 1.0
+    return marks
+
+
 def _pack_dense(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     n_rows = max(_VALUES_PER_BLOCK // width, 1)
     for batch in batches:
@@ -179,7 +190,8 @@ def _pack_sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples in batches:
         columns, values = (part.to_numpy() for part in examples["features"].flatten().flatten())
         rows = pc.list_parent_indices(examples["features"]).to_numpy()
-        yield _block(examples, values, rows.astype(np.int32), columns.astype(np.int32))
+        scaled = values * examples["scale"].to_numpy()[rows]
+        yield _block(examples, scaled, rows.astype(np.int32), columns.astype(np.int32))
 
 
 def _block(

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termfit.functions.numbers import is_finite, square
+from termfit.functions.text import term_counts
 from termfit.functions.vectors import dot, vector_literal
-from termfit.operators.similarity import unit_documents
-from termfit.operators.tfidf import corpus_idf, document_tfidf
+from termfit.operators.tfidf import apply_idf, corpus_idf, document_tfidf
 from termfit.plans.checkpoints import Measured, checkpoint, measure, measure_stored
 from termfit.plans.joins import look_up
 from termfit.sources.filesystem import save_table
@@ -68,26 +68,21 @@ class TextRegression:
     """
 
     def __init__(self, documents: DataFrame, key: str, labels: DataFrame):
-        self._idf = corpus_idf(documents)
-        units = unit_documents(document_tfidf(documents, key, self._idf), key)
-        entries = checkpoint(units.join(labels, key).withColumnRenamed(key, "example"))
-        vocabulary = measure(entries.groupBy("term").count())
-        if not vocabulary.n_rows or not vocabulary.fits_broadcast:
-            self._solver = _JoinSolver(entries)
-        else:
-            self._solver = _BroadcastSolver(entries, vocabulary)
+        idf = corpus_idf(documents)
+        examples = documents.join(labels, key).select(
+            F.col(key).alias("example"), "label", F.inline(term_counts("text"))
+        )
+        solver = _BroadcastSolver if idf.fits_broadcast else _JoinSolver
+        self._solver = solver(examples, idf)
 
     def descend(self, settings: Settings = DEFAULTS) -> tuple[TextModel, int]:
         """The last iterate of gradient descent from zeros, and the number of updates made."""
-        weights, fit = self._solver.descend(settings)
-        return self._model(weights), fit.updates
+        terms, fit = self._solver.descend(settings)
+        return TextModel(terms), fit.updates
 
     def minimize(self, lam: float, tolerance: float = 1e-4) -> TextModel:
         """The ridge minimiser, to within ``tolerance`` of the gradient's length at zero."""
-        return self._model(self._solver.minimize(lam, tolerance))
-
-    def _model(self, weights: DataFrame) -> TextModel:
-        return TextModel(self._idf.rows.join(weights, "term", "left"))
+        return TextModel(self._solver.minimize(lam, tolerance))
 
 
 def mean_labels(observations: DataFrame, key: str, value: str) -> DataFrame:
@@ -98,47 +93,54 @@ def mean_labels(observations: DataFrame, key: str, value: str) -> DataFrame:
 class _BroadcastSolver:
     """Gives each term a place in an array, and packs the examples into sparse blocks."""
 
-    def __init__(self, entries: DataFrame, vocabulary: Measured):
+    def __init__(self, counts: DataFrame, idf: Measured):
         # Each stripe numbers its own terms. The few places that stay free are all-zero features.
         stripe = F.pmod(F.hash("term"), _STRIPES)
         place = F.row_number().over(Window.partitionBy(stripe).orderBy("term")) - 1
-        columns = vocabulary.rows.select("term", (place * _STRIPES + stripe).alias("column"))
-        columns = measure(columns, last=F.max("column"))
+        terms = measure(idf.rows.withColumn("slot", place * _STRIPES + stripe), last=F.max("slot"))
         examples = (
-            entries.join(columns.for_join, "term")
+            apply_idf(counts, terms)
             .groupBy("example", "label")
-            .agg(F.collect_list(F.struct("column", "score")).alias("features"))
+            .agg(
+                F.collect_list(F.struct("slot", "score")).alias("features"),
+                F.try_divide(F.lit(1), F.sqrt(F.sum(square("score")))).alias("scale"),
+            )
+            .where("scale IS NOT NULL")
         )
-        self._columns = columns.rows
-        self._data = BlockSet.of_sparse(examples, columns.totals["last"] + 1)
+        self._terms = terms.rows
+        self._data = BlockSet.of_sparse(examples, (terms.totals["last"] or 0) + 1)
 
     def descend(self, settings: Settings) -> tuple[DataFrame, Fit]:
         fit = self._data.fit(settings)
-        return self._named(fit.coefficients), fit
+        return self._model_terms(fit.coefficients), fit
 
     def minimize(self, lam: float, tolerance: float) -> DataFrame:
-        return self._named(self._data.minimize(lam, tolerance))
+        return self._model_terms(self._data.minimize(lam, tolerance))
 
-    def _named(self, weights: np.ndarray) -> DataFrame:
-        table = pa.table({"column": np.arange(len(weights), dtype=np.int32), "weight": weights})
-        numbered = self._columns.sparkSession.createDataFrame(table)
-        return self._columns.join(numbered, "column").select("term", "weight")
+    def _model_terms(self, weights: np.ndarray) -> DataFrame:
+        slots = self._data.used_columns()
+        table = pa.table({"slot": slots, "weight": weights[slots]})
+        used = self._terms.sparkSession.createDataFrame(table)
+        return self._terms.join(used, "slot", "left").drop("slot")
 
 
 class _JoinSolver:
     """Keeps every vocabulary-sized vector in a table."""
 
-    def __init__(self, entries: DataFrame):
-        self._entries = entries
+    def __init__(self, counts: DataFrame, idf: Measured):
+        length = F.sqrt(F.sum(square("score")).over(Window.partitionBy("example")))
+        units = apply_idf(counts, idf).withColumn("score", F.try_divide("score", length))
+        self._entries = checkpoint(units.select("example", "label", "term", "score").dropna())
+        self._terms = idf.rows
 
     def descend(self, settings: Settings) -> tuple[DataFrame, Fit]:
         space = _TableSpace(self._entries, settings.lam)
         fit = descend_in(space, settings)
-        return space.point(fit.coefficients), fit
+        return self._terms.join(space.point(fit.coefficients), "term", "left"), fit
 
     def minimize(self, lam: float, tolerance: float) -> DataFrame:
         space = _TableSpace(self._entries, lam)
-        return space.point(minimize_in(space, tolerance))
+        return self._terms.join(space.point(minimize_in(space, tolerance)), "term", "left")
 
 
 class _TableSpace:

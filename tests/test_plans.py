@@ -62,10 +62,11 @@ def test_a_table_over_the_limit_is_not_broadcast(spark, skewed):
 
 
 def test_measured_sizes_include_nested_content(frame):
-    ddl = "name string, numbers array<double>, entries array<struct<term: string>>"
-    stored = measure(frame(ddl, [("é" * 500, [1.0] * 100, [{"term": "x" * 300}]), (None,) * 3]))
+    ddl = "a string, b array<double>, c array<struct<term: string>>, d map<string, int>"
+    row = ("é" * 500, [1.0] * 100, [{"term": "x" * 300}], {"y" * 400: 1})
+    stored = measure(frame(ddl, [row, (None,) * 4]))
     assert stored.n_rows == 2
-    assert 1000 + 800 + 300 <= stored.n_bytes <= 2200
+    assert 1000 + 800 + 300 + 400 <= stored.n_bytes <= 2700
     assert checkpoints.measure_stored(stored.rows).n_bytes == stored.n_bytes
 
 
