@@ -3,18 +3,24 @@
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termfit.plans.checkpoints import Measured
-from termfit.sources.filesystem import finished_attempt, list_names, new_attempt
+from termfit.plans.checkpoints import measure
+from termfit.sources.filesystem import Listing, finished_attempt, list_names, new_attempt
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 
+# A large table is rewritten only once its batches add this share to it, or grow this numerous.
+_GROWTH_PER_SNAPSHOT = 0.1
+_MAX_BATCHES = 1000
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -31,7 +37,7 @@ class BatchTable:
         schema: The columns, as DDL.
         merge: Combines the last snapshot with the rows of all later batches into the current
             rows. Without it the table is append-only and takes no snapshots.
-        snapshot_every: How many batches may pile up before they are merged into a snapshot.
+        snapshot_every: The fewest batches that are worth merging into a snapshot.
     """
 
     spark: SparkSession
@@ -44,16 +50,31 @@ class BatchTable:
         """The current rows, or the rows as they stood before a batch."""
         return self._merged(self._scan, before)
 
-    def read_matching(self, keys: Measured, before: int | None = None) -> DataFrame:
-        """:meth:`read` for some keys. The other rows are dropped in the scan, before the merge."""
-        on = keys.rows.columns
-        return self._merged(lambda parts: self._scan(parts).join(keys.for_join, on, "semi"), before)
+    def read_matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """:meth:`read` for some values of the first column, skipping the files that lack them."""
+        (key,) = keys.columns
+        wanted = measure(keys, low=F.min(key), high=F.max(key))
+
+        def matching(rows: DataFrame) -> DataFrame:
+            in_range = rows.where(F.col(key).between(wanted.totals["low"], wanted.totals["high"]))
+            return in_range.join(wanted.for_join, key, "left_semi")
+
+        def scan(parts: list[str]) -> DataFrame:
+            rows = self._scan(parts)
+            if Listing(rows).n_files > wanted.n_rows:
+                # Reading the key column alone finds the few files that are worth reading in full.
+                hits = matching(rows.select(key, "_metadata.file_path")).drop(key).distinct()
+                rows = self._scan([unquote(uri) for (uri,) in hits.collect()])
+            return matching(rows)
+
+        return self._merged(scan, before)
 
     def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows."""
         part = self._write_once(_BATCH, batch_id, rows)
-        if self.merge is not None and len(self._live_parts()[1]) >= self.snapshot_every:
-            self.commit_snapshot(batch_id, self.read(before=batch_id + 1))
+        if self.merge is not None and self._snapshot_is_due():
+            merged = self.read(before=batch_id + 1)
+            self.commit_snapshot(batch_id, merged.sortWithinPartitions(merged.columns[0]))
         return self._scan([part])
 
     def commit_snapshot(self, batch_id: int, rows: DataFrame) -> DataFrame:
@@ -75,6 +96,13 @@ class BatchTable:
             return scan(snapshot + batches)
         return self.merge(scan(snapshot), scan(batches))
 
+    def _snapshot_is_due(self) -> bool:
+        snapshot, batches = self._live_parts()
+        if len(batches) < self.snapshot_every:
+            return False
+        old, new = (Listing(self._scan(parts)).n_bytes for parts in (snapshot, batches))
+        return new >= _GROWTH_PER_SNAPSHOT * old or len(batches) >= _MAX_BATCHES
+
     def _write_once(self, kind: str, batch_id: int, rows: DataFrame) -> str:
         part = self._part(kind, batch_id)
         if part is None:

@@ -12,7 +12,7 @@ from termfit.operators.changes import distinct_writes
 from termfit.operators.matching import Targets
 from termfit.operators.terms import term_frequency
 from termfit.operators.tfidf import EVERY_DOCUMENT, corpus_idf, document_tfidf, idf_of, top_terms
-from termfit.plans.checkpoints import Measured, checkpoint, measure, measure_stored
+from termfit.plans.checkpoints import Measured, checkpoint, measure_stored
 from termfit.plans.ordering import DEFAULT_TOP_K
 from termfit.sources.filesystem import finished_attempt, new_attempt
 from termfit.streaming.base import StreamJob, add_up
@@ -82,7 +82,7 @@ class DailyTopTerms(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added = self._counts.commit(batch_id, term_frequency(checkpoint(batch), ["change_date"]))
-        touched = self._counts.read_matching(measure(added.select("change_date").distinct()))
+        touched = self._counts.read_matching(added.select("change_date").distinct())
         ranked = top_terms(touched, ["change_date"], self._k, score="tf", exact_ties=True)
         self._rankings.commit(batch_id, ranked.withColumn("batch_id", F.lit(batch_id)))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termfit.functions.text import term_counts
 from termfit.operators.changes import CHANGE_ORDER, last_change_per_file
-from termfit.plans.checkpoints import measure, measure_stored
+from termfit.plans.checkpoints import checkpoint
 from termfit.plans.ordering import consecutive_slices
 from termfit.sources.batch_table import BatchTable
 
@@ -41,12 +41,12 @@ class TermCountStore:
 
         Only changes that are newer than the stored version are counted and written.
         """
-        offered = measure(last_change_per_file(changes))
+        offered = checkpoint(last_change_per_file(changes))
         stored = self._table.read_matching(offered.select("file_id"), before=batch_id)
         versions = stored.select("file_id", _version().alias("stored"))
         is_newer = F.col("stored").isNull() | (_version() > F.col("stored"))
         accepted = (
-            offered.rows.join(versions, "file_id", "left")
+            offered.join(versions, "file_id", "left")
             .where(is_newer)
             .withColumn("counts", term_counts(F.when(~F.col("is_deleted"), F.col("text"))))
         )
@@ -62,8 +62,7 @@ class TermCountStore:
 
     def replaced_by(self, accepted: DataFrame, batch_id: int) -> DataFrame:
         """The rows that gave way to those which :meth:`apply` returned for this batch."""
-        changed_files = measure_stored(accepted.select("file_id"))
-        return self._table.read_matching(changed_files, before=batch_id)
+        return self._table.read_matching(accepted.select("file_id"), before=batch_id)
 
     def counts(self) -> DataFrame:
         """``(file_id, term, tf)`` for the current corpus."""

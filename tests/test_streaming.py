@@ -132,6 +132,22 @@ def test_a_batch_counts_once_through_replays_crashes_and_snapshots(spark, frame,
     assert_rows(table.read(before=1), [("a", 1)])
 
 
+def test_a_look_up_reads_only_the_files_that_hold_its_keys(spark, frame, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "a table %41"), "id bigint")
+    table.commit(0, spark.range(80, numPartitions=8))
+    found = table.read_matching(frame("id bigint", [(3,), (77,), (99,)]))
+    assert_rows(found, [(3,), (77,)])
+    assert len(found.inputFiles()) == 2
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint, n bigint", add_up("n"), snapshot_every=1)
+    table.commit_snapshot(0, spark.range(100_000).selectExpr("id", "1 AS n"))
+    table.commit(1, spark.range(1).selectExpr("id", "1 AS n"))
+    assert not (tmp_path / "snapshot_1").exists()
+    assert_rows(table.read().where("id < 2"), [(0, 2), (1, 1)])
+
+
 def test_a_later_save_replaces_the_whole_model(spark, frame, tmp_path):
     ddl = "beta_path string, model_id bigint, coefficients array<double>"
     store = ModelStore(spark, str(tmp_path / "store"))
