@@ -14,6 +14,8 @@ Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds" (2014
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ def _link_families(documents: DataFrame, key: str, threshold: float) -> tuple[Me
 
     leads = _leads(vectors.rows.join(followers.for_join, "id", "left_anti"), floor)
     between = _cosines(_candidates(leads, floor), vectors)
-    links = checkpoint(between.union(within).where(comparable("cosine") >= threshold))
+    links = checkpoint(between.union(within)).where(comparable("cosine") >= threshold)
     return members.select("id", "head"), links
 
 
@@ -129,11 +131,12 @@ def _lead_size(threshold: float) -> Column:
 
 def _leads(vectors: DataFrame, threshold: float) -> Measured:
     """``(term, id, weight, rest)`` at unit length; ``rest`` is the length of what follows."""
-    lead = F.posexplode(F.slice("terms", 1, _lead_size(threshold))).alias("place", "term")
-    weight = F.get("scores", "place") / F.sqrt("squares")
+    lead = F.slice(F.arrays_zip("terms", "scores"), 1, _lead_size(threshold))
     taken = F.sum(square("weight")).over(Window.partitionBy("id").orderBy("place"))
     rest = F.sqrt(F.greatest(F.col("shareable") - taken, F.lit(0.0)))
-    entries = vectors.select("*", lead).withColumn("weight", weight)
+    entries = vectors.select("*", F.posexplode(lead).alias("place", "entry")).withColumns(
+        {"term": F.col("entry.terms"), "weight": F.col("entry.scores") / F.sqrt("squares")}
+    )
     return measure(entries.select("term", "id", "weight", rest.alias("rest")))
 
 
@@ -164,12 +167,16 @@ def _cosines(pairs: DataFrame, vectors: Measured) -> DataFrame:
     for side in "ab":
         own = F.struct("terms", "scores", "squares").alias(f"of_{side}")
         pairs = balanced_join(pairs, vectors.select(F.col("id").alias(side), own), side)
-    score_a, score_b = (
-        F.expr(f"element_at(of_{side}.scores, int(array_position(of_{side}.terms, term)))")
-        for side in "ab"
-    )
-    return (
-        pairs.withColumn("term", F.explode(F.array_intersect("of_a.terms", "of_b.terms")))
-        .groupBy("a", "b")
-        .agg(F.sum(cosine(score_a * score_b, "of_a.squares", "of_b.squares")).alias("cosine"))
-    )
+    # Spark's own map_zip_with can state this too, but takes several times as long.
+    dot_of = F.arrow_udf(_sparse_dots, "double")
+    dot = dot_of("of_a.terms", "of_a.scores", "of_b.terms", "of_b.scores")
+    return pairs.select("a", "b", cosine(dot, "of_a.squares", "of_b.squares").alias("cosine"))
+
+
+def _sparse_dots(*columns: pa.Array) -> pa.Array:
+    rows = zip(*(column.to_numpy(zero_copy_only=False) for column in columns), strict=True)
+    dots = []
+    for terms_a, scores_a, terms_b, scores_b in rows:
+        _, in_a, in_b = np.intersect1d(terms_a, terms_b, assume_unique=True, return_indices=True)
+        dots.append(scores_a[in_a] @ scores_b[in_b])
+    return pa.array(dots, pa.float64())

@@ -94,6 +94,13 @@ def test_neighbours_among_more_copies_than_a_list_holds(frame):
     assert_rows(neighbors.nearest_neighbors(documents, "id", 0.3, k=4), expected)
 
 
+def test_very_long_texts_are_compared_to_their_ends(frame):
+    words = ["".join(syllables) for syllables in itertools.product(WORDS, repeat=3)]
+    texts = {1: " ".join(words), 2: " ".join(words[:-1000]), 3: "other"}
+    found = neighbors.similar_pairs(frame("id int, text string", texts.items()), "id", 0.5)
+    assert_rows(found, _all_pairs(texts, 0.5)[:1])
+
+
 @pytest.mark.parametrize("threshold", [0, 1.5])
 def test_a_threshold_out_of_range_is_refused(frame, threshold):
     with pytest.raises(InvalidSettingsError):
