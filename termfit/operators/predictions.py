@@ -1,4 +1,4 @@
-"""Applying one linear model to a table of examples.
+"""Applying linear models to a table of examples.
 
 *Examples* have the columns ``features`` and ``label``. Models have no intercept; add a constant
 feature to get one.
@@ -9,8 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termfit.functions.numbers import comparable, square
-from termfit.functions.vectors import dot_with, is_vector
+from termfit.functions.numbers import all_finite, comparable, square
+from termfit.functions.vectors import dot, dot_with, is_vector
+from termfit.plans.checkpoints import measure_stored
+from termfit.plans.joins import balanced_join
 from termfit.plans.ordering import DEFAULT_TOP_K, top_k
 from termfit.sources.examples import usable_examples
 
@@ -24,6 +26,14 @@ def predict(examples: DataFrame, coefficients: Sequence[float]) -> DataFrame:
     return examples.withColumn("prediction", F.when(fits, dot_with("features", coefficients)))
 
 
+def predict_by_group(examples: DataFrame, models: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`predict` with a stored table of ``(*by, coefficients)``; null without a model."""
+    own_models = measure_stored(models.select(*by, "coefficients"))
+    prediction = F.when(all_finite("features"), dot("features", "coefficients"))
+    paired = balanced_join(examples, own_models, by, keep_unmatched=True)
+    return paired.select(*examples.columns, prediction.alias("prediction"))
+
+
 def squared_error(examples: DataFrame, coefficients: Sequence[float]) -> DataFrame:
     """The usable examples, with their ``residual`` and its square ``squared_error``."""
     with_residual = usable_examples(examples, len(coefficients)).withColumn(

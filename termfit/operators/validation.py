@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termfit.functions.numbers import all_finite, is_finite
+from termfit.plans.joins import balanced_join
 from termfit.sources import examples as csv_examples
 from termfit.sources.scores import parse_score_lines
 
@@ -31,6 +32,22 @@ def validate_score_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def idf_coverage(tf: DataFrame, idf: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How many terms and occurrences TF-IDF would silently drop because an IDF table lacks them."""
+    known = idf.select("term", F.lit(True).alias("is_known")).distinct()
+    is_missing = F.col("is_known").isNull()
+    return (
+        balanced_join(tf, known, "term", keep_unmatched=True)
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n_terms"),
+            F.count_if(is_missing).alias("n_missing_terms"),
+            F.sum("tf").alias("n_occurrences"),
+            F.sum(F.when(is_missing, F.col("tf")).otherwise(0)).alias("n_missing_occurrences"),
+        )
+    )
+
+
 def validate_example_files(lines: DataFrame) -> DataFrame:
     """Per CSV file: lines, faults of each kind and the first faulty ``line_id``.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termfit.jobs.chain import CorpusChain
-from termfit.operators import sketches, terms
+from termfit.operators import sketches, terms, validation
 from termfit.operators import tfidf as weighting
 from termfit.plans.checkpoints import checkpoint, work_folder
 from termfit.queries.shared_sql import (
@@ -123,12 +123,25 @@ FROM counts JOIN pairs USING (term) WHERE score_path = 'idf'"""
 
 def tfidf_external_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus scored with the saved IDF file of another corpus."""
-    saved = valid_scores(load_table(spark, data_dir, "score_lines").where("score_path = 'idf'"))
-    idf = saved.select("term", saved["score"].alias("idf"))
-    scores = weighting.tfidf(term_frequency_by_doc(spark, data_dir), idf)
+    scores = weighting.tfidf(term_frequency_by_doc(spark, data_dir), _saved_idf(spark, data_dir))
     return scores.select("file_id", "term", "score")
 
 
+IDF_COVERAGE_SQL = f"""
+WITH {CORPUS_SQL}, {SCORE_LINES_SQL}
+SELECT folder, count(*) AS n_terms, count(*) FILTER (is_missing) AS n_missing_terms,
+       sum(tf)::BIGINT AS n_occurrences, sum(tf * is_missing::INT)::BIGINT AS n_missing_occurrences
+FROM (SELECT *, term NOT IN (SELECT term FROM pairs WHERE score_path = 'idf') AS is_missing
+      FROM folder_scores)
+GROUP BY folder"""
+
+
+def idf_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the saved IDF file suits each folder: how much of its wording the file lacks."""
+    counts = terms.term_frequency(tables.corpus(spark, data_dir), ["folder"])
+    return validation.idf_coverage(checkpoint(counts), _saved_idf(spark, data_dir), ["folder"])
+
+
 TOP_TERMS_SQL = f"""
 WITH {DOCUMENTS_SQL}
 SELECT (row_number() OVER (ORDER BY count(*) DESC, term))::INT AS rank, term, count(*) AS tf
@@ -215,3 +228,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated vocabulary of each folder and of the corpus, for sizing score tables in advance."""
     sizes = sketches.vocabulary_size(tables.corpus(spark, data_dir), "folder")
     return sizes.withColumnRenamed("group_terms", "folder_terms")
+
+
+def _saved_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = load_table(spark, data_dir, "score_lines").where("score_path = 'idf'")
+    return valid_scores(lines).selectExpr("term", "score AS idf")

@@ -5,6 +5,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termfit.operators.predictions import predict_by_group
 from termfit.plans.checkpoints import work_folder
 from termfit.sources import tables
 from termfit.sources.coefficients import one_row_per_feature, write_coefficients
@@ -98,9 +99,21 @@ def ridge_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate model for every site, all saved in one table."""
-    examples = tables.training_examples(spark, data_dir).where(F.col("site_id").isNotNull())
-    models = many.fit_groups(examples, EXAMPLE_WIDTH, ["site_id"], PENALIZED)
-    return one_row_per_feature(save_table(models, work_folder(spark, "site-models")))
+    return one_row_per_feature(_site_models(spark, data_dir))
+
+
+def predict_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every test example with the saved model of its own site, if that has one."""
+    tests = load_table(spark, data_dir, "examples").where(tables.in_split("test"))
+    scored = predict_by_group(tests, _site_models(spark, data_dir), ["site_id"])
+    return scored.select("example_id", "site_id", "prediction")
+
+
+def site_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a site's own model is worth keeping: its test error beside a shared model's."""
+    examples = tables.examples(spark, data_dir)
+    train, test = (examples.where(tables.in_split(name)) for name in ("train", "test"))
+    return many.compare_with_pooled(train, test, EXAMPLE_WIDTH, ["site_id"], PENALIZED)
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +161,12 @@ def predict_file_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _site_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    examples = tables.training_examples(spark, data_dir).where("site_id IS NOT NULL")
+    models = many.fit_groups(examples, EXAMPLE_WIDTH, ["site_id"], PENALIZED)
+    return save_table(models, work_folder(spark, "site-models"))
+
+
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_labels(load_table(spark, data_dir, "file_ratings"), "file_id", "rating")
 

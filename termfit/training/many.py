@@ -16,11 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termfit.errors import EmptyInputError
-from termfit.functions.numbers import comparable, is_finite
-from termfit.operators.condense import condense
+from termfit.functions.numbers import comparable, is_finite, square
+from termfit.functions.vectors import dot, dot_with
+from termfit.operators.condense import ROW_COUNT, condense
 from termfit.plans.checkpoints import checkpoint, measure
 from termfit.training.descent import DEFAULTS, Settings
-from termfit.training.ridge import TrainingSet
+from termfit.training.ridge import TrainingSet, training_set
 from termfit.training.summary import Summary
 
 _GROUP_FIT = "coefficients array<double>, n_rows bigint, updates int"
@@ -44,6 +45,31 @@ def fit_groups(
     return _per_group(condense(examples, width, by), by, fit, _GROUP_FIT)
 
 
+def compare_with_pooled(
+    train: DataFrame, test: DataFrame, width: int, by: Sequence[str], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each group's test error under its own model and under one model fitted to all the groups.
+
+    Returns ``(*by, n_train, n_test, own_mse, pooled_mse)`` for groups with rows of both kinds.
+    """
+
+    def mse(prediction: Column) -> Column:
+        return F.sum(square(F.col("label") - prediction)) / F.sum(ROW_COUNT)
+
+    rows = checkpoint(condense(train, width, by))
+    pooled = training_set(rows, width).fit(settings)
+    return (
+        condense(test, width, by)
+        .join(fit_groups(rows, width, by, settings), list(by))
+        .groupBy(*by, F.col("n_rows").alias("n_train"))
+        .agg(
+            F.sum(ROW_COUNT).alias("n_test"),
+            mse(dot("features", "coefficients")).alias("own_mse"),
+            mse(dot_with("features", pooled.coefficients)).alias("pooled_mse"),
+        )
+    )
+
+
 def lambda_sweep(
     examples: DataFrame,
     width: int,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from termfit.errors import EmptyInputError
 from termfit.functions.vectors import vector_literal
-from termfit.operators.condense import MAX_CONDENSED_WIDTH
-from termfit.operators.predictions import each_feature
+from termfit.operators.condense import MAX_CONDENSED_WIDTH, ROW_COUNT
+from termfit.operators.predictions import each_feature, predict
 from termfit.training.blocks import BlockSet
 from termfit.training.descent import DEFAULTS, Fit, Settings
 from termfit.training.summary import Summary
@@ -29,10 +29,16 @@ class ScaledFit:
     centers: np.ndarray
     spreads: np.ndarray
 
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add ``prediction`` to examples whose features are still in their own units."""
+        slopes = self.fit.coefficients / self.spreads
+        shifted = F.col("prediction") - float(slopes @ self.centers)
+        return predict(examples, slopes).withColumn("prediction", shifted)
+
 
 def reduce_examples(examples: DataFrame, width: int) -> TrainingSet:
     """Read the examples once into the form that is cheapest to train on. It may be empty."""
-    if width <= MAX_CONDENSED_WIDTH:
+    if width <= MAX_CONDENSED_WIDTH or ROW_COUNT in examples.columns:
         return Summary.of_examples(examples, width)
     return BlockSet.of_dense(examples, width)
 

@@ -70,13 +70,35 @@ def test_minibatch_is_near_optimal(spark, data_dir):
 
 def test_ridge_by_site(spark, data_dir):
     expected = []
-    for site, rows in grouped(examples(data_dir, "train"), lambda row: row["site_id"]).items():
+    for site, rows in grouped(examples(data_dir, "train"), _site).items():
         if site is not None:
             beta, trace = Problem.of(rows, lam=1).descend()
             expected += [(site, *row) for row in per_feature(beta, len(rows), len(trace))]
     assert_rows(training.ridge_by_site(spark, data_dir), expected)
 
 
+def test_site_models_on_the_test_split(spark, data_dir):
+    train = examples(data_dir, "train")
+    sites = {site: rows for site, rows in grouped(train, _site).items() if site is not None}
+    models = {site: Problem.of(rows, lam=1).descend()[0] for site, rows in sites.items()}
+    pooled, _ = Problem.of(train, lam=1).descend()
+
+    errors = [
+        (site, len(sites[site]), len(rows), *map(Problem.of(rows).mse, (models[site], pooled)))
+        for site, rows in grouped(examples(data_dir, "test"), _site).items()
+        if site in models
+    ]
+    assert_rows(training.site_model_errors(spark, data_dir), errors)
+
+    def prediction(row):
+        if _site(row) in models and usable([{**row, "label": 0}], 50):
+            return float(models[_site(row)] @ row["features"])
+
+    tests = (row for row in table(data_dir, "examples") if row["data_split"] == "test")
+    expected = [(row["example_id"], _site(row), prediction(row)) for row in tests]
+    assert_rows(training.predict_by_site(spark, data_dir), expected)
+
+
 def test_lambda_sweep(spark, data_dir):
     test, fits = Problem.of(examples(data_dir, "test")), []
     for lam in (0.0, 0.001, 0.01, 0.1, 1.0, 10.0):
@@ -119,7 +141,7 @@ def test_gradient_check(spark, data_dir):
 
 def test_error_quantiles(spark, data_dir):
     _, beta = current_model(spark, data_dir)
-    sites = grouped(examples(data_dir), lambda row: row["site_id"])
+    sites = grouped(examples(data_dir), _site)
     result = rows_of(evaluation.approx_error_quantiles(spark, data_dir))
     assert sorted(row[0] for row in result) == sorted(sites.keys() - {None})
     for site, n, *estimates in result:
@@ -202,6 +224,7 @@ def test_approx_vocabulary_size(spark, data_dir):
         training.ridge_train_wide,
         training.ridge_minibatch,
         training.lambda_sweep,
+        training.site_model_errors,
         evaluation.gradient_check,
     ],
 )
@@ -214,6 +237,7 @@ def test_having_no_examples_is_an_error(spark, empty_dir, query):
     "query",
     [
         training.ridge_by_site,
+        training.predict_by_site,
         training.cross_validate,
         training.ridge_monthly_backtest,
         training.text_ridge_train,
@@ -229,6 +253,10 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert_rows(query(spark, empty_dir), [])
 
 
+def _site(row: dict) -> int | None:
+    return row["site_id"]
+
+
 def _mean_ratings(data_dir: str) -> dict:
     ratings = table(data_dir, "file_ratings")
     finite = [row for row in ratings if brute_force.is_finite(row["rating"])]

@@ -129,6 +129,8 @@ def test_a_scaled_fit_ignores_the_units_of_the_features(frame, width):
     scaled = ridge_train_scaled(_examples(frame, rescaled), width, settings)
     standard = Problem((problem.x - problem.x.mean(0)) / problem.x.std(0), problem.y, lam=1)
     assert scaled.fit.coefficients == pytest.approx(standard.descend()[0], abs=1e-8)
+    predicted = scaled.predict(_examples(frame, rescaled)).select("id", "prediction")
+    assert_rows(predicted, enumerate(standard.x @ scaled.fit.coefficients))
 
 
 def test_the_minimiser_agrees_with_mllib(frame):
