@@ -203,13 +203,13 @@ def test_approx_vocabulary_size(spark, data_dir):
         return len({term for row in rows for term in brute_force.terms(row["body"])})
 
     files = table(data_dir, "corpus_files")
-    folders = grouped(files, lambda row: row["folder"] or "")
+    overall, folders = vocabulary(files), grouped(files, lambda row: row["folder"] or "")
     result = rows_of(text.approx_vocabulary_size(spark, data_dir))
     assert sorted(row[0] for row in result) == sorted(folders)
     for folder, n_files, folder_terms, corpus_terms in result:
         assert n_files == len(folders[folder])
         assert folder_terms == pytest.approx(vocabulary(folders[folder]), rel=0.05)
-        assert corpus_terms == pytest.approx(vocabulary(files), rel=0.05)
+        assert corpus_terms == pytest.approx(overall, rel=0.05)
 
 
 @pytest.mark.parametrize(
