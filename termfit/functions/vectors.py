@@ -1,4 +1,4 @@
-"""Arithmetic on dense vectors held in array columns."""
+"""Arithmetic on dense vectors held in array columns, and on sparse ones held in maps."""
 
 from collections.abc import Sequence
 
@@ -23,8 +23,13 @@ def vector_literal(values: Sequence[float]) -> Column:
 
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product of two arrays; null if their lengths differ."""
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return _total(F.zip_with(left, right, lambda a, b: a * b))
+
+
+def map_dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two maps, in time linear in their sizes."""
+    products = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
+    return _total(F.map_values(products))
 
 
 def cosine(dot_product: Column, squares_a: Column | str, squares_b: Column | str) -> Column:
@@ -41,3 +46,7 @@ def dot_with(column: str, constants: Sequence[float]) -> Column:
         return dot(column, vector_literal(constants))
     products = (f"get(`{column}`, {i}) * {float(value)!r}D" for i, value in enumerate(constants))
     return F.expr(" + ".join(products))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -14,19 +14,20 @@ Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds" (2014
 
 from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termfit.errors import InvalidSettingsError
 from termfit.functions.numbers import COMPARISON_STEP, comparable, square
-from termfit.functions.vectors import cosine
+from termfit.functions.vectors import cosine, map_dot
 from termfit.operators.tfidf import document_tfidf
 from termfit.plans.checkpoints import Measured, checkpoint, measure
 from termfit.plans.joins import balanced_join
 from termfit.plans.ordering import DEFAULT_TOP_K, top_k
 
+# Up to this many terms, scanning a vector for each shared term is faster than hashing it.
+_MAX_SCANNED_TERMS = 1000
+
 
 def similar_pairs(documents: DataFrame, key: str, threshold: float) -> DataFrame:
     """Every ``(key_a, key_b, cosine)`` with ``key_a < key_b`` and TF-IDF cosine >= threshold."""
@@ -81,7 +82,7 @@ def _link_families(documents: DataFrame, key: str, threshold: float) -> tuple[Me
 
     leads = _leads(vectors.rows.join(followers.for_join, "id", "left_anti"), floor)
     between = _cosines(_candidates(leads, floor), vectors)
-    links = checkpoint(between.union(within)).where(comparable("cosine") >= threshold)
+    links = checkpoint(between.union(within).where(comparable("cosine") >= threshold))
     return members.select("id", "head"), links
 
 
@@ -130,33 +131,43 @@ def _lead_size(threshold: float) -> Column:
 
 
 def _leads(vectors: DataFrame, threshold: float) -> Measured:
-    """``(term, id, weight, rest)`` at unit length; ``rest`` is the length of what follows."""
+    """``(term, id, weight, rest, beyond)`` at unit length.
+
+    ``rest`` is the vector's length after this term, and ``beyond`` its length after the lead.
+    """
     lead = F.slice(F.arrays_zip("terms", "scores"), 1, _lead_size(threshold))
-    taken = F.sum(square("weight")).over(Window.partitionBy("id").orderBy("place"))
-    rest = F.sqrt(F.greatest(F.col("shareable") - taken, F.lit(0.0)))
     entries = vectors.select("*", F.posexplode(lead).alias("place", "entry")).withColumns(
         {"term": F.col("entry.terms"), "weight": F.col("entry.scores") / F.sqrt("squares")}
     )
-    return measure(entries.select("term", "id", "weight", rest.alias("rest")))
+
+    def length_after(last_row: int) -> Column:
+        rows = Window.partitionBy("id").orderBy("place")
+        taken = F.sum(square("weight")).over(rows.rowsBetween(Window.unboundedPreceding, last_row))
+        return F.sqrt(F.greatest(F.col("shareable") - taken, F.lit(0.0)))
+
+    rest = length_after(Window.currentRow).alias("rest")
+    beyond = length_after(Window.unboundedFollowing).alias("beyond")
+    return measure(entries.select("term", "id", "weight", rest, beyond))
 
 
 def _candidates(leads: Measured, threshold: float) -> DataFrame:
     """Stored pairs ``(a, b)`` whose leads meet, and whose cosine may still reach the threshold.
 
-    The leads give part of the dot product. What is missing lies beyond the end of one lead, where
-    that vector is shorter than the threshold, and after the last term on which they met.
+    The leads give part of the dot product. What is missing lies beyond the end of one lead, and
+    after the last term on which they met.
     """
-    side_a, side_b = (
-        replace(leads, rows=leads.rows.toDF("term", side, f"weight_{side}", f"rest_{side}"))
-        for side in "ab"
-    )
-    rest_a, rest_b, limit = F.min("rest_a"), F.min("rest_b"), F.lit(threshold)
-    missing = F.greatest(F.least(rest_a, limit) * rest_b, rest_a * F.least(rest_b, limit))
+
+    def as_side(side: str) -> Measured:
+        lengths = (F.col(name).alias(f"{name}_{side}") for name in ("weight", "rest", "beyond"))
+        return leads.select("term", F.col("id").alias(side), *lengths)
+
+    known = F.expr("sum(weight_a * weight_b)")
+    missing = F.expr("min(greatest(beyond_a * rest_b, beyond_b * rest_a))")
     return checkpoint(
-        balanced_join(side_a.rows, side_b, "term")
+        balanced_join(as_side("a").rows, as_side("b"), "term")
         .where("a < b")
         .groupBy("a", "b")
-        .agg((F.expr("sum(weight_a * weight_b)") + missing).alias("bound"))
+        .agg((known + missing).alias("bound"))
         .where(F.col("bound") >= threshold)
         .select("a", "b")
     )
@@ -167,16 +178,18 @@ def _cosines(pairs: DataFrame, vectors: Measured) -> DataFrame:
     for side in "ab":
         own = F.struct("terms", "scores", "squares").alias(f"of_{side}")
         pairs = balanced_join(pairs, vectors.select(F.col("id").alias(side), own), side)
-    # Spark's own map_zip_with can state this too, but takes several times as long.
-    dot_of = F.arrow_udf(_sparse_dots, "double")
-    dot = dot_of("of_a.terms", "of_a.scores", "of_b.terms", "of_b.scores")
-    return pairs.select("a", "b", cosine(dot, "of_a.squares", "of_b.squares").alias("cosine"))
-
-
-def _sparse_dots(*columns: pa.Array) -> pa.Array:
-    rows = zip(*(column.to_numpy(zero_copy_only=False) for column in columns), strict=True)
-    dots = []
-    for terms_a, scores_a, terms_b, scores_b in rows:
-        _, in_a, in_b = np.intersect1d(terms_a, terms_b, assume_unique=True, return_indices=True)
-        dots.append(scores_a[in_a] @ scores_b[in_b])
-    return pa.array(dots, pa.float64())
+
+    is_short = F.greatest(F.size("of_a.terms"), F.size("of_b.terms")) <= _MAX_SCANNED_TERMS
+    shared = F.when(is_short, F.array_intersect("of_a.terms", "of_b.terms"))
+    score_a, score_b = (
+        F.expr(f"element_at(of_{side}.scores, int(array_position(of_{side}.terms, term)))")
+        for side in "ab"
+    )
+    maps = (F.map_from_arrays(f"of_{side}.terms", f"of_{side}.scores") for side in "ab")
+    part = F.coalesce("hashed_dot", score_a * score_b)
+    return (
+        pairs.withColumn("hashed_dot", F.when(~is_short, map_dot(*maps)))
+        .withColumn("term", F.explode_outer(shared))
+        .groupBy("a", "b")
+        .agg(F.sum(cosine(part, "of_a.squares", "of_b.squares")).alias("cosine"))
+    )
