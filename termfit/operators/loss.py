@@ -152,6 +152,7 @@ def gradient_check(
 
 
 def _residuals(examples: DataFrame, models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each row with the models of its width. Condensing leaves only a few rows for each to meet."""
     rows = examples.select(
         *by,
         row_count(examples).alias(ROW_COUNT),

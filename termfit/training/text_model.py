@@ -44,7 +44,8 @@ class TextModel:
 
     def save(self, path: str) -> "TextModel":
         """Save the weights with the IDF they depend on, and return the model as reloaded."""
-        return TextModel(save_table(self.terms, path))
+        save_table(self.terms, path)
+        return TextModel.load(self.terms.sparkSession, path)
 
     def predict(self, documents: DataFrame, key: str) -> DataFrame:
         """``(key, prediction)`` for every document; 0 for one without a weighted term."""

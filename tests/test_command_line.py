@@ -10,6 +10,8 @@ import pytest
 from termfit.cli import main
 from termfit.errors import InvalidSettingsError
 from termfit.jobs.chain import CorpusChain
+from termfit.jobs.ridge import RidgeJob
+from termfit.jobs.streams import run_stream
 from termfit.jobs.text import run_text_job
 from termfit.queries.text import CORPUS_SIZE_SQL
 from termfit.sources.scores import read_scores
@@ -97,6 +99,8 @@ def test_unknown_modes_are_refused(spark, frame, tmp_path):
         main(["BOTTOM", "in", "out"])
     with pytest.raises(InvalidSettingsError):
         run_text_job(spark, "BOTTOM", "in", "out")
+    with pytest.raises(InvalidSettingsError):
+        run_stream(spark, "bottom", "in", "out")
     with pytest.raises(InvalidSettingsError):
         CorpusChain(frame("id int, text string", []), "id", str(tmp_path)).run("bottom")
 
@@ -119,6 +123,17 @@ def test_training_and_testing_run_together_or_alone(termfit, tmp_path, capsys, c
     termfit("RIDGE", status=1)
 
 
+def test_many_runs_are_saved_reloaded_and_tested(spark, frame, tmp_path):
+    _write(tmp_path, {"train": "1,0,1\n0,1,2\n1,1,3\n", "test": "1,0,2\n"})
+    requested = [(1, 1, 1, None), (2, None, 0, None)]
+    runs = frame("run_id bigint, lam double, max_iter int, eps double", requested)
+    job = RidgeJob(spark, str(tmp_path / "train"), str(tmp_path / "test"))
+    outcomes = job.run_many(runs, str(tmp_path / "models")).drop("grad_norm")
+    assert_rows(outcomes, [(1, 1, False, (2 - 0.96) ** 2), (2, None, None, None)])
+    (saved,) = tmp_path.glob("models/*/part-*")
+    assert ast.literal_eval(saved.read_text()) == pytest.approx((0.96, 1.2))
+
+
 def test_checking_and_importing_files(spark, termfit, tmp_path):
     _write(tmp_path, {"SCORES": "('a', 1)\n('a', 2)\njunk\n", "EXAMPLES": "1,2\n3,4\n5,6,7\nx,y"})
     for kind in ("SCORES", "EXAMPLES"):

@@ -16,6 +16,7 @@ from termfit.operators import loss, predictions
 from termfit.operators.condense import MAX_CONDENSED_WIDTH, condense
 from termfit.training.blocks import BlockSet
 from termfit.training.descent import Settings
+from termfit.training.many import fit_runs
 from termfit.training.minibatch import ridge_minibatch
 from termfit.training.resume import load_state, train_resumably
 from termfit.training.ridge import ridge_train, ridge_train_scaled, training_set
@@ -105,6 +106,14 @@ def test_a_run_makes_at_least_one_update_and_at_most_max_iter(three_rows):
     assert (cut_short.updates, cut_short.k, cut_short.converged) == (2, 2, False)
 
 
+@pytest.mark.parametrize("reduce", [Summary.of_examples, BlockSet.of_dense])
+def test_runs_get_default_settings_and_invalid_ones_are_skipped(frame, three_rows, reduce):
+    requested = [(1, None, None, None), (2, 1, 1, 0), (3, -1, None, None)]
+    runs = frame("run_id bigint, lam double, max_iter int, eps double", requested)
+    fits = fit_runs(reduce(three_rows, 2), runs).drop("grad_norm")
+    assert_rows(fits, [(1, [1.0048, 1.9904], 5, True), (2, [0.96, 1.2], 1, False)])
+
+
 @given(st.integers(1, 60), st.integers(1, 8), st.integers(1, 5), st.sampled_from([0, 0.1, 2]))
 def test_any_shape_and_partitioning_takes_the_steps_of_plain_descent(frame, n, width, tasks, lam):
     problem = _random_problem(n, width, lam)
@@ -143,10 +152,12 @@ def test_the_minimiser_agrees_with_mllib(frame):
     assert training_set(examples, 4).minimize(0.3) == pytest.approx(model.coefficients.toArray())
 
 
-def test_minibatch_copes_with_features_of_very_different_sizes(frame):
+@pytest.mark.parametrize("max_epochs", [10, 0], ids=["by batches", "solved exactly"])
+def test_minibatch_copes_with_features_of_very_different_sizes(frame, max_epochs):
     problem = _random_problem(400, 5, lam=0.1)
     problem.x *= np.geomspace(0.01, 100, 5)
-    fit = ridge_minibatch(_examples(frame, problem), 5, lam=0.1)
+    fit = ridge_minibatch(_examples(frame, problem), 5, lam=0.1, max_epochs=max_epochs)
+    assert fit.epochs < 10
     assert fit.objective == pytest.approx(problem.objective(fit.coefficients))
     assert fit.objective <= 1.005 * problem.objective(problem.minimizer())
 

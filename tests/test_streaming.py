@@ -87,6 +87,23 @@ def test_each_write_is_tagged_once(through_a_crash, standing):
     assert_rows(job.result(), expected)
 
 
+def test_each_match_is_reported_once(through_a_crash, frame, standing):
+    searches = frame("search_id bigint, text string", [(1, "kept unknown"), (2, "old gone")])
+    arguments, deliveries = (standing, searches, 0.5), (LATE_CHANGES[3:], LATE_CHANGES)
+    job = through_a_crash(corpus.SearchAlerts, arguments, CHANGES, *deliveries)
+    assert_rows(job.result(), [(5, 1, 1.0)])
+
+
+def test_late_examples_count_for_their_own_day(through_a_crash):
+    job = through_a_crash(examples.DailyError, ([1, 1],), EXAMPLES, FIRST_EXAMPLES, LATE_EXAMPLES)
+    assert_rows(job.result(), [(date(2025, 7, 7), 1, 1.0), (date(2025, 7, 8), 2, 0.5)])
+
+
+def test_a_batch_of_nothing_but_redeliveries_leaves_the_model_alone(through_a_crash):
+    job = through_a_crash(examples.OnlineDescent, (2,), EXAMPLES, FIRST_EXAMPLES, FIRST_EXAMPLES)
+    assert_rows(job.result().select("batch_id", "n_rows"), [(0, 2)])
+
+
 def test_each_example_is_scored_or_set_aside_once(through_a_crash):
     job = through_a_crash(examples.Scorer, (7, [1, 10]), EXAMPLES, FIRST_EXAMPLES, LATE_EXAMPLES)
     assert_rows(job.result(), [(1, 7, 1.0), (2, 7, 10.0), (3, 7, 11.0)])
