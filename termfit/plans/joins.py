@@ -43,9 +43,8 @@ def look_up(
     is_popular = _most_popular_that_fit(table.rows, popularity)
     popular, others = table.rows.where(is_popular), table.rows.where(~is_popular)
     remaining = rows.join(F.broadcast(popular.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(popular), key).unionByName(
-        remaining.join(others.hint("merge"), key, how)
-    )
+    in_place = rows.join(F.broadcast(popular), key)
+    return in_place.unionByName(remaining.join(others.hint("merge"), key, how))
 
 
 def balanced_join(
@@ -59,9 +58,9 @@ def balanced_join(
     """Join a large table to another on equally named and typed keys, which both may repeat.
 
     ``right`` is measured first. If it is small it is broadcast and ``left`` is not shuffled at all.
-    Otherwise each hot key is cut into a grid: its left rows are dealt over the grid's rows, its
-    right rows over the columns, and every cell is joined as a key of its own. Finding the hot
-    keys takes one more pass over ``left``.
+    Otherwise one more pass over ``left`` finds the hot keys. If their right rows are few, those are
+    broadcast. If not, each hot key is cut into a grid: its left rows are dealt over the grid's
+    rows, its right rows over the columns, and every cell is joined as a key of its own.
 
     Args:
         left: The side that may be of any size.
@@ -84,6 +83,13 @@ def balanced_join(
     if not grids.n_rows:
         return left.join(right.for_join, keys, how)
 
+    if not (keep_unmatched or fans_out):
+        is_hot = F.xxhash64(*keys) == F.col("_key_hash")
+        hot = measure(right.rows.join(F.broadcast(grids.rows), is_hot, "left_semi"))
+        if hot.fits_broadcast:
+            remaining = left.join(F.broadcast(grids.rows), is_hot, "left_anti")
+            return left.join(hot.for_join, keys).unionByName(remaining.join(right.for_join, keys))
+
     # A fixed partition count stops Spark from merging cells, whose input is small but output large.
     cell = [*keys, "_row", "_column"]
     left_cells = _deal(left, keys, grids.rows, "_row", "_column").repartition(n_partitions, *cell)

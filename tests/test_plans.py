@@ -1,5 +1,6 @@
 """Joins, rankings and checkpoints give plain results, and spread hot keys over the tasks."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -24,9 +25,11 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_balanced_join_equals_a_plain_join(skewed, any_join, how):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "600", "1000000"], ids=["grid", "hot", "all"])
+def test_balanced_join_equals_a_plain_join(spark, skewed, how, broadcast_bytes):
     right = skewed.where("id < 50").withColumnRenamed("id", "other")
-    joined = balanced_join(skewed, right, "key", keep_unmatched=how == "left")
+    with session_settings(spark, {BROADCAST_BYTES: broadcast_bytes, JOIN_CELL_ROWS: "10"}):
+        joined = balanced_join(skewed, right, "key", keep_unmatched=how == "left")
     assert_rows(joined, rows_of(skewed.join(right, "key", how)))
 
 
@@ -48,12 +51,15 @@ def test_look_up_equals_a_plain_join(spark, skewed, how, broadcast_bytes):
     assert_rows(joined, rows_of(skewed.join(table.rows, "key", how)))
 
 
-def test_look_up_leaves_the_rows_of_a_popular_key_where_they_are(spark, skewed):
+@pytest.mark.parametrize("join", [partial(look_up, popularity="count"), balanced_join])
+def test_the_rows_of_a_popular_key_stay_in_their_tasks(spark, skewed, join):
     table = measure(skewed.groupBy("key").count())
-    with session_settings(spark, {BROADCAST_BYTES: "100"}):
+    rows = checkpoints.checkpoint(skewed.repartition(8).withColumn("home", F.spark_partition_id()))
+    with session_settings(spark, {BROADCAST_BYTES: "100", JOIN_CELL_ROWS: "100"}):
         assert not table.fits_broadcast
-        joined = look_up(skewed.repartition(8, "id"), table, "key", "count")
-    assert largest_share(joined.where("key = 0")) < 0.3
+        joined = join(rows, table, "key").withColumn("task", F.spark_partition_id())
+    routes = rows_of(joined.where("key = 0").select("home", "task").distinct())
+    assert len(routes) == len({task for _, task in routes}) == 8
 
 
 def test_a_table_over_the_limit_is_not_broadcast(spark, skewed):
