@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from termfit.llm import tables
 from termfit.llm.bpe import Tokenizer, round_trip
+from termfit.llm.near_duplicates import group_near_duplicates
 from termfit.llm.packing import pack
+from termfit.llm.repeats import remove_repeats
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +27,20 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack(tables.load(spark, data_dir, "documents"), Tokenizer())
     crc = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to earlier strings of 100 bytes, and a digest of what it keeps."""
+    return remove_repeats(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        "dedup.n_bytes",
+        "dedup.n_removed",
+        F.size("dedup.spans").cast("long").alias("n_spans"),
+        F.sha2("dedup.kept", 256).alias("kept_sha256"),
+        "dedup.spans",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where texts link if they share 75% of their 5-word shingles."""
+    return group_near_duplicates(tables.documents(spark, data_dir)).select("doc_id", "group.*")
