@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termfit.llm import tables
+from termfit.llm.bloom_lm import train_bloom_model
 from termfit.llm.bpe import Tokenizer, round_trip
 from termfit.llm.near_duplicates import group_near_duplicates
 from termfit.llm.packing import pack
+from termfit.llm.quality_classifier import classify_quality
+from termfit.llm.quality_rules import apply_quality_rules
 from termfit.llm.repeats import remove_repeats
 
 
@@ -44,3 +47,28 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where texts link if they share 75% of their 5-word shingles."""
     return group_near_duplicates(tables.documents(spark, data_dir)).select("doc_id", "group.*")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log probability under a model of nine tenths of the corpus.
+
+    A document is held out if the CRC-32 of its id is divisible by 10, or if it has no id.
+    """
+    is_held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    docs = tables.documents(spark, data_dir).withColumn("held_out", is_held_out)
+    model = train_bloom_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.smoothing.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", "held_out", "lm.n_tokens", "lm.n_known", train_tokens, "lm.base_score", "lm.score"
+    )
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from its language's histograms, and if it is kept."""
+    return apply_quality_rules(tables.documents(spark, data_dir)).select("doc_id", "rules.*")
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and if it is kept."""
+    docs, trusted = tables.documents(spark, data_dir), tables.trusted_ids(spark, data_dir)
+    return classify_quality(docs, trusted).select("doc_id", "lang", "quality.*")
