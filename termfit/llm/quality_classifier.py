@@ -86,7 +86,7 @@ def classify_quality(
 
 
 def _training_sample(trusted: DataFrame, max_bytes: int) -> DataFrame:
-    """``(digest, key)`` of distinct texts with at most ``max_bytes`` in all, drawn by their hash."""
+    """``(digest, key)`` of distinct texts with at most ``max_bytes`` in all, drawn by hash."""
     texts = trusted.groupBy("digest", "n_bytes").agg(F.min("key").alias("key"))
     total = texts.agg(F.sum("n_bytes")).first()[0] or 1
     share = min(0.5, 2 * max_bytes / total)

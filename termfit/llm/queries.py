@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from termfit.llm import tables
 from termfit.llm.bloom_lm import train_bloom_model
 from termfit.llm.bpe import Tokenizer, round_trip
+from termfit.llm.html_extraction import extract_main_text
 from termfit.llm.near_duplicates import group_near_duplicates
 from termfit.llm.packing import pack
 from termfit.llm.quality_classifier import classify_quality
 from termfit.llm.quality_rules import apply_quality_rules
 from termfit.llm.repeats import remove_repeats
+from termfit.llm.secret_examples import starter_findings
+from termfit.llm.secret_scan import scan_secrets, train_secret_forest
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +75,22 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the well-labelled ones, and if it is kept."""
     docs, trusted = tables.documents(spark, data_dir), tables.trusted_ids(spark, data_dir)
     return classify_quality(docs, trusted).select("doc_id", "lang", "quality.*")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's candidate secrets with the forest's verdicts, and its redacted text."""
+    scan = scan_secrets("text", "source", train_secret_forest(starter_findings(spark)))
+    scanned = tables.documents(spark, data_dir).select("doc_id", scan.alias("scan"))
+    return scanned.select(
+        "doc_id",
+        F.size("scan.findings").alias("n_candidates"),
+        F.size(F.filter("scan.findings", lambda finding: finding.is_secret)).alias("n_secrets"),
+        "scan.*",
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, its length, and the path of the container that held it."""
+    texts = extract_main_text(tables.pages(spark, data_dir))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "path")

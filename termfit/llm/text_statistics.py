@@ -7,10 +7,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from termfit.llm.characters import classify, code_points
-from termfit.llm.hashing import combine, hash_spans, hash_windows, is_blank, lower_ascii, marked_runs
+from termfit.llm.hashing import (
+    combine,
+    hash_spans,
+    hash_windows,
+    is_blank,
+    lower_ascii,
+    marked_runs,
+)
 from termfit.llm.ragged import Ragged, begins_run, find_sorted
 
-CHARACTER_CLASSES = ("lower", "upper", "uncased", "digit", "space", "punctuation", "symbol", "other")
+CHARACTER_CLASSES = "lower upper uncased digit space punctuation symbol other".split()
 
 STATISTICS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
