@@ -28,12 +28,12 @@ class Forest:
     roots: list[int]
     depth: int
 
-    def vote_share(self, features: Column) -> Column:
-        """The share of the trees that say yes to an array of doubles."""
+    def vote_shares(self, points: Column) -> Column:
+        """The share of the trees that say yes to each of several arrays of features."""
 
-        def over(nodes: Column, x: Column) -> Column:
+        def vote_share(nodes: Column, point: Column) -> Column:
             def descend(node: Column, _: Column) -> Column:
-                goes_left = F.get(x, node.feature) <= node.threshold
+                goes_left = F.get(point, node.feature) <= node.threshold
                 return F.get(nodes, F.when(goes_left, node.left).otherwise(node.right))
 
             def add_vote(votes: Column, root: Column) -> Column:
@@ -42,8 +42,10 @@ class Forest:
 
             return F.aggregate(F.lit(self.roots), F.lit(0.0), add_vote) / len(self.roots)
 
-        all_nodes = constant(self.nodes, f"array<{_NODE}>")
-        return let(all_nodes, lambda nodes: let(features, lambda x: over(nodes, x)))
+        return let(
+            constant(self.nodes, f"array<{_NODE}>"),
+            lambda nodes: F.transform(points, lambda point: vote_share(nodes, point)),
+        )
 
 
 def train_forest(examples: DataFrame, n_trees: int, depth: int) -> Forest:

@@ -63,10 +63,11 @@ def scan_secrets(
     text, path = (F.coalesce(column, F.lit("")) for column in (text, path))
 
     def judge(values: Column, gaps: Column) -> Column:
-        def vote(value: Column, i: Column) -> Column:
-            return forest.vote_share(features(value, F.get(gaps, i), F.get(gaps, i + 1), path))
+        def describe(value: Column, i: Column) -> Column:
+            return features(value, F.get(gaps, i), F.get(gaps, i + 1), path)
 
-        return let(F.transform(values, vote), lambda votes: report(values, gaps, votes))
+        shares = forest.vote_shares(F.transform(values, describe))
+        return let(shares, lambda votes: report(values, gaps, votes))
 
     def report(values: Column, gaps: Column, votes: Column) -> Column:
         def finding(end: Column, i: Column) -> Column:
