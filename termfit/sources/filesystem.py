@@ -1,7 +1,7 @@
 """Small file operations on any file system that the Spark session can reach.
 
-Nothing here deletes or replaces a file. Output that may have to be redone is written as an
-*attempt*: a fresh folder that counts only once it has been marked complete.
+Output that may have to be redone is written as an *attempt*: a fresh folder that counts only once
+it has been marked complete. Only scratch folders are ever deleted, by the run that made them.
 """
 
 import uuid
@@ -11,6 +11,7 @@ from contextlib import closing, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from termfit.errors import OutputExistsError
+from termfit.plans.checkpoints import work_folder
 
 _COMPLETE = "_COMPLETE"
 
@@ -90,6 +91,19 @@ def finished_attempt(spark: SparkSession, folder: str) -> str | None:
     return next((path for path in attempts if exists(spark, f"{path}/{_COMPLETE}")), None)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder on shared storage, and delete it again after the block."""
+    folder = work_folder(spark, "scratch")
+    require_absent(spark, folder)
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read from there."""
     require_absent(rows.sparkSession, path)
