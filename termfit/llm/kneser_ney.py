@@ -16,14 +16,15 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termfit.errors import InvalidSettingsError
 from termfit.llm.hashing import hash_windows, hash_words, mix, with_marks
 from termfit.llm.ragged import Ragged, begins_run, chunks
-from termfit.llm.stages import store
+from termfit.llm.stages import spill, store
 from termfit.plans.checkpoints import Measured
+from termfit.sources.filesystem import scratch_folder
 
 _CHUNK_BYTES = 2**20
 
@@ -112,21 +113,63 @@ def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNeyModel:
     """Estimate a model from the column ``text``. Without rows, all words are equally likely."""
     if order < 1:
         raise InvalidSettingsError(f"order must be at least 1, not {order}")
-    counts = _adjusted_counts(docs, order)
-    discounts = [_discounts(counts.totals[f"order_{n}"]) for n in range(1, order + 1)]
-    discount = F.lit(discounts)[F.col("n") - 1][F.least("adjusted", F.lit(3)) - 1]
-    discounted = counts.rows.withColumn("discount", discount)
+    with scratch_folder(docs.sparkSession) as folder:
+        counts = spill(_count_grams(docs, order), f"{folder}/counts")
+        lower = spill(_lower_orders(counts, order), f"{folder}/lower")
+        highest = counts.where(F.col("n") == order).withColumn("adjusted", F.col("count"))
+        shares = spill(_shares(lower.unionByName(highest), order), f"{folder}/shares")
+        lowest = shares.where("n = 1").first()
+        unknown = math.log10((lowest.back_off if lowest else 1) / OPEN_VOCABULARY)
+        return KneserNeyModel(order, store(_weights(shares, order)), round(unknown, 7))
+
+
+def _count_grams(docs: DataFrame, order: int) -> DataFrame:
+    """``(gram, n, context, suffix, count)``: the last two hashes lack its last or first word."""
+
+    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _CHUNK_BYTES):
+            tokens = _tokens(chunk["text"])
+            shorter = np.zeros(len(tokens.values), np.int64)
+            for n in range(1, order + 1):
+                grams = _grams(tokens, n)
+                at = np.flatnonzero(tokens.places >= max(1, n - 1))
+                columns = [grams[at], np.full(len(at), n), shorter[at - 1], shorter[at]]
+                yield pa.record_batch(columns, ["gram", "n", "context", "suffix"])
+                shorter = grams
+
+    schema = "gram long, n long, context long, suffix long"
+    seen = docs.select("text").mapInArrow(occurrences, schema)
+    return seen.groupBy(*seen.columns).count()
+
+
+def _lower_orders(counts: DataFrame, order: int) -> DataFrame:
+    """Add ``adjusted``: how many different words precede an n-gram, or its count if none can."""
+    extensions = counts.where("n > 1").groupBy("suffix").count().toDF("gram", "adjusted")
+    lower = counts.where(F.col("n") < order).join(extensions, "gram", "left")
+    return lower.withColumn("adjusted", F.coalesce("adjusted", "count"))
+
+
+def _shares(grams: DataFrame, order: int) -> DataFrame:
+    """Each n-gram's ``own`` share of its context, and the ``back_off`` that the context spares."""
+    rarest = grams.where("adjusted <= 4").groupBy("n", "adjusted").count().collect()
+    times = {(n, adjusted): count for n, adjusted, count in rarest}
+    table = [_discounts([times.get((n + 1, k), 0) for k in (1, 2, 3, 4)]) for n in range(order)]
+    discount = F.lit(table)[F.col("n") - 1][F.least("adjusted", F.lit(3)) - 1]
+    discounted = grams.withColumn("discount", discount)
     contexts = discounted.groupBy("context").agg(
         F.sum("adjusted").alias("total"), F.expr("sum(discount) / sum(adjusted)").alias("back_off")
     )
-    own = "(adjusted - discount) / total AS own"
-    shares = discounted.join(contexts, "context")
-    shares = shares.selectExpr("gram", "n", "context", "suffix", "count", own, "back_off")
-    shares = store(shares, lowest_back_off=F.max(F.when(F.col("n") == 1, F.col("back_off"))))
+    # Stored, the contexts are shuffled anew, which lets Spark split the rows of a hot one.
+    return discounted.join(store(contexts).rows, "context").selectExpr(
+        "gram", "n", "context", "suffix", "count", "(adjusted - discount) / total own", "back_off"
+    )
 
+
+def _weights(shares: DataFrame, order: int) -> DataFrame:
+    """Interpolate from the lowest order up, and add each n-gram's two terms together."""
     terms, probabilities = [], None
     for n in range(1, order + 1):
-        level = shares.rows.where(F.col("n") == n)
+        level = shares.where(F.col("n") == n)
         if n == 1:
             level = level.withColumn("below", F.lit(1 / OPEN_VOCABULARY))
         else:
@@ -136,46 +179,13 @@ def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNeyModel:
         probabilities = level.select("gram", F.expr("own + back_off * below"))
         terms.append(level.selectExpr("gram", "count", "log10(1 + own / back_off / below)", "n"))
 
-    weight = F.sum(F.round(F.col("term") / _UNIT).cast("long")).alias("weight")
-    weights = (
+    weight = F.sum(F.floor(F.col("term") / _UNIT + 0.5)).alias("weight")
+    return (
         reduce(DataFrame.union, terms)
         .toDF("gram", "count", "term", "n")
         .groupBy("gram")
         .agg(F.min("n").alias("n"), F.max("count").alias("count"), weight)
     )
-    unknown = math.log10((shares.totals["lowest_back_off"] or 1) / OPEN_VOCABULARY)
-    return KneserNeyModel(order, store(weights), round(unknown, 7))
-
-
-def _adjusted_counts(docs: DataFrame, order: int) -> Measured:
-    """``(gram, n, context, suffix, count, adjusted)``, with each order's counts of counts 1 to 4.
-
-    ``adjusted`` is the number of different words before an n-gram. Where the model knows of none,
-    at the highest order and at the start of a text, it is the plain count.
-    """
-
-    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            tokens = _tokens(chunk["text"])
-            shorter = np.zeros(len(tokens.values), np.int64)
-            for n in range(1, order + 1):
-                grams = _grams(tokens, n)
-                at = np.flatnonzero(tokens.places >= max(1, n - 1))
-                columns = [grams[at], np.full(len(at), n), shorter[at - 1], shorter[at]]
-                yield pa.record_batch(columns, ["gram", "n", "context", "suffix"])
-                shorter = grams
-
-    def counts_of_counts(n: int) -> Column:
-        return F.array(*(F.count_if(F.expr(f"n = {n} AND adjusted = {k}")) for k in (1, 2, 3, 4)))
-
-    schema = "gram long, n long, context long, suffix long"
-    seen = docs.select("text").mapInArrow(occurrences, schema)
-    counts = store(seen.groupBy(*seen.columns).count()).rows
-    extensions = counts.where("n > 1").groupBy("suffix").count().toDF("gram", "n_before")
-    adjusted = counts.join(extensions, "gram", "left").select(
-        *counts.columns, F.coalesce("n_before", "count").alias("adjusted")
-    )
-    return store(adjusted, **{f"order_{n}": counts_of_counts(n) for n in range(1, order + 1)})
 
 
 def _discounts(counts_of_counts: list[int]) -> list[float]:

@@ -16,6 +16,13 @@ def store(rows: DataFrame, **totals: Column) -> Measured:
         return measure(rows, **totals)
 
 
+def spill(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`store`, as a compact Parquet table at a path that the caller cleans up."""
+    with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def text_bytes(rows: DataFrame) -> int:
     """The total size of the column ``text``, by which jobs choose their number of shards."""
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
