@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from termfit.functions.numbers import comparable
 from termfit.operators.matching import Targets
-from termfit.operators.tfidf import corpus_idf, document_tfidf
+from termfit.operators.terms import term_frequency_by_doc
+from termfit.operators.tfidf import apply_idf, corpus_idf, document_tfidf
 from termfit.plans.ordering import DEFAULT_TOP_K, top_k
 
 
@@ -18,6 +19,7 @@ def search(
     """
     idf = corpus_idf(documents)
     targets = Targets(document_tfidf(searches, search_key, idf), search_key)
-    matches = targets.cosines(document_tfidf(documents, key, idf), key).where("cosine > 0")
+    scores = apply_idf(term_frequency_by_doc(documents, key), idf, own_corpus=True)
+    matches = targets.cosines(scores, key).where("cosine > 0")
     ranked = top_k(matches, [comparable("cosine").desc(), key], k, by=[search_key])
     return ranked.select(search_key, "rank", key, "cosine")

@@ -15,6 +15,7 @@ from termfit.functions.vectors import cosine
 from termfit.operators.tfidf import top_terms
 from termfit.plans.checkpoints import Measured, checkpoint, measure
 from termfit.plans.joins import balanced_join
+from termfit.plans.limits import join_cell_rows
 from termfit.plans.ordering import DEFAULT_TOP_K
 
 
@@ -29,12 +30,12 @@ def sparse_dot(left: DataFrame, right: DataFrame) -> DataFrame:
     return _compare_two(left, right).select("dot")
 
 
-def cosine_similarity(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row with the ``cosine`` of two ``(term, score)`` tables, from one scan of each.
+def cosine_similarity(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``cosine`` of two ``(term, score)`` tables, or of each group, from one scan of each.
 
     The lengths cover all terms, shared or not. The cosine is null if a length is 0.
     """
-    return _compare_two(left, right).select(_cosine(F.col("dot")).alias("cosine"))
+    return _compare_two(left, right, by).select(*by, _cosine(F.col("dot")).alias("cosine"))
 
 
 def compare_pairs(
@@ -77,19 +78,19 @@ def explain_pairs(
     return top_terms(shares, pairs.columns, k)
 
 
-def _compare_two(left: DataFrame, right: DataFrame) -> DataFrame:
+def _compare_two(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Group both tables by term instead of joining them, so repeated terms are summed early."""
     score, zero = F.col("score").cast("double"), F.lit(0.0)
-    both = left.select("term", score.alias("a"), zero.alias("b")).unionByName(
-        right.select("term", zero.alias("a"), score.alias("b"))
+    both = left.select(*by, "term", score.alias("a"), zero.alias("b")).unionByName(
+        right.select(*by, "term", zero.alias("a"), score.alias("b"))
     )
-    per_term = both.groupBy("term").agg(
+    per_term = both.groupBy(*by, "term").agg(
         (F.sum("a") * F.sum("b")).alias("dot"),
         F.sum(square("a")).alias("squares_a"),
         F.sum(square("b")).alias("squares_b"),
     )
     totals = ("dot", "squares_a", "squares_b")
-    return per_term.agg(*(F.coalesce(F.sum(name), zero).alias(name) for name in totals))
+    return per_term.groupBy(*by).agg(*(F.coalesce(F.sum(n), zero).alias(n) for n in totals))
 
 
 def _entries(scores: DataFrame, key: str, repeated_terms: bool) -> DataFrame:
@@ -117,9 +118,11 @@ def _shared_terms(entries: DataFrame, pairs: DataFrame) -> tuple[DataFrame, Data
     answers = entries.select("vector", "term", "score").toDF("longer", "term", "other_score")
     if requests.fits_broadcast:
         answers = answers.join(requests.select("longer").for_join, "longer", "left_semi")
-    # A popular vector's look-ups spread over its terms. Both sides are plain shuffles, so adaptive
-    # execution can split a term that is still hot.
-    products = look_ups.join(answers.hint("merge"), ["longer", "term"])
+    # A request looks each term up once, so only very many requests can make a key hot.
+    if requests.n_rows > join_cell_rows(entries.sparkSession):
+        products = balanced_join(look_ups, answers, ["longer", "term"])
+    else:
+        products = look_ups.join(answers.hint("merge"), ["longer", "term"])
     return requests.rows, products.withColumn("product", F.expr("score * other_score"))
 
 

@@ -26,10 +26,13 @@ def idf_of(n_documents: Column | int, df: Column) -> Column:
     return F.log(n_documents / df)
 
 
-def corpus_idf(documents: DataFrame) -> Measured:
-    """``(term, df, idf)`` from a single scan, stored and measured for use in joins."""
+def corpus_idf(documents: DataFrame, n_documents: int | None = None) -> Measured:
+    """``(term, df, idf)`` from a single scan, stored and measured for use in joins.
+
+    If ``n_documents`` is given, the table may leave out documents that have no terms.
+    """
     counts = measure(_document_counts(documents, by=()), n_documents=F.max("df"))
-    idf = idf_of(counts.totals["n_documents"] or 0, F.col("df"))
+    idf = idf_of(n_documents or counts.totals["n_documents"] or 0, F.col("df"))
     rows = counts.rows.where(F.col("term") != EVERY_DOCUMENT).withColumn("idf", idf)
     return replace(counts, rows=rows, n_bytes=counts.n_bytes + 8 * counts.n_rows)
 
@@ -53,19 +56,24 @@ def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
     return _with_score(balanced_join(tf, idf, "term"))
 
 
-def apply_idf(tf: DataFrame, idf: Measured) -> DataFrame:
-    """:func:`tfidf` for a :func:`corpus_idf`, whose ``df`` tells which terms to broadcast."""
-    return _with_score(look_up(tf, idf, "term", popularity="df"))
+def apply_idf(tf: DataFrame, idf: Measured, own_corpus: bool = False) -> DataFrame:
+    """:func:`tfidf` for a :func:`corpus_idf`, whose ``df`` tells which terms to broadcast.
+
+    If the counts come from the IDF's ``own_corpus``, it knows all their frequent terms.
+    """
+    return _with_score(look_up(tf, idf, "term", popularity="df", counted=own_corpus))
 
 
 def document_tfidf(documents: DataFrame, key: str, idf: Measured | None = None) -> DataFrame:
     """``(key, term, tf, df, idf, score)`` under a corpus's IDF, by default the documents' own."""
-    return apply_idf(term_frequency_by_doc(documents, key), idf or corpus_idf(documents))
+    counts = term_frequency_by_doc(documents, key)
+    return apply_idf(counts, idf or corpus_idf(documents), own_corpus=idf is None)
 
 
 def pooled_tfidf(documents: DataFrame, group: str, idf: Measured | None = None) -> DataFrame:
     """TF-IDF of each group's documents taken as one text, by default against all the documents."""
-    return apply_idf(term_frequency(documents, [group]), idf or corpus_idf(documents))
+    counts = term_frequency(documents, [group])
+    return apply_idf(counts, idf or corpus_idf(documents), own_corpus=idf is None)
 
 
 def top_terms(

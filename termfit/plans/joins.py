@@ -5,12 +5,13 @@ Nothing is broadcast before its size has been measured.
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termfit.plans.checkpoints import Measured, measure, size_aggregates
+from termfit.plans.checkpoints import Measured, checkpoint, measure, size_aggregates
 from termfit.plans.limits import broadcast_bytes, join_cell_rows
 
 # Bounds the broadcast list of split keys at 16 bytes each. A key beyond it produces less than
@@ -20,9 +21,17 @@ _MAX_SPLIT_KEYS = 100_000
 # Cells land in shuffle partitions by hash, so it takes a few per partition to fill them evenly.
 _MAX_CELLS_PER_PARTITION = 8
 
+_TIERS_PER_DOUBLING = 256
+
 
 def look_up(
-    rows: DataFrame, table: Measured, key: str, popularity: str, *, keep_unmatched: bool = False
+    rows: DataFrame,
+    table: Measured,
+    key: str,
+    popularity: str,
+    *,
+    keep_unmatched: bool = False,
+    counted: bool = False,
 ) -> DataFrame:
     """Join rows to a table that knows how much each key is used, such as a vocabulary.
 
@@ -36,15 +45,21 @@ def look_up(
         key: The key column.
         popularity: A positive column of ``table`` that is the same in all rows of a key.
         keep_unmatched: Make it a left outer join.
+        counted: Set this if the popularity was counted on these very rows. Otherwise a key that
+            the table lacks or thinks rare may be hot, so the shuffled rows are searched for such.
     """
     how = "left" if keep_unmatched else "inner"
     if table.fits_broadcast:
         return rows.join(table.for_join, key, how)
-    is_popular = _most_popular_that_fit(table.rows, popularity)
+    is_popular = _most_popular_that_fit(table.rows, key, popularity)
     popular, others = table.rows.where(is_popular), table.rows.where(~is_popular)
     remaining = rows.join(F.broadcast(popular.select(key)), key, "left_anti")
     in_place = rows.join(F.broadcast(popular), key)
-    return in_place.unionByName(remaining.join(others.hint("merge"), key, how))
+    if counted:
+        return in_place.unionByName(remaining.join(others.hint("merge"), key, how))
+    remaining, others = checkpoint(remaining), replace(table, rows=others)
+    moved = balanced_join(remaining, others, key, keep_unmatched=keep_unmatched)
+    return in_place.unionByName(moved)
 
 
 def balanced_join(
@@ -98,12 +113,16 @@ def balanced_join(
     return left_cells.join(right_cells.hint("merge"), cell, how).drop("_row", "_column")
 
 
-def _most_popular_that_fit(table: DataFrame, popularity: str) -> Column:
-    """A filter for the most popular rows within the broadcast limit, by doublings of popularity."""
-    tier = F.floor(F.log2(popularity))
+def _most_popular_that_fit(table: DataFrame, key: str, popularity: str) -> Column:
+    """A filter for the most popular rows within the broadcast limit.
+
+    Each doubling of popularity is cut into tiers by a hash, so one that is too large fits in part.
+    """
+    doubling = F.floor(F.log2(popularity))
+    tier = doubling * _TIERS_PER_DOUBLING + F.pmod(F.xxhash64(key), _TIERS_PER_DOUBLING)
     tiers = table.groupBy(tier.alias("tier")).agg(*size_aggregates(table))
     room = broadcast_bytes(table.sparkSession)
-    # A 64-bit count has at most 64 tiers.
+    # A 64-bit count has at most 64 doublings.
     for number, _, n_bytes in sorted(tiers.collect(), reverse=True):
         room -= n_bytes
         if room < 0:

@@ -62,6 +62,23 @@ def test_the_rows_of_a_popular_key_stay_in_their_tasks(spark, skewed, join):
     assert len(routes) == len({task for _, task in routes}) == 8
 
 
+def test_a_tier_over_the_limit_is_broadcast_in_part(spark):
+    table = measure(spark.range(4000).select(F.col("id").alias("key"), F.lit(40).alias("uses")))
+    rows = spark.range(4000, numPartitions=1).toDF("key")
+    with session_settings(spark, {BROADCAST_BYTES: str(table.n_bytes // 2)}):
+        joined = look_up(rows, table, "key", "uses", counted=True)
+    in_place = joined.withColumn("task", F.spark_partition_id()).where("task = 0")
+    assert joined.count() == 4000 and 1900 < in_place.count() <= 2000
+
+
+def test_a_frequent_key_that_the_table_lacks_is_spread(spark):
+    table = measure(spark.range(1, 500).select(F.col("id").alias("key"), F.lit(1).alias("uses")))
+    rows = spark.range(6000).withColumn("key", F.expr("if(id % 2 = 0, 0, id % 500)"))
+    with session_settings(spark, {BROADCAST_BYTES: "100", JOIN_CELL_ROWS: "50"}):
+        joined = look_up(rows, table, "key", "uses", keep_unmatched=True)
+    assert joined.count() == 6000 and largest_share(joined) < 0.3
+
+
 def test_a_table_over_the_limit_is_not_broadcast(spark, skewed):
     with session_settings(spark, {BROADCAST_BYTES: "100"}):
         assert "Broadcast" not in plan_of(balanced_join(skewed, skewed.select("id"), "id"))
