@@ -1,12 +1,14 @@
-"""Finding similar documents within a corpus, exactly, without comparing all pairs.
+"""Finding similar documents within a corpus without comparing all pairs.
 
-Two things keep the work close to the size of the answer:
+Three things keep the work close to the size of the answer:
 
 * Documents that are interchangeable, such as copies, form a *family* and only its lowest key, the
   *head*, takes part in the search.
 * Heads meet only through their rarest terms. Order a unit vector's terms from rare to common and
   call its *lead* the terms up to where the rest is shorter than the threshold. By the
   Cauchy-Schwarz inequality, two vectors whose leads share no term cannot reach the threshold.
+* Edited copies all meet in that way, but a list of nearest neighbours needs only a few of them. So
+  the members of such a *crowd* search it from its most typical members outwards, and stop early.
 
 See Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007), and Anastasiu and
 Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds" (2014).
@@ -28,10 +30,17 @@ from termfit.plans.ordering import DEFAULT_TOP_K, top_k
 # Up to this many terms, scanning a vector for each shared term is faster than hashing it.
 _MAX_SCANNED_TERMS = 1000
 
+# A crowd is searched in stages that each reach this many times as far. A member stops once a stage
+# has supplied no more than this share of its full list.
+_STAGE_GROWTH = 4
+_SETTLED_SHARE = 0.05
+
 
 def similar_pairs(documents: DataFrame, key: str, threshold: float) -> DataFrame:
     """Every ``(key_a, key_b, cosine)`` with ``key_a < key_b`` and TF-IDF cosine >= threshold."""
-    members, links = _link_families(documents, key, threshold)
+    families = _Families(documents, key, threshold)
+    links = families.links(_candidates(families.leads, families.floor))
+    members = families.members
     for side in "ab":
         of_side = members.select(F.col("head").alias(side), F.col("id").alias(f"id_{side}"))
         links = balanced_join(links, of_side, side, fans_out=True)
@@ -47,14 +56,25 @@ def nearest_neighbors(
 
     Ties go to the lower key. A family's members share one list, which is one entry longer because
     each of them strikes itself from it. The work is thus linear in the number of copies.
+
+    Every cosine is exact, and so is every list that is not full or not within a large crowd of
+    edited copies. There, a list may miss an entry or two in favour of nearly as close ones.
     """
-    members, links = _link_families(documents, key, threshold)
-    reverse = links.where(F.col("a") != F.col("b")).toDF("b", "a", "cosine")
+    families = _Families(documents, key, threshold)
+    members, crowd = families.members, _crowd(families, k)
+    leads = families.leads
+    if crowd.n_rows:
+        leads = measure(balanced_join(leads.rows.drop("typical"), crowd, "id", keep_unmatched=True))
+    links = families.links(_candidates(leads, families.floor))
+    links = links.unionByName(links.where(F.col("a") != F.col("b")).toDF("b", "a", "cosine"))
+    if crowd.n_rows:
+        links = links.unionByName(_search_crowd(families, leads.rows.dropna(subset="typical"), k))
+
     first_members = top_k(members.rows, ["id"], k + 1, by=["head"]).select(
         F.col("head").alias("b"), F.col("id").alias("neighbor_id")
     )
     closeness = [comparable("cosine").desc(), "neighbor_id"]
-    options = balanced_join(links.unionByName(reverse), first_members, "b")
+    options = balanced_join(links, first_members, "b")
     shared_lists = top_k(options, closeness, k + 1, by=["a"]).select(
         F.col("a").alias("head"), "neighbor_id", "cosine"
     )
@@ -63,27 +83,104 @@ def nearest_neighbors(
     return closest.select(F.col("id").alias(key), "neighbor_id", "cosine")
 
 
-def _link_families(documents: DataFrame, key: str, threshold: float) -> tuple[Measured, DataFrame]:
-    """Members ``(id, head)``, and links ``(a, b, cosine)`` between heads with ``a <= b``.
+class _Families:
+    """A corpus prepared for the search. A document without a lead is in no family.
 
-    A document without a lead is in no family, as it cannot reach the threshold with any other.
+    Attributes:
+        floor: The lowest cosine that still rounds to the threshold.
+        vectors: The result of :func:`_shareable_vectors`.
+        members: ``(id, head)``.
+        leads: The :func:`_leads` of the heads.
     """
-    if not COMPARISON_STEP < threshold <= 1:
-        raise InvalidSettingsError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    floor = threshold - COMPARISON_STEP
-    vectors = measure(_shareable_vectors(documents, key, floor))
 
-    # Two members differ only in unshared terms, so their cosine is the shareable part.
-    summaries = vectors.rows.select("id", "family", "shareable")
-    heads = summaries.groupBy("family").agg(F.min("id").alias("head"))
-    members = measure(balanced_join(summaries, heads, "family").drop("family"))
-    followers = replace(members, rows=members.rows.where("id != head"))
-    within = followers.rows.groupBy("head").agg(F.col("head"), F.max("shareable"))
+    def __init__(self, documents: DataFrame, key: str, threshold: float):
+        if not COMPARISON_STEP < threshold <= 1:
+            raise InvalidSettingsError(f"the threshold must be in (0, 1], not {threshold}")
+        self.floor = threshold - COMPARISON_STEP
+        self.vectors = measure(_shareable_vectors(documents, key, self.floor))
+        self._is_close = comparable("cosine") >= threshold
+
+        # Two members differ only in unshared terms, so their cosine is the shareable part.
+        summaries = self.vectors.rows.select("id", "family", "shareable")
+        heads = summaries.groupBy("family").agg(F.min("id").alias("head"))
+        members = measure(balanced_join(summaries, heads, "family").drop("family"))
+        followers = replace(members, rows=members.rows.where("id != head"))
+        self._within = followers.rows.groupBy("head").agg(F.col("head"), F.max("shareable"))
+        self.members = members.select("id", "head")
+        self.leads = _leads(self.vectors.rows.join(followers.for_join, "id", "anti"), self.floor)
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """``(a, b, cosine)`` for those pairs of heads that reach the threshold."""
+        return _cosines(pairs, self.vectors).where(self._is_close)
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """:meth:`verified`, and a link to itself for each head whose followers are close to it."""
+        within = self._within.toDF("a", "b", "cosine").where(self._is_close)
+        return checkpoint(self.verified(pairs).union(within))
+
+
+def _crowd(families: _Families, k: int) -> Measured:
+    """``(id, typical)`` of the heads that are, on average, close to many with the same signature.
+
+    A head's signature is the rarest term that its lead shares with very many others. ``typical`` is
+    its mean cosine to the other heads of that signature, which one sum of their vectors gives.
+    """
+    leads = families.leads.rows
+    long_lists = leads.groupBy("term").count().where(F.col("count") > _STAGE_GROWTH * 2 * k)
+    long_lists = measure(long_lists)
+    if not long_lists.n_rows:
+        return long_lists
+    signatures = (
+        balanced_join(leads, long_lists, "term")
+        .groupBy("id")
+        .agg(F.max_by("term", "rest").alias("signature"))
+    )
+    entries = (
+        families.vectors.rows.join(signatures, "id")
+        .select("id", "signature", "squares", F.inline(F.arrays_zip("terms", "scores")))
+        .selectExpr("id", "signature", "terms AS term", "scores / sqrt(squares) AS weight")
+    )
+    sums = entries.groupBy("signature", "term").agg(F.expr("sum(weight) sum"), F.expr("count(*) n"))
+    typical = F.expr("try_divide(sum(weight * (sum - weight)), max(n) - 1) AS typical")
+    means = balanced_join(entries, sums, ["signature", "term"]).groupBy("id").agg(typical)
+    return measure(means.where(F.col("typical") >= families.floor))
 
-    leads = _leads(vectors.rows.join(followers.for_join, "id", "left_anti"), floor)
-    between = _cosines(_candidates(leads, floor), vectors)
-    links = checkpoint(between.union(within).where(comparable("cosine") >= threshold))
-    return members.select("id", "head"), links
+
+def _search_crowd(families: _Families, leads: DataFrame, k: int) -> DataFrame:
+    """``(a, b, cosine)`` with the ``k`` closest crowd members that each member ``a`` finds.
+
+    Each stage goes further down the holders of a member's lead terms, the most typical first. Two
+    vectors whose first shared term is t have at most the product of their lengths from t on as
+    their cosine, so only pairs for which that beats the member's k-th best so far are verified.
+    """
+    leads = leads.select("term", "id", "typical", F.hypot("weight", "rest").alias("length"))
+    searches = leads.select("term", F.col("id").alias("a"), F.col("length").alias("own_length"))
+    open_searches = searches.withColumn("bar", F.lit(families.floor))
+    best, n_read, reach = None, 0, 2 * k
+    while True:
+        wanted = leads.join(open_searches.select("term").distinct(), "term", "semi")
+        holders = top_k(wanted, [F.desc("typical"), "id"], reach, by=["term"])
+        holders = measure(holders.where(F.col("rank") > n_read).select("term", "id", "length"))
+        if best is not None and not holders.n_rows:
+            return best.select("a", "b", "cosine")
+        met = balanced_join(open_searches, holders, "term")
+        pairs = met.where("a != id AND own_length * length >= bar").select("a", F.expr("id AS b"))
+        found = families.verified(checkpoint(pairs.distinct())).withColumn("is_new", F.lit(True))
+        if best is not None:
+            found = found.unionByName(best.drop("rank").withColumn("is_new", F.lit(False)))
+        found = found.groupBy("a", "b").agg(*(F.min(c).alias(c) for c in ("cosine", "is_new")))
+        best = checkpoint(top_k(found, [comparable("cosine").desc(), "b"], k, by=["a"]))
+
+        full_lists = best.groupBy("a").agg(
+            F.max(F.when(F.col("rank") == k, F.col("cosine") - COMPARISON_STEP)).alias("bar"),
+            F.count_if("is_new").alias("n_new"),
+        )
+        open_searches = checkpoint(
+            searches.join(full_lists.dropna(), "a", "left")
+            .fillna({"bar": families.floor, "n_new": k})
+            .where((F.col("n_new") > _SETTLED_SHARE * k) & F.expr("own_length >= bar"))
+        )
+        n_read, reach = reach, reach * _STAGE_GROWTH
 
 
 def _shareable_vectors(documents: DataFrame, key: str, threshold: float) -> DataFrame:
@@ -131,9 +228,10 @@ def _lead_size(threshold: float) -> Column:
 
 
 def _leads(vectors: DataFrame, threshold: float) -> Measured:
-    """``(term, id, weight, rest, beyond)`` at unit length.
+    """``(term, id, weight, rest, beyond, typical)`` at unit length.
 
     ``rest`` is the vector's length after this term, and ``beyond`` its length after the lead.
+    ``typical`` is null, as it stays for every head outside a crowd.
     """
     lead = F.slice(F.arrays_zip("terms", "scores"), 1, _lead_size(threshold))
     entries = vectors.select("*", F.posexplode(lead).alias("place", "entry")).withColumns(
@@ -147,25 +245,26 @@ def _leads(vectors: DataFrame, threshold: float) -> Measured:
 
     rest = length_after(Window.currentRow).alias("rest")
     beyond = length_after(Window.unboundedFollowing).alias("beyond")
-    return measure(entries.select("term", "id", "weight", rest, beyond))
+    typical = F.lit(None).cast("double").alias("typical")
+    return measure(entries.select("term", "id", "weight", rest, beyond, typical))
 
 
 def _candidates(leads: Measured, threshold: float) -> DataFrame:
     """Stored pairs ``(a, b)`` whose leads meet, and whose cosine may still reach the threshold.
 
     The leads give part of the dot product. What is missing lies beyond the end of one lead, and
-    after the last term on which they met.
+    after the last term on which they met. Pairs within the crowd are left out.
     """
 
     def as_side(side: str) -> Measured:
-        lengths = (F.col(name).alias(f"{name}_{side}") for name in ("weight", "rest", "beyond"))
-        return leads.select("term", F.col("id").alias(side), *lengths)
+        own = (F.col(c).alias(f"{c}_{side}") for c in ("weight", "rest", "beyond", "typical"))
+        return leads.select("term", F.col("id").alias(side), *own)
 
     known = F.expr("sum(weight_a * weight_b)")
     missing = F.expr("min(greatest(beyond_a * rest_b, beyond_b * rest_a))")
     return checkpoint(
-        balanced_join(as_side("a").rows, as_side("b"), "term")
-        .where("a < b")
+        balanced_join(as_side("a").rows.where("typical_a IS NULL"), as_side("b"), "term")
+        .where("a < b OR typical_b IS NOT NULL")
         .groupBy("a", "b")
         .agg((known + missing).alias("bound"))
         .where(F.col("bound") >= threshold)

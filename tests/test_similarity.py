@@ -6,16 +6,20 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from termfit.errors import InvalidSettingsError
 from termfit.operators import groups, neighbors, similarity
 from termfit.operators.matching import Targets
+from termfit.plans.limits import BROADCAST_BYTES, JOIN_CELL_ROWS
 from tests import brute_force
 from tests.brute_force import dot, unit
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, largest_share, rows_of
+from tests.conftest import session_settings
 
 VECTOR = "term string, score double"
 WORDS = ["".join(letters) for letters in itertools.product("klmnprst", "aeiou")]
+LONG_WORDS = ["".join(syllables) for syllables in itertools.product(WORDS, repeat=2)]
 
 VECTORS = st.dictionaries(
     st.sampled_from("abcde"), st.floats(-9, 9).filter(lambda x: abs(x) > 0.1), min_size=1
@@ -94,6 +98,39 @@ def test_neighbours_among_more_copies_than_a_list_holds(frame):
     assert_rows(neighbors.nearest_neighbors(documents, "id", 0.3, k=4), expected)
 
 
+def test_one_vector_named_in_every_pair_is_spread(spark, frame):
+    scores = frame(f"id bigint, {VECTOR}", [(n, "the", 1.0) for n in range(3000)])
+    pairs = spark.range(3000).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
+    with session_settings(spark, {BROADCAST_BYTES: "0", JOIN_CELL_ROWS: "50"}):
+        _, products = similarity._shared_terms(similarity._entries(scores, "id", False), pairs)
+    assert products.count() == 3000 and largest_share(products) < 0.3
+
+
+@pytest.mark.parametrize("replacements", [LONG_WORDS, [""]], ids=["replaced", "deleted"])
+def test_edited_copies_cost_linear_work_and_keep_their_neighbours(frame, monkeypatch, replacements):
+    joined_rows, balanced_join = [], neighbors.balanced_join
+
+    def counting_join(left, right, on, **options):
+        joined = balanced_join(left, right, on, **options)
+        joined_rows[-1] += joined.count() if on == "term" else 0
+        return joined
+
+    monkeypatch.setattr(neighbors, "balanced_join", counting_join)
+    for n_copies in (150, 300):
+        joined_rows.append(0)
+        texts = _corpus_with_edited_copies(n_copies, replacements)
+        documents = frame("id int, text string", texts.items())
+        found = neighbors.nearest_neighbors(documents, "id", 0.5, k=10)
+    assert joined_rows[1] < 2.5 * joined_rows[0]
+
+    cosines, closest = {(a, b): cosine for a, b, cosine in _all_pairs(texts, 0.5)}, set()
+    for pairs in brute_force.grouped(cosines, lambda pair: pair[0]).values():
+        closest.update(sorted(pairs, key=lambda pair: -round(cosines[pair], 6))[:10])
+    found = {(a, b): cosine for a, b, cosine in rows_of(found)}
+    assert found == pytest.approx({pair: cosines[pair] for pair in found})
+    assert len(found) == len(closest) and len(closest & found.keys()) > 0.95 * len(closest)
+
+
 def test_very_long_texts_are_compared_to_their_ends(frame):
     words = ["".join(syllables) for syllables in itertools.product(WORDS, repeat=3)]
     texts = {1: " ".join(words), 2: " ".join(words[:-1000]), 3: "other"}
@@ -127,6 +164,18 @@ def _corpus_with_copies() -> dict[int, str]:
     return dict(enumerate(texts))
 
 
+def _corpus_with_edited_copies(n_copies: int, replacements: list[str]) -> dict[int, str]:
+    """A third is one text with one to four of its words changed."""
+    rng = random.Random(n_copies)
+    texts = [rng.sample(LONG_WORDS, 5) for _ in range(2 * n_copies)]
+    original = rng.choices(LONG_WORDS[:300], [1 / rank for rank in range(10, 310)], k=50)
+    for _ in range(n_copies):
+        texts.append(original[:])
+        for place in rng.sample(range(50), rng.randint(1, 4)):
+            texts[-1][place] = rng.choice(replacements)
+    return dict(enumerate(map(" ".join, texts)))
+
+
 def _all_pairs(texts: dict, threshold: float) -> list[tuple]:
     vectors = brute_force.unit_vectors(texts)
     pairs = ((a, b, dot(vectors[a], vectors[b])) for a, b in itertools.permutations(vectors, 2))
