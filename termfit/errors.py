@@ -22,4 +22,4 @@ class OutputExistsError(TermfitError, FileExistsError):
 
 
 class DivergedError(TermfitError, ArithmeticError):
-    """Training met a number that does not fit a double."""
+    """Training met a number that does not fit a double, or cannot reach its tolerance."""

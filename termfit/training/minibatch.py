@@ -3,10 +3,12 @@
 In each epoch every task starts from the current model and makes hundreds of updates on random
 batches of its own rows. The updates are anchored to the full gradient, which removes most of their
 noise (Johnson and Zhang, "Accelerating Stochastic Gradient Descent using Predictive Variance
-Reduction", 2013). The tasks' moves are averaged, and a second pass scales the average exactly.
+Reduction", 2013). They are made in whitened coordinates, so that large or correlated features do
+not dictate the step. The tasks' moves are averaged, and a second pass finds the best combination of
+that average and the previous epoch's move.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,12 +16,15 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from termfit.errors import EmptyInputError, InvalidSettingsError
+from termfit.errors import DivergedError, EmptyInputError, InvalidSettingsError
 from termfit.training.blocks import BlockSet, DenseBlock
 
 _BATCH_ROWS = 64
 _MIN_UPDATES_PER_TASK = 200
 
+_WHITENING_ROWS = 1024
+_WHITENED_DIRECTIONS = 64
+
 
 @dataclass(frozen=True, eq=False)
 class MinibatchFit:
@@ -36,13 +41,16 @@ def ridge_minibatch(
     width: int,
     lam: float,
     tolerance: float = 0.005,
-    max_epochs: int = 10,
+    max_epochs: int = 1000,
     seed: int = 0,
 ) -> MinibatchFit:
     """Fit usable examples until the objective is provably within ``tolerance`` of its minimum.
 
     The proof is that the penalty puts the minimum at most ``|gradient|^2 / (4 * lam)`` below the
-    current value. Data too ill-conditioned to get there in ``max_epochs`` is solved exactly.
+    current value. A few epochs usually get there.
+
+    Raises:
+        DivergedError: If ``max_epochs`` do not.
     """
     if not lam > 0:
         raise InvalidSettingsError(f"mini-batch training needs a positive lam, not {lam}")
@@ -52,18 +60,20 @@ def ridge_minibatch(
 
     position = np.zeros(width)
     objective, gradient = data.objective_and_gradient(position, lam)
-    epoch = 0
+    epoch, earlier = 0, None
     while (gap := gradient @ gradient / (4 * lam)) > tolerance * (objective - gap):
         if epoch == max_epochs:
-            position = data.minimize(lam)
-            objective, _ = data.objective_and_gradient(position, lam)
-            break
+            raise DivergedError(f"{epoch} epochs leave the objective up to {gap:.3g} too high")
         epoch += 1
         move = data.mean_over_rows(partial(_local_move, lam=lam, seed=(seed, epoch)), gradient)[:-1]
+        if earlier:
+            last_move, last_bent = earlier
+            move -= (move @ last_bent) / (last_move @ last_bent) * last_move
         bent = data.apply_curvature(move, lam)
         scale = -(gradient @ move) / (2 * (move @ bent))
         objective += scale * (gradient @ move) / 2
         position, gradient = position + scale * move, gradient + 2 * scale * bent
+        earlier = move, bent
     return MinibatchFit(position, float(objective), data.n_rows, epoch)
 
 
@@ -74,15 +84,27 @@ def _local_move(
     random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
     move, n_rows = np.zeros(len(gradient)), 0
     for block in blocks:
-        # Working in units of each feature's own size keeps large features from dictating the step.
-        units = np.sqrt(np.mean(block.matrix**2, axis=0) + lam)
-        penalty_bound = lam / units.min() ** 2
+        if not n_rows:
+            whiten, penalty_bound = _whitening(random.permutation(block.matrix), lam)
         n_updates = max(len(block.labels) // _BATCH_ROWS, 1 if n_rows else _MIN_UPDATES_PER_TASK)
         for rows in random.integers(len(block.labels), size=(n_updates, _BATCH_ROWS)):
             batch = block.matrix[rows]
             batch_gradient = gradient + 2 * ((batch @ move) @ batch / _BATCH_ROWS + lam * move)
-            scaled = batch / units
-            curvature_bound = np.linalg.norm(scaled @ scaled.T) / _BATCH_ROWS + penalty_bound
-            move -= batch_gradient / (2 * curvature_bound * units**2)
+            white = whiten(batch)
+            curvature_bound = np.linalg.norm(white @ white.T) / _BATCH_ROWS + penalty_bound
+            move -= whiten(whiten(batch_gradient)) / (2 * max(curvature_bound, 1))
         n_rows += len(block.labels)
     return n_rows * move
+
+
+def _whitening(rows: np.ndarray, lam: float) -> tuple[Callable[[np.ndarray], np.ndarray], float]:
+    """A map that evens out the curvature of the first rows, and the most it leaves of ``lam``."""
+    sample = rows[:_WHITENING_ROWS]
+    _, spreads, directions = np.linalg.svd(sample / np.sqrt(len(sample)), full_matrices=False)
+    directions = directions[:_WHITENED_DIRECTIONS]
+    scales = (spreads[:_WHITENED_DIRECTIONS] ** 2 + lam) ** -0.5
+
+    def whiten(vectors: np.ndarray) -> np.ndarray:
+        return vectors * scales[-1] + (vectors @ directions.T * (scales - scales[-1])) @ directions
+
+    return whiten, lam * scales[-1] ** 2
