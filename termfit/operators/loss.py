@@ -21,7 +21,7 @@ from termfit.operators.condense import ROW_COUNT, condense_if_narrow, row_count
 from termfit.operators.predictions import each_feature, squared_error
 from termfit.plans.checkpoints import measure
 from termfit.plans.joins import balanced_join
-from termfit.training.descent import DEFAULTS, STEP_SHRINK, SUFFICIENT_DECREASE
+from termfit.training.descent import DEFAULTS, ROUNDING_NOISE, STEP_SHRINK, SUFFICIENT_DECREASE
 
 
 def evaluation_rows(examples: DataFrame, width: int) -> DataFrame:
@@ -62,14 +62,7 @@ def rank_models(examples: DataFrame, models: DataFrame, by: Sequence[str]) -> Da
 
 def ridge_gradient(examples: DataFrame, models: DataFrame, lam: float) -> DataFrame:
     """The objective's gradient at each model, as ``(model_id, feature_idx, value)``."""
-    coefficient = F.max(F.get("coefficients", F.col("feature_idx")))
-    value = _mean(-2 * F.col("residual") * F.col("feature")) + 2 * lam * coefficient
-    return (
-        _residuals(examples, models.select("model_id", "coefficients"))
-        .select("*", each_feature())
-        .groupBy("model_id", "feature_idx")
-        .agg(value.alias("value"))
-    )
+    return _gradient_entries(examples, models, lam).select("model_id", "feature_idx", "value")
 
 
 def gradient_norm(gradients: DataFrame, eps: float = DEFAULTS.eps) -> DataFrame:
@@ -86,13 +79,19 @@ def line_search(
     """Each model's next step: ``(model_id, grad_norm, converged, step, objective_after)``.
 
     Along the gradient g the objective is the parabola ``J - t * |g|^2 + t^2 * curvature``. One
-    aggregate finds the curvature, and with it the outcome of every backtracking trial.
+    aggregate finds the curvature, and with it the outcome of every backtracking trial. A gradient
+    that is lost in rounding error counts as zero, and gives the step 1.
     """
     by_index = F.sort_array(F.collect_list(F.struct("feature_idx", "value")))
+    noise = ROUNDING_NOISE * F.expr("max(label_size) + sum(abs(coefficient) * size)")
+    is_zero = (F.expr("max(try_divide(abs(value), size))") <= noise) & F.expr(
+        "every(size > 0 OR value = 0)"
+    )
+    zeros = F.array_repeat(F.lit(0.0), F.count("*").cast("int"))
     directions = (
-        ridge_gradient(examples, models, lam)
+        _gradient_entries(examples, models, lam)
         .groupBy("model_id")
-        .agg(by_index["value"].alias("gradient"))
+        .agg(F.when(is_zero, zeros).otherwise(by_index["value"]).alias("gradient"))
         .join(models.select("model_id", "coefficients"), "model_id")
         .select("*", _penalty("coefficients", lam), dot("gradient", "gradient").alias("slope"))
     )
@@ -151,6 +150,23 @@ def gradient_check(
     )
 
 
+def _gradient_entries(examples: DataFrame, models: DataFrame, lam: float) -> DataFrame:
+    """Each entry's ``value`` and ``coefficient``, and the typical sizes of feature and label."""
+    coefficient = F.max(F.get("coefficients", F.col("feature_idx")))
+    value = _mean(-2 * F.col("residual") * F.col("feature")) + 2 * lam * coefficient
+    return (
+        _residuals(examples, models.select("model_id", "coefficients"))
+        .select("*", each_feature())
+        .groupBy("model_id", "feature_idx")
+        .agg(
+            value.alias("value"),
+            coefficient.alias("coefficient"),
+            F.sqrt(_mean(square("feature"))).alias("size"),
+            F.sqrt(_mean(square("label"))).alias("label_size"),
+        )
+    )
+
+
 def _residuals(examples: DataFrame, models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each row with the models of its width. Condensing leaves only a few rows for each to meet."""
     rows = examples.select(

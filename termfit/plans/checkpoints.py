@@ -12,6 +12,7 @@ from termfit.errors import InvalidSettingsError
 from termfit.plans.limits import broadcast_bytes
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_in_place(rows: DataFrame) -> DataFrame:
+    """:func:`checkpoint`, such that later joins can rely on the table's partitioning and order.
+
+    Spark forgets both under adaptive execution, so that is switched off for this one job.
+    """
+    settings = rows.sparkSession.conf
+    adaptive = settings.get(_ADAPTIVE)
+    settings.set(_ADAPTIVE, "false")
+    try:
+        return checkpoint(rows)
+    finally:
+        settings.set(_ADAPTIVE, adaptive)
+
+
 def measure(rows: DataFrame, **totals: Column) -> Measured:
     """Checkpoint a table, taking its size and any further aggregates in the same pass."""
     observation = Observation()

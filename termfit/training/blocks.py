@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from termfit.functions.matrices import to_matrix
 from termfit.plans.checkpoints import measure
 from termfit.plans.limits import broadcast_bytes
-from termfit.training.descent import Fit, Settings, starting_point
-from termfit.training.krylov import descend_in, minimize_in
+from termfit.training.descent import Fit, Progress, Settings, Update, starting_point
+from termfit.training.krylov import conjugate_step, descend_in
 
 _BLOCK_SCHEMA = "n_rows bigint, labels binary, values binary, rows binary, columns binary"
 _VALUES_PER_BLOCK = 500_000
 
-# A long run starts a new basis this often, which bounds the number of vectors held.
+# A long run starts a new basis once it reaches either limit, which bounds the driver's memory.
 _UPDATES_PER_BASIS = 100
+_BASIS_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,21 +98,43 @@ class BlockSet:
         means = self.mean_over_rows(partial(_residual_sums, label_share=0.0), vector)
         return means[:-1] + lam * vector
 
-    def fit(self, settings: Settings, start: Sequence[float] | None = None) -> Fit:
+    def fit(
+        self,
+        settings: Settings,
+        start: Sequence[float] | None = None,
+        progress: Progress | None = None,
+    ) -> Fit:
         """Run gradient descent from ``start``, or from zeros."""
         position, trace = starting_point(start, self.width), ()
+        per_basis = min(max(_BASIS_BYTES // position.nbytes - 1, 1), _UPDATES_PER_BASIS)
+
+        def report(index: int, update: Update) -> None:
+            progress(len(trace) + index, update)
+
         while True:
             space = _ArraySpace(self, position, settings.lam)
-            budget = min(settings.max_iter - len(trace), _UPDATES_PER_BASIS)
-            leg = descend_in(space, replace(settings, max_iter=budget))
+            budget = min(settings.max_iter - len(trace), per_basis)
+            leg = descend_in(space, replace(settings, max_iter=budget), progress and report)
             position, trace = space.point(leg.coefficients), trace + leg.trace
             if leg.converged or len(trace) == settings.max_iter:
                 return Fit(position, trace, settings)
 
     def minimize(self, lam: float, tolerance: float = 1e-12) -> np.ndarray:
-        """The minimiser, to within ``tolerance`` of the gradient's length at zero."""
-        space = _ArraySpace(self, np.zeros(self.width), lam)
-        return space.point(minimize_in(space, tolerance))
+        """The minimiser, to within ``tolerance`` of the gradient's length at zero.
+
+        Conjugate gradients take one pass per step, and hold four vectors however many steps.
+        """
+        position = np.zeros(self.width)
+        direction = residual = -self.objective_and_gradient(position, lam)[1] / 2
+        squares = residual @ residual
+        goal = tolerance**2 * squares
+        while squares > goal:
+            bent = self.apply_curvature(direction, lam)
+            step = conjugate_step(squares, direction @ bent)
+            position, residual = position + step * direction, residual - step * bent
+            squares, before = residual @ residual, squares
+            direction = residual + squares / before * direction
+        return position
 
     def used_columns(self) -> np.ndarray:
         """The columns that any sparse example has an entry in, even one of 0."""

@@ -2,7 +2,7 @@
 
 import math
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -16,6 +16,10 @@ from termfit.errors import DivergedError, InvalidSettingsError
 SUFFICIENT_DECREASE = 0.2
 STEP_SHRINK = 0.6
 
+# A gradient is zero if each entry is at most this share of the terms that cancelled in it. What is
+# left then is rounding error, whose direction would otherwise choose the step.
+ROUNDING_NOISE = 1e-13
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -52,6 +56,10 @@ class Update(NamedTuple):
     clock: float
 
 
+# Is told the index, from 0, and the outcome of each update as soon as they are known.
+Progress = Callable[[int, Update], None]
+
+
 @dataclass(frozen=True, eq=False)
 class Fit:
     """The last iterate of a run, which is not the exact minimiser, and the updates behind it."""
@@ -61,10 +69,17 @@ class Fit:
     settings: Settings
 
     @classmethod
-    def of_path(cls, path: Iterable[tuple[np.ndarray, Update]], settings: Settings) -> "Fit":
+    def of_path(
+        cls,
+        path: Iterable[tuple[np.ndarray, Update]],
+        settings: Settings,
+        progress: Progress | None = None,
+    ) -> "Fit":
         """Run a descent to its end."""
         position, trace = None, []
         for position, update in path:
+            if progress:
+                progress(len(trace), update)
             trace.append(update)
         return cls(position, tuple(trace), settings)
 
@@ -103,12 +118,11 @@ class Quadratic:
     curvature: np.ndarray
 
     def gradient(self, position: np.ndarray) -> np.ndarray:
-        """The gradient at a position."""
-        return self.linear + 2 * (self.curvature @ position)
-
-    def minimizer(self) -> np.ndarray:
-        """Where the gradient vanishes; the shortest such vector if there are many."""
-        return np.linalg.lstsq(self.curvature, -self.linear / 2)[0]
+        """The gradient at a position; exactly zero if it is lost in rounding error."""
+        gradient = self.linear + 2 * (self.curvature @ position)
+        sizes = np.sqrt(np.abs(np.diag(self.curvature)))
+        noise = ROUNDING_NOISE * sizes * (math.sqrt(self.constant) + sizes @ np.abs(position))
+        return gradient * np.any(np.abs(gradient) > noise)
 
     def descend(self, start: np.ndarray, settings: Settings) -> Iterator[tuple[np.ndarray, Update]]:
         """Yield the position after each update. Convergence is tested after updating, not before.

@@ -14,11 +14,13 @@ from typing import Protocol
 import numpy as np
 
 from termfit.errors import DivergedError
-from termfit.training.descent import Fit, Quadratic, Settings
+from termfit.training.descent import Fit, Progress, Quadratic, Settings
 
 # The share of the first gradient's length that a later gradient may have outside the basis.
 _DESCENT_TOLERANCE = 1e-13
 
+_NOT_FINITE = "the curvature is not finite; check the scale of the features"
+
 
 class KrylovSpace(Protocol):
     """A growing Lanczos basis whose first vector is the direction of the first gradient."""
@@ -30,21 +32,29 @@ class KrylovSpace(Protocol):
         """Apply H to the newest vector; return the result's part along it and its part outside."""
 
 
-def descend_in(space: KrylovSpace, settings: Settings) -> Fit:
-    """Gradient descent from the space's origin. The fit's coefficients are basis coordinates."""
+def descend_in(space: KrylovSpace, settings: Settings, progress: Progress | None = None) -> Fit:
+    """Gradient descent from the space's origin. The fit's coefficients are basis coordinates.
+
+    An update is reported after the first pass that leaves no doubt about it.
+    """
+    n_settled = 0
     for objective, outside in _growing_models(space):
         path = list(objective.descend(np.zeros(len(objective.linear)), settings))
-        leak = max(2 * outside * abs(position[-1]) for position, _ in path)
-        if leak <= _DESCENT_TOLERANCE * space.start_grad_norm:
+        for index, (position, update) in enumerate(path):
+            if 2 * outside * abs(position[-1]) > _DESCENT_TOLERANCE * space.start_grad_norm:
+                break
+            if progress and index == n_settled:
+                progress(index, update)
+                n_settled += 1
+        else:
             return Fit.of_path(path, settings)
 
 
-def minimize_in(space: KrylovSpace, tolerance: float) -> np.ndarray:
-    """Basis coordinates at which the gradient has shrunk to ``tolerance`` of its first length."""
-    for objective, outside in _growing_models(space):
-        position = objective.minimizer()
-        if 2 * outside * abs(position[-1]) <= tolerance * space.start_grad_norm:
-            return position
+def conjugate_step(squared_residual: float, curvature: float) -> float:
+    """How far conjugate gradients go along a direction with this curvature."""
+    if not np.isfinite(squared_residual + curvature):
+        raise DivergedError(_NOT_FINITE)
+    return squared_residual / curvature
 
 
 def _growing_models(space: KrylovSpace) -> Iterator[tuple[Quadratic, float]]:
@@ -53,7 +63,7 @@ def _growing_models(space: KrylovSpace) -> Iterator[tuple[Quadratic, float]]:
     while True:
         along, outside = space.grow()
         if not np.isfinite(along + outside):
-            raise DivergedError("the curvature is not finite; check the scale of the features")
+            raise DivergedError(_NOT_FINITE)
         diagonal.append(along)
         curvature = np.diag(diagonal) + np.diag(beside, 1) + np.diag(beside, -1)
         linear = space.start_grad_norm * np.eye(1, len(diagonal))[0]

@@ -13,7 +13,7 @@ from termfit.functions.vectors import vector_literal
 from termfit.operators.condense import MAX_CONDENSED_WIDTH, ROW_COUNT
 from termfit.operators.predictions import each_feature, predict
 from termfit.training.blocks import BlockSet
-from termfit.training.descent import DEFAULTS, Fit, Settings
+from termfit.training.descent import DEFAULTS, Fit, Progress, Settings
 from termfit.training.summary import Summary
 
 TrainingSet = Summary | BlockSet
@@ -56,9 +56,10 @@ def ridge_train(
     width: int,
     settings: Settings = DEFAULTS,
     start: Sequence[float] | None = None,
+    progress: Progress | None = None,
 ) -> Fit:
     """Fit by gradient descent with backtracking, from ``start`` or from zeros."""
-    return training_set(examples, width).fit(settings, start)
+    return training_set(examples, width).fit(settings, start, progress)
 
 
 def ridge_train_scaled(examples: DataFrame, width: int, settings: Settings) -> ScaledFit:

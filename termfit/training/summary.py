@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from termfit.operators.condense import ROW_COUNT, condense, triangular_factor
-from termfit.training.descent import Fit, Quadratic, Settings, starting_point
+from termfit.training.descent import Fit, Progress, Quadratic, Settings, starting_point
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,12 +39,22 @@ class Summary:
         residuals = self.factor[:, -1] - self.factor[:, :-1] @ coefficients
         return float(residuals @ residuals) / self.n_rows
 
-    def fit(self, settings: Settings, start: Sequence[float] | None = None) -> Fit:
+    def fit(
+        self,
+        settings: Settings,
+        start: Sequence[float] | None = None,
+        progress: Progress | None = None,
+    ) -> Fit:
         """Run gradient descent from ``start``, or from zeros. This reads no data."""
         moments = self.factor.T @ self.factor / self.n_rows
         curvature = moments[:-1, :-1] + settings.lam * np.eye(self.width)
         objective = Quadratic(float(moments[-1, -1]), -2 * moments[-1, :-1], curvature)
-        return Fit.of_path(objective.descend(starting_point(start, self.width), settings), settings)
+        path = objective.descend(starting_point(start, self.width), settings)
+        return Fit.of_path(path, settings, progress)
+
+    def without(self, feature: int) -> "Summary":
+        """The summary of the same examples with one feature left out."""
+        return Summary(np.delete(self.factor, feature, axis=1), self.n_rows)
 
     def minimize(self, lam: float) -> np.ndarray:
         """The exact minimiser, by least squares on the factor with the penalty as further rows."""

@@ -5,7 +5,6 @@ the weights travel to the data as one array. Beyond that they stay in a table an
 joins, so the vocabulary is not limited by any one machine. Both ways give the same weights.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,14 +14,12 @@ from pyspark.sql import functions as F
 
 from termfit.functions.numbers import is_finite, square
 from termfit.functions.text import term_counts
-from termfit.functions.vectors import dot, vector_literal
 from termfit.operators.tfidf import apply_idf, corpus_idf, document_tfidf
-from termfit.plans.checkpoints import Measured, checkpoint, measure, measure_stored
-from termfit.plans.joins import look_up
+from termfit.plans.checkpoints import Measured, measure, measure_stored
 from termfit.sources.filesystem import save_table
 from termfit.training.blocks import BlockSet
 from termfit.training.descent import DEFAULTS, Fit, Settings
-from termfit.training.krylov import descend_in, minimize_in
+from termfit.training.postings import Postings
 
 _MODEL_SCHEMA = "term string, df bigint, idf double, weight double"
 _STRIPES = 64
@@ -100,7 +97,7 @@ class _BroadcastSolver:
         place = F.row_number().over(Window.partitionBy(stripe).orderBy("term")) - 1
         terms = measure(idf.rows.withColumn("slot", place * _STRIPES + stripe), last=F.max("slot"))
         examples = (
-            apply_idf(counts, terms)
+            apply_idf(counts, terms, own_corpus=True)
             .groupBy("example", "label")
             .agg(
                 F.collect_list(F.struct("slot", "score")).alias("features"),
@@ -129,72 +126,12 @@ class _JoinSolver:
     """Keeps every vocabulary-sized vector in a table."""
 
     def __init__(self, counts: DataFrame, idf: Measured):
-        length = F.sqrt(F.sum(square("score")).over(Window.partitionBy("example")))
-        units = apply_idf(counts, idf).withColumn("score", F.try_divide("score", length))
-        self._entries = checkpoint(units.select("example", "label", "term", "score").dropna())
+        self._postings = Postings(apply_idf(counts, idf, own_corpus=True))
         self._terms = idf.rows
 
     def descend(self, settings: Settings) -> tuple[DataFrame, Fit]:
-        space = _TableSpace(self._entries, settings.lam)
-        fit = descend_in(space, settings)
-        return self._terms.join(space.point(fit.coefficients), "term", "left"), fit
+        weights, fit = self._postings.descend(settings)
+        return self._terms.join(weights, "term", "left"), fit
 
     def minimize(self, lam: float, tolerance: float) -> DataFrame:
-        space = _TableSpace(self._entries, lam)
-        return self._terms.join(space.point(minimize_in(space, tolerance)), "term", "left")
-
-
-class _TableSpace:
-    """A Krylov space held as a table with one row per term.
-
-    ``basis`` holds the term's entry in each basis vector, and ``next`` its entry in the vector to
-    come, which has yet to be scaled to length 1.
-    """
-
-    def __init__(self, entries: DataFrame, lam: float):
-        self._entries, self._lam = entries, lam
-        labels = entries.select("example", "label").distinct()
-        n_examples, mean_square = labels.agg(F.count("*"), F.avg(square("label"))).first()
-        self._n_examples = max(n_examples, 1)
-        self.start_objective = mean_square or 0.0
-        self._terms = measure(
-            entries.groupBy("term").agg(
-                F.count("*").alias("df"),
-                F.array().cast("array<double>").alias("basis"),
-                (F.expr("sum(-2 * label * score)") / self._n_examples).alias("next"),
-            )
-        )
-        self.start_grad_norm = self._length = self._length_of_next()
-
-    def grow(self) -> tuple[float, float]:
-        newest = (F.col("next") / (self._length or 1.0)).alias("newest")
-        margin = F.expr("sum(score * newest)").over(Window.partitionBy("example"))
-        bent = (
-            look_up(self._entries, self._terms.select("term", "df", newest), "term", "df")
-            .select("term", (F.col("score") * margin).alias("pull"))
-            .groupBy("term")
-            .agg((F.sum("pull") / self._n_examples).alias("bent"))
-        )
-        earlier = F.coalesce(F.try_element_at("basis", F.lit(-1)), F.lit(0.0))
-        grown = measure(
-            self._terms.rows.join(bent, "term").select(
-                "term",
-                "df",
-                F.array_append("basis", newest).alias("basis"),
-                newest,
-                (F.col("bent") + self._lam * newest - self._length * earlier).alias("image"),
-            ),
-            along=F.expr("sum(newest * image)"),
-        )
-        along = grown.totals["along"] or 0.0
-        remainder = F.col("image") - along * F.col("newest")
-        self._terms = grown.select("term", "df", "basis", remainder.alias("next"))
-        self._length = self._length_of_next()
-        return along, self._length
-
-    def point(self, coordinates: np.ndarray) -> DataFrame:
-        weight = dot("basis", vector_literal(coordinates))
-        return self._terms.rows.select("term", weight.alias("weight"))
-
-    def _length_of_next(self) -> float:
-        return math.sqrt(self._terms.rows.agg(F.sum(square("next"))).first()[0] or 0)
+        return self._terms.join(self._postings.minimize(lam, tolerance), "term", "left")

@@ -1,6 +1,7 @@
 """Losses, gradients and training on examples small enough to check directly."""
 
 import math
+import re
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +19,12 @@ from termfit.training.blocks import BlockSet
 from termfit.training.descent import Settings
 from termfit.training.many import fit_runs
 from termfit.training.minibatch import ridge_minibatch
+from termfit.training.postings import Postings
 from termfit.training.resume import load_state, train_resumably
 from termfit.training.ridge import ridge_train, ridge_train_scaled, training_set
 from termfit.training.summary import Summary
 from tests.brute_force import Problem
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 
 EXAMPLES = "id int, features array<double>, label double"
 MODELS = "model_id int, coefficients array<double>"
@@ -152,16 +154,59 @@ def test_the_minimiser_agrees_with_mllib(frame):
     assert training_set(examples, 4).minimize(0.3) == pytest.approx(model.coefficients.toArray())
 
 
-@pytest.mark.parametrize("max_epochs", [10, 0], ids=["by batches", "solved exactly"])
-def test_minibatch_copes_with_features_of_very_different_sizes(frame, max_epochs):
-    problem = _random_problem(400, 5, lam=0.1)
-    problem.x *= np.geomspace(0.01, 100, 5)
-    fit = ridge_minibatch(_examples(frame, problem), 5, lam=0.1, max_epochs=max_epochs)
+@pytest.mark.parametrize(
+    ("n_rows", "scales", "offset"),
+    [(400, np.geomspace(0.01, 100, 5), 0), (2000, [10] * 50, 1000), (150, [1] * 100, 30)],
+    ids=["different sizes", "a common offset", "more features than a task has rows"],
+)
+def test_minibatch_copes_with_ill_conditioned_features(frame, n_rows, scales, offset):
+    problem = _random_problem(n_rows, len(scales), lam=0.1)
+    problem.x = problem.x * scales + offset
+    fit = ridge_minibatch(_examples(frame, problem).repartition(2), len(scales), lam=0.1)
     assert fit.epochs < 10
     assert fit.objective == pytest.approx(problem.objective(fit.coefficients))
     assert fit.objective <= 1.005 * problem.objective(problem.minimizer())
 
 
+def test_minibatch_fails_rather_than_return_an_unproven_fit(three_rows):
+    with pytest.raises(DivergedError, match="epochs"):
+        ridge_minibatch(three_rows, 2, lam=0.1, max_epochs=0)
+
+
+@pytest.mark.parametrize("n_rows", [10, 52, 400])
+def test_a_zero_gradient_gives_step_one_however_the_rows_are_condensed(frame, n_rows):
+    random = np.random.default_rng(n_rows)
+    x, beta = random.integers(-9, 9, (n_rows, 50)) * 1.0, random.integers(-9, 9, 50) * 1.0
+    rows = loss.evaluation_rows(_examples(frame, Problem(x, x @ beta)), 50)
+    models = frame(MODELS, [(0, beta), (1, beta + 1e-7)])
+    exact, nearly = sorted(loss.line_search(rows, models, lam=0).collect())
+    assert (exact.grad_norm, exact.step) == (0, 1) and nearly.step < 1
+
+    balanced = Problem(np.vstack([x, x]), np.repeat([1.0, -1.0], n_rows))
+    (update,) = ridge_train(_examples(frame, balanced), 50).trace
+    assert update[:3] == (1, pytest.approx(1), 0)
+
+
+def test_wide_updates_are_reported_between_passes_and_in_bounded_memory(frame, monkeypatch):
+    problem, events = _random_problem(20, 8), []
+    data = BlockSet.of_dense(_examples(frame, problem), 8)
+    apply_curvature = data.apply_curvature
+    monkeypatch.setattr("termfit.training.blocks._BASIS_BYTES", 4 * 8 * 8)
+    data.apply_curvature = lambda *given: events.append("pass") or apply_curvature(*given)
+    fit = data.fit(Settings(max_iter=6, eps=0), progress=lambda index, _: events.append(index))
+    assert events[:7] == ["pass", "pass", 0, "pass", 1, "pass", 2]
+    assert events[7:] == ["pass", "pass", 3, "pass", 4, "pass", 5]
+    assert fit.coefficients == pytest.approx(problem.descend(None, 6, 0)[0])
+
+
+def test_text_postings_are_not_shuffled_again_by_example(spark, frame):
+    rows = [(n, 1.0, term, 1.0 + n) for n in range(20) for term in ("the", f"rare{n}")]
+    postings = Postings(frame("example int, label double, term string, score double", rows))
+    plan = plan_of(postings.with_curvature(postings.start, 0.0))
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", plan)
+    assert moved and not any("score" in columns for columns in moved)
+
+
 def test_a_hot_group_condenses_to_a_few_rows_with_the_same_error(spark, frame):
     examples = spark.range(3_000_000, numPartitions=2).select(
         F.expr("if(id % 3 = 0, NULL, id % 5)").alias("site"),
