@@ -49,9 +49,12 @@ def read_coefficients(
     return _only_models(rejects.screen(parsed, is_model, "coefficient files"))
 
 
-def write_coefficients(spark: SparkSession, coefficients: Sequence[float], path: str) -> None:
-    """Save one model as a new file, at full precision."""
-    write_small_file(spark, path, ",".join(repr(float(value)) for value in coefficients) + "\n")
+def write_coefficients(
+    spark: SparkSession, coefficients: Sequence[float], path: str, overwrite: bool = False
+) -> None:
+    """Save one model at full precision, as a new file or in place of an old one."""
+    line = ",".join(repr(float(value)) for value in coefficients)
+    write_small_file(spark, path, line + "\n", overwrite)
 
 
 def write_coefficient_files(models: DataFrame, key: str, path: str) -> None:

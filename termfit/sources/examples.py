@@ -1,5 +1,7 @@
 """Labelled examples, in tables or in headerless CSV files: the features, then the label."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from termfit.errors import EmptyInputError
 from termfit.functions.numbers import all_finite, is_finite, parse_decimals
 from termfit.functions.vectors import is_vector
 from termfit.sources.rejects import SET_ASIDE, RejectPolicy
-from termfit.sources.text_files import Paths, read_lines
+from termfit.sources.text_files import Paths, is_parquet, read_lines, split_paths
 
 OK = "ok"
 BAD_NUMBER = "bad_number"
@@ -16,7 +18,7 @@ BAD_WIDTH = "bad_width"
 
 def usable_examples(examples: DataFrame, width: int) -> DataFrame:
     """The rows of a table with a finite ``label`` and exactly ``width`` finite ``features``."""
-    return examples.where(is_finite("label") & is_vector("features", width))
+    return examples.where(_is_usable(width))
 
 
 def commonest_width(lines: DataFrame) -> int | None:
@@ -25,14 +27,7 @@ def commonest_width(lines: DataFrame) -> int | None:
     Letting the lines vote means that one damaged line cannot set the width for all the others.
     The result is None if no line holds both a feature and a label.
     """
-    winner = (
-        _with_width(lines)
-        .groupBy("_width")
-        .count()
-        .orderBy((F.col("_width") > 0).desc(), F.desc("count"), "_width")
-        .first()
-    )
-    return (winner["_width"] or None) if winner else None
+    return _commonest(_with_width(lines))
 
 
 def parse_example_lines(lines: DataFrame, width: int | None) -> DataFrame:
@@ -65,19 +60,28 @@ def screen_example_lines(lines: DataFrame, width: int | None, rejects: RejectPol
     return rejects.screen(parsed, is_ok(), "example lines")
 
 
-def detect_width(spark: SparkSession, paths: Paths) -> int:
-    """The commonest number of features in CSV files."""
-    width = commonest_width(read_lines(spark, paths))
+def detect_width(spark: SparkSession, *inputs: Paths) -> int:
+    """The commonest number of features in several inputs, each CSV files or Parquet tables."""
+
+    def widths(paths: Paths) -> DataFrame:
+        if is_parquet(spark, paths):
+            return _table(spark, paths).select(F.size("features").alias("_width"))
+        return _with_width(read_lines(spark, paths)).select("_width")
+
+    width = _commonest(reduce(DataFrame.union, map(widths, inputs)))
     if width is None:
-        raise EmptyInputError(f"no usable example in {paths}")
+        raise EmptyInputError(f"no usable example in {', '.join(map(str, inputs))}")
     return width
 
 
 def read_examples(
     spark: SparkSession, paths: Paths, width: int | None = None, rejects: RejectPolicy = SET_ASIDE
 ) -> DataFrame:
-    """Load CSV files as ``(features, label)``. Giving the width saves a pass to detect it."""
+    """Load CSV files or Parquet tables as ``(features, label)``. A given width saves a pass."""
     width = width or detect_width(spark, paths)
+    if is_parquet(spark, paths):
+        table = rejects.screen(_table(spark, paths), _is_usable(width), "examples")
+        return usable_examples(table, width)
     parsed = screen_example_lines(read_lines(spark, paths), width, rejects)
     return parsed.where(is_ok()).select("features", "label")
 
@@ -90,3 +94,17 @@ def is_ok() -> Column:
 def _with_width(lines: DataFrame) -> DataFrame:
     width = F.when(all_finite("_numbers"), F.size("_numbers") - 1)
     return lines.withColumn("_numbers", parse_decimals("line_text")).withColumn("_width", width)
+
+
+def _commonest(widths: DataFrame) -> int | None:
+    counts = widths.groupBy("_width").count()
+    winner = counts.orderBy((F.col("_width") > 0).desc(), F.desc("count"), "_width").first()
+    return (winner["_width"] or None) if winner else None
+
+
+def _is_usable(width: int) -> Column:
+    return is_finite("label") & is_vector("features", width)
+
+
+def _table(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.parquet(*split_paths(paths)).select("features", "label")

@@ -1,9 +1,11 @@
 """Small file operations on any file system that the Spark session can reach.
 
 Output that may have to be redone is written as an *attempt*: a fresh folder that counts only once
-it has been marked complete. Only scratch folders are ever deleted, by the run that made them.
+it has been marked complete. Output with a fixed path is written as a hidden *draft*, then renamed.
+Only scratch folders and drafts are ever deleted, by the run that made them.
 """
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -14,6 +16,7 @@ from termfit.errors import OutputExistsError
 from termfit.plans.checkpoints import work_folder
 
 _COMPLETE = "_COMPLETE"
+_NAMES_PER_TASK = 5000
 
 
 class Listing:
@@ -26,13 +29,15 @@ class Listing:
         self.n_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
     def uris(self) -> DataFrame:
-        """One row per file, with its ``uri``."""
+        """One row per file, with its ``uri``. The names become rows only in the tasks."""
         spark, jvm = self._spark, self._spark._jvm
         # Py4J does not accept a String[] where a method takes an Object[].
         objects = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, self.n_files)
         jvm.java.lang.System.arraycopy(self._files, 0, objects, 0, self.n_files)
         strings = jvm.org.apache.spark.sql.Encoders.STRING()
-        uris = spark._jsparkSession.createDataset(jvm.java.util.Arrays.asList(objects), strings)
+        n_tasks = self.n_files // _NAMES_PER_TASK + 1
+        sliced = spark._jsc.parallelize(jvm.java.util.Arrays.asList(objects), n_tasks)
+        uris = spark._jsparkSession.createDataset(sliced.rdd(), strings)
         return DataFrame(uris.toDF(), spark).toDF("uri")
 
 
@@ -42,9 +47,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def require_absent(spark: SparkSession, path: str) -> None:
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a plain file at ``path``."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isFile(location)
+
+
+def require_absent(spark: SparkSession, path: str, unless_file: bool = False) -> None:
     """Refuse an output path that is taken, before any work is spent on it."""
-    if exists(spark, path):
+    if exists(spark, path) and not (unless_file and is_file(spark, path)):
         raise OutputExistsError(f"output already exists: {path}")
 
 
@@ -56,18 +67,76 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def first_file_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of one file that a scan of a path or glob would read, without listing them all."""
+    filesystem, location = _resolve(spark, pattern)
+    for match in filesystem.globStatus(location) or []:
+        if name := _first_visible(filesystem, match):
+            return name
+    return None
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme and host."""
+    """``path`` in full: from the root if it is local, and with its scheme and host otherwise."""
     filesystem, location = _resolve(spark, path)
-    return filesystem.makeQualified(location).toUri().getPath()
+    uri = filesystem.makeQualified(location).toUri()
+    store = "" if uri.getScheme() == "file" else f"{uri.getScheme()}://{uri.getAuthority() or ''}"
+    return store + uri.getPath()
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create one UTF-8 file, for results of bounded size such as a model or a top-k list."""
-    require_absent(spark, path)
-    filesystem, location = _resolve(spark, path)
-    with closing(filesystem.create(location, False)) as stream:
-        stream.write(text.encode())
+def write_small_file(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Save one UTF-8 file, for results of bounded size such as a model or a top-k list.
+
+    The file appears whole or not at all. ``overwrite`` lets it take the place of an existing one.
+    """
+    require_absent(spark, path, unless_file=overwrite)
+    with draft_of(spark, path, overwrite) as draft:
+        filesystem, location = _resolve(spark, draft)
+        with closing(filesystem.create(location, False)) as stream:
+            stream.write(text.encode())
+
+
+@contextmanager
+def draft_of(spark: SparkSession, path: str, overwrite: bool = False) -> Iterator[str]:
+    """Yield a hidden path beside ``path``, and move what the block writes there into place.
+
+    With ``overwrite``, each file of the draft replaces the one of the same name in a single step.
+    If anything fails, every old file that was not yet replaced stays whole.
+    """
+    parent, _ = posixpath.split(path.rstrip("/"))
+    draft = posixpath.join(parent, f"_draft-{uuid.uuid4().hex}")
+    try:
+        yield draft
+        if not overwrite:
+            require_absent(spark, path)
+        move(spark, draft, path)
+    finally:
+        filesystem, location = _resolve(spark, draft)
+        filesystem.delete(location, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Where the target exists, files replace those of the same name."""
+    (filesystem, new), (_, old) = _resolve(spark, source), _resolve(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    if not filesystem.exists(old):
+        moved = filesystem.rename(new, old)
+    elif filesystem.isDirectory(new):
+        for name in list_names(spark, source):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+        return
+    elif filesystem.getUri().getScheme() == "file":
+        # Only the raw local file system replaces in one step, and it knows nothing of checksums.
+        rename = filesystem.getRawFileSystem().rename
+        moved = rename(new, old) and rename(*map(filesystem.getChecksumFile, (new, old)))
+    else:
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+        context.rename(new, old, options)
+        return
+    if not moved:
+        raise OSError(f"could not move {source} to {target}")
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
@@ -111,6 +180,18 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _first_visible(filesystem, status) -> str | None:
+    if status.isFile():
+        return status.getPath().getName()
+    entries = filesystem.listStatusIterator(status.getPath())
+    while entries.hasNext():
+        entry = entries.next()
+        is_hidden = entry.getPath().getName().startswith(("_", "."))
+        if not is_hidden and (name := _first_visible(filesystem, entry)):
+            return name
+    return None
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,12 +2,15 @@
 
 import logging
 import posixpath
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from termfit.errors import RejectedInputError
+from termfit.errors import EmptyInputError, RejectedInputError
 from termfit.plans.checkpoints import measure, work_folder
 from termfit.sources.filesystem import new_attempt
 
@@ -35,16 +38,59 @@ class RejectPolicy:
     def screen(self, parsed: DataFrame, is_usable: Column, what: str) -> DataFrame:
         """Apply the policy, and return all the rows from a stored copy so they are parsed once."""
         stored = measure(parsed, n_rejected=F.count_if(~is_usable))
-        n_rejected = stored.totals["n_rejected"]
-        if n_rejected:
-            spark = parsed.sparkSession
-            with new_attempt(spark, self.folder or work_folder(spark, "rejected")) as path:
-                stored.rows.where(~is_usable).hint("rebalance").write.parquet(path)
-            message = f"rejected {n_rejected} of {stored.n_rows} {what}; they are in {path}"
-            if self.strict:
-                raise RejectedInputError(message)
-            logger.warning(message)
+        self._settle(stored.rows, is_usable, what, stored.totals | {"n_rows": stored.n_rows})
         return stored.rows
 
+    @contextmanager
+    def in_one_pass(self) -> Iterator["RejectPolicy"]:
+        """This policy for a block that reads each input to its end once, and so needs no copy.
+
+        Rejected rows are counted along the way, and only an input that has any is read again, to
+        set them aside after the block. A strict policy reads ahead, so it still fails first.
+        """
+        watching = _Watching(self.folder, self.strict)
+        try:
+            yield watching
+        except EmptyInputError:
+            for parsed, is_usable, what, _ in watching.inputs:
+                self._settle(parsed, is_usable, what)
+            raise
+        for parsed, is_usable, what, observation in watching.inputs:
+            counts = None
+            # Spark loses the counts if it prunes the plan because no row was usable.
+            with suppress(Py4JJavaError):
+                counts = observation.get
+            self._settle(parsed, is_usable, what, counts)
+
+    def _settle(
+        self, parsed: DataFrame, is_usable: Column, what: str, counts: dict | None = None
+    ) -> None:
+        counts = counts or parsed.agg(*_counts(is_usable)).first().asDict()
+        if not counts["n_rejected"]:
+            return
+        spark = parsed.sparkSession
+        with new_attempt(spark, self.folder or work_folder(spark, "rejected")) as path:
+            parsed.where(~is_usable).hint("rebalance").write.parquet(path)
+        message = f"rejected {counts['n_rejected']} of {counts['n_rows']} {what}; see {path}"
+        if self.strict:
+            raise RejectedInputError(message)
+        logger.warning(message)
+
+
+@dataclass(frozen=True)
+class _Watching(RejectPolicy):
+    inputs: list = field(default_factory=list)
+
+    def screen(self, parsed: DataFrame, is_usable: Column, what: str) -> DataFrame:
+        if self.strict:
+            self._settle(parsed, is_usable, what)
+        observation = Observation()
+        self.inputs.append((parsed, is_usable, what, observation))
+        return parsed.observe(observation, *_counts(is_usable))
+
+
+def _counts(is_usable: Column) -> tuple[Column, Column]:
+    return F.count_if(~is_usable).alias("n_rejected"), F.count("*").alias("n_rows")
+
 
 SET_ASIDE = RejectPolicy()

@@ -6,7 +6,8 @@ One score file is a plain file or a folder of part files. Many named score files
 * as one *bundle*, a folder ending in ``.bundle`` whose lines are ``name<TAB>(u'term', number)``.
   A bundle has as many part files as it had tasks, so it also suits billions of names.
 
-In a DataFrame, the name is the column ``score_path``.
+In a DataFrame, the name is the column ``score_path``. A Parquet table of ``term``, ``score`` and
+perhaps ``score_path`` can stand in for score files wherever they are read.
 """
 
 from collections.abc import Sequence
@@ -15,13 +16,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termfit.functions import score_lines as line_format
-from termfit.sources.filesystem import require_absent
+from termfit.plans.joins import balanced_join
+from termfit.sources.filesystem import exists, first_file_name, require_absent
 from termfit.sources.rejects import SET_ASIDE, RejectPolicy
-from termfit.sources.text_files import Paths, common_root, read_lines
+from termfit.sources.text_files import (
+    Paths,
+    common_root,
+    is_parquet,
+    read_lines,
+    relative_path,
+    split_paths,
+)
 
 _BUNDLE = "scores.bundle"
 _FOLDER_COLUMN = "name"
 _MAX_FOLDER_NAME = 240
+_LONG_NAMES = "_long_names"
+
+# How Spark and Hadoop name the files that together are one output.
+_PART_FILE = r"\Apart-(?:[mr]-)?\d{5,}(?:[-.]|\z)"
 
 
 def read_score_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -30,20 +43,21 @@ def read_score_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     A file that was saved under a name gets that name back. Any other is named by its path below
     the inputs' common root, which is the empty string for a single score file.
     """
-    root = common_root(spark, paths).rstrip("/")
-    line = F.col("line_text")
+    root, line = common_root(spark, paths), F.col("line_text")
+    lines = read_lines(spark, paths).withColumn("relative", relative_path(root))
+    lines = lines.withColumn("file", _without_part_name(F.col("relative")))
+    name = _name_of_folder(F.col("file"))
+    if root and exists(spark, root + _LONG_NAMES):
+        long_names = spark.read.parquet(f"{root}{_LONG_NAMES}/part-*")
+        lines = balanced_join(lines, long_names, "file", keep_unmatched=True)
+        name = F.coalesce("long_name", name)
+
     in_bundle = F.substring_index("path", "/", -2).contains(".bundle/")
     bundled_name = line_format.unescape(F.substring_index(line, "\t", 1))
     bundled_line = F.substr(line, F.instr(line, "\t") + 1)
-    return (
-        read_lines(spark, paths)
-        .withColumn("relative", F.substr("path", F.lit(len(root) + 2)))
-        .withColumn("file", _without_part_name(F.col("relative")))
-        .select(
-            F.when(in_bundle, bundled_name).otherwise(_name_of_folder(F.col("file"))),
-            F.when(in_bundle, bundled_line).otherwise(line),
-        )
-        .toDF("score_path", "line_text")
+    return lines.select(
+        F.when(in_bundle, bundled_name).otherwise(name).alias("score_path"),
+        F.when(in_bundle, bundled_line).otherwise(line).alias("line_text"),
     )
 
 
@@ -60,8 +74,13 @@ def parse_score_lines(lines: DataFrame) -> DataFrame:
 
 def valid_scores(lines: DataFrame) -> DataFrame:
     """The well-formed lines as ``(score_path, term, score)``, skipping the others."""
+    return trusted_scores(lines.where(line_format.is_score_line(F.col("line_text"))))
+
+
+def trusted_scores(lines: DataFrame) -> DataFrame:
+    """Lines that are known to be well formed, as ``(score_path, term, score)``."""
     line = F.col("line_text")
-    return lines.where(line_format.is_score_line(line)).select(
+    return lines.select(
         "score_path",
         line_format.line_term(line).alias("term"),
         line_format.line_score(line).alias("score"),
@@ -76,7 +95,11 @@ def screen_score_lines(lines: DataFrame, rejects: RejectPolicy) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, paths: Paths, rejects: RejectPolicy = SET_ASIDE) -> DataFrame:
-    """Load score files as ``(score_path, term, score)``."""
+    """Load score files, or tables of scores, as ``(score_path, term, score)``."""
+    if is_parquet(spark, paths):
+        table = spark.read.parquet(*split_paths(paths))
+        name = F.col("score_path") if "score_path" in table.columns else F.lit("")
+        return table.select(name.alias("score_path"), "term", table.score.cast("double")).dropna()
     parsed = screen_score_lines(read_score_lines(spark, paths), rejects)
     return parsed.where("is_valid").select("score_path", "term", "score")
 
@@ -104,18 +127,23 @@ def write_score_bundle(
 def write_score_folders(scores: DataFrame, path: str, score: str = "score") -> None:
     """Save one score file per ``score_path``, each as a folder ``name=...`` inside a new folder.
 
-    Names too long for a file system go to a bundle next to the folders.
+    A name too long for a file system gets a folder named by its digest, and a hidden table beside
+    the folders holds such names.
     """
     require_absent(scores.sparkSession, path)
-    name, folder, line = F.col("score_path"), F.col("folder"), F.col("line")
-    fits = F.length(folder) <= _MAX_FOLDER_NAME
-    lines = scores.withColumns({"folder": _folder_of_name(name), "line": _line(score)}).select(
-        F.when(fits, folder).otherwise(_BUNDLE).alias(_FOLDER_COLUMN),
-        F.when(fits, line).otherwise(bundled(name, line)).alias("value"),
-    )
+    name, encoded = F.col("score_path"), F.col("encoded")
+    is_long, digest = F.length(encoded) > _MAX_FOLDER_NAME, F.concat(F.lit("~~"), F.sha2(name, 256))
+    named = scores.withColumn("encoded", _folder_of_name(name))
+    folder = F.when(is_long, digest).otherwise(encoded).alias(_FOLDER_COLUMN)
+    lines = named.select(folder, _line(score).alias("value"))
     # Rebalancing gathers each small score file in one task and splits a large one over many.
     lines.hint("rebalance", _FOLDER_COLUMN).write.partitionBy(_FOLDER_COLUMN).text(path)
 
+    if first_file_name(scores.sparkSession, f"{path}/{_FOLDER_COLUMN}=~~*"):
+        file = F.concat(F.lit(f"{_FOLDER_COLUMN}="), digest)
+        long_names = named.where(is_long).select(file.alias("file"), name.alias("long_name"))
+        long_names.distinct().write.parquet(f"{path}/{_LONG_NAMES}")
+
 
 def bundled(name: Column, line: Column) -> Column:
     """A line of the named score file as it stands in a bundle."""
@@ -130,7 +158,7 @@ def _without_part_name(path: Column) -> Column:
     """The folder of a part file, or any other path as it is."""
     name = F.substring_index(path, "/", -1)
     folder = F.left(path, F.length(path) - F.length(name) - 1)
-    return F.when(name.startswith("part-"), folder).otherwise(path)
+    return F.when(name.rlike(_PART_FILE), folder).otherwise(path)
 
 
 def _folder_of_name(name: Column) -> Column:

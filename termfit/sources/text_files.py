@@ -2,29 +2,31 @@
 
 Every reader takes a file, a folder, a glob, a comma-separated list of these, or a Python list.
 Folders are searched recursively. Names starting with ``_`` or ``.`` are skipped, and compressed
-files are unpacked.
+files are unpacked. Bytes that are not UTF-8 become U+FFFD. A file's ``path`` has its scheme and
+host, unless it is local.
 
 Spark's text source takes about ten times as long to open a file as its binary source does. That is
 most of the cost of a corpus of small files, so those are read as bytes and decoded here.
 """
 
 import math
-import posixpath
 import re
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termfit.plans.checkpoints import checkpoint
 from termfit.plans.joins import balanced_join
-from termfit.sources.filesystem import Listing, absolute_path
+from termfit.sources.filesystem import Listing, absolute_path, first_file_name
 
 Paths = str | Sequence[str]
 
 _COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{}]*\})")
 _FROM_FIRST_GLOB_SEGMENT = re.compile(r"[^/]*[*?\[{].*")
 
+_NO_HOST = r"\A([^:/]+:)/(?!/)"
 _COMPRESSED = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 _LINE = r"\G(?:\A\x{FEFF})?+(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"
 
@@ -42,9 +44,24 @@ def split_paths(paths: Paths) -> list[str]:
 
 
 def common_root(spark: SparkSession, paths: Paths) -> str:
-    """The deepest path that all the given paths lie under, in the form of the ``path`` column."""
+    """The deepest path that all the given ones lie under, as a prefix of the ``path`` column.
+
+    It ends in a slash, unless the paths have nothing at all in common.
+    """
     fixed_parts = (_FROM_FIRST_GLOB_SEGMENT.sub("", path) or "." for path in split_paths(paths))
-    return posixpath.commonpath([absolute_path(spark, part) for part in fixed_parts])
+    routes = [absolute_path(spark, part).rstrip("/").split("/") for part in fixed_parts]
+    return "".join(f"{step}/" for step in commonprefix(routes))
+
+
+def relative_path(root: str) -> Column:
+    """The column ``path`` from a :func:`common_root` on. It is empty for the root itself."""
+    return F.substr("path", F.lit(len(root) + 1))
+
+
+def is_parquet(spark: SparkSession, paths: Paths) -> bool:
+    """Whether the inputs are Parquet tables rather than text, as their first file's name tells."""
+    names = filter(None, (first_file_name(spark, path) for path in split_paths(paths)))
+    return next(names, "").endswith(".parquet")
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -53,7 +70,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     Lines end at LF, CRLF or CR. A byte order mark at the start of a file is dropped; nothing else
     is trimmed, and blank lines stay.
     """
-    lines, line = _scan(spark, paths, "text"), F.col("value").alias("line_text")
+    lines, line = _scan(spark, paths, "text"), F.make_valid_utf8("value").alias("line_text")
     listing = Listing(lines)
     if listing.n_files <= MANY_FILES:
         return lines.select(_path(), line)
@@ -75,7 +92,7 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
             _path(),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_serial"),
-            F.col("value").alias("line_text"),
+            F.make_valid_utf8("value").alias("line_text"),
         )
     )
     lines_so_far = F.sum("_n_lines").over(Window.partitionBy("path").orderBy("_split"))
@@ -89,21 +106,37 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row ``(path, text)`` per file, with its exact content.
+    """One row ``(path, text)`` per file, with its whole content."""
+    files = CorpusFiles(spark, paths)
+    return files.with_content().union(files.without_content())
 
-    Spark's scans skip zero-byte files, but they are documents and count towards the corpus size.
-    They are the files that a scan lists without visiting. Finding them opens no file.
+
+class CorpusFiles:
+    """The files of a corpus, listed once.
+
+    Spark's scans skip zero-byte files, but they are documents and count towards ``n_files``.
     """
-    files = _scan(spark, paths, "binaryFile")
-    listing = Listing(files)
-    visited = _packed(files.select(_path()), listing)
-    empty = listing.uris().select(_path(F.col("uri"))).join(visited, "path", "left_anti")
-    plain = _packed(files.where(~_is_compressed()).select(_path(), _decoded()), listing)
-    corpus = plain.union(empty.withColumn("text", F.lit("")))
-    if listing.uris().where(F.col("uri").rlike(_COMPRESSED)).isEmpty():
-        return corpus
-    compressed = _scan(spark, paths, "text", wholetext=True).where(_is_compressed())
-    return corpus.union(compressed.select(_path(), "value"))
+
+    def __init__(self, spark: SparkSession, paths: Paths):
+        self._spark, self._paths = spark, paths
+        self._files = _scan(spark, paths, "binaryFile")
+        self._listing = Listing(self._files)
+        self.n_files = self._listing.n_files
+
+    def with_content(self) -> DataFrame:
+        """``(path, text)`` of the files that have any bytes."""
+        plain = self._files.where(~_is_compressed()).select(_path(), _decoded())
+        plain = _packed(plain, self._listing)
+        if self._files.where(_is_compressed()).isEmpty():
+            return plain
+        packed = _scan(self._spark, self._paths, "text", wholetext=True).where(_is_compressed())
+        return plain.union(packed.select(_path(), F.make_valid_utf8("value")))
+
+    def without_content(self) -> DataFrame:
+        """``(path, text)`` of the files that a scan lists but does not visit. None is opened."""
+        visited = _packed(self._files.select(_path()), self._listing).hint("merge")
+        listed = self._listing.uris().select(_path(F.col("uri")))
+        return listed.join(visited, "path", "left_anti").withColumn("text", F.lit(""))
 
 
 def _scan(spark: SparkSession, paths: Paths, source: str, **options) -> DataFrame:
@@ -121,12 +154,12 @@ def _is_compressed() -> Column:
 
 
 def _decoded() -> Column:
-    return F.col("content").cast("string").alias("text")
+    return F.make_valid_utf8(F.col("content").cast("string")).alias("text")
 
 
 def _path(uri: Column | None = None) -> Column:
-    """A file's URI as a plain absolute path; by default that of the file being read."""
+    """A file's URI without its escapes; by default that of the file being read."""
     uri = F.input_file_name() if uri is None else uri
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
+    encoded = F.regexp_replace(F.regexp_replace(uri, _NO_HOST, "$1///"), r"\Afile://[^/]*", "")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(uri.contains("%"), decoded).otherwise(encoded).alias("path")

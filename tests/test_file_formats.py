@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from termfit.errors import EmptyInputError, OutputExistsError, RejectedInputError
 from termfit.functions.score_lines import format_score_line
 from termfit.sources import coefficients, examples, scores
+from termfit.sources.filesystem import read_small_file, write_small_file
 from termfit.sources.rejects import RejectPolicy
 from tests.comparison import assert_rows, rows_of
 
@@ -56,6 +57,33 @@ def test_score_files_get_their_names_back(spark, frame, tmp_path, write):
         write(frame(NAMED_SCORES, rows), path)
 
 
+def test_a_very_long_name_gets_a_plain_score_file_of_its_own(spark, frame, tmp_path):
+    rows = [("語" * 300, "a", 1.0), ("語" * 301, "b", 2.0)]
+    scores.write_score_folders(frame(NAMED_SCORES, rows), str(tmp_path / "out"))
+    files = sorted(path.read_text() for path in tmp_path.glob("out/name=*/part-*"))
+    assert files == ["(u'a', 1.0)\n", "(u'b', 2.0)\n"]
+    assert_rows(scores.read_scores(spark, f"{tmp_path}/out/name=*"), rows)
+
+
+def test_only_real_part_files_are_taken_as_one_score_file(spark, tmp_path):
+    for name in ("part-one.tf", "part-two.tf", "part-00000", "part-r-00001.txt"):
+        (tmp_path / name).write_text("('a', 1)")
+    names = scores.read_scores(spark, str(tmp_path)).select("score_path")
+    assert_rows(names, zip(["part-one.tf", "part-two.tf", "", ""]))
+
+
+@pytest.mark.parametrize("old", [None, "old"])
+def test_a_failed_save_changes_nothing_and_can_be_retried(spark, tmp_path, old):
+    path = tmp_path / "beta"
+    if old:
+        write_small_file(spark, str(path), old)
+    with pytest.raises(UnicodeEncodeError):
+        write_small_file(spark, str(path), "\ud800", overwrite=bool(old))
+    assert [file.read_text() for file in tmp_path.glob("[!.]*")] == [old] * bool(old)
+    write_small_file(spark, str(path), "newer", overwrite=bool(old))
+    assert read_small_file(spark, str(path)) == "newer"
+
+
 def test_other_score_files_are_named_by_their_path(spark, frame, tmp_path):
     scores.write_scores(frame("term string, score double", [("a", 1.0)]), str(tmp_path / "tf/one"))
     (tmp_path / "plain").write_text("('b', 2)\n")

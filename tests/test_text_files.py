@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termfit.sources import text_files
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.conftest import session_settings
 from tests.odd_tables import BOM
 
@@ -63,3 +63,31 @@ def test_line_numbers_continue_across_splits(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = text_files.read_numbered_lines(spark, str(tmp_path))
     assert lines.where(F.col("line_id") == F.col("line_text").cast("bigint")).count() == 2000
+
+
+@pytest.mark.parametrize("n_files", [4, 304])
+def test_stray_bytes_are_decoded_alike_for_few_files_and_for_many(spark, tmp_path, n_files):
+    # This damaged text is made up for the test.
+    for number in range(n_files):
+        (tmp_path / str(number)).write_bytes(b"caf\xe9\n\xf0\x9f!")
+    lines = text_files.read_lines(spark, str(tmp_path)).select(F.col("line_text").cast("binary"))
+    assert_rows(lines, [("caf\ufffd".encode(),), ("\ufffd!".encode(),)] * n_files)
+
+
+def test_no_table_of_all_paths_is_built_on_the_driver(spark, tmp_path, corpus):
+    plan = plan_of(text_files.read_corpus(spark, str(tmp_path)))
+    assert "LocalTableScan" not in plan and "Broadcast" not in plan
+
+
+def test_the_same_name_on_two_hosts_is_two_documents(spark, tmp_path):
+    for host, text in (("one", "text"), ("two", "")):
+        (tmp_path / host).mkdir()
+        (tmp_path / host / "a b").write_text(text)
+        link = f"fs.viewfs.mounttable.{host}.link./data"
+        spark._jsc.hadoopConfiguration().set(link, (tmp_path / host).as_uri())
+    paths = "viewfs://one/data,viewfs://two/data"
+    relative = text_files.relative_path(text_files.common_root(spark, paths))
+    assert_rows(
+        text_files.read_corpus(spark, paths).select("path", relative),
+        [(f"viewfs://{host}/data/a b", f"{host}/data/a b") for host in ("one", "two")],
+    )
