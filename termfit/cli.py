@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termfit.errors import EmptyInputError, TermfitError
 from termfit.jobs import chain, imports, streams, text
+from termfit.jobs.reports import GroupReports
 from termfit.jobs.ridge import DEFAULT_BETA_PATH, RidgeJob
 from termfit.operators import validation
 from termfit.plans.ordering import DEFAULT_TOP_K
@@ -18,7 +20,13 @@ from termfit.session import build_session
 from termfit.sources.filesystem import require_absent, save_table
 from termfit.sources.rejects import RejectPolicy
 from termfit.sources.scores import read_score_lines
-from termfit.sources.text_files import read_corpus, read_lines, read_numbered_lines
+from termfit.sources.text_files import (
+    common_root,
+    read_corpus,
+    read_lines,
+    read_numbered_lines,
+    relative_path,
+)
 from termfit.streaming.base import FILES_PER_BATCH
 from termfit.training.descent import DEFAULTS, Settings
 
@@ -74,23 +82,32 @@ def _add_text_modes(add_mode: AddMode) -> None:
     sim = add_mode("SIM", "find the cosine similarity of score files", _text, rejects=True)
     add_mode("MERGE", "add saved term frequencies up", _text, rejects=True)
     stages = add_mode("CHAIN", "go from text files to keywords or similarities", _chain)
+    keywords = add_mode("KEYWORDS", "go from saved TF files to their keywords", _text, rejects=True)
+    reports = add_mode("REPORTS", "save each subfolder's keywords and drift", _reports)
 
-    tfidf.add_argument("--idfvalues", dest="idf", default="idf", help="the IDF (default: idf)")
+    tfidf.add_argument("--parquet", dest="typed", action="store_true", help="save a Parquet table")
     sim.add_argument("--other", help="the score file, or files, to compare with")
     stages.add_argument("--stage", default="keywords", choices=chain.MODES, help="what to run")
+    for mode in (tfidf, keywords):
+        mode.add_argument("--idfvalues", dest="idf", default="idf", help="the IDF (default: idf)")
+    for mode in (top, sim, reports):
+        mode.add_argument("--overwrite", action="store_true", help="replace existing result files")
     for mode in (tfidf, top):
         mode.add_argument("--per-file", action="store_true", help="keep the score files apart")
-    for mode in (top, stages):
+    for mode in (top, stages, keywords, reports):
         mode.add_argument("-k", type=int, default=DEFAULT_TOP_K, help="the terms per list")
     for mode in (sim, stages):
         mode.add_argument("--pairs", help="a headerless CSV file of name pairs to compare")
 
 
 def _add_ridge_mode(add_mode: AddMode) -> None:
-    mode = add_mode("RIDGE", "train or test on CSV examples", _ridge, paths=False, rejects=True)
+    mode = add_mode("RIDGE", "train or test on examples", _ridge, paths=False, rejects=True)
     mode.add_argument("--traindata", help=f"examples to train on: {_INPUT_HELP}")
     mode.add_argument("--testdata", help="examples to test on")
     mode.add_argument("--beta", default=DEFAULT_BETA_PATH, help="the coefficient file")
+    replacing = mode.add_mutually_exclusive_group()
+    replacing.add_argument("--overwrite", action="store_true", help="replace an existing --beta")
+    replacing.add_argument("--promote", action="store_true", help="replace each --beta it beats")
     mode.add_argument("--lam", type=float, default=DEFAULTS.lam, help="the penalty's weight")
     mode.add_argument("--max_iter", type=int, default=DEFAULTS.max_iter, help="the most updates")
     mode.add_argument("--eps", type=float, default=DEFAULTS.eps, help="the gradient tolerance")
@@ -122,7 +139,8 @@ def _add_table_modes(add_mode: AddMode) -> None:
 
 
 def _text(spark: SparkSession, args: Namespace) -> None:
-    options = {name: vars(args)[name] for name in ("idf", "per_file", "k", "other") if name in args}
+    names = ("idf", "per_file", "k", "other", "typed", "overwrite")
+    options = {name: vars(args)[name] for name in names if name in args}
     if "strict" in args:
         options["rejects"] = _rejects(args)
     if "pairs" in args:
@@ -131,10 +149,16 @@ def _text(spark: SparkSession, args: Namespace) -> None:
 
 
 def _chain(spark: SparkSession, args: Namespace) -> None:
-    documents = read_corpus(spark, args.input)
+    documents = _documents(spark, args)
     chain.CorpusChain(documents, "path", args.output, args.k, _pairs(spark, args)).run(args.stage)
 
 
+def _reports(spark: SparkSession, args: Namespace) -> None:
+    folder = F.regexp_extract("path", r"(?s)\A(.*)/", 1)
+    documents = _documents(spark, args).withColumn("folder", folder)
+    GroupReports(spark, args.output, args.k).run(documents, "folder", args.overwrite)
+
+
 def _ridge(spark: SparkSession, args: Namespace) -> None:
     settings = Settings(args.lam, args.max_iter, args.eps)
     job = RidgeJob(
@@ -145,7 +169,11 @@ def _ridge(spark: SparkSession, args: Namespace) -> None:
         partitions=args.partitions,
         rejects=_rejects(args),
     )
-    result = job.run(args.beta, settings)
+    if args.promote:
+        for row in job.promote(args.beta, settings).toLocalIterator():
+            print(*(f"{name}={value}" for name, value in row.asDict().items()))
+        return
+    result = job.run(args.beta, settings, args.overwrite)
     if fit := result.fit:
         print(f"k={fit.k} converged={fit.converged} grad_norm={fit.grad_norm!r} beta={args.beta}")
     if result.errors is not None:
@@ -191,6 +219,12 @@ def _save_report(report: DataFrame, output: str) -> None:
     print(f"unsound_files={n_unsound} report={output}")
 
 
+def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The input files, named by their paths below the input's root."""
+    name = relative_path(common_root(spark, args.input))
+    return read_corpus(spark, args.input).withColumn("path", name)
+
+
 def _rejects(args: Namespace) -> RejectPolicy:
     return RejectPolicy(args.rejects, args.strict)
 

@@ -5,12 +5,15 @@
     tf --> idf --> tfidf --> top
                          \\-> sim
 
-Each stage is a Parquet table in the work folder. Only the first reads the texts; the others read
-the saved output of the stages before them, and ``idf`` also counts the documents. Running again
-reuses what is finished and ignores what a crash left half-written.
+Each stage is a Parquet table in the work folder. Only the first tokenizes the texts; the others
+read the saved output of the stages before them. Running again reuses what is finished and ignores
+what a crash left half-written. Each stage records a digest of the corpus and its own settings, and
+one that was made from anything else is refused.
 """
 
+import json
 import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +24,18 @@ from termfit.operators.terms import term_frequency_by_doc
 from termfit.operators.tfidf import apply_idf, idf_of, top_terms
 from termfit.plans.checkpoints import measure_stored
 from termfit.plans.ordering import DEFAULT_TOP_K
-from termfit.sources.filesystem import finished_attempt, new_attempt, save_table
+from termfit.sources.filesystem import (
+    finished_attempt,
+    new_attempt,
+    read_small_file,
+    save_table,
+    write_small_file,
+)
 
 logger = logging.getLogger(__name__)
 
+_INPUTS_FILE = "_inputs.json"
+
 MODES = {
     "tf": ("tf",),
     "idf": ("idf",),
@@ -73,10 +84,13 @@ class CorpusChain:
         }
         for stage in MODES[mode]:
             if finished_attempt(self._spark, f"{self._folder}/{stage}"):
+                self.output(stage)
                 logger.info("stage %s is finished already", stage)
                 continue
             with new_attempt(self._spark, f"{self._folder}/{stage}") as path:
                 self._outputs[stage] = save_table(builders[stage](), path)
+                inputs = json.dumps(self._inputs(stage))
+                write_small_file(self._spark, f"{path}/{_INPUTS_FILE}", inputs)
             logger.info("stage %s is saved in %s", stage, path)
         return self.output(MODES[mode][-1])
 
@@ -86,18 +100,34 @@ class CorpusChain:
             path = finished_attempt(self._spark, f"{self._folder}/{stage}")
             if path is None:
                 raise InvalidSettingsError(f"stage {stage} has not been run in {self._folder}")
+            saved = json.loads(read_small_file(self._spark, f"{path}/{_INPUTS_FILE}"))
+            for name, value in self._inputs(stage).items():
+                if saved[name] != value:
+                    raise InvalidSettingsError(f"{path} is stale: its {name} was different")
             self._outputs[stage] = self._spark.read.parquet(path)
         return self._outputs[stage]
 
+    def _inputs(self, stage: str) -> dict:
+        inputs = {"corpus": self._corpus_digest}
+        if stage == "top":
+            inputs["k"] = self._k
+        if stage == "sim" and self._pairs is not None:
+            inputs["list of pairs"] = _digest(self._pairs.dropna())
+        return inputs
+
+    @cached_property
+    def _corpus_digest(self) -> dict:
+        return _digest(self._documents.select(self._key, "text"))
+
     def _tf(self) -> DataFrame:
         return term_frequency_by_doc(self._documents, self._key)
 
     def _idf(self) -> DataFrame:
         frequencies = self.output("tf").groupBy("term").agg(F.count("*").alias("df"))
-        return frequencies.withColumn("idf", idf_of(self._documents.count(), F.col("df")))
+        return frequencies.withColumn("idf", idf_of(self._corpus_digest["n_rows"], F.col("df")))
 
     def _tfidf(self) -> DataFrame:
-        scores = apply_idf(self.output("tf"), measure_stored(self.output("idf")))
+        scores = apply_idf(self.output("tf"), measure_stored(self.output("idf")), own_corpus=True)
         return scores.select(self._key, "term", "score")
 
     def _top(self) -> DataFrame:
@@ -108,3 +138,9 @@ class CorpusChain:
             raise InvalidSettingsError("the sim stage needs pairs of documents to compare")
         compared = compare_pairs(self.output("tfidf"), self._key, self._pairs)
         return compared.select(*self._pairs.columns, "cosine")
+
+
+def _digest(rows: DataFrame) -> dict:
+    """What identifies a table whatever its order and partitioning."""
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)"))).first()
+    return {"columns": rows.columns, "n_rows": n_rows, "hash_sum": str(total)}

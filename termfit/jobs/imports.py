@@ -20,10 +20,15 @@ def import_scores(lines: DataFrame, output: str, rejects: RejectPolicy = SET_ASI
     return parsed
 
 
-def import_examples(lines: DataFrame, output: str, rejects: RejectPolicy = SET_ASIDE) -> DataFrame:
-    """Save each usable line's ``features`` and ``label``. Returns all lines with ``status``."""
+def import_examples(
+    lines: DataFrame, output: str, rejects: RejectPolicy = SET_ASIDE, width: int | None = None
+) -> DataFrame:
+    """Save each usable line's ``features`` and ``label``. Returns all lines with ``status``.
+
+    Usable lines have ``width`` features, by default the commonest number.
+    """
     require_absent(lines.sparkSession, output)
-    width = commonest_width(lines)
+    width = width or commonest_width(lines)
     parsed = screen_example_lines(lines, width, rejects.beside(output)).drop("line_text")
     save_table(parsed.where(is_ok()).drop("status"), output)
     return parsed

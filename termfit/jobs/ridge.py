@@ -1,4 +1,4 @@
-"""The regression jobs: train from CSV files, test saved coefficients, or both."""
+"""The regression jobs: train, test saved coefficients, and replace those that are beaten."""
 
 import logging
 import time
@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termfit.errors import EmptyInputError, InvalidSettingsError
+from termfit.functions.numbers import comparable
+from termfit.functions.vectors import vector_literal
+from termfit.jobs.imports import import_examples
 from termfit.operators.loss import evaluation_rows, mean_squared_error
 from termfit.plans.checkpoints import checkpoint
 from termfit.sources.coefficients import (
@@ -17,12 +20,12 @@ from termfit.sources.coefficients import (
     write_coefficients,
 )
 from termfit.sources.examples import detect_width, read_examples
-from termfit.sources.filesystem import require_absent
+from termfit.sources.filesystem import draft_of, require_absent
 from termfit.sources.rejects import SET_ASIDE, RejectPolicy
-from termfit.sources.text_files import Paths, split_paths
-from termfit.training.descent import DEFAULTS, Fit, Settings
+from termfit.sources.text_files import Paths, read_lines
+from termfit.training.descent import DEFAULTS, Fit, Settings, Update
 from termfit.training.many import fit_runs
-from termfit.training.ridge import ridge_train, training_set
+from termfit.training.ridge import TrainingSet, training_set
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +41,7 @@ class RidgeResult:
 
 
 class RidgeJob:
-    """Training and testing on headerless CSV files. Either set of files may be left out.
+    """Training and testing on headerless CSV files or Parquet tables. Either may be left out.
 
     Args:
         spark: The session to run in.
@@ -59,40 +62,65 @@ class RidgeJob:
         partitions: int | None = None,
         rejects: RejectPolicy = SET_ASIDE,
     ):
-        paths = [*split_paths(train_paths or []), *split_paths(test_paths or [])]
-        if not paths:
+        inputs = [paths for paths in (train_paths, test_paths) if paths]
+        if not inputs:
             raise InvalidSettingsError("give training data, test data or both")
         self._spark, self._train_paths, self._test_paths = spark, train_paths, test_paths
         self._partitions, self._rejects = partitions, rejects
-        self.width = width or detect_width(spark, paths)
+        self.width = width or detect_width(spark, *inputs)
 
-    def run(self, beta: str = DEFAULT_BETA_PATH, settings: Settings = DEFAULTS) -> RidgeResult:
+    def imported(self, folder: str) -> "RidgeJob":
+        """Convert the CSV files to tables in a new folder, and return the same job on those."""
+        require_absent(self._spark, folder)
+        rejects = self._rejects.beside(folder)
+        inputs = {"train": self._train_paths, "test": self._test_paths}
+        with draft_of(self._spark, folder) as draft:
+            for name in filter(inputs.get, inputs):
+                lines = read_lines(self._spark, inputs[name])
+                import_examples(lines, f"{draft}/{name}", rejects, self.width)
+        tables = (paths and [f"{folder}/{name}"] for name, paths in inputs.items())
+        return RidgeJob(
+            self._spark, *tables, width=self.width, partitions=self._partitions, rejects=rejects
+        )
+
+    def run(
+        self, beta: str = DEFAULT_BETA_PATH, settings: Settings = DEFAULTS, overwrite: bool = False
+    ) -> RidgeResult:
         """Train if there is training data, then test the saved file if there is test data."""
-        fit = self.train(beta, settings) if self._train_paths else None
+        fit = self.train(beta, settings, overwrite) if self._train_paths else None
         return RidgeResult(fit, self.test(beta) if self._test_paths else None)
 
-    def train(self, beta: str = DEFAULT_BETA_PATH, settings: Settings = DEFAULTS) -> Fit:
-        """Fit from zeros, log every update, and save the coefficients as a new one-line file."""
-        require_absent(self._spark, beta)
-        started = time.monotonic()
-        examples = self._read(self._train_paths, self._rejects.beside(beta))
-        fit = ridge_train(examples, self.width, settings)
-        for index, update in enumerate(fit.trace):
-            logger.info(
-                "update %d after %.3f s: objective %.9g, gradient norm %.9g",
-                index,
-                update.clock - started,
-                update.objective,
-                update.grad_norm,
-            )
-        write_coefficients(self._spark, fit.coefficients, beta)
+    def train(
+        self, beta: str = DEFAULT_BETA_PATH, settings: Settings = DEFAULTS, overwrite: bool = False
+    ) -> Fit:
+        """Fit from zeros, logging each update as it is made, and save a one-line file."""
+        require_absent(self._spark, beta, unless_file=overwrite)
+        fit = self._fit(settings, self._rejects.beside(beta))
+        write_coefficients(self._spark, fit.coefficients, beta, overwrite)
         return fit
 
     def test(self, beta: Paths = DEFAULT_BETA_PATH) -> DataFrame:
         """``(path, n_rows, mse)`` for each coefficient file that fits the width of the data."""
-        models = read_coefficients(self._spark, beta, self.width, self._rejects)
-        errors = self._test_errors(models.withColumnRenamed("path", "model_id"), self._rejects)
-        return errors.withColumnRenamed("model_id", "path")
+        return self._file_errors(self._test_rows(self._rejects), beta)
+
+    def promote(self, beta: Paths = DEFAULT_BETA_PATH, settings: Settings = DEFAULTS) -> DataFrame:
+        """Train a candidate, and write it over each coefficient file that it beats.
+
+        It must have the lower test error at six decimals. Files of another width are left alone.
+        Returns ``(path, mse_before, replaced, mse_after)``, the last from the files as read back.
+        """
+        test_rows = self._test_rows(self._rejects)
+        candidate = self._fit(settings, self._rejects).coefficients
+        model = self._spark.range(1).select("id", vector_literal(candidate))
+        mse = mean_squared_error(test_rows, model.toDF("model_id", "coefficients")).first()["mse"]
+
+        replaced = (comparable(F.lit(mse)) < comparable("mse")).alias("replaced")
+        before = self._file_errors(test_rows, beta)
+        before = checkpoint(before.select("path", F.col("mse").alias("mse_before"), replaced))
+        for row in before.where("replaced").toLocalIterator():
+            write_coefficients(self._spark, candidate, row["path"], overwrite=True)
+        after = self._file_errors(test_rows, beta).select("path", F.col("mse").alias("mse_after"))
+        return before.join(after, "path")
 
     def run_many(self, runs: DataFrame, folder: str) -> DataFrame:
         """Train, save, reload and test every run of ``(run_id, lam, max_iter, eps)``.
@@ -102,19 +130,38 @@ class RidgeJob:
         """
         require_absent(self._spark, folder)
         rejects = self._rejects.beside(folder)
-        data = training_set(self._read(self._train_paths, rejects), self.width)
+        data = self._training_set(rejects)
         fits = checkpoint(fit_runs(data, runs))
         write_coefficient_files(fits, "run_id", folder)
 
         models = read_coefficient_files(self._spark, "run_id", folder)
-        errors = self._test_errors(models.withColumnRenamed("run_id", "model_id"), rejects)
+        models = models.withColumnRenamed("run_id", "model_id")
+        errors = mean_squared_error(self._test_rows(rejects), models)
         errors = errors.select(F.col("model_id").alias("run_id"), F.col("mse").alias("test_mse"))
         outcomes = fits.drop("coefficients").join(errors, "run_id")
         return runs.select("run_id").join(outcomes, "run_id", "left")
 
-    def _test_errors(self, models: DataFrame, rejects: RejectPolicy) -> DataFrame:
-        examples = self._read(self._test_paths, rejects)
-        return mean_squared_error(evaluation_rows(examples, self.width), models)
+    def _fit(self, settings: Settings, rejects: RejectPolicy) -> Fit:
+        started = time.monotonic()
+
+        def log(index: int, update: Update) -> None:
+            figures = index, update.clock - started, update.objective, update.grad_norm
+            logger.info("update %d after %.3f s: objective %.9g, gradient norm %.9g", *figures)
+
+        return self._training_set(rejects).fit(settings, progress=log)
+
+    def _training_set(self, rejects: RejectPolicy) -> TrainingSet:
+        with rejects.in_one_pass() as watching:
+            return training_set(self._read(self._train_paths, watching), self.width)
+
+    def _test_rows(self, rejects: RejectPolicy) -> DataFrame:
+        with rejects.in_one_pass() as watching:
+            return evaluation_rows(self._read(self._test_paths, watching), self.width)
+
+    def _file_errors(self, test_rows: DataFrame, beta: Paths) -> DataFrame:
+        models = read_coefficients(self._spark, beta, self.width, self._rejects)
+        errors = mean_squared_error(test_rows, models.withColumnRenamed("path", "model_id"))
+        return errors.withColumnRenamed("model_id", "path")
 
     def _read(self, paths: Paths | None, rejects: RejectPolicy) -> DataFrame:
         if not paths:

@@ -1,7 +1,8 @@
 """The text jobs, which hand their results to each other as score files.
 
-Every job refuses an output path that exists, and returns the table that it saved. Jobs that read
-score files take all their input as one table by default; with ``per_file`` or ``pairs``, one run
+Every job returns the table that it saved. It refuses an output path that exists, unless the output
+is a single file and ``overwrite`` is set. Jobs that read score files also read Parquet tables of
+scores. They take all their input as one table by default; with ``per_file`` or ``pairs``, one run
 handles any number of score files separately.
 """
 
@@ -10,21 +11,22 @@ from pyspark.sql import functions as F
 
 from termfit.errors import InvalidSettingsError
 from termfit.functions.score_lines import format_score_line, without_zero_fraction
+from termfit.jobs.imports import import_scores
 from termfit.operators.similarity import compare_pairs, cosine_similarity
 from termfit.operators.terms import term_frequency
-from termfit.operators.tfidf import inverse_document_frequency, merge_scores, tfidf, top_terms
+from termfit.operators.tfidf import corpus_idf, merge_scores, tfidf, top_terms
 from termfit.plans.checkpoints import checkpoint
 from termfit.plans.ordering import DEFAULT_TOP_K
-from termfit.sources.filesystem import require_absent, save_table, write_small_file
+from termfit.sources.filesystem import draft_of, require_absent, save_table, write_small_file
 from termfit.sources.rejects import SET_ASIDE, RejectPolicy
 from termfit.sources.scores import (
     read_score_lines,
     read_scores,
-    valid_scores,
+    trusted_scores,
     write_score_bundle,
     write_scores,
 )
-from termfit.sources.text_files import Paths, read_corpus, read_lines
+from termfit.sources.text_files import CorpusFiles, Paths, read_lines
 
 
 def run_tf(spark: SparkSession, inputs: Paths, output: str) -> DataFrame:
@@ -38,7 +40,8 @@ def run_tf(spark: SparkSession, inputs: Paths, output: str) -> DataFrame:
 def run_idf(spark: SparkSession, inputs: Paths, output: str) -> DataFrame:
     """Find every term's IDF, with one document per file. Returns ``(term, idf)`` as read back."""
     require_absent(spark, output)
-    write_scores(inverse_document_frequency(read_corpus(spark, inputs)), output, "idf")
+    files = CorpusFiles(spark, inputs)
+    write_scores(corpus_idf(files.with_content(), files.n_files).rows, output, "idf")
     return _read_back(spark, output).select("term", F.col("score").alias("idf"))
 
 
@@ -49,15 +52,21 @@ def run_tfidf(
     idf: Paths = "idf",
     per_file: bool = False,
     rejects: RejectPolicy = SET_ASIDE,
+    typed: bool = False,
 ) -> DataFrame:
-    """Multiply saved term frequencies by a saved IDF. Returns ``([score_path,] term, score)``."""
+    """Multiply saved term frequencies by a saved IDF. Returns ``([score_path,] term, score)``.
+
+    With ``typed``, the output is a Parquet table instead of text.
+    """
     require_absent(spark, output)
-    rejects = rejects.beside(output)
-    counts = read_scores(spark, inputs, rejects).withColumnRenamed("score", "tf")
-    weights = read_scores(spark, idf, rejects).select("term", F.col("score").alias("idf"))
-    scores = tfidf(counts, weights).select(*_names(per_file), "term", "score")
-    (write_score_bundle if per_file else write_scores)(scores, output)
-    return scores
+    with rejects.beside(output).in_one_pass() as watching:
+        counts = read_scores(spark, inputs, watching).withColumnRenamed("score", "tf")
+        weights = read_scores(spark, idf, watching).select("term", F.col("score").alias("idf"))
+        scores = tfidf(counts, weights).select(*_names(per_file), "term", "score")
+        if typed:
+            return save_table(scores, output)
+        (write_score_bundle if per_file else write_scores)(scores, output)
+    return _read_back(spark, output).select(scores.columns)
 
 
 def run_top(
@@ -67,20 +76,22 @@ def run_top(
     k: int = DEFAULT_TOP_K,
     per_file: bool = False,
     rejects: RejectPolicy = SET_ASIDE,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Save the highest-scoring terms in order. Returns ``([score_path,] rank, term, score)``.
 
     One list is saved as a plain file, and one list per score file as a bundle.
     """
-    require_absent(spark, output)
-    scores = read_scores(spark, inputs, rejects.beside(output))
-    ranked = checkpoint(top_terms(scores, _names(per_file), k, exact_ties=True))
+    require_absent(spark, output, unless_file=overwrite and not per_file)
+    with rejects.beside(output).in_one_pass() as watching:
+        scores = read_scores(spark, inputs, watching)
+        ranked = checkpoint(top_terms(scores, _names(per_file), k, exact_ties=True))
     if per_file:
         write_score_bundle(_as_read(ranked), output, order=["rank"])
     else:
         line = format_score_line(F.col("term"), F.col("score"))
         lines = sorted(_as_read(ranked).select("rank", line).collect())
-        write_small_file(spark, output, "".join(f"{text}\n" for _, text in lines))
+        write_small_file(spark, output, "".join(f"{text}\n" for _, text in lines), overwrite)
     return ranked
 
 
@@ -91,6 +102,7 @@ def run_sim(
     other: Paths | None = None,
     pairs: DataFrame | None = None,
     rejects: RejectPolicy = SET_ASIDE,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Save the cosine similarity of score files. Returns ``([path_a, path_b,] cosine)``.
 
@@ -100,15 +112,16 @@ def run_sim(
     """
     if other is None and pairs is None:
         raise InvalidSettingsError("SIM needs another score file, or pairs of names, to compare")
-    require_absent(spark, output)
-    rejects = rejects.beside(output)
-    left = read_scores(spark, inputs, rejects)
-    right = left if other in (None, inputs) else read_scores(spark, other, rejects)
-    if pairs is not None:
-        return save_table(_pair_cosines(left, right, pairs.toDF("path_a", "path_b")), output)
-    result = checkpoint(cosine_similarity(left, right))
+    require_absent(spark, output, unless_file=overwrite and pairs is None)
+    with rejects.beside(output).in_one_pass() as watching:
+        left = read_scores(spark, inputs, watching)
+        is_one_input = pairs is not None and other in (None, inputs)
+        right = left if is_one_input else read_scores(spark, other, watching)
+        if pairs is not None:
+            return save_table(_pair_cosines(left, right, pairs.toDF("path_a", "path_b")), output)
+        result = checkpoint(cosine_similarity(left, right))
     cosine = result.first()["cosine"]
-    write_small_file(spark, output, "nan" if cosine is None else repr(cosine))
+    write_small_file(spark, output, "nan" if cosine is None else repr(cosine), overwrite)
     return result
 
 
@@ -117,12 +130,35 @@ def run_merge(
 ) -> DataFrame:
     """Add saved term frequencies up into one score file. Returns ``(term, tf, n_files)``."""
     require_absent(spark, output)
-    scores = read_scores(spark, inputs, rejects.beside(output))
-    merged = checkpoint(merge_scores(scores, "score_path"))
+    with rejects.beside(output).in_one_pass() as watching:
+        merged = checkpoint(merge_scores(read_scores(spark, inputs, watching), "score_path"))
     write_scores(_as_read(merged), output)
     return merged.withColumnRenamed("score", "tf")
 
 
+def run_keywords(
+    spark: SparkSession,
+    inputs: Paths,
+    output: str,
+    idf: Paths = "idf",
+    k: int = DEFAULT_TOP_K,
+    rejects: RejectPolicy = SET_ASIDE,
+) -> DataFrame:
+    """Find each saved TF file's keywords. Returns ``(score_path, rank, term, score)``.
+
+    The score files are parsed once, into the Parquet tables ``tf`` and ``idf`` in the output
+    folder. TFIDF turns those into the table ``tfidf``, and TOP turns that into the lists ``top``.
+    """
+    require_absent(spark, output)
+    rejects = rejects.beside(output)
+    with draft_of(spark, output) as folder:
+        for name, paths in (("tf", inputs), ("idf", idf)):
+            import_scores(read_score_lines(spark, paths), f"{folder}/{name}", rejects)
+    tf, idf, products = (f"{output}/{name}" for name in ("tf", "idf", "tfidf"))
+    run_tfidf(spark, [tf], products, [idf], per_file=True, typed=True)
+    return run_top(spark, [products], f"{output}/top", k, per_file=True)
+
+
 MODES = {
     "TF": run_tf,
     "IDF": run_idf,
@@ -130,6 +166,7 @@ MODES = {
     "TOP": run_top,
     "SIM": run_sim,
     "MERGE": run_merge,
+    "KEYWORDS": run_keywords,
 }
 
 
@@ -164,7 +201,7 @@ def _as_read(scores: DataFrame) -> DataFrame:
 
 
 def _read_back(spark: SparkSession, path: str) -> DataFrame:
-    return valid_scores(read_score_lines(spark, [path]))
+    return trusted_scores(read_score_lines(spark, [path]))
 
 
 def _names(per_file: bool) -> list[str]:

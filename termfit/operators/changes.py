@@ -5,6 +5,8 @@
 order of :data:`CHANGE_ORDER`, whenever they arrive.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,20 @@ def distinct_writes(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("is_deleted")).dropDuplicates(["change_id"])
 
 
-def last_change_per_file(changes: DataFrame) -> DataFrame:
+def last_change_per_file(changes: DataFrame, state: Sequence[str] = ("text",)) -> DataFrame:
     """The change that decides each file's state. A busy file is reduced before the shuffle."""
-    payload = F.struct(*CHANGE_ORDER, "is_deleted", "text")
+    payload = F.struct(*CHANGE_ORDER, "is_deleted", *state)
     last = F.max_by(payload, F.struct(*CHANGE_ORDER)).alias("last")
     return changes.groupBy("file_id").agg(last).select("file_id", "last.*")
 
 
+def apply_changes(corpus: DataFrame, changes: DataFrame) -> DataFrame:
+    """The corpus after the whole feed, whose writes must have all the corpus's columns."""
+    last = last_change_per_file(changes, [name for name in corpus.columns if name != "file_id"])
+    untouched = corpus.join(last, "file_id", "left_anti")
+    return untouched.unionByName(last.where(~F.col("is_deleted")).select(corpus.columns))
+
+
 def revision_similarity(changes: DataFrame, corpus: DataFrame) -> DataFrame:
     """``(change_id, file_id, cosine)`` between each write and the version that it replaced.
 

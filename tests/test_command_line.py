@@ -84,14 +84,97 @@ def test_damaged_lines_are_set_aside_unless_the_job_is_strict(spark, termfit, tm
 def test_the_chain_reuses_finished_stages_and_redoes_broken_ones(spark, termfit, tmp_path):
     termfit("CHAIN @/corpus @/work --stage idf", status=1)
     termfit("CHAIN @/corpus @/work --stage tf")
-    _write(tmp_path, {"corpus/d1": "rewritten", "work/idf/attempt-crashed/part-0.parquet": "cut"})
-    _write(tmp_path, {"pairs": f"{tmp_path}/corpus/d1,{tmp_path}/corpus/d2"})
+    _write(tmp_path, {"pairs": "d1,d2", "work/idf/attempt-crashed/part-0.parquet": "cut"})
     termfit("CHAIN @/corpus @/work -k 1")
     termfit("CHAIN @/corpus @/work --stage sim --pairs @/pairs")
 
     top, sim = (spark.read.parquet(f"{tmp_path}/work/{stage}/*") for stage in ("top", "sim"))
     assert_rows(top.select("term"), zip(["mango", "cherry", "durian"]))
-    assert_rows(sim.select("cosine"), [(COSINE_OF_FIRST_TWO,)])
+    assert_rows(sim, [("d1", "d2", COSINE_OF_FIRST_TWO)])
+    assert len(list(tmp_path.glob("work/tf/*"))) == 1
+
+    termfit("CHAIN @/corpus @/work -k 1")
+    termfit("CHAIN @/corpus @/work -k 5", status=1)
+    _write(tmp_path, {"pairs": "d1,d3"})
+    termfit("CHAIN @/corpus @/work --stage sim --pairs @/pairs", status=1)
+    _write(tmp_path, {"corpus/d1": "rewritten"})
+    termfit("CHAIN @/corpus @/work -k 1", status=1)
+
+
+@pytest.mark.parametrize(
+    ("command", "first", "second"),
+    [
+        ("TOP @/in @/out", "('a', 1)\n('b', 2)", "('c', 3)"),
+        ("SIM @/in @/out --other @/in", "('a', 0)", "('a', 1)"),
+        ("RIDGE --traindata @/in --beta @/out", "1,1,5", "1,0"),
+    ],
+)
+def test_result_files_are_replaced_only_on_request(termfit, tmp_path, command, first, second):
+    _write(tmp_path, {"in": first})
+    termfit(command)
+    _write(tmp_path, {"in": second})
+    termfit(command, status=1)
+    termfit(f"{command} --overwrite")
+    termfit(f"{command.replace('@/out', '@/corpus')} --overwrite", status=1)
+    assert (tmp_path / "out").read_text() in ("(u'c', 3)\n", "1.0", "0.0\n")
+
+
+@pytest.mark.parametrize(
+    ("command", "line"),
+    [("TOP @/in @/out", "('a', 1)\n"), ("RIDGE --traindata @/in --beta @/out", "1,2\n")],
+)
+def test_one_pass_jobs_store_no_copy_of_their_input(termfit, tmp_path, monkeypatch, command, line):
+    monkeypatch.delattr("termfit.sources.rejects.measure")
+    _write(tmp_path, {"in": line * 100 + "junk"})
+    termfit(f"{command} --strict --rejects @/strict", status=1)
+    assert not (tmp_path / "out").exists()
+    termfit(command)
+    assert list(tmp_path.glob("_out.rejected/*/part-*"))
+
+
+@pytest.mark.parametrize("mode", ["TOP --per-file", "MERGE", "TFIDF --idfvalues @/in"])
+def test_an_input_of_nothing_but_damage_is_set_aside(termfit, tmp_path, mode):
+    _write(tmp_path, {"in": "junk"})
+    termfit(f"{mode} @/in @/out")
+    assert list(tmp_path.glob("_out.rejected/*/part-*"))
+
+
+def test_jobs_read_imported_tables(spark, termfit, tmp_path, capsys):
+    files = {"tf/x": "('a', 3)\n('b', 2)", "idf": "('a', 1.0)\n('b', 2.0)", "csv": "1,2\n2,4\n"}
+    _write(tmp_path, files)
+    termfit("KEYWORDS @/tf @/typed --idfvalues @/idf -k 1")
+    termfit("TFIDF @/typed/tf @/again --idfvalues @/idf --parquet")
+    termfit("SIM @/again @/cosine --other @/typed/tfidf")
+    assert_rows(read_scores(spark, f"{tmp_path}/typed/top"), [("x", "b", 4.0)])
+    assert float((tmp_path / "cosine").read_text()) == pytest.approx(1)
+
+    termfit("IMPORT-EXAMPLES @/csv @/table")
+    termfit("RIDGE --traindata @/table --testdata @/csv --beta @/beta --eps 1e-9")
+    assert float(_printed_values(capsys)["mse"]) == pytest.approx(0)
+
+
+def test_a_candidate_replaces_only_the_files_that_it_beats(termfit, tmp_path):
+    models = {"models/worse": "0", "models/better": "3", "models/wider": "0,0"}
+    _write(tmp_path, {"train": "1,2\n", "test": "1,3\n", **models})
+    termfit("RIDGE --traindata @/train --testdata @/test --beta @/models --promote --eps 1e-9")
+    after = [ast.literal_eval((tmp_path / name).read_text()) for name in models]
+    assert after == [pytest.approx(2), 3, (0, 0)]
+
+
+def test_a_refresh_keeps_the_paths_and_forgets_a_vanished_folder(spark, termfit, tmp_path):
+    _write(tmp_path, {"old/a/1": "x y", "old/gone/2": "z", "new/a/1": "x", "new/b/3": ""})
+    termfit("REPORTS @/old @/reports")
+    paths = set(tmp_path.glob("reports/**/*"))
+    termfit("REPORTS @/new @/reports", status=1)
+    termfit("REPORTS @/new @/reports --overwrite")
+
+    assert set(tmp_path.glob("reports/**/*")) == paths
+    lists, cosines = (
+        sorted(line for file in tmp_path.glob(pattern) for line in file.read_text().splitlines())
+        for pattern in ("reports/current/lists.*/part-*", "reports/current/cosines.*/part-*")
+    )
+    assert lists == [f"a\t(u'x', {log(2)})"]
+    assert [line[:8] for line in cosines] == ["a\t0.7071", "b\tNaN"]
 
 
 def test_unknown_modes_are_refused(spark, frame, tmp_path):
