@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termfit.operators import loss, predictions, validation
 from termfit.operators.condense import condense
 from termfit.plans.checkpoints import work_folder
+from termfit.plans.ordering import consecutive_slices
 from termfit.queries.shared_sql import EXAMPLE_LINES_SQL, EXAMPLES_SQL, SAVES_SQL
 from termfit.sources import tables
 from termfit.sources.coefficients import one_row_per_feature, valid_models
@@ -52,10 +53,11 @@ FROM (SELECT * FROM saves QUALIFY model_id = max(model_id) OVER (PARTITION BY be
 
 
 def stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all sound saves to a model store, export its models, and return what it holds."""
+    """Apply the sound saves to a model store in three batches, export it and return its models."""
     folder = work_folder(spark, "model-store")
     store = ModelStore(spark, f"{folder}/store")
-    store.upsert(valid_models(tables.saves(spark, data_dir)))
+    for saves in consecutive_slices(tables.saves(spark, data_dir), "model_id", n_slices=3):
+        store.upsert(valid_models(saves))
     store.export(f"{folder}/files")
     return one_row_per_feature(store.read()).select("beta_path", "feature_idx", "model_id", "value")
 

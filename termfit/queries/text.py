@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termfit.jobs.chain import CorpusChain
-from termfit.operators import sketches, terms, validation
+from termfit.jobs.reports import GroupReports
+from termfit.operators import changes, sketches, terms, validation
 from termfit.operators import tfidf as weighting
 from termfit.plans.checkpoints import checkpoint, work_folder
 from termfit.queries.shared_sql import (
@@ -219,6 +220,16 @@ def current_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.counts()
 
 
+def refreshed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each folder's keywords, refresh them after the change feed, and show what moved."""
+    before, feed = tables.corpus(spark, data_dir), tables.changes(spark, data_dir)
+    after = changes.apply_changes(before, feed.fillna({"folder": ""}))
+    reports = GroupReports(spark, work_folder(spark, "reports"))
+    reports.run(before, "folder")
+    reports.run(checkpoint(after), "folder", overwrite=True)
+    return reports.movements().withColumnRenamed("score_path", "folder")
+
+
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that make up a thousandth of the corpus or more, from a bounded sketch."""
     return sketches.frequent_terms(tables.corpus(spark, data_dir), share=0.001)

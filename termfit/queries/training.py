@@ -125,6 +125,12 @@ def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.select("lam", "updates", "train_mse", "test_mse", "is_best")
 
 
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the model needs: the test error after retraining without each one."""
+    examples = tables.examples(spark, data_dir).where(tables.in_split("train", "test"))
+    return many.feature_ablation(examples, EXAMPLE_WIDTH, tables.in_split("test"))
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of several penalties on unseen rows, by five-fold cross-validation."""
     examples = tables.examples(spark, data_dir)

@@ -20,6 +20,7 @@ from termfit.functions.numbers import comparable, is_finite, square
 from termfit.functions.vectors import dot, dot_with
 from termfit.operators.condense import ROW_COUNT, condense
 from termfit.plans.checkpoints import checkpoint, measure
+from termfit.plans.ordering import top_k
 from termfit.training.descent import DEFAULTS, Settings
 from termfit.training.ridge import TrainingSet, training_set
 from termfit.training.summary import Summary
@@ -91,6 +92,34 @@ def lambda_sweep(
     return fits.rows.drop("trial").withColumn("is_best", F.col("lam") == fits.totals["best"])
 
 
+def feature_ablation(
+    examples: DataFrame, width: int, is_test: Column, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rank features by the test error of a fit without them, the most needed first.
+
+    One pass condenses both splits. Leaving a feature out of the examples is the same as leaving its
+    column out of those few rows, so all the fits run side by side without another pass.
+
+    Returns ``(feature_idx, test_mse, full_mse, rank)``; ``full_mse`` is that with all features.
+    """
+    rows = condense(examples.withColumn("is_test", is_test), width, ["is_test"])
+    train, test = _summaries(rows.toArrow(), width)
+    if not (train.n_rows and test.n_rows):
+        raise EmptyInputError("an ablation needs usable training examples and usable test examples")
+
+    @F.arrow_udf("double")
+    def error_without(features: pa.Array) -> pa.Array:
+        fits = ((j, train.without(j).fit(settings)) for j in features.to_pylist())
+        return pa.array([test.without(j).mse(fit.coefficients) for j, fit in fits])
+
+    errors = examples.sparkSession.range(width).select(
+        F.col("id").cast("int").alias("feature_idx"),
+        error_without("id").alias("test_mse"),
+        F.lit(test.mse(train.fit(settings).coefficients)).alias("full_mse"),
+    )
+    return top_k(errors, [comparable("test_mse").desc(), "feature_idx"], width)
+
+
 def cross_validate(
     examples: DataFrame,
     width: int,
@@ -149,7 +178,8 @@ def fit_runs(data: TrainingSet, runs: DataFrame) -> DataFrame:
             yield from _table([fit(**run) for run in batch.to_pylist()], schema).to_batches()
 
     if isinstance(data, Summary):
-        return runs.mapInArrow(fit_batches, _RUN_FIT)
+        n_tasks = runs.sparkSession.sparkContext.defaultParallelism
+        return runs.repartition(n_tasks, "run_id").mapInArrow(fit_batches, _RUN_FIT)
     # A wide fit is a series of Spark jobs itself, so those runs take turns.
     fits = [fit(**run.asDict()) for run in runs.toLocalIterator()]
     return runs.sparkSession.createDataFrame(_table(fits, schema))
@@ -162,9 +192,7 @@ def _fit_holdouts(
     all_settings = [replace(settings, lam=float(lam)) for lam in lams]
 
     def fit(trial_rows: pa.Table) -> list[tuple]:
-        is_test = trial_rows["is_test"]
-        train = Summary.of_condensed(trial_rows.filter(pc.invert(is_test)), width)
-        test = Summary.of_condensed(trial_rows.filter(is_test), width)
+        train, test = _summaries(trial_rows, width)
         if not (train.n_rows and test.n_rows):
             return []
         results = []
@@ -177,6 +205,12 @@ def _fit_holdouts(
     return _per_group(rows, [trial], fit, _HOLDOUT_FIT)
 
 
+def _summaries(rows: pa.Table, width: int) -> list[Summary]:
+    """The summaries of the condensed training rows and of the ``is_test`` rows."""
+    sides = pc.invert(rows["is_test"]), rows["is_test"]
+    return [Summary.of_condensed(rows.filter(side), width) for side in sides]
+
+
 def _per_group(rows: DataFrame, by: Sequence[str], function, result_columns: str) -> DataFrame:
     """Apply a function from a group's condensed rows to result tuples, and prefix the keys."""
     schema = StructType([*rows.select(*by).schema, *StructType.fromDDL(result_columns)])

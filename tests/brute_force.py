@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,6 +92,17 @@ def examples(data_dir: str, split: str | None = None) -> list[dict]:
     return [row for row in rows if split in (None, row["data_split"])]
 
 
+def models(data_dir: str, width: int) -> dict[int, np.ndarray]:
+    """The saved coefficients of this width, by rising model id."""
+    found = {}
+    for save in sorted(table(data_dir, "beta_files"), key=lambda save: save["model_id"]):
+        with suppress(ValueError):
+            beta = np.array([float(field) for field in (save["beta_text"] or "").split(",")])
+            if len(beta) == width and np.isfinite(beta).all():
+                found[save["model_id"]] = beta
+    return found
+
+
 @dataclass
 class Problem:
     """A ridge problem held as one matrix."""

@@ -68,6 +68,19 @@ def test_minibatch_is_near_optimal(spark, data_dir):
     assert_rows(result, per_feature(beta, problem.objective(beta), len(problem.y)))
 
 
+def test_feature_ablation(spark, data_dir):
+    train, test = (Problem.of(examples(data_dir, split)) for split in ("train", "test"))
+
+    def error(omitted: list[int]) -> float:
+        beta, _ = Problem(np.delete(train.x, omitted, 1), train.y).descend()
+        return Problem(np.delete(test.x, omitted, 1), test.y).mse(beta)
+
+    errors, full = {j: error([j]) for j in range(50)}, error([])
+    order = sorted(errors, key=lambda j: -round(errors[j], 6))
+    expected = [(j, errors[j], full, rank) for rank, j in enumerate(order, 1)]
+    assert_rows(training.feature_ablation(spark, data_dir), expected)
+
+
 def test_ridge_by_site(spark, data_dir):
     expected = []
     for site, rows in grouped(examples(data_dir, "train"), _site).items():
