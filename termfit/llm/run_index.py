@@ -1,8 +1,9 @@
 """A run-length index of one shard's text, after Gagie, Navarro and Prezza (2020).
 
 In repetitive text the Burrows-Wheeler transform has few runs. The index keeps those runs, and the
-suffix array at their two ends only. That is enough to tell, for every position, which suffix sorts
-just before its own and how far the two match.
+suffix array at their two ends only. That is enough to stream the text's matching statistics against
+itself, in the manner of Boucher et al. (2021): for every position, which suffix sorts just before
+its own and how far the two match.
 """
 
 from dataclasses import dataclass
@@ -41,19 +42,19 @@ class RunLengthIndex:
         return cls(transform[firsts], lengths, suffixes[firsts], suffixes[firsts + lengths - 1])
 
     def matching_statistics(self, text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each position in text order, a source and how many bytes match it, up to ``limit``.
+        """For each position, a source and how many bytes match it, up to ``limit``.
 
-        The source is the suffix that sorts just before. At the first row of a run that is the
-        sample which ends the previous run. Elsewhere both suffixes follow the same byte, so the
-        match of the position before goes on, one byte shorter. Bytes are thus compared once per
-        run, not once per position.
+        The source is the suffix that sorts just before. Read from right to left, a match grows by
+        one byte for as long as both suffixes lie in one run. At the first row of a run it starts
+        anew, from the sample that ends the previous run of the same symbol. Bytes are thus
+        compared once per run, and all the stretches between such restarts are filled in at once.
         """
-        # The first run is that of the empty suffix, which has no source.
-        in_text_order = np.argsort(self.first_suffixes[1:])
-        starts = self.first_suffixes[1:][in_text_order]
-        shifts = self.last_suffixes[:-1][in_text_order] - starts
-        sizes = np.diff(starts, append=len(text))
-        lasts = starts + sizes - 1
+        by_symbol = np.argsort(self.symbols, kind="stable")
+        restarts = self.first_suffixes[by_symbol[1:]] - 1
+        sources = (self.last_suffixes[by_symbol[:-1]] - 1) % self.lengths.sum()
+        in_text_order = np.argsort(restarts)
+        lasts, shifts = restarts[in_text_order], (sources - restarts)[in_text_order]
+        sizes = np.diff(lasts, prepend=-1)
         match_ends = lasts + _common_prefixes(text, lasts, lasts + shifts, limit)
         positions = np.arange(len(text))
         lengths = np.minimum(np.repeat(match_ends, sizes) - positions, limit)
