@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from termfit.llm.html_page import Page
 from termfit.llm.stages import store
@@ -17,14 +18,22 @@ from termfit.plans.ordering import top_k
 
 _HOST = r"^(?:[a-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
+_FOUND = {"path": pa.string(), "digest": pa.binary()}
+_BALLOT = pa.struct(_FOUND | {"boxes": pa.list_(pa.struct(_FOUND))})
+
+_MIN_BOX_ARTICLES = 4
+_MAX_STOCK_BOXES = 32
+
 
 def winning_paths(
     pages: DataFrame, max_paths: int = 4, min_votes: int = 2, min_share: float = 0.2
 ) -> DataFrame:
-    """``(host, winners)``, where each winner has a generalised ``path`` and its ``votes``.
+    """``(host, winners, stock_boxes)``. Each winner has a generalised ``path`` and its ``votes``.
 
     Pages with the same main text have one vote between them, so neither copies nor a notice that
     stands on every page can carry a path. Pages without a host or without text do not vote.
+    ``stock_boxes`` are the paths of small containers within the articles whose texts mostly recur
+    in different articles, as adverts and disclaimers do.
 
     Args:
         pages: Rows with ``url`` and ``html``.
@@ -33,20 +42,13 @@ def winning_paths(
         min_share: The least share of its host's votes that it needs.
     """
 
-    @F.arrow_udf("struct<path: string, digest: binary>")
-    def ballot(htmls: pa.Array) -> pa.Array:
-        paths, digests = [], []
-        for html in htmls:
-            page = Page(html.as_py() or "")
-            paths.append(_choose(page, []))
-            text = page.text(paths[-1])
-            digests.append(xxhash.xxh3_64_digest(text.encode()) if text else None)
-        fields = [pa.array(paths, pa.string()), pa.array(digests, pa.binary())]
-        return pa.StructArray.from_arrays(fields, ["path", "digest"])
-
-    ballots = pages.select(_host(), ballot(F.make_valid_utf8("html")).alias("ballot"))
-    votes = ballots.groupBy("host", "ballot.path").agg(F.count_distinct("ballot.digest"))
-    votes = store(votes.toDF("host", "path", "votes").where("host <> ''")).rows
+    @F.arrow_udf(from_arrow_type(_BALLOT))
+    def cast_ballots(htmls: pa.Array) -> pa.Array:
+        return pa.array([_ballot(Page(html.as_py() or "")) for html in htmls], _BALLOT)
+
+    ballots = pages.select(_host(), cast_ballots(F.make_valid_utf8("html")).alias("ballot"))
+    ballots = store(ballots.where("host <> ''").select("host", "ballot.*")).rows
+    votes = ballots.groupBy("host", "path").agg(F.count_distinct("digest").alias("votes"))
     turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
     return (
         top_k(votes, [F.desc("votes"), "path"], max_paths, by=["host"])
@@ -54,6 +56,7 @@ def winning_paths(
         .where((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("turnout")))
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(F.struct("path", "votes"))).alias("winners"))
+        .join(_stock_boxes(ballots), "host", "left")
     )
 
 
@@ -74,23 +77,45 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     """
 
     @F.arrow_udf("struct<text: string, path: string>")
-    def extract(htmls: pa.Array, host_winners: pa.Array) -> pa.Array:
+    def extract(htmls: pa.Array, host_winners: pa.Array, stock_boxes: pa.Array) -> pa.Array:
         texts, paths = [], []
-        for html, candidates in zip(htmls, host_winners.to_pylist()):
+        for html, won, boxes in zip(htmls, host_winners.to_pylist(), stock_boxes.to_pylist()):
             page = Page(html.as_py() or "")
-            paths.append(_choose(page, candidates or []))
-            texts.append(page.text(paths[-1]))
+            paths.append(_choose(page, won or []))
+            texts.append(page.text(paths[-1], without=boxes or []))
         return pa.StructArray.from_arrays([pa.array(texts), pa.array(paths)], ["text", "path"])
 
     hosted = pages.select("page_id", "url", "html", _host())
     winners = store(winning_paths(pages) if winners is None else winners)
     return (
         balanced_join(hosted, winners, "host", keep_unmatched=True)
-        .withColumn("main", extract(F.make_valid_utf8("html"), "winners"))
+        .withColumn("main", extract(F.make_valid_utf8("html"), "winners", "stock_boxes"))
         .select("page_id", "url", "main.*")
     )
 
 
+def _ballot(page: Page) -> tuple:
+    def digest(text: str) -> bytes | None:
+        return xxhash.xxh3_64_digest(text.encode()) if text else None
+
+    path = _choose(page, [])
+    boxes = [(box, digest(text)) for box, text in page.box_texts(path).items()]
+    return path, digest(page.text(path)), boxes
+
+
+def _stock_boxes(ballots: DataFrame) -> DataFrame:
+    boxes = (
+        ballots.select("host", F.col("digest").alias("article"), F.inline("boxes"))
+        .groupBy("host", "path", "digest")
+        .agg(F.count_distinct("article").alias("n"))
+        .groupBy("host", "path")
+        .agg(F.sum("n").alias("n_articles"), F.expr("2 * count_if(n > 1) >= count(*) AS recurs"))
+        .where(F.col("recurs") & (F.col("n_articles") >= _MIN_BOX_ARTICLES))
+    )
+    commonest = top_k(boxes, [F.desc("n_articles"), "path"], _MAX_STOCK_BOXES, by=["host"])
+    return commonest.groupBy("host").agg(F.collect_set("path").alias("stock_boxes"))
+
+
 def _choose(page: Page, winners: list[dict]) -> str:
     votes = {won["path"]: won["votes"] for won in winners if won["path"] in page.containers}
     votes = votes or dict.fromkeys(page.containers, 1)

@@ -5,7 +5,8 @@ nesting may be of any depth.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from html import unescape
 from itertools import filterfalse
@@ -95,18 +96,39 @@ class Page:
                 if element.score > self.containers.setdefault(element.path, element).score:
                     self.containers[element.path] = element
 
-    def text(self, path: str) -> str:
-        """The text of the container at a path, and of its siblings if they share a named one."""
-        best = self.containers[path]
-        is_named, inside = "." in path.rpartition(">")[2], set()
-        for element in self._elements:
-            is_twin = is_named and element.parent is best.parent and element.path == path
-            is_within = element is best or is_twin or element.parent in inside
-            if is_within and not element.is_furniture:
-                inside.add(element)
+    def text(self, path: str, without: Collection[str] = ()) -> str:
+        """The text of the container at a path, and of its siblings if they share a named one.
+
+        The boxes in it whose paths are listed in ``without`` are left out.
+        """
+        boxes = self._boxes(path)
+        inside = {element for element, box in boxes.items() if box not in without}
         texts = (text for element, text in self._texts if element is None or element in inside)
         return " ".join("".join(texts).split())
 
+    def box_texts(self, path: str) -> dict[str, str]:
+        """The raw text of the boxes at each path: the small containers within the given one."""
+        boxes, texts = self._boxes(path), defaultdict(list)
+        for element, text in self._texts:
+            if box := boxes.get(element):
+                texts[box].append(text)
+        return {box: "".join(parts) for box, parts in texts.items()}
+
+    def _boxes(self, path: str) -> dict[Element, str | None]:
+        """The elements within a container, each with the path of the box that it lies in."""
+        best, boxes = self.containers[path], {}
+        is_named = "." in path.rpartition(">")[2]
+        for element in self._elements:
+            if element.is_furniture:
+                continue
+            is_twin = is_named and element.parent is best.parent and element.path == path
+            if element is best or is_twin:
+                boxes[element] = None
+            elif element.parent in boxes:
+                is_box = element.is_container and 3 * element.prose_chars < best.prose_chars
+                boxes[element] = boxes[element.parent] or (element.path if is_box else None)
+        return boxes
+
     def _read(self, html: str) -> None:
         stack, open_tags = self._elements[:], Counter()
 

@@ -75,6 +75,14 @@ def test_a_host_outvotes_a_misleading_page_and_its_copies(frame, any_join):
     assert [row.text for row in found] == [*articles, f"Title {A} {B}", B]
 
 
+def test_a_box_that_recurs_in_a_hosts_articles_goes_and_one_of_their_own_stays(frame):
+    articles = [(PROSE(50), PROSE(5)) for _ in range(6)]
+    page = '<article><p>{}<div class="north">offer {}</div><div class="south">{}</div></article>'
+    rows = [(n, "//site.test", page.format(a, n % 2, b)) for n, (a, b) in enumerate(articles)]
+    found = sorted(extract_main_text(frame(SCHEMAS["pages"], rows)).collect())
+    assert [row.text for row in found] == list(map(" ".join, articles))
+
+
 def test_odd_rows_and_no_rows(frame):
     long = PROSE(200_000)
     rows = [(None, None, None), (1, "", ""), (2, "?", "plain"), (2, "?", "plain"), (3, "//a", long)]
