@@ -30,7 +30,8 @@ class Corpus:
         """Every input row with its key's row of ``results``, or null, as the struct ``output``."""
         result = F.struct(*(name for name in results.columns if name != "key"))
         joined = self.rows.join(results.select("key", result.alias("result")), "key", "left")
-        kept = (F.col(f"c{i}").alias(name) for i, name in enumerate(self.names) if name != output)
+        others = ((i, name) for i, name in enumerate(self.names) if name.lower() != output.lower())
+        kept = (F.col(f"c{i}").alias(name) for i, name in others)
         return joined.select(*kept, F.col("result").alias(output))
 
     def without(self, keys: DataFrame) -> DataFrame:
