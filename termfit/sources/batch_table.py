@@ -21,6 +21,9 @@ _SNAPSHOT = "snapshot"
 _GROWTH_PER_SNAPSHOT = 0.1
 _MAX_BATCHES = 1000
 
+# A look-up whose keys lie in more files than this reads all files.
+_MAX_PICKED_FILES = 10_000
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -64,7 +67,8 @@ class BatchTable:
             if Listing(rows).n_files > wanted.n_rows:
                 # Reading the key column alone finds the few files that are worth reading in full.
                 hits = matching(rows.select(key, "_metadata.file_path")).drop(key).distinct()
-                rows = self._scan([unquote(uri) for (uri,) in hits.collect()])
+                files = [unquote(uri) for (uri,) in hits.take(_MAX_PICKED_FILES + 1)]
+                rows = self._scan(files) if len(files) <= _MAX_PICKED_FILES else rows
             return matching(rows)
 
         return self._merged(scan, before)
