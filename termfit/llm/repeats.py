@@ -206,4 +206,5 @@ def _cut_out(data: Column, spans: Column) -> Column:
             results.append(pa.array([cut(text or b"", runs or []) for text, runs in pairs], result))
         return pa.concat_arrays(results)
 
-    return cut_out(data, spans)
+    # Otherwise a filter on the result would be pushed below it, and run the function a second time.
+    return cut_out.asNondeterministic()(data, spans)
