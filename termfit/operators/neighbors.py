@@ -14,6 +14,7 @@ See Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007), an
 Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds" (2014).
 """
 
+import itertools
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,7 +121,7 @@ class _Families:
 
 
 def _crowd(families: _Families, k: int) -> Measured:
-    """``(id, typical)`` of the heads that are, on average, close to many with the same signature.
+    """``(id, typical)`` of the heads that are, on average, fairly close to many of a signature.
 
     A head's signature is the rarest term that its lead shares with very many others. ``typical`` is
     its mean cosine to the other heads of that signature, which one sum of their vectors gives.
@@ -143,7 +144,7 @@ def _crowd(families: _Families, k: int) -> Measured:
     sums = entries.groupBy("signature", "term").agg(F.expr("sum(weight) sum"), F.expr("count(*) n"))
     typical = F.expr("try_divide(sum(weight * (sum - weight)), max(n) - 1) AS typical")
     means = balanced_join(entries, sums, ["signature", "term"]).groupBy("id").agg(typical)
-    return measure(means.where(F.col("typical") >= families.floor))
+    return measure(means.where(F.col("typical") >= families.floor / 2))
 
 
 def _search_crowd(families: _Families, leads: DataFrame, k: int) -> DataFrame:
@@ -151,36 +152,37 @@ def _search_crowd(families: _Families, leads: DataFrame, k: int) -> DataFrame:
 
     Each stage goes further down the holders of a member's lead terms, the most typical first. Two
     vectors whose first shared term is t have at most the product of their lengths from t on as
-    their cosine, so only pairs for which that beats the member's k-th best so far are verified.
+    their cosine, so only pairs for which that beats the member's k-th best so far are verified,
+    and a term is given up once none of its unread holders can.
     """
-    leads = leads.select("term", "id", "typical", F.hypot("weight", "rest").alias("length"))
-    searches = leads.select("term", F.col("id").alias("a"), F.col("length").alias("own_length"))
-    open_searches = searches.withColumn("bar", F.lit(families.floor))
-    best, n_read, reach = None, 0, 2 * k
-    while True:
-        wanted = leads.join(open_searches.select("term").distinct(), "term", "semi")
-        holders = top_k(wanted, [F.desc("typical"), "id"], reach, by=["term"])
-        holders = measure(holders.where(F.col("rank") > n_read).select("term", "id", "length"))
-        if best is not None and not holders.n_rows:
-            return best.select("a", "b", "cosine")
-        met = balanced_join(open_searches, holders, "term")
+    unread = leads.select("term", "id", "typical", F.hypot("weight", "rest").alias("length"))
+    searches = unread.select("term", F.col("id").alias("a"), F.col("length").alias("own_length"))
+    searches, best, n_holders = searches.withColumn("bar", F.lit(families.floor)), None, 2 * k
+    for stage in itertools.count():
+        holders = measure(top_k(unread, [F.desc("typical"), "id"], n_holders, by=["term"]))
+        met = balanced_join(searches, holders.select("term", "id", "length"), "term")
         pairs = met.where("a != id AND own_length * length >= bar").select("a", F.expr("id AS b"))
-        found = families.verified(checkpoint(pairs.distinct())).withColumn("is_new", F.lit(True))
-        if best is not None:
-            found = found.unionByName(best.drop("rank").withColumn("is_new", F.lit(False)))
-        found = found.groupBy("a", "b").agg(*(F.min(c).alias(c) for c in ("cosine", "is_new")))
+        found = families.verified(checkpoint(pairs.distinct())).withColumn("stage", F.lit(stage))
+        found = found.unionByName(best.drop("rank")) if stage else found
+        found = found.groupBy("a", "b").agg(*(F.min(c).alias(c) for c in ("cosine", "stage")))
         best = checkpoint(top_k(found, [comparable("cosine").desc(), "b"], k, by=["a"]))
 
+        unread = checkpoint(unread.join(holders.for_join, ["term", "id"], "anti"))
+        longest = unread.groupBy("term").agg(F.max("length").alias("longest"))
         full_lists = best.groupBy("a").agg(
             F.max(F.when(F.col("rank") == k, F.col("cosine") - COMPARISON_STEP)).alias("bar"),
-            F.count_if("is_new").alias("n_new"),
+            F.count_if(F.col("stage") == stage).alias("n_new"),
         )
-        open_searches = checkpoint(
-            searches.join(full_lists.dropna(), "a", "left")
+        unfinished = measure(
+            balanced_join(searches.drop("bar"), longest, "term")
+            .join(full_lists.dropna(), "a", "left")
             .fillna({"bar": families.floor, "n_new": k})
-            .where((F.col("n_new") > _SETTLED_SHARE * k) & F.expr("own_length >= bar"))
+            .where((F.col("n_new") > _SETTLED_SHARE * k) & F.expr("own_length * longest >= bar"))
+            .select(searches.columns)
         )
-        n_read, reach = reach, reach * _STAGE_GROWTH
+        if not unfinished.n_rows:
+            return best.select("a", "b", "cosine")
+        searches, n_holders = unfinished.rows, 2 * k * (_STAGE_GROWTH - 1) * _STAGE_GROWTH**stage
 
 
 def _shareable_vectors(documents: DataFrame, key: str, threshold: float) -> DataFrame:
