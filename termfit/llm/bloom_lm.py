@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termfit.errors import InvalidSettingsError
@@ -22,6 +22,7 @@ from termfit.llm.identity import identify
 from termfit.llm.ragged import Ragged, begins_run, chunk_slices, chunks, running_total
 from termfit.llm.stages import store, text_bytes
 from termfit.plans.checkpoints import Measured
+from termfit.plans.joins import balanced_join
 
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 
@@ -30,6 +31,7 @@ _ADDED_COUNT = 0.1
 _CHUNK_BYTES = 2**20
 _SHARD_TEXT_BYTES = 2**22
 _COMBINED_GRAMS = 2**22
+_REQUESTS_PER_COPY = 2**20
 
 _COUNT = np.dtype([("hash", "<u8"), ("count", "<u4")])
 _ANSWER = np.dtype([("level", "u1"), ("count", "<i8")])
@@ -140,6 +142,7 @@ class BloomLanguageModel:
             return pa.table({"block": sender, "shard": shards, "data": asked})
 
         def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+            requests = requests.drop_columns("copy")
             if not len(requests):
                 return requests
             bits, words, counts = (_values(shard[n], np.uint64) for n in shard.column_names[1:4])
@@ -156,8 +159,9 @@ class BloomLanguageModel:
             return pa.table({"key": block["key"], **scores})
 
         messages = "block long, shard long, data binary"
-        requests = blocks.groupBy("block").applyInArrow(ask, messages).groupBy("shard")
-        replies = requests.cogroup(self.shards.rows.groupBy("shard")).applyInArrow(answer, messages)
+        requests = store(blocks.groupBy("block").applyInArrow(ask, messages)).rows
+        requests, shards = _copy_busy_shards(requests, self.shards.rows)
+        replies = requests.cogroup(shards).applyInArrow(answer, messages)
         paired = blocks.groupBy("block").cogroup(replies.groupBy("block"))
         return paired.applyInArrow(finish, f"key long, {SCORES}")
 
@@ -205,15 +209,20 @@ def _grams(texts: pa.Array, order: int) -> tuple[Ragged, np.ndarray]:
     return tokens, grams
 
 
-def _build_shard(blocks: pa.Table) -> pa.Table:
-    entries = from_blocks(blocks, _COUNT).values
-    entries = entries.take(np.argsort(entries["hash"], kind="stable"))
-    firsts = np.flatnonzero(begins_run(entries["hash"]))
-    hashes, counts = entries["hash"][firsts], np.add.reduceat(entries["count"], firsts, dtype=int)
+def _build_shard(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Counts are added up as they arrive, so memory follows the number of distinct n-grams."""
+    hashes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for entries in buffered(from_blocks(batch, _COUNT).values for batch in batches):
+        hashes, counts = np.append(hashes, entries["hash"]), np.append(counts, entries["count"])
+        order = np.argsort(hashes, kind="stable")
+        firsts = np.flatnonzero(begins_run(hashes[order]))
+        hashes, counts = hashes[order[firsts]], np.add.reduceat(counts[order], firsts)
     words = is_word(hashes)
-    return pa.table(
+    yield pa.record_batch(
         {
-            "shard": blocks["shard"][:1],
+            "shard": [key[0].as_py()],
             "bits": [build_filter(hashes, counts).tobytes()],
             "words": [hashes[words].tobytes()],
             "word_counts": [counts[words].tobytes()],
@@ -223,5 +232,19 @@ def _build_shard(blocks: pa.Table) -> pa.Table:
     )
 
 
+def _copy_busy_shards(requests: DataFrame, shards: DataFrame) -> tuple[GroupedData, GroupedData]:
+    """Group both by shard. One with a frequent word hears from every block, and so gets copies."""
+    n_copies = F.ceil(F.count("*") / _REQUESTS_PER_COPY).alias("n_copies")
+    busy = store(requests.groupBy("shard").agg(n_copies).where("n_copies > 1"))
+    n_copies = F.coalesce("n_copies", F.lit(1))
+    copies = F.pmod("block", n_copies), F.explode(F.sequence(F.lit(0), n_copies - 1))
+    return tuple(
+        balanced_join(rows, busy, "shard", keep_unmatched=True)
+        .select(*rows.columns, copy.alias("copy"))
+        .groupBy("shard", "copy")
+        for rows, copy in zip((requests, shards), copies)
+    )
+
+
 def _values(binaries: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
     return Ragged.of_texts(binaries).values.view(kind)

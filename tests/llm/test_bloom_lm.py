@@ -65,6 +65,7 @@ def test_counts_are_never_too_low_and_seldom_too_high():
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_broadcast_and_sharded_scores_follow_the_quantised_counts(documents, order, monkeypatch):
     monkeypatch.setattr("termfit.llm.bloom_lm._SHARD_TEXT_BYTES", 4000)
+    monkeypatch.setattr("termfit.llm.bloom_lm._REQUESTS_PER_COPY", 6 * order)
     language = Language()
     texts = [language.text(n) for n in range(120)]
     docs = documents(texts)
