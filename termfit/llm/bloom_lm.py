@@ -28,9 +28,8 @@ SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 _ADDED_COUNT = 0.1
 
-_CHUNK_BYTES = 2**20
+_CHUNK_BYTES = 2**18
 _SHARD_TEXT_BYTES = 2**22
-_COMBINED_GRAMS = 2**22
 _REQUESTS_PER_COPY = 2**20
 
 _COUNT = np.dtype([("hash", "<u8"), ("count", "<u4")])
@@ -126,7 +125,8 @@ class BloomLanguageModel:
         for row in self.shards.rows.toLocalIterator(prefetchPartitions=True):
             for target, data in ((bits, row.bits), (words, row.words), (counts, row.word_counts)):
                 target[row.shard][:] = np.frombuffer(data, np.uint64)
-        return 0, self.n_shards, bits.values, bits.offsets, words.values, counts.values
+        compact = counts.values.astype(np.min_scalar_type(self.smoothing.n_tokens))
+        return 0, self.n_shards, bits.values, bits.offsets, words.values, compact
 
     def _score_by_request(self, documents: DataFrame) -> DataFrame:
         smoothing, n_shards = self.smoothing, self.n_shards
@@ -190,7 +190,7 @@ def train_bloom_model(
         return grams[grams != 0]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams in buffered(map(occurrences, chunks(batches, _CHUNK_BYTES)), _COMBINED_GRAMS):
+        for grams in buffered(map(occurrences, chunks(batches, _CHUNK_BYTES))):
             hashes, counts = np.unique(grams, return_counts=True)
             yield to_blocks(records(_COUNT, hashes, counts), shard_of(hashes, n_shards))
 
