@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termfit.llm.hashing import combine
@@ -72,7 +72,7 @@ def to_blocks(entries: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards[firsts], "n_entries": sizes, "block": blocks})
 
 
-def from_blocks(blocks: pa.Table, layout: np.dtype) -> Ragged:
+def from_blocks(blocks: pa.Table | pa.RecordBatch, layout: np.dtype) -> Ragged:
     """The entries of each row of ``BLOCKS``."""
     sizes = blocks["n_entries"].to_numpy()
     entries = Ragged.of_sizes(np.empty(sizes.sum(), layout), sizes)
@@ -83,6 +83,13 @@ def from_blocks(blocks: pa.Table, layout: np.dtype) -> Ragged:
     return entries
 
 
+def by_shard(rows: DataFrame) -> GroupedData:
+    """Group by ``shard``. Dealt out in turn, a few shards per task load the tasks evenly."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.withColumn("shard", F.col("shard").cast("int"))
+    return numbered.repartitionById(n_partitions, "shard").groupBy("shard")
+
+
 def find_shared(
     rows: DataFrame, extract: Extract, layout: np.dtype, owner: Owner, n_entries: int
 ) -> DataFrame:
@@ -141,7 +148,7 @@ def find_shared(
         return pa.table(fields | {"count": counts[group], "owner": owners[group]})
 
     schema = ", ".join(f"{name} long" for name in (*layout.names[1:], "count", "owner"))
-    return rows.mapInArrow(deal, BLOCKS).groupBy("shard").applyInArrow(match, schema)
+    return by_shard(rows.mapInArrow(deal, BLOCKS)).applyInArrow(match, schema)
 
 
 def _crowded_hashes(rows: DataFrame, extract: Extract, owner: Owner) -> tuple[np.ndarray, ...]:

@@ -24,6 +24,7 @@ from termfit.llm.identity import identify
 from termfit.llm.parity_sketch import SIGNATURE, Similarity
 from termfit.llm.ragged import chunks
 from termfit.llm.stages import store
+from termfit.plans.joins import balanced_join
 
 DEFAULT_CELL_BYTES = 2**21
 
@@ -75,12 +76,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _groups(documents: DataFrame, similarity: Similarity, cell_bytes: int) -> DataFrame:
     profiles = store(_profiles(documents, similarity), n_shingles=F.sum("n_shingles"))
     same_set = ["n_shingles", "hash_sum", "hash_xor"]
-    sets = profiles.rows.where("n_shingles > 0").groupBy(*same_set).agg(F.min("key").alias("node"))
+    sets = profiles.rows.where("n_shingles > 0").groupBy(*same_set)
+    sets = sets.agg(F.min("key").alias("node"), F.count("*").alias("n_copies"))
 
     memberships = _memberships(documents, similarity, profiles.totals["n_shingles"] or 0)
     members = store(memberships.join(sets, "node", "left_semi")).rows
     populated = members.groupBy("neighborhood").count().where("count > 1")
-    members = store(members.join(populated, "neighborhood")).rows
+    members = store(balanced_join(members, populated, "neighborhood")).rows
     texts = documents.select(F.col("key").alias("node"), F.col("text").cast("binary"))
     texts = store(texts.join(members, "node", "left_semi")).rows
     weights = texts.select("node", (F.length("text") + _DOCUMENT_BYTES).alias("weight"))
@@ -90,16 +92,17 @@ def _groups(documents: DataFrame, similarity: Similarity, cell_bytes: int) -> Da
     rest = _links(_remaining_tiles(_with_roots(members, roots), cell_bytes), texts, similarity)
     roots = connected_components(roots.union(rest))
 
-    nodes = profiles.rows.join(sets, same_set, "left").withColumn("node", F.coalesce("node", "key"))
+    nodes = balanced_join(profiles.rows, sets.where("n_copies > 1"), same_set, keep_unmatched=True)
+    nodes = nodes.withColumn("node", F.coalesce("node", "key"))
     placed = store(_with_roots(nodes, roots).select("key", "doc_id", "n_shingles", "root")).rows
     order = F.struct(F.isnull("doc_id"), "doc_id", "key")
     groups = placed.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("size"))
-    return placed.join(groups, "root").select(
+    return balanced_join(placed, groups.where("size > 1"), "root", keep_unmatched=True).select(
         "key",
         "n_shingles",
-        F.col("first.doc_id").alias("component_id"),
-        F.col("size").alias("component_size"),
-        (F.col("key") == F.col("first.key")).alias("is_first"),
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("size", F.lit(1)).alias("component_size"),
+        (F.col("key") == F.coalesce("first.key", "key")).alias("is_first"),
     )
 
 
@@ -152,15 +155,17 @@ def _likely_tiles(members: DataFrame, cell_bytes: int) -> DataFrame:
     """Each node in one cell of its largest neighbourhood, and the pilots in every cell."""
     largest = F.max_by("neighborhood", F.struct("count", "neighborhood"))
     homes = members.groupBy("node", "weight").agg(largest.alias("neighborhood"))
-    sizes = homes.groupBy("neighborhood").agg(F.ceil(F.sum("weight") / cell_bytes).alias("n_cells"))
+    n_cells = F.ceil(F.sum("weight") / cell_bytes).alias("n_cells")
+    sizes = store(homes.groupBy("neighborhood").agg(n_cells))
     pilots = members.where(_choice("count") < _PILOTS)
     every_cell = F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1))
     seats = (
-        rows.join(sizes, "neighborhood").select("node", "neighborhood", cell.alias("cell"))
+        balanced_join(rows, sizes, "neighborhood").select("node", "neighborhood", cell)
         for rows, cell in ((homes, _choice("n_cells")), (pilots, every_cell))
     )
     tile = F.xxhash64("neighborhood", "cell").alias("tile")
-    return DataFrame.union(*seats).select("node", F.col("node").alias("root"), tile).distinct()
+    seated = DataFrame.union(*seats).toDF("node", "neighborhood", "cell")
+    return seated.select("node", F.col("node").alias("root"), tile).distinct()
 
 
 def _remaining_tiles(members: DataFrame, cell_bytes: int) -> DataFrame:
@@ -179,7 +184,7 @@ def _remaining_tiles(members: DataFrame, cell_bytes: int) -> DataFrame:
     n_partners = F.when(in_main, n_rest).otherwise(n_rest + F.col("n_main"))
     tile = F.xxhash64("neighborhood", F.least("cell", "partner"), F.greatest("cell", "partner"))
     return (
-        members.join(layouts.where(n_rest > 0), "neighborhood")
+        balanced_join(members, layouts.where(n_rest > 0), "neighborhood")
         .withColumn("cell", cell)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .where("partner <> cell")
