@@ -22,7 +22,7 @@ from termfit.llm.exchange import find_shared
 from termfit.llm.hashing import mix
 from termfit.llm.identity import identify
 from termfit.llm.parity_sketch import SIGNATURE, Similarity
-from termfit.llm.ragged import chunks
+from termfit.llm.ragged import Ragged, chunks
 from termfit.llm.stages import store
 from termfit.plans.joins import balanced_join
 
@@ -73,11 +73,38 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return corpus.without(groups.where("NOT is_first").select("key"))
 
 
-def _groups(documents: DataFrame, similarity: Similarity, cell_bytes: int) -> DataFrame:
+def join_similar_texts(
+    docs: DataFrame, similarity: Similarity = Similarity(), cell_bytes: int = DEFAULT_CELL_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different shingle sets, and the documents that have each set.
+
+    A family of near copies has as many links as pairs, so prefer :func:`group_near_duplicates`
+    where the groups are enough. Odd rows are treated as they are there.
+
+    Returns:
+        Links ``(set_a, set_b, jaccard)`` with ``set_a < set_b``, and one row ``(doc_id, set_id)``
+        per document. Where ids are unique, a set's id is the lowest ``doc_id`` that has it.
+    """
+
+    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, sets in (tile for batch in batches for tile in _unpack(batch, similarity)):
+            for row, partners, jaccard in similarity.links(sets, nodes):
+                ends = (pick(nodes[row], nodes[partners]) for pick in (np.minimum, np.maximum))
+                yield pa.record_batch([*ends, jaccard], ["set_a", "set_b", "jaccard"])
+
+    nodes, members, texts = _candidates(identify(docs).documents, similarity)
+    tiles = _gather(_remaining_tiles(members.withColumn("root", F.col("node")), cell_bytes), texts)
+    links = tiles.mapInArrow(pairs, "set_a long, set_b long, jaccard double").distinct()
+    return links, nodes.select("doc_id", F.col("node").alias("set_id"))
+
+
+def _candidates(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """Each document's ``node``, the nodes' neighbourhoods, and the texts of nodes that have any."""
     profiles = store(_profiles(documents, similarity), n_shingles=F.sum("n_shingles"))
     same_set = ["n_shingles", "hash_sum", "hash_xor"]
     sets = profiles.rows.where("n_shingles > 0").groupBy(*same_set)
     sets = sets.agg(F.min("key").alias("node"), F.count("*").alias("n_copies"))
+    nodes = balanced_join(profiles.rows, sets.where("n_copies > 1"), same_set, keep_unmatched=True)
 
     memberships = _memberships(documents, similarity, profiles.totals["n_shingles"] or 0)
     members = store(memberships.join(sets, "node", "left_semi")).rows
@@ -87,13 +114,16 @@ def _groups(documents: DataFrame, similarity: Similarity, cell_bytes: int) -> Da
     texts = store(texts.join(members, "node", "left_semi")).rows
     weights = texts.select("node", (F.length("text") + _DOCUMENT_BYTES).alias("weight"))
     members = store(members.join(weights, "node")).rows
+    return nodes.withColumn("node", F.coalesce("node", "key")), members, texts
 
-    roots = connected_components(_links(_likely_tiles(members, cell_bytes), texts, similarity))
-    rest = _links(_remaining_tiles(_with_roots(members, roots), cell_bytes), texts, similarity)
-    roots = connected_components(roots.union(rest))
 
-    nodes = balanced_join(profiles.rows, sets.where("n_copies > 1"), same_set, keep_unmatched=True)
-    nodes = nodes.withColumn("node", F.coalesce("node", "key"))
+def _groups(documents: DataFrame, similarity: Similarity, cell_bytes: int) -> DataFrame:
+    nodes, members, texts = _candidates(documents, similarity)
+    likely = _gather(_likely_tiles(members, cell_bytes), texts)
+    roots = connected_components(_spanning_edges(likely, similarity))
+    rest = _gather(_remaining_tiles(_with_roots(members, roots), cell_bytes), texts)
+    roots = connected_components(roots.union(_spanning_edges(rest, similarity)))
+
     placed = store(_with_roots(nodes, roots).select("key", "doc_id", "n_shingles", "root")).rows
     order = F.struct(F.isnull("doc_id"), "doc_id", "key")
     groups = placed.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("size"))
@@ -192,27 +222,31 @@ def _remaining_tiles(members: DataFrame, cell_bytes: int) -> DataFrame:
     )
 
 
-def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges that span the roots which turn out to be linked within each tile."""
+def _gather(seats: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row per tile, with the ``root`` and ``text`` of each of its ``seats``."""
+    n_partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seated = seats.join(texts, "node").repartition(n_partitions, "tile")
+    return seated.groupBy("tile").agg(F.collect_list(F.struct("root", "text")).alias("seats"))
+
+
+def _unpack(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, Ragged]]:
+    for tile in tiles["seats"]:
+        roots, texts = tile.values.flatten()
+        yield roots.to_numpy(), similarity.shingle_sets(texts)
+
+
+def _spanning_edges(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Just enough edges to connect the roots that turn out to be linked within each tile."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             edges = [np.empty((2, 0), np.int64)]
-            for tile in batch["seats"]:
-                roots, text = tile.values.flatten()
-                roots = roots.to_numpy()
-                merged = similarity.merge_linked(similarity.shingle_sets(text), roots)
+            for roots, sets in _unpack(batch, similarity):
+                merged = similarity.merge_linked(sets, roots)
                 edges.append(np.stack([roots, merged])[:, roots != merged])
             yield pa.record_batch([*np.unique(np.hstack(edges), axis=1)], ["node", "root"])
 
-    n_partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        seats.join(texts, "node")
-        .repartition(n_partitions, "tile")
-        .groupBy("tile")
-        .agg(F.collect_list(F.struct("root", "text")).alias("seats"))
-        .mapInArrow(compare, "node long, root long")
-    )
+    return tiles.mapInArrow(compare, "node long, root long")
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ symmetric difference. The full sketch has 2**64 bits and is held sparsely. Cut i
 the signatures to join on. Folded onto a few words, it rules pairs out before they are verified.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,6 +81,19 @@ class Similarity:
         Sets that are known to be connected are not compared, so a family of near copies costs
         about one comparison for each member.
         """
+        merged = groups.copy()
+        for row, partners, _ in self.links(sets, merged):
+            joined = merged[np.append(partners, row)]
+            merged[np.isin(merged, joined)] = joined.min()
+        return merged
+
+    def links(
+        self, sets: Ragged, groups: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each set that has later partners in other groups, with those and their Jaccard indexes.
+
+        The caller may merge ``groups`` between one result and the next.
+        """
         _, shingles, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
         shared = sets.with_values(shingles).where(holders[shingles] > 1)
         rows = np.flatnonzero(100 * shared.sizes >= self.percent * sets.sizes)
@@ -88,9 +102,9 @@ class Similarity:
         n_own = sizes - shared.sizes
         sketches = fold(shared.with_values(mix(shared.values)))
 
-        merged, is_held = groups.copy(), np.zeros(len(holders), bool)
+        is_held = np.zeros(len(holders), bool)
         for one in range(len(rows) - 1):
-            others = one + 1 + np.flatnonzero(merged[rows[one + 1 :]] != merged[rows[one]])
+            others = one + 1 + np.flatnonzero(groups[rows[one + 1 :]] != groups[rows[one]])
             distance = np.bitwise_count(sketches[others] ^ sketches[one]).sum(1, np.int64)
             distance += n_own[others] + n_own[one]
             others = others[self._allows(distance, sizes[others] + sizes[one])]
@@ -98,12 +112,10 @@ class Similarity:
                 continue
             theirs, both = shared.take(others), sizes[others] + sizes[one]
             is_held[shared[one]] = True
-            linked = others[self._allows(both - 2 * theirs.total(is_held[theirs.values]), both)]
+            common = theirs.total(is_held[theirs.values])
             is_held[shared[one]] = False
-            if len(linked):
-                joined = merged[rows[np.append(linked, one)]]
-                merged[np.isin(merged, joined)] = joined.min()
-        return merged
+            if (linked := self._allows(both - 2 * common, both)).any():
+                yield rows[one], rows[others[linked]], (common / (both - common))[linked]
 
     def _allows(self, difference: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return difference * (100 + self.percent) <= both_sizes * (100 - self.percent)

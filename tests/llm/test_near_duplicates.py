@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,13 @@ from hypothesis import strategies as st
 
 from termfit.llm import queries, tables
 from termfit.llm.components import connected_components
-from termfit.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from termfit.llm.near_duplicates import (
+    drop_near_duplicates,
+    group_near_duplicates,
+    join_similar_texts,
+)
 from termfit.llm.parity_sketch import Similarity, fold
+from tests.comparison import assert_rows
 from tests.llm import plain
 from tests.llm.made_up import Language
 
@@ -71,6 +77,17 @@ def test_other_settings_on_a_tiny_vocabulary(documents):
     assert_exact(documents, texts, Similarity(n_words=2, percent=40), cell_bytes=20_000)
 
 
+def test_the_join_has_every_link_between_different_texts(documents):
+    language = Language()
+    bases = language.text(60), language.text(90)
+    texts = [language.edited(base, 1 + n % 3) for base in bases for n in range(25)]
+    links, members = join_similar_texts(documents(texts + texts[:5]), cell_bytes=6000)
+    sets = list(map(plain.shingles, texts))
+    pairs = [(a, b, plain.jaccard(sets[a], sets[b])) for a, b in combinations(range(50), 2)]
+    assert_rows(links, [pair for pair in pairs if pair[2] >= 0.75])
+    assert_rows(members, [(n, n % 50) for n in range(55)])
+
+
 def test_components_of_a_long_path_and_a_star(frame):
     nodes = random.Random(0).sample(range(-500, 500), 300)
     edges = [*zip(nodes[:200], nodes[1:200]), *((nodes[200], leaf) for leaf in nodes[200:] * 2)]
