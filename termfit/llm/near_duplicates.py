@@ -36,6 +36,9 @@ _DOCUMENT_BYTES = 512
 # About this many members of a neighbourhood are copied to all its cells, to connect them.
 _PILOTS = 8
 
+# Where more cells cost few copies, a cell has this many members, which evens the tasks out.
+_SMALL_CELL = 48
+
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -185,8 +188,8 @@ def _likely_tiles(members: DataFrame, cell_bytes: int) -> DataFrame:
     """Each node in one cell of its largest neighbourhood, and the pilots in every cell."""
     largest = F.max_by("neighborhood", F.struct("count", "neighborhood"))
     homes = members.groupBy("node", "weight").agg(largest.alias("neighborhood"))
-    n_cells = F.ceil(F.sum("weight") / cell_bytes).alias("n_cells")
-    sizes = store(homes.groupBy("neighborhood").agg(n_cells))
+    n_cells = F.ceil(F.greatest(F.sum("weight") / cell_bytes, F.count("*") / _SMALL_CELL))
+    sizes = store(homes.groupBy("neighborhood").agg(n_cells.alias("n_cells")))
     pilots = members.where(_choice("count") < _PILOTS)
     every_cell = F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1))
     seats = (
@@ -203,10 +206,12 @@ def _remaining_tiles(members: DataFrame, cell_bytes: int) -> DataFrame:
 
     The largest group has cells of its own, which need not meet each other.
     """
-    groups = members.groupBy("neighborhood", "root").agg(F.sum("weight").alias("weight"))
+    groups = members.groupBy("neighborhood", "root")
+    groups = groups.agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
+    main_cell = F.greatest(F.sum("size") - F.max("size"), F.lit(_SMALL_CELL))
     layouts = groups.groupBy("neighborhood").agg(
         F.max_by("root", F.struct("weight", "root")).alias("main_root"),
-        F.ceil(F.max("weight") / cell_bytes).alias("n_main"),
+        F.ceil(F.greatest(F.max("weight") / cell_bytes, F.max("size") / main_cell)).alias("n_main"),
         F.ceil((F.sum("weight") - F.max("weight")) / cell_bytes).alias("n_rest"),
     )
     in_main, n_rest = F.col("root") == F.col("main_root"), F.col("n_rest")
