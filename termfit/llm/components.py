@@ -1,13 +1,14 @@
 """Connected components by hooking to the lowest neighbour and pointer jumping.
 
 This is the connect, shortcut and alter scheme of Liu and Tarjan (2019). The edges never grow in
-number, and a node's edges are combined before each shuffle, so a huge star is harmless.
+number, and those of one node are spread over many tasks, so a huge star is harmless.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termfit.llm.stages import store
+from termfit.plans.joins import balanced_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,16 +19,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     step = store(edges.toDF("a", "b"), changed=F.count("*") > 0)
     while step.totals["changed"]:
         links = _downward(step.rows)
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = store(links.groupBy("node").agg(F.min("root").alias("parent")))
+        grandparents = parents.select(F.expr("node AS root"), F.expr("parent AS grandparent"))
+        hooked = balanced_join(links, parents, "node")
         is_hook = F.col("root") == F.col("parent")
-        moved = (
-            links.join(parents, "node")
-            .join(parents.toDF("root", "grandparent"), "root", "left")
-            .select(
-                F.when(is_hook, F.col("node")).otherwise(F.col("parent")).alias("a"),
-                F.coalesce("grandparent", "root").alias("b"),
-                (~is_hook | F.isnotnull("grandparent")).alias("changed"),
-            )
+        moved = balanced_join(hooked, grandparents, "root", keep_unmatched=True).select(
+            F.when(is_hook, F.col("node")).otherwise(F.col("parent")).alias("a"),
+            F.coalesce("grandparent", "root").alias("b"),
+            (~is_hook | F.isnotnull("grandparent")).alias("changed"),
         )
         step = store(moved, changed=F.bool_or("changed"))
     return _downward(step.rows)

@@ -88,7 +88,7 @@ def test_the_join_has_every_link_between_different_texts(documents):
     assert_rows(members, [(n, n % 50) for n in range(55)])
 
 
-def test_components_of_a_long_path_and_a_star(frame):
+def test_components_of_a_long_path_and_a_star(frame, any_join):
     nodes = random.Random(0).sample(range(-500, 500), 300)
     edges = [*zip(nodes[:200], nodes[1:200]), *((nodes[200], leaf) for leaf in nodes[200:] * 2)]
     expected = plain.lowest_reachable(nodes, edges)
