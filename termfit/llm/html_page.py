@@ -19,6 +19,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read a number of thousands of digits. Eight are already beyond every character.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by the part that they play.
 _CONTAINERS = frozenset("article center div form main section td".split())
@@ -142,7 +144,7 @@ class Page:
         parts = _MARKUP.split(html) + [None] * 4
         for text, is_end, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
-                self._add_text(stack[-1], unescape(text))
+                self._add_text(stack[-1], unescape(_LONG_NUMBER.sub(r"&#\1", text)))
             if not tag:
                 continue
             if (tag := tag.lower()) in _BLOCKS:

@@ -53,6 +53,10 @@ def test_references_white_space_and_inline_markup():
     assert own_best(markup) == "a&b <i> é uncut 1 < 2 link one two"
 
 
+def test_references_with_very_many_digits():
+    assert own_best(f"&#{'0' * 5000}65;&#{'9' * 5000};&#0;") == "A\ufffd\ufffd"
+
+
 def test_a_page_of_furniture_has_no_text():
     assert own_best(f'<div class="header"><p>{B}</div><ul>{MENU}</ul><footer>{A}</footer>') == ""
 
