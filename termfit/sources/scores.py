@@ -47,7 +47,8 @@ def read_score_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     lines = read_lines(spark, paths).withColumn("relative", relative_path(root))
     lines = lines.withColumn("file", _without_part_name(F.col("relative")))
     name = _name_of_folder(F.col("file"))
-    if root and exists(spark, root + _LONG_NAMES):
+    on_one_host = root and not root.endswith("://")
+    if on_one_host and exists(spark, root + _LONG_NAMES):
         long_names = spark.read.parquet(f"{root}{_LONG_NAMES}/part-*")
         lines = balanced_join(lines, long_names, "file", keep_unmatched=True)
         name = F.coalesce("long_name", name)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termfit.sources import text_files
+from termfit.sources.scores import read_score_lines
 from tests.comparison import assert_rows, plan_of
 from tests.conftest import session_settings
 from tests.odd_tables import BOM
@@ -91,3 +92,4 @@ def test_the_same_name_on_two_hosts_is_two_documents(spark, tmp_path):
         text_files.read_corpus(spark, paths).select("path", relative),
         [(f"viewfs://{host}/data/a b", f"{host}/data/a b") for host in ("one", "two")],
     )
+    assert_rows(read_score_lines(spark, paths), [("one/data/a b", "text")])
