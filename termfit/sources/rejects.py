@@ -69,8 +69,10 @@ class RejectPolicy:
         if not counts["n_rejected"]:
             return
         spark = parsed.sparkSession
+        # Observing stops the filter from being pushed down, where it would repeat the parsing.
+        rejected = parsed.observe(Observation(), F.count("*")).where(~is_usable)
         with new_attempt(spark, self.folder or work_folder(spark, "rejected")) as path:
-            parsed.where(~is_usable).hint("rebalance").write.parquet(path)
+            rejected.hint("rebalance").write.parquet(path)
         message = f"rejected {counts['n_rejected']} of {counts['n_rows']} {what}; see {path}"
         if self.strict:
             raise RejectedInputError(message)
