@@ -5,12 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The library gives the same results in any session. These two settings save disk space and time.
+# The library gives the same results in any session. These settings save disk space and time.
 RECOMMENDED_SETTINGS = {
     # Spark removes a checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Parsing text is slow enough that a split far below the default 4 MB is worth an idle core.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -44,8 +44,13 @@ def read_score_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     the inputs' common root, which is the empty string for a single score file.
     """
     root, line = common_root(spark, paths), F.col("line_text")
-    lines = read_lines(spark, paths).withColumn("relative", relative_path(root))
-    lines = lines.withColumn("file", _without_part_name(F.col("relative")))
+    in_bundle = F.col("in_bundle")
+    lines = (
+        read_lines(spark, paths)
+        .withColumn("in_bundle", F.substring_index("path", "/", -2).contains(".bundle/"))
+        .withColumn("relative", F.when(in_bundle, "").otherwise(relative_path(root)))
+        .withColumn("file", _without_part_name(F.col("relative")))
+    )
     name = _name_of_folder(F.col("file"))
     on_one_host = root and not root.endswith("://")
     if on_one_host and exists(spark, root + _LONG_NAMES):
@@ -53,7 +58,6 @@ def read_score_lines(spark: SparkSession, paths: Paths) -> DataFrame:
         lines = balanced_join(lines, long_names, "file", keep_unmatched=True)
         name = F.coalesce("long_name", name)
 
-    in_bundle = F.substring_index("path", "/", -2).contains(".bundle/")
     bundled_name = line_format.unescape(F.substring_index(line, "\t", 1))
     bundled_line = F.substr(line, F.instr(line, "\t") + 1)
     return lines.select(

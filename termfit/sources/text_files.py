@@ -158,8 +158,16 @@ def _decoded() -> Column:
 
 
 def _path(uri: Column | None = None) -> Column:
-    """A file's URI without its escapes; by default that of the file being read."""
+    """A file's URI without its escapes; by default that of the file being read.
+
+    This runs for every line, so the usual forms get by without regular expressions.
+    """
     uri = F.input_file_name() if uri is None else uri
     encoded = F.regexp_replace(F.regexp_replace(uri, _NO_HOST, "$1///"), r"\Afile://[^/]*", "")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(encoded).alias("path")
+    return (
+        F.when(uri.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
+        .when(uri.startswith("file:///"), F.replace(uri, F.lit("file://")))
+        .when(~uri.startswith("file:") & uri.contains("://"), uri)
+        .otherwise(encoded)
+        .alias("path")
+    )
