@@ -1,5 +1,6 @@
 """A Parquet table that grows by numbered batches, each of which counts exactly once."""
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
+_SEGMENT = "segment"
 
 # A large table is rewritten only once its batches add this share to it, or grow this numerous.
 _GROWTH_PER_SNAPSHOT = 0.1
@@ -39,8 +41,10 @@ class BatchTable:
         path: The table's folder.
         schema: The columns, as DDL.
         merge: Combines the last snapshot with the rows of all later batches into the current
-            rows. Without it the table is append-only and takes no snapshots.
+            rows. Without it the table is append-only, and gathers its batches into segments of
+            well-sized files instead of taking snapshots. That rewrites each row only once.
         snapshot_every: The fewest batches that are worth merging into a snapshot.
+        segment_every: How many batches a segment stands in for.
     """
 
     spark: SparkSession
@@ -48,6 +52,7 @@ class BatchTable:
     schema: str
     merge: Merge | None = None
     snapshot_every: int = 16
+    segment_every: int = 256
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch."""
@@ -76,7 +81,9 @@ class BatchTable:
     def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows."""
         part = self._write_once(_BATCH, batch_id, rows)
-        if self.merge is not None and self._snapshot_is_due():
+        if self.merge is None:
+            self._gather_segment(batch_id)
+        elif self._snapshot_is_due():
             merged = self.read(before=batch_id + 1)
             self.commit_snapshot(batch_id, merged.sortWithinPartitions(merged.columns[0]))
         return self._scan([part])
@@ -87,7 +94,7 @@ class BatchTable:
 
     def last_batch_id(self, before: int | None = None) -> int | None:
         """The id of the last committed batch, or of the last one before a given id."""
-        return next((i for i in reversed(self._ids(_BATCH, before)) if self._part(_BATCH, i)), None)
+        return self._last_id(_BATCH, before)
 
     def read_last_batch(self, before: int | None = None) -> DataFrame:
         """The rows of the batch that :meth:`last_batch_id` names, if there is one."""
@@ -100,6 +107,15 @@ class BatchTable:
             return scan(snapshot + batches)
         return self.merge(scan(snapshot), scan(batches))
 
+    def _gather_segment(self, batch_id: int) -> None:
+        """Rewrite the batches since the last segment as a new one, if there are enough."""
+        end = batch_id + 1
+        covered = max(self._last_id(kind, end, default=-math.inf) for kind in (_SNAPSHOT, _SEGMENT))
+        waiting = [i for i in self._ids(_BATCH, end) if i > covered]
+        if len(waiting) >= self.segment_every:
+            rows = self._scan([part for i in waiting if (part := self._part(_BATCH, i))])
+            self._write_once(_SEGMENT, batch_id, rows.hint("rebalance"))
+
     def _snapshot_is_due(self) -> bool:
         snapshot, batches = self._live_parts()
         if len(batches) < self.snapshot_every:
@@ -115,13 +131,19 @@ class BatchTable:
         return part
 
     def _live_parts(self, before: int | None = None) -> tuple[list[str], list[str]]:
-        """The newest complete snapshot, if any, and the complete batches after it."""
-        snapshot, batch_ids = [], self._ids(_BATCH, before)
-        for snapshot_id in reversed(self._ids(_SNAPSHOT, before)):
-            if part := self._part(_SNAPSHOT, snapshot_id):
-                snapshot, batch_ids = [part], [i for i in batch_ids if i > snapshot_id]
-                break
-        return snapshot, [part for i in batch_ids if (part := self._part(_BATCH, i))]
+        """The newest complete snapshot, if any, and the complete segments and batches after it."""
+        covered, later = self._last_id(_SNAPSHOT, before, default=-math.inf), []
+        snapshot = [self._part(_SNAPSHOT, covered)] if math.isfinite(covered) else []
+        for kind in (_SEGMENT, _BATCH):
+            for i in self._ids(kind, before):
+                if i > covered and (part := self._part(kind, i)):
+                    covered = i
+                    later.append(part)
+        return snapshot, later
+
+    def _last_id(self, kind: str, before: int | None, default: float | None = None) -> int | None:
+        complete = (i for i in reversed(self._ids(kind, before)) if self._part(kind, i))
+        return next(complete, default)
 
     def _ids(self, kind: str, before: int | None = None) -> list[int]:
         names = list_names(self.spark, self.path)

@@ -149,6 +149,20 @@ def test_a_batch_counts_once_through_replays_crashes_and_snapshots(spark, frame,
     assert_rows(table.read(before=1), [("a", 1)])
 
 
+def test_an_append_only_table_is_read_from_few_files(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", segment_every=3)
+    crashed = Path(tmp_path, "segment_1", "attempt-crashed")
+    crashed.mkdir(parents=True)
+    pq.write_table(arrow_table("id bigint", [(-1,)]), crashed / "part-0.parquet")
+
+    for batch_id in (0, 1, 2, 2, 3, 4, 5, 6):
+        table.commit(batch_id, spark.range(4 * batch_id, 4 * batch_id + 4, numPartitions=4))
+    assert_rows(table.read(), [(n,) for n in range(28)])
+    assert len(table.read().inputFiles()) == 2 + 4
+    assert_rows(table.read(before=5), [(n,) for n in range(20)])
+    assert_rows(table.read_last_batch(before=3), [(n,) for n in range(8, 12)])
+
+
 def test_a_look_up_reads_only_the_files_that_hold_its_keys(spark, frame, tmp_path):
     table = BatchTable(spark, str(tmp_path / "a table %41"), "id bigint")
     table.commit(0, spark.range(80, numPartitions=8))
