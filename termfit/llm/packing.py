@@ -70,6 +70,33 @@ def pack(
     )
 
 
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
+    """Join the pieces of :func:`pack` into the rows that a trainer reads. No rows give no rows.
+
+    A sequence is padded to ``sequence_length``, unless its own length is a power of two and so
+    fits a batch of shorter sequences. A group never holds more than one sequence's tokens.
+
+    Returns:
+        ``sequence_id``, ``n_tokens`` (without padding), ``ids`` (with it) and ``pieces``: the
+        ``offset``, ``length``, ``doc_id`` and ``start`` of each, from which attention masks follow.
+    """
+    place = F.struct("offset", "length", "doc_id", "start").alias("place")
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct(place, "ids"))).alias("parts"),
+    )
+    n_tokens = F.col("n_tokens")
+    full_length = F.greatest(n_tokens, F.lit(sequence_length))
+    n_ids = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(full_length).cast("int")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    padded = F.rpad(joined, 4 * n_ids, F.lit(pad_id.to_bytes(4, "little")))
+    return sequences.select(
+        "sequence_id", "n_tokens", padded.alias("ids"), F.col("parts.place").alias("pieces")
+    )
+
+
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence, numbered from 0, and the offset in it of pieces of 1 to ``capacity`` tokens."""
     sequences, offsets = np.empty((2, len(lengths)), np.int64)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termfit.llm import queries, tables
-from termfit.llm.packing import best_fit_decreasing, pack
+from termfit.llm.packing import assemble_sequences, best_fit_decreasing, pack
 
 
 def plain_best_fit(lengths: list[int], capacity: int) -> list[int]:
@@ -66,7 +66,20 @@ def test_the_order_of_rows_does_not_matter(documents, tokenizer):
 
 
 def test_no_rows(documents, tokenizer):
-    assert pack(documents([]), tokenizer).collect() == []
+    pieces = pack(documents([]), tokenizer)
+    assert pieces.collect() == assemble_sequences(pieces).collect() == []
+
+
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(documents, tokenizer):
+    texts = [" ".join("abcdefghij"[: n_tokens - 1]) for n_tokens in (11, 8, 7, 5, 6)]
+    pieces = pack(documents(texts).coalesce(1), tokenizer, 12)
+    ids = {piece.doc_id: piece.ids for piece in pieces.collect()}
+    sequences = assemble_sequences(pieces, 12, pad_id=70_000).collect()
+    lengths = sorted((row.n_tokens, len(row.ids) // 4) for row in sequences)
+    assert lengths == [(6, 12), (8, 8), (11, 12), (12, 12)]
+    for row in sequences:
+        assert row.ids[: 4 * row.n_tokens] == b"".join(ids[piece.doc_id] for piece in row.pieces)
+        assert (np.frombuffer(row.ids, "<u4")[row.n_tokens :] == 70_000).all()
 
 
 def test_a_table_is_packed_with_little_padding(spark, small_dir, library_tokenizer):
