@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termfit.errors import InvalidSettingsError
 from termfit.llm.bloom_counts import LEVEL_COUNTS, CountShards, build_filter, is_word
-from termfit.llm.exchange import BLOCKS, buffered, from_blocks, records, shard_of, to_blocks
+from termfit.llm.exchange import buffered, from_blocks, records, send_to_shards, shard_of
 from termfit.llm.hashing import hash_windows, hash_words, lower_ascii, with_marks
 from termfit.llm.identity import identify
 from termfit.llm.ragged import Ragged, begins_run, chunk_slices, chunks, running_total
@@ -189,12 +189,12 @@ def train_bloom_model(
         _, grams = _grams(chunk["text"], order)
         return grams[grams != 0]
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for grams in buffered(map(occurrences, chunks(batches, _CHUNK_BYTES))):
-            hashes, counts = np.unique(grams, return_counts=True)
-            yield to_blocks(records(_COUNT, hashes, counts), shard_of(hashes, n_shards))
+            yield records(_COUNT, *np.unique(grams, return_counts=True))
 
-    built = texts.mapInArrow(count, BLOCKS).groupBy("shard").applyInArrow(_build_shard, _SHARDS)
+    blocks = send_to_shards(texts, count, _COUNT, n_shards)
+    built = blocks.groupBy("shard").applyInArrow(_build_shard, _SHARDS)
     shards = store(built, n_tokens=F.sum("n_tokens"), n_words=F.sum("n_words"))
     totals = {name: total or 0 for name, total in shards.totals.items()}
     return BloomLanguageModel(shards, n_shards, Smoothing(order, history_weight, n_texts, **totals))

@@ -6,9 +6,12 @@ would cost several times its own size, and about a microsecond at each end of th
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -23,6 +26,9 @@ Owner = Callable[[np.ndarray], np.ndarray]
 _BUFFER_ENTRIES = 2**20
 _SHARD_ENTRIES = 2**19
 
+# A buffer is cut into at most this many blocks, which leaves hundreds of entries in each.
+_MAX_FAN_OUT = 2**12
+
 # Hashes are cut to this many bits more than it takes to number all entries.
 _SPARE_BITS = 14
 
@@ -90,6 +96,47 @@ def by_shard(rows: DataFrame) -> GroupedData:
     return numbered.repartitionById(n_partitions, "shard").groupBy("shard")
 
 
+def send_to_shards(
+    rows: DataFrame,
+    extract: Extract,
+    layout: np.dtype,
+    n_shards: int,
+    address: Callable[[np.ndarray], np.ndarray] = itemgetter("hash"),
+) -> DataFrame:
+    """``BLOCKS`` that hold every entry under the shard of the hash that ``address`` gives it.
+
+    ``extract`` yields large buffers of entries. Cut up for millions of shards at once, a buffer
+    would give blocks of one entry, so entries move in hops. Each hop takes them to some shard of a
+    narrower range around their own, which pools what it gets and cuts it up again. One hop reaches
+    4,096 shards, and two reach 16 million.
+
+    The sender's number alone picks the shard within a range, so a retried task sends every entry
+    the same way, in whatever order it reads them.
+    """
+    n_hops = math.ceil(math.log(n_shards, _MAX_FAN_OUT)) or 1
+    fan_out = math.ceil(n_shards ** (1 / n_hops))
+    widest, *narrower = (fan_out**hop for hop in reversed(range(n_hops)))
+
+    def forward(entries: np.ndarray, width: int, sender: int) -> pa.RecordBatch:
+        firsts = shard_of(address(entries), n_shards) // width * width
+        return to_blocks(entries, firsts + sender % np.minimum(width, n_shards - firsts))
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in extract(batches):
+            yield forward(entries, widest, TaskContext.get().partitionId())
+
+    def hop(blocks: DataFrame, width: int) -> DataFrame:
+        def relay(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            for entries in buffered(from_blocks(batch, layout).values for batch in batches):
+                yield forward(entries, width, key[0].as_py())
+
+        return by_shard(blocks).applyInArrow(relay, BLOCKS)
+
+    return reduce(hop, narrower, rows.mapInArrow(send, BLOCKS))
+
+
 def find_shared(
     rows: DataFrame, extract: Extract, layout: np.dtype, owner: Owner, n_entries: int
 ) -> DataFrame:
@@ -122,12 +169,11 @@ def find_shared(
 
     crowded = spark.sparkContext.broadcast(_crowded_hashes(rows, shortened, owner))
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in shortened(batches):
-            hashes = entries["hash"].copy()
-            spread, _ = find_sorted(crowded.value[0], hashes)
-            hashes[spread] = combine(*(entries[name][spread] for name in layout.names))
-            yield to_blocks(entries, shard_of(hashes, n_shards))
+    def address(entries: np.ndarray) -> np.ndarray:
+        hashes = entries["hash"].copy()
+        spread, _ = find_sorted(crowded.value[0], hashes)
+        hashes[spread] = combine(*(entries[name][spread] for name in layout.names))
+        return hashes
 
     def match(blocks: pa.Table) -> pa.Table:
         entries = from_blocks(blocks, layout).values
@@ -148,7 +194,8 @@ def find_shared(
         return pa.table(fields | {"count": counts[group], "owner": owners[group]})
 
     schema = ", ".join(f"{name} long" for name in (*layout.names[1:], "count", "owner"))
-    return by_shard(rows.mapInArrow(deal, BLOCKS)).applyInArrow(match, schema)
+    blocks = send_to_shards(rows, shortened, layout, n_shards, address)
+    return by_shard(blocks).applyInArrow(match, schema)
 
 
 def _crowded_hashes(rows: DataFrame, extract: Extract, owner: Owner) -> tuple[np.ndarray, ...]:
