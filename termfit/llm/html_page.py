@@ -12,8 +12,8 @@ from html import unescape
 from itertools import filterfalse
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"<!(?=--).*?(?:--!?>|\Z)"
+    r"|<(script|style|title|textarea|noscript|iframe)(?=[\s/>])(?![^>]*/>).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
     r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -31,7 +31,9 @@ _BLOCKS = _CONTAINERS | frozenset(
 _WITHOUT_CONTENT = frozenset(
     "area base body br col embed head hr html img input link meta param source track wbr".split()
 )
-_FURNITURE = frozenset("aside button dialog footer menu nav select svg template".split())
+_EMBEDDED = frozenset("audio canvas noembed noframes object svg video".split())
+_FURNITURE = _EMBEDDED | frozenset("aside button dialog footer menu nav select template".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _MAY_BE_MENUS = frozenset("div ol section td ul".split())
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}}
 _CLOSED_BY |= dict.fromkeys(("td", "th"), {"td", "th"})
@@ -44,7 +46,14 @@ _FURNITURE_WORDS = frozenset(
     notice pager pagination popup promo recommended related replies reply share sharing side sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_FURNITURE_ROLES = _FURNITURE_WORDS | {"alertdialog", "form", "menubar", "search"}
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# Headings that open a box of reader comments or teasers.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?:\d+ |reader )?comments|\d+ (?:comment|replies|responses?)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories))(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 # Classes that describe an element's state or topic, not what it is.
 _MODIFIER = re.compile(r"\b(?:has|is|no|with|tag|category)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -66,14 +75,21 @@ class Element:
     is_container: bool = False
     in_link: bool = False
     in_article: bool = False
+    in_content: bool = False
     is_furniture: bool = False
     named_furniture: bool = False
     named_content: bool = False
     holds_headline: bool = False
     owns_headline: bool = False
+    holds_article: bool = False
+    holds_blocks: bool = False
+    has_end_tag: bool = False
+    n_texts_before: int = 0
     n_links: int = 0
     link_chars: int = 0
     prose_chars: int = 0
+    headline_chars: int = 0
+    largest_box: "Element | None" = None
     weight: float = 0.0
 
     @property
@@ -132,19 +148,24 @@ class Page:
         return boxes
 
     def _read(self, html: str) -> None:
-        stack, open_tags = self._elements[:], Counter()
+        stack, open_tags, n_texts = self._elements[:], Counter(), 0
 
         def close(tag: str) -> None:
             while open_tags[tag]:
-                closed = stack.pop().tag
-                open_tags[closed] -= 1
-                if closed == tag:
+                closed = stack.pop()
+                open_tags[closed.tag] -= 1
+                if closed.tag == tag:
+                    closed.has_end_tag = True
                     break
 
         parts = _MARKUP.split(html) + [None] * 4
         for text, is_end, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
                 self._add_text(stack[-1], unescape(_LONG_NUMBER.sub(r"&#\1", text)))
+            if text.strip():
+                if stack[-1].tag in _SUBHEADINGS and stack[-2].n_texts_before == n_texts:
+                    stack[-2].named_furniture |= bool(_FURNITURE_HEADING.fullmatch(text.strip()))
+                n_texts += 1
             if not tag:
                 continue
             if (tag := tag.lower()) in _BLOCKS:
@@ -156,8 +177,9 @@ class Page:
                 close("a" if tag == "a" else "p")
             while stack[-1].tag in _CLOSED_BY.get(tag, ()):
                 close(stack[-1].tag)
-            if tag not in _WITHOUT_CONTENT and not (tag == "svg" and attributes.endswith("/")):
+            if tag not in _WITHOUT_CONTENT and not (tag in _EMBEDDED and attributes.endswith("/")):
                 stack.append(_element(tag, attributes, stack[-1]))
+                stack[-1].n_texts_before = n_texts
                 self._elements.append(stack[-1])
                 open_tags[tag] += 1
 
@@ -174,17 +196,31 @@ class Page:
         for element in self._elements:
             element.weight = element.prose_chars
         for element in reversed(self._elements[1:]):
+            # A menu or header that is never closed only seems to hold the article after it.
+            element.is_furniture &= element.has_end_tag or not element.holds_article
             element.is_furniture |= _is_named_furniture(element, page_prose) or _is_menu(element)
             if element.is_furniture:
                 continue
-            parent = element.parent
-            parent.n_links += element.n_links
-            parent.link_chars += element.link_chars
-            parent.prose_chars += element.prose_chars
-            parent.holds_headline |= element.holds_headline
-            parent.owns_headline |= element.owns_headline and not element.is_container
-            is_part = parent.in_article or element.path.endswith(">section")
-            parent.weight += element.weight / (2 if element.is_container and not is_part else 1)
+            if _is_headline_and_body(element):
+                element.weight = element.headline_chars + element.largest_box.weight
+            _add_to_parent(element)
+
+
+def _add_to_parent(element: Element) -> None:
+    parent = element.parent
+    parent.n_links += element.n_links
+    parent.link_chars += element.link_chars
+    parent.prose_chars += element.prose_chars
+    parent.headline_chars += element.prose_chars if element.tag == "h1" else element.headline_chars
+    parent.holds_headline |= element.holds_headline
+    parent.owns_headline |= element.owns_headline and not element.is_container
+    is_article = element.tag in ("article", "main") and element.holds_headline
+    parent.holds_article |= is_article or element.holds_article
+    parent.holds_blocks |= element.tag in _BLOCKS or element.holds_blocks
+    is_box = element.is_container and not _is_part(element)
+    parent.weight += element.weight / (2 if is_box else 1)
+    if is_box and element.weight >= (parent.largest_box or element).weight:
+        parent.largest_box = element
 
 
 def _element(tag: str, markup: str, parent: Element) -> Element:
@@ -193,17 +229,21 @@ def _element(tag: str, markup: str, parent: Element) -> Element:
     element.n_links = int(tag == "a" and "href" in attributes)
     element.in_link = parent.in_link or element.n_links > 0
     element.holds_headline = element.owns_headline = tag == "h1"
+    heads_main = tag == "header" and parent.tag == "main"
     element.is_furniture = (
         tag in _FURNITURE
-        or (tag == "header" and not parent.in_article)
+        or (tag == "header" and not parent.in_article and not heads_main)
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_INVISIBLE.search(attributes.get("style", "")))
     )
-    classes = _name_words(attributes.get("class"))
-    words = {*classes, *_name_words(attributes.get("id")), attributes.get("role")}
-    element.named_furniture = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-    element.named_content = tag == "main" or not words.isdisjoint(_CONTENT_WORDS)
+    classes, role = _name_words(attributes.get("class")), attributes.get("role", "").lower()
+    words = {*classes, *_name_words(attributes.get("id")), role}
+    is_named = role in _FURNITURE_ROLES or not words.isdisjoint(_FURNITURE_WORDS)
+    # The header of the main element counts as both, and so stays only if it holds the headline.
+    element.named_furniture = heads_main or tag == "form" or is_named
+    element.named_content = heads_main or tag == "main" or not words.isdisjoint(_CONTENT_WORDS)
+    element.in_content = parent.named_content if parent.is_container else parent.in_content
     if tag in _CONTAINERS and len(parent.path) < _MAX_PATH_LENGTH:
         element.is_container = True
         element.path = ".".join([f"{parent.path}>{tag}", *sorted(classes)])
@@ -224,6 +264,21 @@ def _is_named_furniture(element: Element, page_prose: int) -> bool:
     return element.named_furniture and not (element.holds_headline and wraps_article)
 
 
+def _is_part(container: Element) -> bool:
+    """Whether a container is a section of the text around it, or a mere paragraph or cell."""
+    last_step = container.path.rpartition(">")[2]
+    is_paragraph = container.in_content and not container.holds_blocks and "." not in last_step
+    return container.parent.in_article or last_step == "section" or is_paragraph
+
+
+def _is_headline_and_body(element: Element) -> bool:
+    """Whether a container has nothing but the headline and one box with the text."""
+    box = element.largest_box
+    if not (element.is_container and element.owns_headline and box) or box.holds_headline:
+        return False
+    return element.prose_chars == element.headline_chars + box.prose_chars
+
+
 def _is_menu(element: Element) -> bool:
     is_links = element.n_links >= 3 and element.link_chars > 4 * element.prose_chars
     return is_links and element.tag in _MAY_BE_MENUS and not element.holds_headline

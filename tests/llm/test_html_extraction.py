@@ -33,6 +33,16 @@ LAYOUTS = {
     "headline apart": f"<div><h1>Title</h1><div><p>{A}</p><p>{B}</p></div></div><div>{B}</div>",
     "wrapped": f'<form id="page"><div class="layout sidebar-left"><div>{STORY}</div></div></form>',
     "bare": f'<title>{B}</title><script>x = "<p></div>"</script><style>p {{}}</style>{STORY}',
+    "headline beside a named body": '<div class="post"><h1>Title</h1>'
+    f'<div class="post-body"><p>{A}</p><p>{B}</p></div></div>',
+    "header of main": f"<main><header><h1>Title</h1></header><p>{A}<p>{B}</main>",
+    "other header of main": f"<main><header>You are here</header>{STORY}</main>",
+    "data table": f'<div class="story"><p>Title<table><tr><td>{A}<td>{B}</table></div>',
+    "unnamed comments": f"<article>{STORY}<section><h3>2 Comments</h3><p>{OTHER}</article>",
+    "roles": f'<article>{STORY}<div role="search">find</div><p role="AlertDialog">no</article>',
+    "media": f'<article><video src="a"/>{STORY}<video>none</video><object>no</object></article>',
+    "self-closed": f'<script src="a.js"/><iframe src="b" /><!--><article>{STORY}</article>',
+    "unclosed menu": f"<header>Site<nav>{MENU}<article>{STORY}</article><footer>{B}",
     "deep": "<div>" * 20_000 + STORY,
 }
 
@@ -47,6 +57,10 @@ def test_the_article_of_each_layout(name):
     assert own_best(LAYOUTS[name]) == f"Title {A} {B}"
 
 
+def test_a_heading_within_the_text_opens_no_box_of_comments():
+    assert own_best(f"<div><p>{A}<h2>Comments</h2><p>{B}</div>") == f"{A} Comments {B}"
+
+
 def test_references_white_space_and_inline_markup():
     markup = "<p>a&amp;b &lt;i&gt;\n &#233;&nbsp;un<b>cut</b><br>1 < 2 "
     markup += '<a title="x>y" href=z>link</a><ul><li>one<li>two'
