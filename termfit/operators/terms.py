@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termfit.functions import text
+from termfit.plans.checkpoints import measure
 
 
 def normalize_terms(documents: DataFrame) -> DataFrame:
@@ -36,6 +37,16 @@ def term_frequency_by_doc(documents: DataFrame, key: str) -> DataFrame:
     return documents.select(key, F.inline(text.term_counts("text")))
 
 
+def stored_term_frequency(documents: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """:func:`term_frequency_by_doc` for several passes, and the number of documents.
+
+    The counts are stored as one row per document, which is far quicker to read than the text.
+    """
+    counted = documents.select(key, text.term_counts("text").alias("_counts"))
+    stored = measure(counted.select(key, "_counts.term", "_counts.tf"))
+    return stored.rows.select(key, F.inline(F.arrays_zip("term", "tf"))), stored.n_rows
+
+
 def document_frequency(documents: DataFrame) -> DataFrame:
     """The number ``df`` of documents that hold each term."""
     held = documents.select(F.explode(F.array_distinct(text.terms("text"))).alias("term"))

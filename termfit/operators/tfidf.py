@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from termfit.functions import text
 from termfit.functions.numbers import comparable
-from termfit.operators.terms import term_frequency, term_frequency_by_doc
+from termfit.operators.terms import stored_term_frequency, term_frequency, term_frequency_by_doc
 from termfit.plans.checkpoints import Measured, checkpoint, measure
-from termfit.plans.joins import balanced_join, look_up
+from termfit.plans.joins import balanced_join, look_up, look_up_used
+from termfit.plans.limits import broadcast_bytes
 from termfit.plans.ordering import DEFAULT_TOP_K, top_k
 
 # No real term is empty. Counting this one in every document gives N in the same pass as df.
 EVERY_DOCUMENT = ""
 
+# An IDF within this share of the broadcast limit is quicker to send whole than to narrow down.
+_SMALL_IDF_SHARE = 1 / 16
+
 
 def idf_of(n_documents: Column | int, df: Column) -> Column:
     """The IDF of a term that ``df`` of ``n_documents`` hold."""
@@ -65,9 +69,15 @@ def apply_idf(tf: DataFrame, idf: Measured, own_corpus: bool = False) -> DataFra
 
 
 def document_tfidf(documents: DataFrame, key: str, idf: Measured | None = None) -> DataFrame:
-    """``(key, term, tf, df, idf, score)`` under a corpus's IDF, by default the documents' own."""
-    counts = term_frequency_by_doc(documents, key)
-    return apply_idf(counts, idf or corpus_idf(documents), own_corpus=idf is None)
+    """``(key, term, tf, df, idf, score)`` under a corpus's IDF, by default the documents' own.
+
+    Of a large IDF that is given, only the terms that the documents hold are broadcast.
+    """
+    if idf is None or idf.n_bytes <= _SMALL_IDF_SHARE * broadcast_bytes(documents.sparkSession):
+        counts = term_frequency_by_doc(documents, key)
+        return apply_idf(counts, idf or corpus_idf(documents), own_corpus=idf is None)
+    counts, _ = stored_term_frequency(documents, key)
+    return _with_score(look_up_used(counts, idf, "term"))
 
 
 def pooled_tfidf(documents: DataFrame, group: str, idf: Measured | None = None) -> DataFrame:

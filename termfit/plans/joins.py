@@ -23,6 +23,9 @@ _MAX_CELLS_PER_PARTITION = 8
 
 _TIERS_PER_DOUBLING = 256
 
+# Up to this share of a table's keys are picked out where it lies, instead of shuffling all of it.
+_PICKED_SHARE = 1 / 16
+
 
 def look_up(
     rows: DataFrame,
@@ -62,6 +65,21 @@ def look_up(
     return in_place.unionByName(moved)
 
 
+def look_up_used(rows: DataFrame, table: Measured, key: str) -> DataFrame:
+    """An inner :func:`look_up` that broadcasts only keys which the rows use.
+
+    The broadcast then follows the size of ``rows``, such as one batch of a stream, and not that of
+    the table. The rows are read more than once, so they should be stored.
+    """
+    used = measure(rows.groupBy(key).agg(F.count("*").alias("_uses")))
+    known = table.rows.withColumn("_known", F.lit(True))
+    if used.n_rows <= _PICKED_SHARE * table.n_rows:
+        known = known.join(used.select(key).for_join, key, "left_semi")
+    # Keys that the table lacks stay in, so the rows of a hot one are dropped ahead of any shuffle.
+    needed = measure(used.rows.join(known.hint("merge"), key, "left"))
+    return look_up(rows, needed, key, "_uses", counted=True).where("_known").drop("_uses", "_known")
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame | Measured,

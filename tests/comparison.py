@@ -69,6 +69,23 @@ def largest_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def broadcast_rows(result: DataFrame) -> int:
+    """How many rows are broadcast to compute a result."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if name == "BroadcastExchange" else 0
+        children = node.children()
+        return own + sum(below(children.apply(i)) for i in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def queries_with_sql(*modules: ModuleType) -> list:
     """Test parameters ``(query, sql)`` for each function ``name`` that has a ``NAME_SQL``."""
     return [
