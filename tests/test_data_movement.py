@@ -1,7 +1,7 @@
 """How much the text streams broadcast for a batch. All texts are made up for the tests."""
 
 import itertools
-from math import sqrt
+from math import log, sqrt
 
 import pytest
 from pyspark.sql import DataFrame
@@ -38,3 +38,12 @@ def test_alerts_broadcast_only_the_terms_of_a_batch(spark, frame, tmp_path, word
     job.process(frame(WRITES, [(7, "kaka kake unknown"), (8, None)]), 0)
     assert broadcast_rows(commits[0]) < 20
     assert_rows(commits[0], [(7, 1, sqrt(0.5))])
+
+
+def test_tagging_broadcasts_only_the_terms_of_a_batch(
+    spark, frame, tmp_path, wordy_corpus, commits
+):
+    job = corpus.KeywordTagger(spark, str(tmp_path), wordy_corpus)
+    job.process(frame(WRITES, [(7, "kaka kake kake unknown"), (8, None)]), 0)
+    assert broadcast_rows(commits[0]) < 20
+    assert_rows(commits[0], [(7, 1, "kake", 2 * log(100)), (7, 2, "kaka", log(100))])
