@@ -1,56 +1,66 @@
 """Ridge regression on texts whose vocabulary is too large for any one machine.
 
-The examples are stored once, partitioned and sorted by example, and stay where they are. A pass
-moves one number per example, the postings of the terms that are too rare to be broadcast, and each
-task's partial sums per term. Vectors over the vocabulary are tables, and each is written once.
+The examples are packed into blocks once, and stay where they are. A pass moves one number per
+example, and two for each block and term. Vectors over the vocabulary are tables, and each is
+written once.
 """
 
 import math
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termfit.functions.numbers import square
-from termfit.plans.checkpoints import Measured, checkpoint_in_place, measure
-from termfit.plans.joins import look_up
+from termfit.operators.packed import Block, PackedVectors, scattered
+from termfit.plans.checkpoints import Measured, measure
 from termfit.training.descent import Fit, Settings
 from termfit.training.krylov import conjugate_step, descend_in
 
 
+def labelled_rows(vectors: PackedVectors, labels: DataFrame) -> DataFrame:
+    """``(block, row, scale, label)`` of the non-zero vectors that ``(example, label)`` names."""
+    examples = vectors.places.where("length > 0").withColumnRenamed("key", "example")
+    return examples.join(labels, "example").select(
+        "block", "row", F.expr("1 / length AS scale"), F.col("label").cast("double")
+    )
+
+
 class Postings:
-    """Rows of ``(example, label, term, score)``, with each example scaled to length 1.
+    """Labelled vectors, with each example scaled to length 1.
+
+    Args:
+        scores: Packed vectors, or rows of ``(example, label, term, score)``.
+        labels: ``(example, label)``, if the vectors are packed.
 
     Attributes:
         start_objective: The objective at zero.
         start: ``(term, df, vector)`` with half the negative gradient at zero.
     """
 
-    def __init__(self, scores: DataFrame):
-        length = F.sqrt(F.sum(square("score")).over(Window.partitionBy("example")))
-        unit = F.try_divide("score", length).alias("score")
-        entries = scores.select("example", "label", "term", unit)
-        self._entries = checkpoint_in_place(entries.dropna())
-
-        labels = self._entries.select("example", "label").distinct()
-        n_examples, mean_square = labels.agg(F.count("*"), F.avg(square("label"))).first()
-        self._n_examples = max(n_examples, 1)
-        self.start_objective = mean_square or 0.0
-        pull = (F.expr("sum(label * score)") / self._n_examples).alias("vector")
-        self.start = measure(self._entries.groupBy("term").agg(F.count("*").alias("df"), pull))
+    def __init__(self, scores: PackedVectors | DataFrame, labels: DataFrame | None = None):
+        if isinstance(scores, DataFrame):
+            labels = scores.select("example", "label").distinct()
+            scores = PackedVectors.of_scores(scores, "example")
+        examples = labelled_rows(scores, labels).dropna()
+        examples = measure(examples, mean_square=F.avg(square("label")))
+        self._vectors, self._examples = scores, scores.by_row(examples.rows, "examples")
+        self._n_examples = max(examples.n_rows, 1)
+        self.start_objective = examples.totals["mean_square"] or 0.0
+        pulls = scores.apply(_label_pulls, self._examples, "term string, df bigint, pull double")
+        pull = (F.sum("pull") / self._n_examples).alias("vector")
+        self.start = measure(pulls.groupBy("term").agg(F.sum("df").alias("df"), pull))
 
     def with_curvature(self, terms: Measured, lam: float) -> DataFrame:
         """Add ``bent = (X'X / n + lam) @ vector`` to a table of ``term``, ``df`` and ``vector``."""
-        margins = (
-            look_up(self._entries, terms.select("term", "df", "vector"), "term", "df", counted=True)
-            .groupBy("example")
-            .agg(F.expr("sum(score * vector) AS margin"))
-        )
+        vector = self._vectors.by_term(terms.rows.select("term", "vector"), "vector")
+        inputs = self._examples.join(vector.hint("merge"), "block")
         pulls = (
-            self._entries.join(margins.hint("merge"), "example")
+            self._vectors.apply(_margin_pulls, inputs, "term string, pull double")
             .groupBy("term")
-            .agg(F.expr("sum(score * margin) AS bent"))
+            .agg(F.sum("pull").alias("bent"))
         )
         bent = F.col("bent") / self._n_examples + lam * F.col("vector")
         return terms.rows.join(pulls, "term").withColumn("bent", bent)
@@ -114,3 +124,21 @@ class _TableSpace:
 
 def _squared_length(terms: Measured, column: str) -> float:
     return terms.rows.agg(F.sum(square(column))).first()[0] or 0.0
+
+
+def _label_pulls(block: Block, examples: list[pa.Array]) -> dict:
+    """A block's share of ``X' y``, for the terms of its examples."""
+    rows, scales, labels = map(np.asarray, examples)
+    block = block.only(np.isin(block.rows, rows))
+    df = np.bincount(block.columns)
+    held = np.flatnonzero(df)
+    pulls = block.weighted_sum(scattered(len(block.keys), rows, scales * labels))
+    return {"term": block.terms.take(held), "df": df[held], "pull": pulls[held]}
+
+
+def _margin_pulls(block: Block, examples: list[pa.Array], vector: list[pa.Array]) -> dict:
+    """A block's share of ``X'X @ vector``."""
+    (rows, scales, _), (columns, values) = examples, map(np.asarray, vector)
+    margins = block.dots(scattered(len(block.terms), columns, values))
+    pulls = block.weighted_sum(margins * scattered(len(block.keys), rows, scales) ** 2)
+    return {"term": block.terms.take(columns), "pull": pulls[columns]}

@@ -12,14 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termfit.functions.numbers import is_finite, square
-from termfit.functions.text import term_counts
-from termfit.operators.tfidf import apply_idf, corpus_idf, document_tfidf
-from termfit.plans.checkpoints import Measured, measure, measure_stored
+from termfit.functions.numbers import is_finite
+from termfit.operators.packed import Block, PackedVectors, scattered
+from termfit.operators.tfidf import document_tfidf
+from termfit.plans.checkpoints import measure, measure_stored
 from termfit.sources.filesystem import save_table
 from termfit.training.blocks import BlockSet
 from termfit.training.descent import DEFAULTS, Fit, Settings
-from termfit.training.postings import Postings
+from termfit.training.postings import Postings, labelled_rows
 
 _MODEL_SCHEMA = "term string, df bigint, idf double, weight double"
 _STRIPES = 64
@@ -66,12 +66,9 @@ class TextRegression:
     """
 
     def __init__(self, documents: DataFrame, key: str, labels: DataFrame):
-        idf = corpus_idf(documents)
-        examples = documents.join(labels, key).select(
-            F.col(key).alias("example"), "label", F.inline(term_counts("text"))
-        )
-        solver = _BroadcastSolver if idf.fits_broadcast else _JoinSolver
-        self._solver = solver(examples, idf)
+        vectors = PackedVectors.of_texts(documents, key)
+        solver = _BroadcastSolver if vectors.terms.fits_broadcast else _JoinSolver
+        self._solver = solver(vectors, labels.select(F.col(key).alias("example"), "label"))
 
     def descend(self, settings: Settings = DEFAULTS) -> tuple[TextModel, int]:
         """The last iterate of gradient descent from zeros, and the number of updates made."""
@@ -91,19 +88,17 @@ def mean_labels(observations: DataFrame, key: str, value: str) -> DataFrame:
 class _BroadcastSolver:
     """Gives each term a place in an array, and packs the examples into sparse blocks."""
 
-    def __init__(self, counts: DataFrame, idf: Measured):
+    def __init__(self, vectors: PackedVectors, labels: DataFrame):
         # Each stripe numbers its own terms. The few places that stay free are all-zero features.
         stripe = F.pmod(F.hash("term"), _STRIPES)
         place = F.row_number().over(Window.partitionBy(stripe).orderBy("term")) - 1
-        terms = measure(idf.rows.withColumn("slot", place * _STRIPES + stripe), last=F.max("slot"))
-        examples = (
-            apply_idf(counts, terms, own_corpus=True)
-            .groupBy("example", "label")
-            .agg(
-                F.collect_list(F.struct("slot", "score")).alias("features"),
-                F.try_divide(F.lit(1), F.sqrt(F.sum(square("score")))).alias("scale"),
-            )
-            .where("scale IS NOT NULL")
+        terms = vectors.terms.rows.withColumn("slot", place * _STRIPES + stripe)
+        terms = measure(terms, last=F.max("slot"))
+        slots = vectors.by_term(terms.rows.select("term", "slot"), "slots").hint("merge")
+        examples = vectors.apply(
+            _sparse_examples,
+            vectors.by_row(labelled_rows(vectors, labels), "examples").join(slots, "block"),
+            "features array<struct<slot: int, score: double>>, scale double, label double",
         )
         self._terms = terms.rows
         self._data = BlockSet.of_sparse(examples, (terms.totals["last"] or 0) + 1)
@@ -125,9 +120,9 @@ class _BroadcastSolver:
 class _JoinSolver:
     """Keeps every vocabulary-sized vector in a table."""
 
-    def __init__(self, counts: DataFrame, idf: Measured):
-        self._postings = Postings(apply_idf(counts, idf, own_corpus=True))
-        self._terms = idf.rows
+    def __init__(self, vectors: PackedVectors, labels: DataFrame):
+        self._postings = Postings(vectors, labels)
+        self._terms = vectors.terms.rows
 
     def descend(self, settings: Settings) -> tuple[DataFrame, Fit]:
         weights, fit = self._postings.descend(settings)
@@ -135,3 +130,15 @@ class _JoinSolver:
 
     def minimize(self, lam: float, tolerance: float) -> DataFrame:
         return self._terms.join(self._postings.minimize(lam, tolerance), "term", "left")
+
+
+def _sparse_examples(block: Block, examples: list[pa.Array], slots: list[pa.Array]) -> dict:
+    """One row for each of a block's examples, with its terms replaced by their slots."""
+    order = np.argsort(examples[0].to_numpy())
+    rows, scales, labels = (np.asarray(field)[order] for field in examples)
+    block = block.only(np.isin(block.rows, rows))
+    slot_of = scattered(len(block.terms), *slots).astype(np.int32)
+    entries = pa.StructArray.from_arrays([slot_of[block.columns], block.scores], ["slot", "score"])
+    offsets = np.append(np.searchsorted(block.rows, rows), len(entries)).astype(np.int32)
+    features = pa.ListArray.from_arrays(offsets, entries)
+    return {"features": features, "scale": scales, "label": labels}

@@ -91,6 +91,14 @@ def data_dir(request, spark) -> Iterator[str]:
         yield request.getfixturevalue(f"{tables}_dir")
 
 
+@pytest.fixture
+def small_blocks(spark, monkeypatch) -> Iterator[None]:
+    """Packs a few short texts into several blocks, as a large corpus is packed."""
+    monkeypatch.setattr("termfit.operators.packed._TERMS_PER_BLOCK", 30)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Settings that last for one block."""
