@@ -23,14 +23,22 @@ from pyspark.sql import functions as F
 from termfit.errors import InvalidSettingsError
 from termfit.functions.numbers import COMPARISON_STEP, comparable, square
 from termfit.functions.vectors import cosine, map_dot
-from termfit.operators.tfidf import document_tfidf
-from termfit.plans.checkpoints import Measured, checkpoint, measure
+from termfit.operators.terms import term_frequency_by_doc
+from termfit.operators.tfidf import apply_idf, corpus_idf, idf_of
+from termfit.plans.checkpoints import Measured, checkpoint, measure, measure_in_place
 from termfit.plans.joins import balanced_join
 from termfit.plans.ordering import DEFAULT_TOP_K, top_k
 
 # Up to this many terms, scanning a vector for each shared term is faster than hashing it.
 _MAX_SCANNED_TERMS = 1000
 
+# Bounds are worked out in whole steps of this many per unit length, rounded up. Such numbers take
+# a fraction of the bytes of doubles in a compressed shuffle.
+_STEPS = 250
+
+# The lengths, in those steps, that the outline of a lead records.
+_MARKS = range(130, _STEPS, 15)
+
 # A crowd is searched in stages that each reach this many times as far. A member stops once a stage
 # has supplied no more than this share of its full list.
 _STAGE_GROWTH = 4
@@ -98,7 +106,8 @@ class _Families:
         if not COMPARISON_STEP < threshold <= 1:
             raise InvalidSettingsError(f"the threshold must be in (0, 1], not {threshold}")
         self.floor = threshold - COMPARISON_STEP
-        self.vectors = measure(_shareable_vectors(documents, key, self.floor))
+        vectors = _shareable_vectors(documents, key, self.floor)
+        self.vectors = measure_in_place(vectors.sortWithinPartitions("id"))
         self._is_close = comparable("cosine") >= threshold
 
         # Two members differ only in unshared terms, so their cosine is the shareable part.
@@ -108,7 +117,7 @@ class _Families:
         followers = replace(members, rows=members.rows.where("id != head"))
         self._within = followers.rows.groupBy("head").agg(F.col("head"), F.max("shareable"))
         self.members = members.select("id", "head")
-        self.leads = _leads(self.vectors.rows.join(followers.for_join, "id", "anti"), self.floor)
+        self.leads = _leads(self.vectors.rows.join(followers.for_join, "id", "anti"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """``(a, b, cosine)`` for those pairs of heads that reach the threshold."""
@@ -190,13 +199,19 @@ def _shareable_vectors(documents: DataFrame, key: str, threshold: float) -> Data
 
     Terms are stored as 64-bit hashes. ``squares`` is the squared length of the whole vector, and
     ``shareable`` the part of it on shared terms. ``family`` is a 128-bit fingerprint that ignores
-    which unshared terms a text has, so filled-in copies of a template are one family too.
+    which unshared terms a text has, so filled-in copies of a template are one family too. ``dfs``
+    are the document frequencies of the terms in the lead.
     """
     is_shared, squares = F.col("df") > 1, F.sum(square("score"))
-    entry = F.struct("df", F.xxhash64("term").alias("term"), "score")
+    entry = F.struct("df", F.xxhash64("term").alias("term"), "tf")
     fingerprint = (F.xxhash64(F.lit(seed), "entries", "unshared") for seed in (1, 2))
+    idf = corpus_idf(documents)
+
+    def score(held: Column) -> Column:
+        return held["tf"] * idf_of(idf.totals["n_documents"] or 0, held["df"])
+
     return (
-        document_tfidf(documents, key)
+        apply_idf(term_frequency_by_doc(documents, key), idf, own_corpus=True)
         .where("score > 0")
         .groupBy(F.col(key).alias("id"))
         .agg(
@@ -212,8 +227,11 @@ def _shareable_vectors(documents: DataFrame, key: str, threshold: float) -> Data
             "shareable",
             F.struct(*fingerprint).alias("family"),
             F.col("entries.term").alias("terms"),
-            F.col("entries.score").alias("scores"),
+            F.transform("entries", score).alias("scores"),
+            F.col("entries.tf").cast("array<int>").alias("counts"),
+            F.col("entries.df").alias("dfs"),
         )
+        .withColumn("dfs", F.slice("dfs", 1, _lead_size(threshold)))
     )
 
 
@@ -229,15 +247,20 @@ def _lead_size(threshold: float) -> Column:
     return F.aggregate("scores", start, take)["size"]
 
 
-def _leads(vectors: DataFrame, threshold: float) -> Measured:
-    """``(term, id, weight, rest, beyond, typical)`` at unit length.
+def _leads(vectors: DataFrame) -> Measured:
+    """``(term, df, id, size, weight, rest, beyond, typical)`` at unit length.
 
     ``rest`` is the vector's length after this term, and ``beyond`` its length after the lead.
     ``typical`` is null, as it stays for every head outside a crowd.
     """
-    lead = F.slice(F.arrays_zip("terms", "scores"), 1, _lead_size(threshold))
+    lead = F.slice(F.arrays_zip("terms", "scores", "dfs"), 1, F.size("dfs"))
     entries = vectors.select("*", F.posexplode(lead).alias("place", "entry")).withColumns(
-        {"term": F.col("entry.terms"), "weight": F.col("entry.scores") / F.sqrt("squares")}
+        {
+            "term": F.col("entry.terms"),
+            "df": F.col("entry.dfs"),
+            "size": F.size("terms"),
+            "weight": F.col("entry.scores") / F.sqrt("squares"),
+        }
     )
 
     def length_after(last_row: int) -> Column:
@@ -248,46 +271,87 @@ def _leads(vectors: DataFrame, threshold: float) -> Measured:
     rest = length_after(Window.currentRow).alias("rest")
     beyond = length_after(Window.unboundedFollowing).alias("beyond")
     typical = F.lit(None).cast("double").alias("typical")
-    return measure(entries.select("term", "id", "weight", rest, beyond, typical))
+    return measure(entries.select("term", "df", "id", "size", "weight", rest, beyond, typical))
 
 
 def _candidates(leads: Measured, threshold: float) -> DataFrame:
     """Stored pairs ``(a, b)`` whose leads meet, and whose cosine may still reach the threshold.
 
     The leads give part of the dot product. What is missing lies beyond the end of one lead, and
-    after the last term on which they met. Pairs within the crowd are left out.
+    after the last term on which they met. Pairs within the crowd are left out. The vector with
+    fewer terms is ``a``.
+
+    The pairs that pass get a tighter bound from outlines of their leads: no term that is rarer than
+    the end of a lead can lie beyond it, so such terms of the other vector add nothing.
     """
+    lengths = ("weight", "rest", "beyond")
+    in_steps = (F.ceil(F.col(c) * _STEPS).cast("int").alias(c) for c in lengths)
+    leads = leads.select("term", "df", "id", "size", "typical", *in_steps)
 
     def as_side(side: str) -> Measured:
-        own = (F.col(c).alias(f"{c}_{side}") for c in ("weight", "rest", "beyond", "typical"))
+        own = (F.col(c).alias(f"{c}_{side}") for c in (*lengths, "typical"))
         return leads.select("term", F.col("id").alias(side), *own)
 
-    known = F.expr("sum(weight_a * weight_b)")
-    missing = F.expr("min(greatest(beyond_a * rest_b, beyond_b * rest_a))")
-    return checkpoint(
+    def may_reach(missing: Column) -> Column:
+        return F.col("known") + missing >= threshold * _STEPS**2
+
+    pairs = (
         balanced_join(as_side("a").rows.where("typical_a IS NULL"), as_side("b"), "term")
         .where("a < b OR typical_b IS NOT NULL")
         .groupBy("a", "b")
-        .agg((known + missing).alias("bound"))
-        .where(F.col("bound") >= threshold)
-        .select("a", "b")
+        .agg(
+            F.expr("sum(weight_a * weight_b) AS known"),
+            F.expr("min(greatest(beyond_a * rest_b, beyond_b * rest_a)) AS missing"),
+        )
     )
+    pairs = checkpoint(pairs.where(may_reach(F.col("missing"))).drop("missing"))
+    outlines = _outlines(leads.rows)
+    for side in "ab":
+        own = outlines.select(F.col("id").alias(side), F.col("outline").alias(f"of_{side}"))
+        pairs = balanced_join(pairs, own, side)
+    of_a, of_b = F.col("of_a"), F.col("of_b")
+    missing = F.greatest(_most_beyond(of_a, of_b), _most_beyond(of_b, of_a))
+    sides = (f"if(of_a.size <= of_b.size, {own}, {other}) AS {own}" for own, other in ("ab", "ba"))
+    return checkpoint(pairs.where(may_reach(missing)).selectExpr(*sides))
+
+
+def _outlines(leads: DataFrame) -> Measured:
+    """``(id, outline)``: where a lead ends, and the ``df`` by which its rest falls to each mark."""
+    falls = (F.min(F.when(F.col("rest") <= mark, F.col("df"))) for mark in _MARKS)
+    outline = F.struct(
+        F.max("size").alias("size"),
+        F.max("df").alias("end"),
+        F.max("beyond").alias("beyond"),
+        F.array(*falls).alias("falls"),
+    )
+    return measure(leads.groupBy("id").agg(outline.alias("outline")))
+
+
+def _most_beyond(own: Column, other: Column) -> Column:
+    """A bound on the part of a dot product that lies beyond the lead with the ``own`` outline."""
+    rests = (F.when(other["falls"][i] < own["end"], mark) for i, mark in enumerate(_MARKS))
+    after_lead = F.when(other["end"] < own["end"], other["beyond"])
+    return own["beyond"] * F.least(F.lit(_STEPS), after_lead, *rests)
 
 
 def _cosines(pairs: DataFrame, vectors: Measured) -> DataFrame:
-    """``(a, b, cosine)`` over all shared terms, found within the row that holds both vectors."""
-    for side in "ab":
-        own = F.struct("terms", "scores", "squares").alias(f"of_{side}")
+    """``(a, b, cosine)`` over all shared terms, found within the row that holds both vectors.
+
+    Only the terms and counts of ``a`` travel. The IDF of a shared term follows from ``b``.
+    """
+    for side, parts in (("a", ["counts"]), ("b", ["counts", "scores"])):
+        own = F.struct("terms", *parts, "squares").alias(f"of_{side}")
         pairs = balanced_join(pairs, vectors.select(F.col("id").alias(side), own), side)
 
+    def at_term(side: str, part: str) -> Column:
+        return F.expr(f"element_at(of_{side}.{part}, int(array_position(of_{side}.terms, term)))")
+
     is_short = F.greatest(F.size("of_a.terms"), F.size("of_b.terms")) <= _MAX_SCANNED_TERMS
     shared = F.when(is_short, F.array_intersect("of_a.terms", "of_b.terms"))
-    score_a, score_b = (
-        F.expr(f"element_at(of_{side}.scores, int(array_position(of_{side}.terms, term)))")
-        for side in "ab"
-    )
-    maps = (F.map_from_arrays(f"of_{side}.terms", f"of_{side}.scores") for side in "ab")
-    part = F.coalesce("hashed_dot", score_a * score_b)
+    weights = F.zip_with("of_b.scores", "of_b.counts", lambda score, n: square(score) / n)
+    maps = F.map_from_arrays("of_a.terms", "of_a.counts"), F.map_from_arrays("of_b.terms", weights)
+    product = at_term("a", "counts") * square(at_term("b", "scores")) / at_term("b", "counts")
+    part = F.coalesce("hashed_dot", product)
     return (
         pairs.withColumn("hashed_dot", F.when(~is_short, map_dot(*maps)))
         .withColumn("term", F.explode_outer(shared))

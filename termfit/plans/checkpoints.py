@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -80,11 +81,12 @@ def checkpoint_in_place(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame, **totals: Column) -> Measured:
     """Checkpoint a table, taking its size and any further aggregates in the same pass."""
-    observation = Observation()
-    named = (total.alias(name) for name, total in totals.items())
-    stored = checkpoint(rows.observe(observation, *size_aggregates(rows), *named))
-    observed = dict(observation.get)
-    return Measured(stored, observed.pop("n_rows"), observed.pop("n_bytes"), observed)
+    return _measured(rows, checkpoint, totals)
+
+
+def measure_in_place(rows: DataFrame) -> Measured:
+    """:func:`measure`, keeping the partitioning and order as :func:`checkpoint_in_place` does."""
+    return _measured(rows, checkpoint_in_place, {})
 
 
 def measure_stored(rows: DataFrame) -> Measured:
@@ -98,6 +100,16 @@ def size_aggregates(rows: DataFrame) -> tuple[Column, Column]:
     return F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")
 
 
+def _measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], totals: dict[str, Column]
+) -> Measured:
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    stored = store(rows.observe(observation, *size_aggregates(rows), *named))
+    observed = dict(observation.get)
+    return Measured(stored, observed.pop("n_rows"), observed.pop("n_bytes"), observed)
+
+
 def _bytes_of(value: str, kind: T.DataType) -> str:
     match kind:
         case T.NumericType() | T.BooleanType() | T.DatetimeType() | T.NullType():

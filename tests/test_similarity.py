@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pytest
 from hypothesis import given
@@ -14,7 +15,7 @@ from termfit.operators.matching import Targets
 from termfit.plans.limits import BROADCAST_BYTES, JOIN_CELL_ROWS
 from tests import brute_force
 from tests.brute_force import dot, unit
-from tests.comparison import assert_rows, largest_share, rows_of
+from tests.comparison import assert_rows, largest_share, plan_of, rows_of
 from tests.conftest import session_settings
 
 VECTOR = "term string, score double"
@@ -131,6 +132,30 @@ def test_edited_copies_cost_linear_work_and_keep_their_neighbours(frame, monkeyp
     assert len(found) == len(closest) and len(closest & found.keys()) > 0.95 * len(closest)
 
 
+def test_texts_that_share_a_rare_word_by_chance_are_not_compared_in_full(frame, monkeypatch):
+    rng, compared, cosines = random.Random(6), [], neighbors._cosines
+    texts = {n: " ".join(rng.sample(LONG_WORDS[:600], 10)) for n in range(200)}
+    texts[200] = f"{texts[0]} {texts[1]}"
+
+    def counting_cosines(pairs, vectors):
+        compared.append(pairs.count())
+        return cosines(pairs, vectors)
+
+    monkeypatch.setattr(neighbors, "_cosines", counting_cosines)
+    found = neighbors.nearest_neighbors(frame("id int, text string", texts.items()), "id", 0.5)
+    assert_rows(found, _all_pairs(texts, 0.5))
+    assert sum(compared) < len(texts)
+
+
+def test_stored_vectors_are_not_shuffled_to_be_compared(spark, frame):
+    documents = frame("id int, text string", _corpus_with_copies().items())
+    families = neighbors._Families(documents, "id", 0.5)
+    with session_settings(spark, {BROADCAST_BYTES: "0"}):
+        plan = plan_of(families.verified(frame("a int, b int", [(1, 2)])))
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", plan)
+    assert sum("of_" in columns for columns in moved) == 1
+
+
 def test_very_long_texts_are_compared_to_their_ends(frame):
     words = ["".join(syllables) for syllables in itertools.product(WORDS, repeat=3)]
     texts = {1: " ".join(words), 2: " ".join(words[:-1000]), 3: "other"}
