@@ -36,9 +36,8 @@ def corpus_idf(documents: DataFrame, n_documents: int | None = None) -> Measured
     If ``n_documents`` is given, the table may leave out documents that have no terms.
     """
     counts = measure(_document_counts(documents, by=()), n_documents=F.max("df"))
-    idf = idf_of(n_documents or counts.totals["n_documents"] or 0, F.col("df"))
-    rows = counts.rows.where(F.col("term") != EVERY_DOCUMENT).withColumn("idf", idf)
-    return replace(counts, rows=rows, n_bytes=counts.n_bytes + 8 * counts.n_rows)
+    terms = replace(counts, rows=counts.rows.where(F.col("term") != EVERY_DOCUMENT))
+    return _with_idf(terms, n_documents or counts.totals["n_documents"] or 0)
 
 
 def inverse_document_frequency(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,13 +70,16 @@ def apply_idf(tf: DataFrame, idf: Measured, own_corpus: bool = False) -> DataFra
 def document_tfidf(documents: DataFrame, key: str, idf: Measured | None = None) -> DataFrame:
     """``(key, term, tf, df, idf, score)`` under a corpus's IDF, by default the documents' own.
 
-    Of a large IDF that is given, only the terms that the documents hold are broadcast.
+    Each text is split into terms once. Of a large IDF that is given, only the terms that the
+    documents hold are broadcast.
     """
-    if idf is None or idf.n_bytes <= _SMALL_IDF_SHARE * broadcast_bytes(documents.sparkSession):
-        counts = term_frequency_by_doc(documents, key)
-        return apply_idf(counts, idf or corpus_idf(documents), own_corpus=idf is None)
-    counts, _ = stored_term_frequency(documents, key)
-    return _with_score(look_up_used(counts, idf, "term"))
+    if idf and idf.n_bytes <= _SMALL_IDF_SHARE * broadcast_bytes(documents.sparkSession):
+        return apply_idf(term_frequency_by_doc(documents, key), idf)
+    counts, n_documents = stored_term_frequency(documents, key)
+    if idf:
+        return _with_score(look_up_used(counts, idf, "term"))
+    frequencies = measure(counts.groupBy("term").agg(F.count("*").alias("df")))
+    return apply_idf(counts, _with_idf(frequencies, n_documents), own_corpus=True)
 
 
 def pooled_tfidf(documents: DataFrame, group: str, idf: Measured | None = None) -> DataFrame:
@@ -120,6 +122,11 @@ def merge_scores(scores: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _with_idf(frequencies: Measured, n_documents: int) -> Measured:
+    rows = frequencies.rows.withColumn("idf", idf_of(n_documents, F.col("df")))
+    return replace(frequencies, rows=rows, n_bytes=frequencies.n_bytes + 8 * frequencies.n_rows)
+
+
 def _with_score(joined: DataFrame) -> DataFrame:
     return joined.withColumn("score", F.expr("tf * idf"))
 

@@ -28,6 +28,10 @@ def test_a_text_is_tokenized_once_per_pass(documents):
     assert plan_of(terms.term_frequency_by_doc(documents, "doc_id")).count("regexp_replace(") == 1
 
 
+def test_keywords_are_ranked_without_tokenizing_again(spark, tiny_dir, any_join):
+    assert "regexp_replace(" not in plan_of(text.top_terms_by_doc(spark, tiny_dir))
+
+
 def test_counts_are_added_up_before_the_shuffle(documents):
     plan = plan_of(terms.term_frequency(documents))
     assert plan.index("partial_count") < plan.index("hashpartitioning")
