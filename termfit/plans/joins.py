@@ -23,6 +23,9 @@ _MAX_CELLS_PER_PARTITION = 8
 
 _TIERS_PER_DOUBLING = 256
 
+# A key with fewer uses costs more to copy to every executor than its rows to shuffle.
+_MIN_BROADCAST_USES = 8
+
 # Up to this share of a table's keys are picked out where it lies, instead of shuffling all of it.
 _PICKED_SHARE = 1 / 16
 
@@ -38,9 +41,10 @@ def look_up(
 ) -> DataFrame:
     """Join rows to a table that knows how much each key is used, such as a vocabulary.
 
-    As many of the most popular keys as fit are broadcast. Only the rows of the other keys are
-    shuffled, and with word frequencies those are few and evenly spread. ``rows`` is then read
-    twice, which costs less than moving all of it.
+    A table that fits is broadcast. Of a larger one, the most popular keys that fit are, but none
+    that is used only a few times. Only the rows of the other keys are shuffled, and with word
+    frequencies those are few and evenly spread. ``rows`` is then read twice, which costs less than
+    moving all of it.
 
     Args:
         rows: The side that may be of any size.
@@ -54,7 +58,8 @@ def look_up(
     how = "left" if keep_unmatched else "inner"
     if table.fits_broadcast:
         return rows.join(table.for_join, key, how)
-    is_popular = _most_popular_that_fit(table.rows, key, popularity)
+    is_common = F.col(popularity) >= _MIN_BROADCAST_USES
+    is_popular = is_common & _most_popular_that_fit(table.rows.where(is_common), key, popularity)
     popular, others = table.rows.where(is_popular), table.rows.where(~is_popular)
     remaining = rows.join(F.broadcast(popular.select(key)), key, "left_anti")
     in_place = rows.join(F.broadcast(popular), key)

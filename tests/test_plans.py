@@ -13,7 +13,7 @@ from termfit.plans import checkpoints, ordering
 from termfit.plans.checkpoints import measure
 from termfit.plans.joins import balanced_join, look_up
 from termfit.plans.limits import BROADCAST_BYTES, JOIN_CELL_ROWS
-from tests.comparison import assert_rows, largest_share, plan_of, rows_of
+from tests.comparison import assert_rows, broadcast_rows, largest_share, plan_of, rows_of
 from tests.conftest import session_settings
 
 
@@ -71,6 +71,15 @@ def test_a_tier_over_the_limit_is_broadcast_in_part(spark):
     assert joined.count() == 4000 and 1900 < in_place.count() <= 2000
 
 
+def test_rarely_used_keys_of_a_large_table_are_not_broadcast(spark):
+    rows = spark.range(4000).select(F.expr("if(id % 2 = 0, id % 10, id) AS key"))
+    table = measure(rows.groupBy("key").count())
+    with session_settings(spark, {BROADCAST_BYTES: str(table.n_bytes // 2)}):
+        joined = look_up(rows, table, "key", "count", counted=True)
+    assert 5 <= broadcast_rows(joined) <= 10
+    assert_rows(joined, rows_of(rows.join(table.rows, "key")))
+
+
 def test_a_frequent_key_that_the_table_lacks_is_spread(spark):
     table = measure(spark.range(1, 500).select(F.col("id").alias("key"), F.lit(1).alias("uses")))
     rows = spark.range(6000).withColumn("key", F.expr("if(id % 2 = 0, 0, id % 500)"))
