@@ -61,7 +61,7 @@ class PackedVectors:
     Attributes:
         terms: ``(term, df, idf)`` of all the vectors.
         places: ``(key, block, row, length)`` of each vector.
-        n_blocks: How many blocks there are, and at least 1.
+        n_blocks: How many blocks there are, and at least 2.
     """
 
     def __init__(self, lists: DataFrame):
@@ -73,7 +73,8 @@ class PackedVectors:
         packed = lists.mapInArrow(partial(_pack, limit=_TERMS_PER_BLOCK), schema)
         numbered = packed.withColumn("block", F.monotonically_increasing_id())
         stored = measure(numbered, n_lists=F.sum("n_lists"))
-        self.n_blocks = max(stored.n_rows, 1)
+        # Spark does not count a single partition as hashed, and would shuffle it in every join.
+        self.n_blocks = max(stored.n_rows, 2)
         n_partitions = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
         held = F.posexplode(F.arrays_zip("terms", "holders")).alias("column", "held")
