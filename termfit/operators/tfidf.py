@@ -71,7 +71,7 @@ def document_tfidf(documents: DataFrame, key: str, idf: Measured | None = None)
     """``(key, term, tf, df, idf, score)`` under a corpus's IDF, by default the documents' own.
 
     Each text is split into terms once. Of a large IDF that is given, only the terms that the
-    documents hold are broadcast.
+    documents hold most often are broadcast.
     """
     if idf and idf.n_bytes <= _SMALL_IDF_SHARE * broadcast_bytes(documents.sparkSession):
         return apply_idf(term_frequency_by_doc(documents, key), idf)

@@ -29,6 +29,9 @@ _MIN_BROADCAST_USES = 8
 # Up to this share of a table's keys are picked out where it lies, instead of shuffling all of it.
 _PICKED_SHARE = 1 / 16
 
+# A stream pays for a broadcast again in every batch, so used keys get only this share of the limit.
+_USED_KEYS_SHARE = 1 / 16
+
 
 def look_up(
     rows: DataFrame,
@@ -38,6 +41,7 @@ def look_up(
     *,
     keep_unmatched: bool = False,
     counted: bool = False,
+    share: float = 1,
 ) -> DataFrame:
     """Join rows to a table that knows how much each key is used, such as a vocabulary.
 
@@ -54,12 +58,15 @@ def look_up(
         keep_unmatched: Make it a left outer join.
         counted: Set this if the popularity was counted on these very rows. Otherwise a key that
             the table lacks or thinks rare may be hot, so the shuffled rows are searched for such.
+        share: The share of the broadcast limit that the table, or its popular part, must fit.
     """
     how = "left" if keep_unmatched else "inner"
-    if table.fits_broadcast:
+    room = share * broadcast_bytes(table.rows.sparkSession)
+    if table.n_bytes <= room:
         return rows.join(table.for_join, key, how)
     is_common = F.col(popularity) >= _MIN_BROADCAST_USES
-    is_popular = is_common & _most_popular_that_fit(table.rows.where(is_common), key, popularity)
+    common = table.rows.where(is_common)
+    is_popular = is_common & _most_popular_that_fit(common, key, popularity, room)
     popular, others = table.rows.where(is_popular), table.rows.where(~is_popular)
     remaining = rows.join(F.broadcast(popular.select(key)), key, "left_anti")
     in_place = rows.join(F.broadcast(popular), key)
@@ -71,10 +78,11 @@ def look_up(
 
 
 def look_up_used(rows: DataFrame, table: Measured, key: str) -> DataFrame:
-    """An inner :func:`look_up` that broadcasts only keys which the rows use.
+    """An inner :func:`look_up` that broadcasts only the keys which the rows use most.
 
-    The broadcast then follows the size of ``rows``, such as one batch of a stream, and not that of
-    the table. The rows are read more than once, so they should be stored.
+    The broadcast stays within a small share of the limit, however large the table and ``rows``,
+    such as one batch of a stream, may be. The rows of all other keys are joined by a shuffle. The
+    rows are read more than once, so they should be stored.
     """
     used = measure(rows.groupBy(key).agg(F.count("*").alias("_uses")))
     known = table.rows.withColumn("_known", F.lit(True))
@@ -82,7 +90,8 @@ def look_up_used(rows: DataFrame, table: Measured, key: str) -> DataFrame:
         known = known.join(used.select(key).for_join, key, "left_semi")
     # Keys that the table lacks stay in, so the rows of a hot one are dropped ahead of any shuffle.
     needed = measure(used.rows.join(known.hint("merge"), key, "left"))
-    return look_up(rows, needed, key, "_uses", counted=True).where("_known").drop("_uses", "_known")
+    joined = look_up(rows, needed, key, "_uses", counted=True, share=_USED_KEYS_SHARE)
+    return joined.where("_known").drop("_uses", "_known")
 
 
 def balanced_join(
@@ -136,15 +145,14 @@ def balanced_join(
     return left_cells.join(right_cells.hint("merge"), cell, how).drop("_row", "_column")
 
 
-def _most_popular_that_fit(table: DataFrame, key: str, popularity: str) -> Column:
-    """A filter for the most popular rows within the broadcast limit.
+def _most_popular_that_fit(table: DataFrame, key: str, popularity: str, room: float) -> Column:
+    """A filter for the most popular rows that fit into ``room`` bytes.
 
     Each doubling of popularity is cut into tiers by a hash, so one that is too large fits in part.
     """
     doubling = F.floor(F.log2(popularity))
     tier = doubling * _TIERS_PER_DOUBLING + F.pmod(F.xxhash64(key), _TIERS_PER_DOUBLING)
     tiers = table.groupBy(tier.alias("tier")).agg(*size_aggregates(table))
-    room = broadcast_bytes(table.sparkSession)
     # A 64-bit count has at most 64 doublings.
     for number, _, n_bytes in sorted(tiers.collect(), reverse=True):
         room -= n_bytes

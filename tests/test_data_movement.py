@@ -47,3 +47,16 @@ def test_tagging_broadcasts_only_the_terms_of_a_batch(
     job.process(frame(WRITES, [(7, "kaka kake kake unknown"), (8, None)]), 0)
     assert broadcast_rows(commits[0]) < 20
     assert_rows(commits[0], [(7, 1, "kake", 2 * log(100)), (7, 2, "kaka", log(100))])
+
+
+@pytest.mark.parametrize("n_writes", [1, 10], ids=["rare terms", "frequent terms"])
+def test_tagging_a_batch_of_many_terms_broadcasts_few(
+    spark, frame, tmp_path, wordy_corpus, commits, n_writes
+):
+    writes = [(n, " ".join([*WORDS, "tutu", "unknown"])) for n in range(n_writes)]
+    job = corpus.KeywordTagger(spark, str(tmp_path), wordy_corpus, k=len(WORDS) + 1)
+    job.process(frame(WRITES, writes), 0)
+    assert broadcast_rows(commits[0]) < len(WORDS) / 5
+    best = [("tutu", 2 * log(100)), *((word, log(100)) for word in sorted({*WORDS} - {"tutu"}))]
+    ranked = [(n, rank, *scored) for n in range(n_writes) for rank, scored in enumerate(best, 1)]
+    assert_rows(commits[0], ranked)
