@@ -206,6 +206,8 @@ def _shareable_vectors(documents: DataFrame, key: str, threshold: float) -> Data
     entry = F.struct("df", F.xxhash64("term").alias("term"), "tf")
     fingerprint = (F.xxhash64(F.lit(seed), "entries", "unshared") for seed in (1, 2))
     idf = corpus_idf(documents)
+    # A checkpoint loses its partitioning on a column that is aliased to its own name.
+    document = F.col(key) if key == "id" else F.col(key).alias("id")
 
     def score(held: Column) -> Column:
         return held["tf"] * idf_of(idf.totals["n_documents"] or 0, held["df"])
@@ -213,7 +215,7 @@ def _shareable_vectors(documents: DataFrame, key: str, threshold: float) -> Data
     return (
         apply_idf(term_frequency_by_doc(documents, key), idf, own_corpus=True)
         .where("score > 0")
-        .groupBy(F.col(key).alias("id"))
+        .groupBy(document)
         .agg(
             F.sort_array(F.collect_list(F.when(is_shared, entry))).alias("entries"),
             squares.alias("squares"),
